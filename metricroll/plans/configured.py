@@ -4,26 +4,20 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
-from metricroll.cluster import materialize, small_frame
+from metricroll.cluster import side_by_side, small_frame
 from metricroll.functions.parsing import LAG_PATTERN
-from metricroll.functions.predicates import in_window
-from metricroll.functions.times import hour_bucket
-from metricroll.operators.counts import event_count
-from metricroll.operators.dense import event_grid
+from metricroll.operators.counts import series_catalogue
 from metricroll.plans.job import DeliveryStopped, MetricJob
 from metricroll.plans.state import JobState
 from metricroll.sinks.sender import Sender
+from metricroll.sources.events import SharedCounts
 from metricroll.spec import Dimension, MetricSpec, is_json_object
-from metricroll.windows import DEFAULT_LAG_HOURS, TimeWindow, due_window
+from metricroll.windows import DEFAULT_LAG_HOURS
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +27,12 @@ _REPORT_SCHEMA = (
 )
 
 
+class _Configured(NamedTuple):
+    spec_id: int
+    job: MetricJob
+    lag_hours: int
+
+
 def spec_faults(row: Row, events: DataFrame) -> list[str]:
     """Why a row of the settings table cannot be run on ``events``; empty if it can."""
     id_columns = {name for name, type_name in events.dtypes if type_name == "bigint"}
@@ -49,79 +49,53 @@ def spec_faults(row: Row, events: DataFrame) -> list[str]:
     return faults
 
 
-def shared_counts(events: DataFrame, specs: Sequence[MetricSpec], windows: Sequence[TimeWindow]) -> DataFrame:
-    """Condense events to what several metrics over the same time, date and counted column need to fill ``windows``.
-
-    The result has the events' column names, with numbers of events in the counted column. Rows outside the windows
-    lose their time and remain only to keep their series known.
-    """
-    first = specs[0]
-    columns = dict.fromkeys(column for spec in specs for column in spec.series)
-    span = TimeWindow(min(window.start for window in windows), max(window.end for window in windows))
-    hour = F.when(in_window(first.time_column, span), hour_bucket(F.col(first.time_column)))
-    return events.groupBy(hour.alias(first.time_column), *columns).agg(
-        event_count(first).alias(first.counted_column), F.max(first.date_column).alias(first.date_column)
-    )
-
-
 def run_configured_jobs(
-    specs: DataFrame, events: DataFrame, state_dir: str, sender: Sender, clock: datetime, concurrent_jobs: int = 8
+    specs: DataFrame, events: DataFrame, state_dir: str, sender: Sender, clock: datetime
 ) -> DataFrame:
-    """Run one job per row of ``specs`` and report a row for each. The events are read once for all of them.
+    """Run one job per row of ``specs``, side by side, and report a row for each. The events are read once for all.
 
     ``status`` is ``sent``, ``skipped`` if no hour was due, ``refused`` if the settings are unusable, or ``stopped`` if
     the receiver would not take a batch. The last two come with a ``reason`` and do not hold up the other jobs.
     """
     spark = events.sparkSession
-    reports, jobs, lags = {}, {}, {}
+    reports, usable = [], []
     # These are settings, not data: every row becomes Spark jobs of its own.
     for row in specs.toLocalIterator():
         if reason := "; ".join(spec_faults(row, events)):
             log.warning("spec %s is refused: %s", row.spec_id, reason)
-            reports[row.spec_id] = {"status": "refused", "reason": reason}
-            continue
-        dimensions = tuple(Dimension(dimension.label, dimension.column_name) for dimension in row.dims)
-        spec = MetricSpec(dimensions, row.what, row.ver, row.tags)
-        jobs[row.spec_id] = MetricJob(spec, JobState(spark, f"{state_dir}/spec-{row.spec_id}"), sender)
-        lags[row.spec_id] = int(row.lag_hours) if re.fullmatch(LAG_PATTERN, row.lag_hours or "") else DEFAULT_LAG_HOURS
-
-    windows = {}
-    for spec_id, job in jobs.items():
-        try:
-            job.resume(clock)
-        except DeliveryStopped as stop:
-            reports[spec_id] = {"status": "stopped", "reason": str(stop)}
-            continue
-        if window := due_window(job.state.pointer.read(), clock, lags[spec_id]):
-            windows[spec_id] = window
+            reports.append({"spec_id": row.spec_id, "status": "refused", "reason": reason})
         else:
-            reports[spec_id] = {"status": "skipped"}
-
-    if windows:
-        due_specs = [jobs[spec_id].spec for spec_id in windows]
-        counts = materialize(shared_counts(events, due_specs, list(windows.values())))
+            usable.append(_configure(row, JobState(spark, f"{state_dir}/spec-{row.spec_id}"), sender))
 
-        def ship(spec_id: int) -> dict:
-            return _ship(jobs[spec_id], counts, windows[spec_id], clock)
+    if usable:
+        windows = [entry.job.due_window(clock, entry.lag_hours) for entry in usable]
+        counts = SharedCounts.of(events, [entry.job.spec for entry in usable], [window for window in windows if window])
+        reports += side_by_side(spark, lambda entry: {"spec_id": entry.spec_id, **_run(entry, counts, clock)}, usable)
+    return small_frame(spark, reports, _REPORT_SCHEMA)
 
-        with ThreadPoolExecutor(concurrent_jobs) as pool:
-            shipping = {spec_id: pool.submit(inheritable_thread_target(spark)(ship), spec_id) for spec_id in windows}
-        reports |= {spec_id: future.result() for spec_id, future in shipping.items()}
 
-    return small_frame(spark, [{"spec_id": spec_id, **report} for spec_id, report in reports.items()], _REPORT_SCHEMA)
+def _configure(row: Row, state: JobState, sender: Sender) -> _Configured:
+    dimensions = tuple(Dimension(dimension.label, dimension.column_name) for dimension in row.dims)
+    lag_hours = int(row.lag_hours) if re.fullmatch(LAG_PATTERN, row.lag_hours or "") else DEFAULT_LAG_HOURS
+    job = MetricJob(MetricSpec(dimensions, row.what, row.ver, row.tags), state, sender)
+    return _Configured(row.spec_id, job, lag_hours)
 
 
-def _ship(job: MetricJob, counts: DataFrame, window: TimeWindow, clock: datetime) -> dict:
-    grid = event_grid(counts, replace(job.spec, pre_counted=True), window)
+def _run(entry: _Configured, counts: SharedCounts, clock: datetime) -> dict[str, Any]:
+    """Start one job. If it finishes a stopped run and then does a new one, the report covers both."""
     try:
-        run = job.ship(grid, window, clock)
+        runs = entry.job.run(counts, clock, entry.lag_hours)
     except DeliveryStopped as stop:
         return {"status": "stopped", "reason": str(stop)}
+    if not runs:
+        return {"status": "skipped"}
+    last, spec = runs[-1], entry.job.spec
+    n_series = last.n_points // last.n_hours if last.n_hours else series_catalogue(counts.rows(spec), spec).count()
     return {
         "status": "sent",
-        "window_from": run.window_from,
-        "window_to": run.window_to,
-        "n_series": run.n_points // run.n_hours if run.n_hours else grid.series.count(),
-        "n_points": run.n_points,
-        "value_total": run.value_total,
+        "window_from": runs[0].window_from,
+        "window_to": last.window_to,
+        "n_series": n_series,
+        "n_points": sum(run.n_points for run in runs),
+        "value_total": sum(run.value_total for run in runs),
     }

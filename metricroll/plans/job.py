@@ -65,8 +65,8 @@ class MetricJob:
         """
         source = as_source(events)
         source.check(self.spec)
-        records = self.resume(clock, send=not dry_run)
-        window = due_window(self.state.pointer.read(), clock, lag_hours)
+        records = [] if dry_run else self.resume(clock)
+        window = self.due_window(clock, lag_hours)
         if window is None:
             log.info("no closed hour lies beyond the pointer")
             return records
@@ -82,11 +82,14 @@ class MetricJob:
         started = time.monotonic()
         return self.finish(self.stage(grid, window), clock, started)
 
-    def resume(self, clock: datetime, *, send: bool = True) -> list[RunRecord]:
+    def due_window(self, clock: datetime, lag_hours: int) -> TimeWindow | None:
+        """The closed hours that no run has taken yet, finished or stopped."""
+        return due_window(self.state.taken_until(), clock, lag_hours)
+
+    def resume(self, clock: datetime) -> list[RunRecord]:
         """Take up what a stop has left: a pointer that lags behind the ledger, and runs staged but not recorded."""
         self.state.repair_pointer()
-        unrecorded = sorted(set(self.state.run_ids()) - set(self.state.recorded_run_ids())) if send else []
-        return [self.finish(run_id, clock) for run_id in unrecorded if self.state.outbox(run_id).is_staged]
+        return [self.finish(run_id, clock) for run_id in self.state.stopped_run_ids()]
 
     def stage(self, grid: DenseGrid, window: TimeWindow, *, dry_run: bool = False, run_id: int | None = None) -> int:
         """Store the bodies for a grid under a new run number, or in the place of run ``run_id``, and return it."""

@@ -76,6 +76,16 @@ class JobState:
         """The runs that have a ledger entry."""
         return self._ledger.numbers()
 
+    def stopped_run_ids(self) -> list[int]:
+        """The real runs that were staged but have no ledger entry."""
+        unrecorded = {run_id: self.outbox(run_id) for run_id in set(self.run_ids()) - set(self.recorded_run_ids())}
+        return sorted(run_id for run_id, outbox in unrecorded.items() if outbox.is_staged and not outbox.notes["dry_run"])
+
+    def taken_until(self) -> datetime | None:
+        """Where the pointer will stand once the stopped runs are finished."""
+        ends = [self.outbox(run_id).notes["window_to"] for run_id in self.stopped_run_ids()]
+        return max(filter(None, [self.pointer.read(), self._recorded_until(), *map(datetime.fromisoformat, ends)]), default=None)
+
     def next_run_id(self) -> int:
         """A number that no run has had, even if the outboxes of old runs have been cleared away."""
         return max([*self.run_ids(), *self.recorded_run_ids()], default=0) + 1
@@ -92,9 +102,8 @@ class JobState:
 
     def repair_pointer(self) -> None:
         """Make the move that a stop between the ledger entry and the pointer has left undone."""
-        entries = map(self._ledger.read, reversed(self._ledger.numbers()))
-        if last := next((entry for entry in entries if not entry["dry_run"]), None):
-            self.pointer.advance(datetime.fromisoformat(last["window_to"]))
+        if recorded_until := self._recorded_until():
+            self.pointer.advance(recorded_until)
 
     def run_ledger(self) -> DataFrame:
         """The ledger as a table: the fields of ``RunRecord``, ``run_label`` and ``window_seconds``."""
@@ -110,3 +119,7 @@ class JobState:
         empty = small_frame(self.spark, [], _RECEIPT_SCHEMA)
         staged = (outbox for outbox in map(self.outbox, self.run_ids()) if outbox.is_staged)
         return reduce(DataFrame.union, (outbox.receipts().select(*empty.columns) for outbox in staged), empty)
+
+    def _recorded_until(self) -> datetime | None:
+        entries = map(self._ledger.read, reversed(self._ledger.numbers()))
+        return next((datetime.fromisoformat(entry["window_to"]) for entry in entries if not entry["dry_run"]), None)

@@ -98,6 +98,8 @@ def heavy_series(events: DataFrame, spec: MetricSpec, share: float = 0.005, erro
         counted.select(_merge_group(), F.to_json(F.struct(*spec.series)).alias("key"))
         .groupBy("_merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count("*").alias("n_events"))
+        # Without a key, a task that has no sketch would be asked to combine none, which fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_events").alias("n_events"))
     )
     return (

@@ -19,6 +19,9 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# With the default marker for null, the empty text, a quoted empty field would be read as null too.
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\0null"}
+
 
 def csv_export(rows: DataFrame, series: Sequence[str], path: str) -> str:
     """Replace the export under ``path`` and return the folder of its files. Each has a header; null is an empty field."""
@@ -29,5 +32,5 @@ def csv_export(rows: DataFrame, series: Sequence[str], path: str) -> str:
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The current export in its original types, with ``line_no`` counting data lines from 1 through all files."""
-    rows = Table(spark, path, "csv", _OPTIONS).read()
+    rows = Table(spark, path, "csv", _READ_OPTIONS).read()
     return number_lines(rows, per_file=False).select("line_no", *rows.columns)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
-from metricroll.operators.counts import hourly_counts, series_catalogue
+from metricroll.functions.predicates import in_window
+from metricroll.functions.times import hour_bucket
+from metricroll.operators.counts import event_count, hourly_counts, series_catalogue
 from metricroll.operators.dense import DenseGrid, Spine, event_grid, zero_grid
 from metricroll.sources.warehouse import Warehouse, jdbc_catalogue, jdbc_scan, jdbc_table
 from metricroll.spec import MetricSpec
@@ -68,6 +72,38 @@ class WarehouseEvents(EventSource):
             yield zero_grid(Spine.observed(counts, F.col("hour")), catalogue, counts, spec.series)
 
 
+@dataclass(frozen=True)
+class SharedCounts(EventSource):
+    """Events condensed, in one scan, to what several metrics need in order to fill some windows."""
+
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame, specs: Sequence[MetricSpec], windows: Sequence[TimeWindow]) -> SharedCounts:
+        """Count by the dimensions of all ``specs``, which must agree in their time, date and counted column.
+
+        Rows outside the windows lose their time, and remain only to keep their series known.
+        """
+        time, date = specs[0].time_column, specs[0].date_column
+        dimensions = dict.fromkeys(column for spec in specs for column in spec.series)
+        is_due = reduce(or_, (in_window(time, window) for window in set(windows)), F.lit(False))
+        counts = events.groupBy(F.when(is_due, hour_bucket(F.col(time))).alias(time), *dimensions)
+        return cls(materialize(counts.agg(event_count(specs[0]).alias("n_events"), F.max(date).alias(date))))
+
+    def rows(self, spec: MetricSpec) -> DataFrame:
+        return self.counts
+
+    def check(self, spec: MetricSpec) -> None:
+        super().check(self._summing(spec))
+
+    def grids(self, spec: MetricSpec, windows: Sequence[TimeWindow]) -> Iterator[DenseGrid]:
+        return TableEvents(self.counts).grids(self._summing(spec), windows)
+
+    @staticmethod
+    def _summing(spec: MetricSpec) -> MetricSpec:
+        return replace(spec, counted_column="n_events", pre_counted=True)
+
+
 def as_source(events: DataFrame | EventSource) -> EventSource:
     """Let a plain DataFrame stand for a source."""
     return events if isinstance(events, EventSource) else TableEvents(events)

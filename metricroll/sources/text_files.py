@@ -22,7 +22,9 @@ def number_lines(scan: DataFrame, *, per_file: bool) -> DataFrame:
     splits = materialize(lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count("*").alias("_size")))
     placed = sum_before(splits, ["file_name"] if per_file else [], split, _earlier=F.col("_size"))
     line_no = F.col("_earlier") + F.col("_id") - F.col("_first") + 1
-    return lines.join(placed, split).select("file_name", line_no.alias("line_no"), *scan.columns)
+    # Spark gives file names as in a URI, where a plus sign, unlike in a form, stands for itself.
+    named = placed.withColumn("_name", F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))))
+    return lines.join(named, split).select(F.col("_name").alias("file_name"), line_no.alias("line_no"), *scan.columns)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

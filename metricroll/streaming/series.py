@@ -17,7 +17,7 @@ from metricroll.plans.merges import by_day, reduce_by
 from metricroll.spec import Dimension, MetricSpec
 from metricroll.streaming.closed_hours import closed_hours
 from metricroll.streaming.runner import StreamHome
-from metricroll.windows import DEFAULT_LAG_HOURS, HOUR
+from metricroll.windows import DEFAULT_LAG_HOURS
 
 CATALOGUE = "catalogue"
 ALERTS = "alerts"
@@ -55,18 +55,18 @@ def silence_alerts(
 
     def update(batch: DataFrame, batch_no: int) -> None:
         closed = materialize(batch)
-        last_closed_hour = closed.agg(F.max("hour")).first()[0]
-        if last_closed_hour is None:
+        alerts, last_seen = home.table(ALERTS), home.table(LAST_SEEN)
+        horizon = closed.agg(F.max("hour") + hours(1)).first()[0]
+        if horizon is None and alerts.exists:
             return
-        last_seen = home.table(LAST_SEEN)
         activity = closed.where(~F.col("is_tick")).select(*spec.series, "first", "last", F.lit(False).alias("alerted"))
         if last_seen.exists:
             activity = activity.unionByName(last_seen.read())
-        spells = materialize(_find_silences(activity, spec, last_closed_hour + HOUR, quiet_hours))
+        spells = materialize(_find_silences(activity, spec, horizon or datetime.min, quiet_hours))
 
         is_open = F.isnull("resumed_ts")
         news = spells.where(F.col("is_silence") & ~(is_open & F.col("alerted")))
-        home.table(ALERTS).merge(
+        alerts.merge(
             news.select(*spec.series, F.col("last").alias("silent_since"), "resumed_ts"),
             reduce_by([*spec.series, "silent_since"], resumed_ts=F.max),
             partition=by_day("silent_since"),
