@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +29,19 @@ def session_builder(app_name: str = "metricroll") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting a value for the time of a block, unless the session has one of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
@@ -44,6 +58,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan that is about to be parsed, on all cores. Only one with fewer splits than cores, a small one, is shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext

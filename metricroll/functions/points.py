@@ -6,8 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from metricroll.spec import MetricSpec
+from metricroll.spec import INTEGER_TYPES, MetricSpec
 
 POINT_TYPE = "struct<name string, timestamp bigint, value bigint, tags string>"
 
@@ -15,42 +16,50 @@ POINT_TYPE = "struct<name string, timestamp bigint, value bigint, tags string>"
 NULL_TEXT = "None"
 NAME_ESCAPES = {"%": "%25", ".": "%2E", "=": "%3D"}
 
+# Names from writers that did not escape may have dots in their values. So a dot only starts a new pair if an equals
+# sign follows before the next dot.
+_LABEL = r"(?:\A|\.)([^.=]*+)="
 
-def name_value(value: Column) -> Column:
-    """A dimension value as it appears in a name."""
+
+def escaped(value: Column) -> Column:
+    """A value as text that cannot break a name."""
     text = value.cast("string")
     for character, escape in NAME_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.coalesce(text, F.lit(NULL_TEXT))
+    return text
 
 
 def name_from_pairs(pairs: Iterable[tuple[str, Column]]) -> Column:
-    """``label=value`` pairs joined by dots."""
-    return F.concat_ws(".", *(F.concat(F.lit(f"{label}="), name_value(value)) for label, value in pairs))
+    """``label=text`` pairs joined by dots."""
+    pieces = []
+    for label, text in pairs:
+        pieces += [F.lit(f".{label}=" if pieces else f"{label}="), F.coalesce(text, F.lit(NULL_TEXT))]
+    return F.concat(*pieces)
+
+
+def metric_name(spec: MetricSpec, schema: StructType) -> Column:
+    """The name of a series in a table of this schema: version, dimensions in order, then measure."""
 
+    def text(column: str) -> Column:
+        is_integer = schema[column].dataType.simpleString() in INTEGER_TYPES
+        return F.col(column).cast("string") if is_integer else escaped(F.col(column))
 
-def metric_name(spec: MetricSpec) -> Column:
-    """The name of a row's series: version, dimensions in order, then measure."""
-    version = [("ver", F.lit(spec.ver))] if spec.ver is not None else []
-    measure = [("what", F.lit(spec.what))] if spec.what is not None else []
-    dimensions = [(dimension.label, F.col(dimension.column)) for dimension in spec.dimensions]
-    return name_from_pairs([*version, *dimensions, *measure])
+    def setting(label: str, value: str | None) -> list[tuple[str, Column]]:
+        return [] if value is None else [(label, F.lit(value.translate(str.maketrans(NAME_ESCAPES))))]
 
+    dimensions = [(dimension.label, text(dimension.column)) for dimension in spec.dimensions]
+    return name_from_pairs([*setting("ver", spec.ver), *dimensions, *setting("what", spec.what)])
 
-def name_pairs(name: Column) -> Column:
-    """Split a name into an array of ``(label, value)``.
 
-    Names from writers that did not escape may have dots in their values, so a dot only starts a new pair if an equals
-    sign follows before the next dot. Text before the first pair is dropped, and escapes are left as they are.
-    """
+def name_labels(name: Column) -> Column:
+    """The labels of a name, in order."""
+    return F.regexp_extract_all(name, F.lit(_LABEL), 1)
 
-    def pair(piece: Column) -> Column:
-        value = F.substr(piece, F.instr(piece, "=") + 1)
-        return F.struct(
-            F.substring_index(piece, "=", 1).alias("label"), F.when(value != NULL_TEXT, value).alias("value")
-        )
 
-    return F.transform(F.filter(F.split(name, r"\.(?=[^.=]*+=)"), lambda piece: piece.contains("=")), pair)
+def name_values(name: Column) -> Column:
+    """The value of each of the ``name_labels``. Text before the first label is dropped, and escapes stay as they are."""
+    texts = F.split(name, _LABEL)
+    return F.transform(F.filter(texts, lambda _, place: place > 0), lambda text: F.when(text != NULL_TEXT, text))
 
 
 def composite_key(*parts: Column) -> Column:
@@ -59,27 +68,25 @@ def composite_key(*parts: Column) -> Column:
     return F.concat(first, *(piece for part in rest for piece in (F.lit("+"), part)))
 
 
-def json_string(text: Column) -> Column:
-    """``text`` in quotes, with JSON's escapes."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def name_field(name: Column) -> Column:
+    """The start of a JSON point, up to its name. It is the costly part, and the same in every hour of a series."""
+    return F.btrim(F.to_json(F.struct(name.alias("name"))), F.lit("}"))
+
+
+def time_field(timestamp: Column) -> Column:
+    """What lies between the name and the value of a JSON point. It is the same for every series in an hour."""
+    return F.concat(F.lit(',"timestamp":'), timestamp.cast("string"), F.lit(',"value":'))
+
 
+def join_fields(name_text: Column | str, time_text: Column | str, value: Column, tags: Column | str) -> Column:
+    """A JSON point from its ``name_field``, its ``time_field``, its value and the JSON text of its tags."""
+    ending = F.lit(f',"tags":{tags}}}') if isinstance(tags, str) else F.concat(F.lit(',"tags":'), tags, F.lit("}"))
+    return F.concat(name_text, time_text, value.cast("string"), ending)
 
-def metric_point_json(quoted_name: Column, timestamp: Column, value: Column, tags: Column | str) -> Column:
-    """One point as JSON text.
 
-    The name comes already quoted by ``json_string``, so that it is escaped once per series and not once per hour.
-    """
-    return F.concat(
-        F.lit('{"name":'),
-        quoted_name,
-        F.lit(',"timestamp":'),
-        timestamp.cast("string"),
-        F.lit(',"value":'),
-        value.cast("string"),
-        F.lit(',"tags":'),
-        F.lit(tags),
-        F.lit("}"),
-    )
+def metric_point_json(tags: Column | str) -> Column:
+    """A row's ``name``, ``timestamp`` and ``value`` as a JSON point."""
+    return join_fields(name_field(F.col("name")), time_field(F.col("timestamp")), F.col("value"), tags)
 
 
 def batch_body_json(texts: Column) -> Column:

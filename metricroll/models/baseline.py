@@ -16,11 +16,10 @@ from metricroll.cluster import materialize
 from metricroll.functions.arrays import histogram, shares, sum_arrays
 from metricroll.functions.times import hours_between, time_literal
 from metricroll.operators.counts import window_counts
-from metricroll.operators.dense import Spine, zero_grid
+from metricroll.operators.dense import DenseGrid, Spine
 from metricroll.spec import MetricSpec
 from metricroll.windows import HOUR, WEEK_HOURS, TimeWindow
 
-BASELINE_COLUMNS = ("level", "hour_factors", "weekday_factors")
 POOLS = 8
 
 # The weight of the pool, in events, against a series' own histogram of hours and of weekdays.
@@ -72,7 +71,7 @@ def compare_with_baseline(events: DataFrame, spec: MetricSpec, baseline: DataFra
     spine = Spine.calendar(events.sparkSession, window)
     forecast = F.col("level") * F.get("hour_factors", "hour_of_day") * F.get("weekday_factors", "weekday")
     return (
-        zero_grid(spine, baseline, window_counts(events, spec, window), spec.series, keep=BASELINE_COLUMNS)
+        DenseGrid(spine, baseline, window_counts(events, spec, window), spec.series)
         .with_hour_columns(hour_of_day=F.hour("hour"), weekday=F.weekday("hour"))
         .points()
         .select("hour", *spec.series, "value", forecast.alias("forecast"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricroll.cluster import materialize
+from metricroll.cluster import materialize, side_by_side
 from metricroll.functions.arrays import array_total, histogram, shares, sum_arrays
 from metricroll.operators.counts import counted_events
 from metricroll.spec import MetricSpec
@@ -38,8 +38,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, tol=1e-6)
-        models = [kmeans.fit(vectors, {kmeans.seed: seed}) for seed in range(starts)]
+        options = {"k": clusters, "predictionCol": "cluster_no", "maxIter": MAX_ITERATIONS, "tol": 1e-6}
+        models = side_by_side(profiles.sparkSession, lambda seed: KMeans(seed=seed, **options).fit(vectors), range(starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
     # Every profile sums to one, so the shares of their sum are their mean. There is a row per cluster.

@@ -13,15 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize, parallelism
-from metricroll.functions.points import POINT_TYPE, batch_body_json
-from metricroll.operators.dense import DenseGrid
-from metricroll.operators.encoding import name_counts, name_grid, point_text
+from metricroll.functions.points import POINT_TYPE, batch_body_json, join_fields, metric_point_json
+from metricroll.operators.dense import DenseGrid, overlay_counts
+from metricroll.operators.encoding import name_counts, name_grid
+from metricroll.operators.joins import join_null_safe
 from metricroll.operators.ordering import number_rows
 from metricroll.spec import MetricSpec
 
 # The most points that a receiver takes in one request.
 BATCH_SIZE = 1000
 
+# A tile of names is copied for every stripe of this many hours, so that a long window of few series stays parallel.
+TILE_HOURS = 16
+
+_TILE = ("shard", "tile", "stripe")
+_BATCH = ("shard", "batch_no", "n_points", "value_total")
+
 
 def shard_of(name: Column, shards: int) -> Column:
     """The shard, from 0, that carries all points of a name."""
@@ -35,38 +42,34 @@ def batch_of(position: str, batch_size: int) -> Column:
     return F.expr(f"{position} div {batch_size}")
 
 
-def texts_in_order(position: str, text: Column) -> Column:
+def texts_in_order(position: Column | str, text: Column) -> Column:
     """An aggregate of the texts of one batch, by position."""
     return F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"]
 
 
-def sort_by_time(grid: DenseGrid, shards: int | None = 1, *, newest_first: bool = False) -> DataFrame:
-    """The points of a named grid with their ``shard`` and their ``position`` in it, by timestamp and then name.
+def rank_series(grid: DenseGrid, shards: int | None) -> DenseGrid:
+    """Give the series of a named grid their ``shard``, their ``rank`` in it by name, from 0, and its ``n_series``.
 
-    Every hour holds the same series, so only those are ranked. A point's position then follows from its slot and the
-    rank of its series, and the points are never sorted.
-
-    With ``shards=None`` each task has a shard of its own. A fixed number of shards, down to one, may each be of any
-    size, so their series are ranked and unfolded across all tasks.
+    Every hour holds the same series, so a point's position in its shard is ``slot * n_series + rank``, and the points
+    themselves never need sorting. With ``shards=None`` each task has a shard of its own. A fixed number of shards,
+    down to one, may each be of any size, so those are ranked across tasks.
     """
-    tasks = parallelism(grid.series.sparkSession)
-    series = grid.series.select("name", "quoted_name", "cells", shard_of(F.col("name"), shards or tasks).alias("shard"))
+    tasks = parallelism(grid.catalogue.sparkSession)
+    series = grid.catalogue.withColumn("shard", shard_of(F.col("name"), shards or tasks))
     if shards is None:
         shard = Window.partitionBy("shard")
-        ranked = series.repartitionById(tasks, "shard").withColumns(
-            {"_rank": F.row_number().over(shard.orderBy("name")) - 1, "_n_series": F.count("*").over(shard)}
-        )
+        rank = F.row_number().over(shard.orderBy("name")).cast("bigint") - 1
+        ranked = series.repartitionById(tasks, "shard").withColumns({"rank": rank, "n_series": F.count("*").over(shard)})
     else:
         series = materialize(series)
-        sizes = series.groupBy("shard").agg(F.count("*").alias("_n_series"))
-        ranked = number_rows(series, ["shard"], ["name"], "_rank")
-        # The sizes are one row per shard.
-        ranked = ranked.join(F.broadcast(sizes), "shard").repartition(tasks, "name")
+        one_row_per_shard = series.groupBy("shard").agg(F.count("*").alias("n_series"))
+        ranked = number_rows(series, ["shard"], ["name"], "rank").join(F.broadcast(one_row_per_shard), "shard")
+    return replace(grid, catalogue=ranked)
 
-    position = F.col("slot") * F.col("_n_series") + F.col("_rank")
-    if newest_first:
-        position = F.col("_n_series") * grid.spine.size - 1 - position
-    return replace(grid, series=ranked).points().withColumn("position", position).drop("_rank", "_n_series")
+
+def sort_by_time(grid: DenseGrid) -> DataFrame:
+    """The points of a named grid with their ``position``, from 0, in the order of timestamp and then name."""
+    return rank_series(grid, 1).points().withColumn("position", F.expr("slot * n_series + rank"))
 
 
 def batch_grid(
@@ -80,14 +83,86 @@ def batch_grid(
     """Request bodies for all points of a grid, oldest first unless ``newest_first``.
 
     A row has ``shard``, ``batch_no``, ``n_points``, ``value_total``, timestamp and name of the first and last point,
-    and ``body``. Only the last batch of a shard may be short, and none is empty. With the default of one shard per
-    task, bodies are built where the points are unfolded, without a shuffle.
+    and ``body``. Only the last batch of a shard may be short, and none is empty.
+
+    No point ever becomes a row. The number of a batch tells which series and hours it covers, so its body is written
+    straight from the few counts that fall in it and from a *tile* of consecutive names. Only those two are shuffled.
     """
-    points = sort_by_time(name_grid(grid, spec), shards, newest_first=newest_first)
-    return _pack(points, spec, batch_size, spread=shards is not None)
+    grid = rank_series(name_grid(grid, spec), shards)
+    n_hours = grid.spine.size
+    ranked, cells = grid.catalogue.drop("name"), grid.cells()
+    if newest_first:
+        ranked = ranked.withColumn("rank", F.expr("n_series - 1 - rank"))
+        cells = cells.withColumn("slot", F.expr(f"{n_hours} - 1 - slot"))
+    ranked = materialize(ranked)
+
+    tasks = parallelism(ranked.sparkSession)
+    batches = _counts_per_batch(ranked, cells, grid.series, n_hours, batch_size, tasks)
+    tiles = _name_tiles(ranked, n_hours, batch_size).repartition(tasks, *_TILE)
+    times = grid.spine.as_array("time_field", reverse=newest_first)
+
+    def text(value: Column, place: Column) -> Column:
+        slot = F.call_function("div", F.col("position") + place, F.col("n_series")).cast("int")
+        return join_fields(F.get("names", F.col("offset") + place), F.get(times, slot), value, spec.tags)
+
+    texts = F.transform(overlay_counts("cells", "n_points"), text)
+    return _with_body(batches.join(tiles.hint("merge"), list(_TILE)).select(*_BATCH, texts.alias("texts")))
 
 
-def batch_counts(counts: DataFrame, spec: MetricSpec, *, shards: int | None = None, batch_size: int = BATCH_SIZE) -> DataFrame:
+def _counts_per_batch(
+    ranked: DataFrame, cells: DataFrame, series: Sequence[str], n_hours: int, batch_size: int, tasks: int
+) -> DataFrame:
+    """A row per batch: its ``position`` in the shard, its ``offset`` in its tile, its totals and its non-zero ``cells``."""
+    position = "(slot * n_series + rank)"
+    filled = join_null_safe(cells, ranked, series).select(
+        "shard",
+        "n_series",
+        batch_of(position, batch_size).alias("batch_no"),
+        F.expr(f"struct({position} % {batch_size} AS slot, value) AS cell"),
+    )
+    # Batches of nothing but zeros need a row too. The series of a shard take turns in listing its batch numbers.
+    last_batch = f"(n_series * {n_hours} + {batch_size - 1}) div {batch_size} - 1"
+    listed = ranked.where(f"rank <= {last_batch}").selectExpr(
+        "shard", "n_series", f"explode(sequence(rank, {last_batch}, n_series)) AS batch_no", "NULL AS cell"
+    )
+    start = f"(batch_no * {batch_size})"
+    return (
+        filled.union(listed)
+        .selectExpr("*", f"{start} % n_series div {batch_size} AS tile", f"{start} div n_series div {TILE_HOURS} AS stripe")
+        .repartition(tasks, *_TILE)
+        .groupBy(*_TILE, "batch_no", "n_series")
+        .agg(
+            F.expr(f"{start} AS position"),
+            F.expr(f"int({start} % n_series % {batch_size}) AS offset"),
+            F.expr(f"least({batch_size}, n_series * {n_hours} - {start}) AS n_points"),
+            F.expr("coalesce(sum(cell.value), 0) AS value_total"),
+            F.expr("sort_array(collect_list(cell)) AS cells"),
+        )
+    )
+
+
+def _name_tiles(ranked: DataFrame, n_hours: int, batch_size: int) -> DataFrame:
+    """The ``names`` for the batches that start in each run of ``batch_size`` series, once per stripe of hours.
+
+    Such a batch may reach as many series further, and past the last series into the next hour's first. So a tile
+    lists its own series and then those, going on from the shard's start whenever it comes to its end.
+    """
+    own = f"rank div {batch_size}"
+    before = f"pmod(rank - {batch_size}, n_series) div {batch_size}"
+    last = f"if(rank < {batch_size}, (n_series - 1) div {batch_size}, {own})"
+    place = f"pmod(rank - tile * {batch_size}, n_series)"
+    return (
+        ranked.withColumn("tile", F.expr(f"explode(array_distinct(array({own}, {before}, {last})))"))
+        .groupBy("shard", "tile")
+        .agg(texts_in_order(F.expr(place), F.col("name_field")).alias("names"))
+        .withColumn("names", F.expr(f"flatten(array_repeat(names, int(ceil({2 * batch_size} / size(names)))))"))
+        .withColumn("stripe", F.expr(f"explode(sequence(0L, {n_hours // TILE_HOURS}L))"))
+    )
+
+
+def batch_counts(
+    counts: DataFrame, spec: MetricSpec, *, shards: int | None = None, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Like ``batch_grid`` for hourly counts that are sent as they are, without zero fill."""
     tasks = parallelism(counts.sparkSession)
     points = name_counts(counts, spec).withColumn("shard", shard_of(F.col("name"), shards or tasks))
@@ -97,24 +172,22 @@ def batch_counts(counts: DataFrame, spec: MetricSpec, *, shards: int | None = No
         points = points.repartitionById(tasks, "shard").withColumn("position", F.row_number().over(in_order) - 1)
     else:
         points = number_rows(materialize(points), ["shard"], ["timestamp", "name"], "position")
-    return _pack(points, spec, batch_size, spread=shards is not None)
+    return _with_body(
+        points.groupBy("shard", batch_of("position", batch_size).alias("batch_no")).agg(
+            F.count("*").alias("n_points"),
+            F.sum("value").alias("value_total"),
+            texts_in_order("position", metric_point_json(spec.tags)).alias("texts"),
+        )
+    )
 
 
-def _pack(points: DataFrame, spec: MetricSpec, batch_size: int, *, spread: bool) -> DataFrame:
-    points = points.withColumn("batch_no", batch_of("position", batch_size))
-    if spread:
-        points = points.repartition(parallelism(points.sparkSession), "shard", "batch_no")
-    batches = points.groupBy("shard", "batch_no").agg(
-        F.count("*").alias("n_points"),
-        F.sum("value").alias("value_total"),
-        texts_in_order("position", point_text(spec)).alias("texts"),
-    )
-    ends = {
-        f"{end}_{field}": F.from_json(F.element_at("texts", place), POINT_TYPE)[field]
+def _with_body(batches: DataFrame) -> DataFrame:
+    ends = [
+        F.expr(f"from_json(element_at(texts, {place}), '{POINT_TYPE}').{field} AS {end}_{field}")
         for end, place in (("first", 1), ("last", -1))
         for field in ("timestamp", "name")
-    }
-    return batches.withColumns({**ends, "body": batch_body_json(F.col("texts"))}).drop("texts")
+    ]
+    return batches.select(*_BATCH, *ends, batch_body_json(F.col("texts")).alias("body"))
 
 
 def unpack_bodies(batches: DataFrame, body: str = "body", keep: Sequence[str] = ()) -> DataFrame:

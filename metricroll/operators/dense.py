@@ -7,6 +7,7 @@ against the counts, sorted or shuffled here. A series' row is as long as the win
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -53,6 +54,11 @@ class Spine:
         numbered = slots.withColumn("hour", time_literal(window.start) + hours(F.col("slot")))
         return cls(numbered, window.hours, window.end - HOUR)
 
+    def as_array(self, column: str, *, reverse: bool = False) -> Column:
+        """A text column of the hours as a constant array in slot order."""
+        texts = [text for _, text in sorted(self.hours.select("slot", column).collect(), reverse=reverse)]
+        return F.from_json(F.lit(json.dumps(texts)), "array<string>")
+
     def attach_to(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """Join the spine to ``rows`` by ``slot`` or ``hour``. Its checked size makes the broadcast safe."""
         return rows.join(F.broadcast(self.hours), on, how)
@@ -60,65 +66,75 @@ class Spine:
 
 @dataclass(frozen=True)
 class DenseGrid:
-    """Hours times series, not yet unfolded.
+    """Every hour of ``spine`` for every series of ``catalogue``, not yet unfolded.
 
-    ``series`` has a row per series, whose ``cells`` lists ``(slot, value)`` for the hours with a count above zero.
     Work that depends only on the series or only on the hour is best done here, once, and not once per point.
+
+    Attributes:
+        catalogue: exactly one row per series. Columns beyond ``series`` go along to its points.
+        counts: ``hour``, series and ``value``. Those of other hours or series are ignored.
     """
 
     spine: Spine
-    series: DataFrame
+    catalogue: DataFrame
+    counts: DataFrame
+    series: Sequence[str]
 
     def with_series_columns(self, **columns: Column) -> DenseGrid:
         """Add columns that are computed once per series."""
-        return replace(self, series=self.series.withColumns(columns))
+        return replace(self, catalogue=self.catalogue.withColumns(columns))
 
     def with_hour_columns(self, **columns: Column) -> DenseGrid:
         """Add columns that are computed once per hour."""
         return replace(self, spine=replace(self.spine, hours=self.spine.hours.withColumns(columns)))
 
+    def cells(self) -> DataFrame:
+        """Series, ``slot`` and ``value`` of the counts that lie in an hour of the spine and are not zero."""
+        return self.spine.attach_to(self.counts.where("value <> 0"), "hour").select(*self.series, "slot", "value")
+
+    def timelines(self) -> DataFrame:
+        """The catalogue with each series' ``cells``: an ordered array of ``(slot, value)``."""
+        # The catalogue gives each known series one row without a cell. Grouping, unlike a join, matches nulls.
+        marks = self.cells().select(*self.series, F.struct("slot", "value").alias("cells"))
+        further = [column for column in self.catalogue.columns if column not in self.series]
+        return (
+            marks.unionByName(self.catalogue, allowMissingColumns=True)
+            .repartition(parallelism(marks.sparkSession), *self.series)
+            .groupBy(*self.series)
+            .agg(
+                *(F.first(column, ignorenulls=True).alias(column) for column in further),
+                F.sort_array(F.collect_list("cells")).alias("cells"),
+                F.bool_or(F.isnull("cells")).alias("_known"),
+            )
+            .where("_known")
+            .drop("_known")
+        )
+
     def points(self) -> DataFrame:
         """A row per series and hour, with the columns of both and ``value``."""
-        filled = self.series.withColumn("cells", overlay_counts(F.col("cells"), self.spine.size))
+        filled = self.timelines().withColumn("cells", overlay_counts("cells", self.spine.size))
         # The outer form keeps the optimizer from adding a filter that would fill every series a second time.
-        unfolded = filled.select("*", F.posexplode_outer("cells").alias("slot", "value")).drop("cells")
+        unfolded = filled.select(*self.catalogue.columns, F.posexplode_outer("cells").alias("slot", "value"))
         return self.spine.attach_to(unfolded, "slot")
 
 
-def overlay_counts(cells: Column, size: int) -> Column:
-    """An array of ``size`` zeros with each cell's value at its slot, built in one pass over the ordered cells."""
-
-    def zeros_between(cell: Column, slot: Column) -> Column:
-        return F.array_repeat(F.lit(0).cast("bigint"), slot - F.coalesce(cell["slot"] + 1, F.lit(0)))
+def overlay_counts(cells: str, size: int | str) -> Column:
+    """An array of ``size`` zeros with each cell's value at its slot, built in one pass over the ordered cells.
 
-    def run_up_to(cell: Column, place: Column) -> Column:
-        return F.concat(zeros_between(F.get(cells, place - 1), cell["slot"]), F.array(cell["value"]))
+    ``cells`` names an array of ``(slot, value)``, and ``size`` may name a column too.
+    """
 
-    tail = zeros_between(F.try_element_at(cells, F.lit(-1)), F.lit(size))
-    return F.concat(F.flatten(F.transform(cells, run_up_to)), tail)
+    def zeros(after_cell: str, up_to: int | str) -> str:
+        return f"array_repeat(0L, int({up_to} - coalesce({after_cell}.slot + 1, 0)))"
 
+    run = f"concat({zeros(f'get({cells}, place - 1)', 'cell.slot')}, array(cell.value))"
+    tail = zeros(f"try_element_at({cells}, -1)", size)
+    return F.expr(f"concat(flatten(transform({cells}, (cell, place) -> {run})), {tail})")
 
-def zero_grid(
-    spine: Spine, catalogue: DataFrame, counts: DataFrame, series: Sequence[str], keep: Sequence[str] = ()
-) -> DenseGrid:
-    """The grid of ``spine`` and ``catalogue``, holding the hourly ``counts`` that fall on it.
 
-    ``keep`` names further columns of the catalogue that the series take along.
-    """
-    cells = spine.attach_to(counts.where(F.col("value") != 0), "hour")
-    marks = cells.select(*series, F.struct("slot", "value").alias("cells"))
-    # The catalogue gives each known series one row without a cell. Grouping, unlike a join, matches nulls.
-    marks = marks.unionByName(catalogue.select(*series, *keep), allowMissingColumns=True)
-    per_series = (
-        marks.repartition(parallelism(counts.sparkSession), *series)
-        .groupBy(*series)
-        .agg(
-            F.bool_or(F.isnull("cells")).alias("_known"),
-            F.sort_array(F.collect_list("cells")).alias("cells"),
-            *(F.first(column, ignorenulls=True).alias(column) for column in keep),
-        )
-    )
-    return DenseGrid(spine, per_series.where("_known").drop("_known"))
+def zero_grid(spine: Spine, catalogue: DataFrame, counts: DataFrame, series: Sequence[str]) -> DenseGrid:
+    """The grid for the series in ``catalogue``, which may hold repeats and further columns."""
+    return DenseGrid(spine, catalogue.select(*series).distinct(), counts, series)
 
 
 def observed_spine(events: DataFrame, spec: MetricSpec, window: TimeWindow | None) -> Spine:

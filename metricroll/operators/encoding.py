@@ -8,31 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricroll.functions.parsing import parse_json_object
-from metricroll.functions.points import json_string, metric_name, metric_point_json, name_pairs
+from metricroll.functions.points import join_fields, metric_name, name_field, name_labels, name_values, time_field
 from metricroll.functions.times import epoch_seconds
 from metricroll.operators.dense import DenseGrid
 from metricroll.spec import MetricSpec
 
 
 def name_grid(grid: DenseGrid, spec: MetricSpec) -> DenseGrid:
-    """Give a grid's series their ``name`` and ``quoted_name``, and its hours their ``timestamp``."""
-    return (
-        grid.with_series_columns(name=metric_name(spec))
-        .with_series_columns(quoted_name=json_string(F.col("name")))
-        .with_hour_columns(timestamp=epoch_seconds(F.col("hour"), spec.time_zone))
-    )
+    """Give a grid's series their ``name`` and its hours their ``timestamp``, each also as part of a JSON point."""
+    name, timestamp = metric_name(spec, grid.catalogue.schema), epoch_seconds(F.col("hour"), spec.time_zone)
+    named = grid.with_series_columns(name=name, name_field=name_field(name))
+    return named.with_hour_columns(timestamp=timestamp, time_field=time_field(timestamp))
 
 
 def name_counts(counts: DataFrame, spec: MetricSpec) -> DataFrame:
-    """Hourly counts as points: ``name``, ``timestamp``, ``value`` and ``quoted_name``."""
+    """Hourly counts as points: ``name``, ``timestamp`` and ``value``."""
     timestamp = epoch_seconds(F.col("hour"), spec.time_zone)
-    points = counts.select(metric_name(spec).alias("name"), timestamp.alias("timestamp"), "value")
-    return points.withColumn("quoted_name", json_string(F.col("name")))
+    return counts.select(metric_name(spec, counts.schema).alias("name"), timestamp.alias("timestamp"), "value")
 
 
 def point_text(spec: MetricSpec) -> Column:
-    """The JSON text of a point made by ``name_grid`` or ``name_counts``."""
-    return metric_point_json(F.col("quoted_name"), F.col("timestamp"), F.col("value"), spec.tags)
+    """The JSON text of a point of a named grid."""
+    return join_fields("name_field", "time_field", F.col("value"), spec.tags)
 
 
 def decode_points(rows: DataFrame, payload: str = "payload") -> DataFrame:
@@ -56,11 +53,7 @@ def decode_points(rows: DataFrame, payload: str = "payload") -> DataFrame:
 
 def with_name_parts(points: DataFrame) -> DataFrame:
     """Add ``labels`` and ``label_values``: the pairs of each name in order, whatever its layout."""
-    return (
-        points.withColumn("_pairs", name_pairs(F.col("name")))
-        .withColumns({"labels": F.col("_pairs.label"), "label_values": F.col("_pairs.value")})
-        .drop("_pairs")
-    )
+    return points.withColumns({"labels": name_labels(F.col("name")), "label_values": name_values(F.col("name"))})
 
 
 def run_totals() -> list[Column]:

@@ -79,18 +79,19 @@ def _fold_before(
 
     slice_key = [*by, "_slice"]
     carried = (
-        sliced.where(F.isnotnull("_slice"))
+        sliced.where("_is_large")
         .groupBy(*slice_key)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .select(*slice_key, F.struct(*(before(F.col(n), by, ["_slice"]).alias(n) for n in values)).alias("_carried"))
     )
     folded = {name: combine(before(value, slice_key, order), F.col("_carried")[name]) for name, value in values.items()}
     # There is one carried row per slice, so at most twice as many as there are cuts.
-    return join_null_safe(sliced, F.broadcast(carried), slice_key, "left").withColumns(folded).drop("_slice", "_carried")
+    joined = join_null_safe(sliced, F.broadcast(carried), slice_key, "left")
+    return joined.withColumns(folded).drop("_slice", "_is_large", "_carried")
 
 
 def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add ``_slice``, which rises with ``order`` in large groups and is null in others; ``None`` if none is large.
+    """Add ``_is_large`` and ``_slice``, which rises with ``order`` in large groups; ``None`` if no group is large.
 
     As in a range partitioning, the cuts come from a probe of the keys. They only spread the work: any cuts give the
     same result. They are fixed as constants, so a task that runs again puts each row in the same slice.
@@ -110,14 +111,9 @@ def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     if cuts.num_rows == 0:
         return None
 
-    most_cuts = max(map(len, cuts["_cuts"]))
-    strides = F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))])
-
-    def bisect(found: Column, stride: Column) -> Column:
-        return F.when(F.get("_cuts", found + stride - 1) <= key, found + stride).otherwise(found)
-
-    return (
-        join_null_safe(rows, F.broadcast(spark.createDataFrame(cuts)), by, "left")
-        .withColumn("_slice", F.when(F.isnotnull("_cuts"), F.aggregate(strides, F.lit(0), bisect)))
-        .drop("_cuts")
-    )
+    sliced = join_null_safe(rows, F.broadcast(spark.createDataFrame(cuts)), by, "left")
+    sliced = sliced.withColumns({"_key": key, "_slice": F.lit(0), "_is_large": F.isnotnull("_cuts")})
+    # A binary search for the number of cuts up to the key, one projection per step so that it is compiled.
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"))
+    return sliced.drop("_key", "_cuts")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricroll.cluster import scratch_dir
+from metricroll.cluster import scratch_dir, spread
 from metricroll.functions.predicates import is_accepted
 from metricroll.operators import queues
 from metricroll.operators.encoding import decode_points, summarize_points
@@ -20,6 +20,10 @@ from metricroll.sources.tables import read_table
 CLOCK = datetime(2024, 2, 1, 14, 40)
 
 
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "queued_points"))
+
+
 def drain_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every queue first in, first out. Returns the size and hash of each body that the receiver got."""
     outbox = recovery.stage_queues(read_table(spark, data_dir, "queued_points"), scratch_dir(spark, "outbox"))
@@ -49,25 +53,23 @@ def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue: payloads, valid points, zeros, the sum of values, and the first and last point."""
-    return summarize_points(decode_points(read_table(spark, data_dir, "queued_points")), QUEUE, tie_break=["seq"])
+    return summarize_points(decode_points(_payloads(spark, data_dir)), QUEUE, tie_break=["seq"])
 
 
 def decode_queued_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate queued JSON points and decode them, in any name layout, into typed rows with their dimensions."""
-    queued = read_table(spark, data_dir, "queued_points")
-    return recovery.store_decoded_points(queued, scratch_dir(spark, "decoded")).all.drop("payload")
+    return recovery.store_decoded_points(_payloads(spark, data_dir), scratch_dir(spark, "decoded")).all.drop("payload")
 
 
 def compact_stranded_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each site's overlapping queues into one ordered queue that holds each point's newest value."""
-    queued = read_table(spark, data_dir, "queued_points")
-    merged, _quarantine = recovery.store_compacted_queues(queued, scratch_dir(spark, "compacted"))
+    merged, _ = recovery.store_compacted_queues(_payloads(spark, data_dir), scratch_dir(spark, "compacted"))
     return merged.drop("payload")
 
 
 def closed_hour_discards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued points that a receiver would throw away as repeated or out of order."""
-    return queues.closed_hour_discards(read_table(spark, data_dir, "queued_points"))
+    return queues.closed_hour_discards(_payloads(spark, data_dir))
 
 
 def run_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricroll.cluster import scratch_dir
+from metricroll.cluster import scratch_dir, spread
 from metricroll.operators.dense import date_filtered_rollup, dense_rollup
 from metricroll.operators.versions import split_into_loads
 from metricroll.plans.extracts import ChangeExtracts
@@ -44,14 +44,14 @@ def dense_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_served_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load text exports into a typed table, quarantining bad lines, and show what became of every line."""
     ingest = LineIngest(spark, scratch_dir(spark, "ingest"))
-    ingest.load(read_table(spark, data_dir, "served_lines"))
+    ingest.load(spread(read_table(spark, data_dir, "served_lines")))
     return ingest.outcomes()
 
 
 def staged_rows_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn positional rows into points by the settings of each, quarantining those that have a problem."""
     rows, specs = read_table(spark, data_dir, "staged_rows"), read_table(spark, data_dir, "metric_specs")
-    stored = store_staged_points(rows, specs, scratch_dir(spark, "points"))
+    stored = store_staged_points(spread(rows), specs, scratch_dir(spark, "points"))
     return stored.all.select("row_id", "problem", "name", "timestamp", "value", "tags")
 
 

@@ -47,7 +47,7 @@ def silent_spans(grid: DenseGrid, spec: MetricSpec, min_points: int = 24) -> Dat
         )
 
     n_points = F.col("n_points")
-    spans = grid.series.select(*spec.series, F.inline(F.transform("cells", silence_after))).where(n_points >= min_points)
+    spans = grid.timelines().select(*spec.series, F.inline(F.transform("cells", silence_after))).where(n_points >= min_points)
     begun = grid.spine.attach_to(spans, "slot").withColumnRenamed("hour", "first_hour")
     ended = grid.spine.attach_to(begun.withColumn("slot", F.col("slot") + n_points - 1), "slot")
     return ended.select(
@@ -61,7 +61,7 @@ def zero_fill_cost(grid: DenseGrid, by: str) -> DataFrame:
     n_points = F.count("*") * grid.spine.size
     n_zero = n_points - F.sum(n_cells)
     series_total = F.aggregate("cells.value", F.lit(0).cast("bigint"), lambda total, value: total + value)
-    return grid.series.groupBy(by).agg(
+    return grid.timelines().groupBy(by).agg(
         F.count("*").alias("n_series"),
         F.count_if(n_cells == 0).alias("n_silent_series"),
         n_points.alias("n_points"),

@@ -11,21 +11,15 @@ from metricroll.operators.ordering import sort_by_keys
 from metricroll.sinks.tables import Table
 from metricroll.sources.text_files import number_lines
 
-_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "timestampNTZFormat": TIME_PATTERN,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
+_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": TIME_PATTERN}
 # With the default marker for null, the empty text, a quoted empty field would be read as null too.
-_READ_OPTIONS = {**_OPTIONS, "nullValue": "\0null"}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\0null"}
 
 
 def csv_export(rows: DataFrame, series: Sequence[str], path: str) -> str:
     """Replace the export under ``path`` and return the folder of its files. Each has a header; null is an empty field."""
-    export = Table(rows.sparkSession, path, "csv", _OPTIONS)
+    export = Table(rows.sparkSession, path, "csv", _WRITE_OPTIONS)
     export.replace(sort_by_keys(rows, series))
     return export.folders()[0]
 

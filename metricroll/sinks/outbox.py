@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricroll.cluster import session_default
 from metricroll.functions.predicates import is_accepted
 from metricroll.functions.times import time_literal
 from metricroll.sinks.sender import Sender, http_sink
@@ -16,8 +17,14 @@ from metricroll.sinks.tables import Table
 
 LEG_BATCHES = 1000
 
-# A body is some hundred kilobytes. Parquet's defaults assume small rows and would hold gigabytes of them in memory.
-_LARGE_ROWS = {"parquet.block.row.count.limit": "32", "parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+# A body is some hundred kilobytes. The defaults of Parquet and Arrow assume small rows and would hold thousands at once.
+_LARGE_ROWS = {
+    "parquet.block.row.count.limit": "32",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+_SMALL_CHUNKS = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 
 class Outbox:
@@ -91,11 +98,12 @@ class Outbox:
         for leg in self._open_legs(receipts):
             sent = http_sink(self._due(leg, receipts), self.lane, sender, scope=receipts.path)
             n_accepted = F.count_if(is_accepted()) + receipts.notes.get("n_accepted", 0)
-            receipts.append(
-                sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)}),
-                partition=F.lit(leg),
-                notes={"sweep": sweep, "n_accepted": n_accepted},
-            )
+            with session_default(self.spark, *_SMALL_CHUNKS):
+                receipts.append(
+                    sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)}),
+                    partition=F.lit(leg),
+                    notes={"sweep": sweep, "n_accepted": n_accepted},
+                )
         return self._is_delivered(receipts)
 
     def _receipts(self) -> Table:

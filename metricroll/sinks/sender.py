@@ -8,10 +8,12 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metricroll import cluster
@@ -20,6 +22,8 @@ from metricroll.sinks.transports import Answer, Request, Transport
 # Ship this module with the tasks, so that executors need no installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RECEIPTS_PER_CHUNK = 4
+
 
 @dataclass(frozen=True)
 class Sender:
@@ -64,31 +68,27 @@ def http_sink(batches: DataFrame, lane: Sequence[str], sender: Sender, scope: st
     kept = [column for column in batches.columns if column not in ("body", "tried")]
     schema = StructType([batches.schema[column] for column in kept]).toNullable()
     schema = schema.add("attempt", "integer").add("status", "integer").add("answer", "string")
+    arrow_schema = to_arrow_schema(schema)
 
-    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def receipts(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         stopped_lane = None
+        for chunk in chunks:
+            for batch, body, tried in zip(chunk.select(kept).to_pylist(), chunk["body"], chunk["tried"].to_pylist()):
+                this_lane = [batch[column] for column in lane]
+                if this_lane == stopped_lane:
+                    continue
+                key = hashlib.sha256(repr([scope, *this_lane, batch["batch_no"]]).encode()).hexdigest()
+                for attempt, answer in sender.post_with_retries(key, body.as_buffer().to_pybytes(), batch, tried):
+                    yield {**batch, "attempt": attempt, "status": answer.status, "answer": answer.text}
+                    stopped_lane = None if answer.accepted else this_lane
+
+    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(sender.transport):
-            for chunk in chunks:
-                rows, attempts, answers = [], [], []
-                for row, batch in enumerate(chunk.select(kept).to_pylist()):
-                    this_lane = [batch[column] for column in lane]
-                    if this_lane == stopped_lane:
-                        continue
-                    key = hashlib.sha256(repr([scope, *this_lane, batch["batch_no"]]).encode()).hexdigest()
-                    body = chunk["body"][row].as_buffer().to_pybytes()
-                    for attempt, answer in sender.post_with_retries(key, body, batch, chunk["tried"][row].as_py()):
-                        rows.append(row)
-                        attempts.append(attempt)
-                        answers.append(answer)
-                    if not answers[-1].accepted:
-                        stopped_lane = this_lane
-                yield (
-                    chunk.select(kept)
-                    .take(pa.array(rows, pa.int64()))
-                    .append_column("attempt", pa.array(attempts, pa.int32()))
-                    .append_column("status", pa.array([answer.status for answer in answers], pa.int32()))
-                    .append_column("answer", pa.array([answer.text for answer in answers], pa.string()))
-                )
+            pending = receipts(chunks)
+            while some := list(islice(pending, RECEIPTS_PER_CHUNK)):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     tasks = sender.connections or cluster.parallelism(batches.sparkSession)
-    return batches.repartition(tasks, *lane).sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)
+    # Shards are numbered from 0. Dealt out in turn they fill the tasks evenly, which so few hashes would not.
+    dealt = batches.repartitionById(tasks, "shard") if list(lane) == ["shard"] else batches.repartition(tasks, *lane)
+    return dealt.sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)

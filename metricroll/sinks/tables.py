@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricroll.cluster import materialize, small_frame
+from metricroll.cluster import small_frame
 from metricroll.files import Journal, list_names
 
 RING_SIZE = 16
@@ -72,9 +72,8 @@ class Table:
 
     def folders(self, partitions: Collection[object] | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions."""
-        stored = self._state.get("folders", {})
-        names = stored if partitions is None else map(str, partitions)
-        return [f"{self.path}/{folder}" for name in names for folder in stored.get(name, [])]
+        names = self._partitions if partitions is None else map(str, partitions)
+        return [f"{self.path}/{folder}" for name in names for folder in self._partitions.get(name, [])]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may be removed while no job reads or writes the table."""
@@ -93,11 +92,20 @@ class Table:
 
     def append(self, rows: DataFrame, **options: Any) -> None:
         """Add rows."""
-        self._write(rows, replaced=(), **options)
+        self._write(rows, lambda _written: self._partitions, **options)
 
     def replace(self, rows: DataFrame, only: Collection[object] | None = None, **options: Any) -> None:
         """Put ``rows`` in the place of the whole table, or of ``only`` some partitions, whether or not they exist."""
-        self._write(rows, replaced=self._state.get("folders", {}) if only is None else only, **options)
+
+        def kept(written: Collection[str]) -> dict[str, list[str]]:
+            if only is None:
+                return {}
+            replaced = set(map(str, only))
+            if not replaced.issuperset(written):
+                raise RuntimeError(f"rows lie outside the partitions to replace in {self.path}; did their source change?")
+            return {name: folders for name, folders in self._partitions.items() if name not in replaced}
+
+        self._write(rows, kept, **options)
 
     def merge(
         self,
@@ -114,20 +122,18 @@ class Table:
         """
         if load in self.loads:
             return
-        touched = None
-        if self.exists and partition is not None:
-            changes = materialize(changes)
-            touched = partitions_of(changes, partition)
+        touched = partitions_of(changes, partition) if self.exists and partition is not None else None
         merged = combine(self.read(touched).unionByName(changes) if self.exists else changes)
-        if partition is not None:
-            # Gives each partition files of a sensible size; adaptive execution splits the large ones.
-            merged = merged.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
         self.replace(merged, touched, partition=partition, load=load)
 
+    @property
+    def _partitions(self) -> dict[str, list[str]]:
+        return self._state.get("folders", {})
+
     def _write(
         self,
         rows: DataFrame,
-        replaced: Collection[object],
+        kept: Callable[[Collection[str]], dict[str, list[str]]],
         partition: Column | None = None,
         load: int | str | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -139,8 +145,7 @@ class Table:
         aggregates = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
         written = self._save(rows.observe(observation, *aggregates) if aggregates else rows, partition)
 
-        gone = set(map(str, replaced))
-        folders = {name: kept for name, kept in self._state.get("folders", {}).items() if name not in gone}
+        folders = kept(written)
         state = {
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": folders | {name: [*folders.get(name, []), folder] for name, folder in written.items()},

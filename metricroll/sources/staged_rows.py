@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricroll.functions.parsing import matches, parse_json_object, parse_strictly, time_zone_pattern
-from metricroll.functions.points import json_string, metric_point_json, name_from_pairs
+from metricroll.functions.points import escaped, metric_point_json, name_from_pairs
 from metricroll.functions.times import epoch_seconds
 from metricroll.spec import STANDARD_METRIC
 
@@ -45,17 +45,16 @@ def staged_points(rows: DataFrame, specs: DataFrame, labels: Sequence[str] = STA
         .when(F.isnull("time"), "time")
         .when(F.isnull("count"), "count")
     )
-    dimensions = [(label, F.get("cells", place)) for place, label in enumerate(labels, start=1)]
+    values = [F.col("ver"), *(F.get("cells", place + 1) for place in range(len(labels))), F.col("what")]
     point = {
-        "name": name_from_pairs([("ver", F.col("ver")), *dimensions, ("what", F.col("what"))]),
+        "name": name_from_pairs(zip(["ver", *labels, "what"], map(escaped, values))),
         "timestamp": epoch_seconds(F.col("time"), F.col("zone")),
         "value": F.col("count"),
         "tags": F.col("tags"),
     }
-    text = metric_point_json(json_string(F.col("name")), F.col("timestamp"), F.col("value"), F.col("tags"))
     return (
         typed_projection(rows.join(naming_settings(specs), "spec_id", "left"), len(labels))
         .withColumn("problem", problem)
         .select(*rows.columns, "problem", *(F.when(F.isnull("problem"), v).alias(k) for k, v in point.items()))
-        .withColumn("point_json", text)
+        .withColumn("point_json", metric_point_json(F.col("tags")))
     )

@@ -16,7 +16,7 @@ KEY_TYPES = (*INTEGER_TYPES, "decimal", "string", "boolean", "date")
 
 # Columns that the rollup and the batcher add beside the dimensions.
 RESERVED_COLUMNS = frozenset(
-    {"hour", "value", "slot", "cells", "name", "quoted_name", "timestamp", "shard", "position", "batch_no"}
+    {"hour", "value", "slot", "cells", "name", "name_field", "timestamp", "shard", "rank", "n_series", "position"}
 )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from metricroll.cluster import SHUFFLE_PARTITIONS, parallelism, session_default
 from metricroll.sinks.tables import Table
 
 
@@ -31,7 +32,9 @@ class StreamHome:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream from the progress stored here."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
+        # The number of state stores is fixed at the first start, and adaptive execution cannot merge them.
+        with session_default(self.spark, SHUFFLE_PARTITIONS, parallelism(self.spark)):
+            return writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a stream into ``handle``.

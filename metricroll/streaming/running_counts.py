@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from metricroll.cluster import spread
 from metricroll.functions.predicates import any_null
 from metricroll.functions.times import hour_bucket, hours
 from metricroll.operators.counts import hourly_counts, window_counts
@@ -49,7 +50,7 @@ def line_counts(lines: DataFrame, spec: MetricSpec, home: StreamHome) -> Streami
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         is_bad = F.col("status").isin(*BAD_STATUSES)
-        checked = parse_event_lines(batch).withColumn("line", F.when(is_bad, F.col("line"))).persist()
+        checked = parse_event_lines(spread(batch)).withColumn("line", F.when(is_bad, F.col("line"))).persist()
         try:
             home.table(QUARANTINE).append(checked.where(is_bad).select(*batch.columns, "status"), load=batch_no)
             _merge_counts(home, window_counts(checked, spec, None), spec, batch_no)

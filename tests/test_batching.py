@@ -8,11 +8,12 @@ from metricroll.operators.batching import batch_counts, batch_grid, shard_of, un
 from metricroll.operators.dense import event_grid
 from metricroll.queries import common_sql, runs
 from metricroll.spec import STANDARD_METRIC
-from tests.helpers import assert_matches_sql, event, event_frame, tuples
+from metricroll.windows import HOUR
+from tests.helpers import assert_matches_sql, at, event, event_frame, tuples
 
 
 def grid_of(spark, n_series, n_hours):
-    rows = [event(f"2024-01-01 {n % n_hours:02}:00", n % n_series) for n in range(max(n_series, n_hours))]
+    rows = [event(at("2024-01-01") + n % n_hours * HOUR, n % n_series) for n in range(max(n_series, n_hours))]
     return event_grid(event_frame(spark, rows), STANDARD_METRIC, None)
 
 
@@ -41,12 +42,15 @@ def test_each_shard_is_in_time_order_and_batches_describe_their_bodies(spark, sm
     assert sum(map(len, lanes.values())) == 750
 
 
-@pytest.mark.parametrize("shards", [None, 2])
-def test_sorting_the_points_gives_the_same_batches_as_ranking_the_series(spark, small_slices, shards):
-    grid = grid_of(spark, 60, 4)
-    sorted_batches = batch_counts(grid.points(), STANDARD_METRIC, shards=shards, batch_size=25)
-    assert tuples(sorted_batches) == tuples(batch_grid(grid, STANDARD_METRIC, shards=shards, batch_size=25))
-    assert unpack_bodies(sorted_batches).count() == 240
+@pytest.mark.parametrize(
+    ("n_series", "n_hours", "shards", "batch_size"),
+    [(60, 4, None, 25), (60, 4, 2, 25), (21, 40, 1, 10), (20, 16, 1, 10), (11, 17, 1, 10), (3, 50, 1, 10), (5, 3, 1, 1)],
+)
+def test_bodies_written_from_tiles_equal_those_from_sorted_points(spark, small_slices, n_series, n_hours, shards, batch_size):
+    grid, options = grid_of(spark, n_series, n_hours), {"shards": shards, "batch_size": batch_size}
+    from_tiles = batch_grid(grid, STANDARD_METRIC, **options)
+    assert tuples(from_tiles) == tuples(batch_counts(grid.points(), STANDARD_METRIC, **options))
+    assert unpack_bodies(from_tiles).count() == n_series * n_hours
 
 
 def test_names_spread_evenly_over_shards(spark):

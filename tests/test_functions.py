@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from metricroll.cluster import small_frame
 from metricroll.functions.parsing import parse_event_time
-from metricroll.functions.points import composite_key, json_string, name_pairs, name_value
+from metricroll.functions.points import composite_key, escaped, metric_point_json, name_field, name_labels, name_values
 from metricroll.functions.predicates import threshold_flag
 from metricroll.functions.times import epoch_seconds, format_time, hour_bucket, hour_ceiling, interval_seconds
-from metricroll.operators.encoding import decode_points, name_counts, point_text
+from metricroll.operators.encoding import decode_points, name_counts
 from metricroll.spec import SHORT_METRIC, STANDARD_METRIC, Dimension
 from tests import odd_tables
 from tests.helpers import at, event, event_frame
@@ -64,12 +64,12 @@ def test_a_null_part_makes_the_composite_key_null(spark):
 
 
 def test_values_cannot_break_a_name(spark):
-    assert apply(spark, name_value, "string", ["a.b=c", "%2E", " é", None]) == ["a%2Eb%3Dc", "%252E", " é", "None"]
+    assert apply(spark, escaped, "string", ["a.b=c", "%2E", " é", None]) == ["a%2Eb%3Dc", "%252E", " é", None]
 
 
 def test_quoted_names_read_back_as_json(spark):
-    names = [*odd_tables.NAMES, "[]", "]x["]
-    assert [json.loads(text) for text in apply(spark, json_string, "string", names)] == names
+    names = [*odd_tables.NAMES, "{}", "}x}"]
+    assert [json.loads(text + "}")["name"] for text in apply(spark, name_field, "string", names)] == names
 
 
 def test_names_split_into_pairs_as_a_loop_over_their_pieces_would(spark):
@@ -84,7 +84,8 @@ def test_names_split_into_pairs_as_a_loop_over_their_pieces_would(spark):
 
     rng = random.Random(1)
     names = ["".join(rng.choices(["a", ".", "=", "None", "\n", "😀"], k=rng.randrange(9))) for _ in range(2000)]
-    assert [list(map(tuple, pairs)) for pairs in apply(spark, name_pairs, "string", names)] == list(map(expected, names))
+    found = zip(apply(spark, name_labels, "string", names), apply(spark, name_values, "string", names))
+    assert [list(zip(labels, values, strict=True)) for labels, values in found] == list(map(expected, names))
 
 
 def test_point_layouts(spark):
@@ -92,7 +93,7 @@ def test_point_layouts(spark):
     counts = event_frame(spark, [row]).withColumns({"hour": F.col("served_ts"), "value": F.lit(2)})
 
     def text(spec):
-        return name_counts(counts, spec).select(point_text(spec)).first()[0]
+        return name_counts(counts, spec).select(metric_point_json(spec.tags)).first()[0]
 
     assert text(replace(STANDARD_METRIC, what="per.hour")) == (
         '{"name":"ver=1.InstitutionID=10.ChannelID=None.LocationID=2.DisplayID=3.MarkServedMethodID=0.what=per%2Ehour",'

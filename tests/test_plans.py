@@ -57,8 +57,10 @@ def test_points_are_neither_shuffled_nor_sorted_nor_named_one_by_one(spark, smal
     assert not re.search("Exchange|Sort|to_json|InstitutionID", after_unfolding(query(spark, small_dir)))
 
 
-def test_bodies_are_built_without_shuffling_the_points(spark, small_dir):
-    assert "Exchange" not in after_unfolding(batch_grid(january_grid(spark, small_dir), STANDARD_METRIC))
+def test_bodies_are_written_once_and_after_the_last_shuffle(spark, small_dir):
+    plan = final_plan(batch_grid(january_grid(spark, small_dir), STANDARD_METRIC))
+    assert plan.count('"tags":') == 1
+    assert not re.search("Exchange|Sort", plan.partition('"tags":')[0])
 
 
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, small_dir):
