@@ -17,7 +17,7 @@ from metricroll.operators.ordering import limit_rows
 from metricroll.plans.ingest import LineIngest
 from metricroll.plans.job import DeliveryStopped
 from metricroll.plans.replay import replay
-from metricroll.plans.scheduled import run_from_settings
+from metricroll.plans.scheduled import run_from_settings, stream_from_settings
 from metricroll.settings import Settings
 from metricroll.sinks.csv_export import csv_export
 from metricroll.sinks.tables import Table
@@ -29,6 +29,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         print(json.dumps(asdict(record), default=str))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    stream_from_settings(spark, args.settings, args.start, args.every).awaitTermination()
+
+
 def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     state = Settings.load(spark, args.settings).job().state
     state.run_ledger().orderBy("run_id", ascending=False).show(args.runs, truncate=False)
@@ -44,8 +48,9 @@ def _set_pointer(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _window_rows(settings: Settings, args: argparse.Namespace) -> DataFrame:
-    (grid,) = settings.source().grids(settings.spec, [TimeWindow(args.start, args.end)])
-    return grid.points().select("hour", *settings.spec.series, "value")
+    source, spec = settings.source(), settings.spec
+    grid = source.grid(spec, TimeWindow(args.start, args.end), source.known_series(spec))
+    return grid.points().select("hour", *spec.series, "value")
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lag-hours", type=int, help="overrides the settings")
     options.add_argument("--dry-run", action="store_true", help="build every request but send none")
 
+    options = command("stream", _stream, "follow a folder of events and ship hours as they close", settings)
+    options.add_argument("--start", required=True, help="first hour to ship", **time)
+    options.add_argument("--every", help='keep running with a period such as "10 minutes"')
+
     options = command("ledger", _ledger, "show the latest runs and the pointer", settings)
     options.add_argument("--runs", type=int, default=20)
 

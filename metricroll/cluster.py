@@ -25,21 +25,22 @@ def session_builder(app_name: str = "metricroll") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
 @contextmanager
-def session_default(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a setting a value for the time of a block, unless the session has one of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """For the time of a block, apply those of ``settings`` for which the session has no value of its own."""
+    missing = {key: str(value) for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -59,7 +60,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """A scan that is about to be parsed, on all cores. Only one with fewer splits than cores, a small one, is shuffled."""
+    """A scan that is about to be parsed, on all cores. It is shuffled only if it is too small to have a split each."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 

@@ -10,15 +10,24 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # The listing leaves the JVM as one text, since a call per entry would be slow for a job with a long past.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -57,7 +57,7 @@ def name_labels(name: Column) -> Column:
 
 
 def name_values(name: Column) -> Column:
-    """The value of each of the ``name_labels``. Text before the first label is dropped, and escapes stay as they are."""
+    """The value of each of the ``name_labels``. Text before the first label is dropped; escapes stay as they are."""
     texts = F.split(name, _LABEL)
     return F.transform(F.filter(texts, lambda _, place: place > 0), lambda text: F.when(text != NULL_TEXT, text))
 

@@ -56,7 +56,9 @@ def fit_baseline(events: DataFrame, spec: MetricSpec, history: TimeWindow) -> Da
     hour_weights = _lean_on_pool("by_hour", HOUR_PRIOR_EVENTS)
     # Some weekdays occur more often in the history than others.
     weekday_weights = F.zip_with(
-        _lean_on_pool("by_weekday", WEEKDAY_PRIOR_EVENTS), F.lit(_hours_per_weekday(history)), lambda n, hours: n / hours
+        _lean_on_pool("by_weekday", WEEKDAY_PRIOR_EVENTS),
+        F.lit(_hours_per_weekday(history)),
+        lambda n_events, n_hours: n_events / n_hours,
     )
     return per_series.join(F.broadcast(pools), "pool").select(
         *spec.series,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metricroll.cluster import materialize, parallelism
 from metricroll.functions.predicates import in_window, loaded_by
 from metricroll.functions.times import hour_bucket, hours, hours_between, time_literal
-from metricroll.operators.counts import counted_events, event_hour
+from metricroll.operators.counts import counted_events, event_count, event_hour
 from metricroll.operators.joins import join_null_safe
 from metricroll.reports.lateness import needed_lag
 from metricroll.spec import MetricSpec
@@ -41,7 +41,7 @@ def nowcast(
     newest_hour = time_literal(TimeWindow(clock - HOUR, clock).start)
     age, count = F.col("age"), F.col("count")
     is_settled = age.between(settled_age, settled_age + HISTORY_HOURS)
-    # A bounded number of rows per group: recent hours by age, settled ones by lag and hour of day, and one for the rest.
+    # Bounded per group: recent hours by age, settled ones by lag and hour of day, and one row for the rest.
     tallies = materialize(
         counted_events(events, spec)
         .where(loaded_by(clock))
@@ -91,6 +91,6 @@ def backtest_nowcast(
 ) -> DataFrame:
     """The nowcast for a past ``clock``, beside the ``final_value`` that is known now."""
     recent = in_window(spec.time_column, TimeWindow(clock - open_hours * HOUR, clock))
-    final = counted_events(events, spec).where(recent).groupBy(by, event_hour(spec)).agg(F.count("*").alias("final_value"))
+    final = events.where(recent).groupBy(by, event_hour(spec)).agg(event_count(spec).alias("final_value"))
     estimates = nowcast(events, spec, by, clock, open_hours)
     return join_null_safe(estimates, final, [by, "hour"], "left").fillna(0, ["final_value"])

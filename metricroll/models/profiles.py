@@ -39,7 +39,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         options = {"k": clusters, "predictionCol": "cluster_no", "maxIter": MAX_ITERATIONS, "tol": 1e-6}
-        models = side_by_side(profiles.sparkSession, lambda seed: KMeans(seed=seed, **options).fit(vectors), range(starts))
+        attempts = [KMeans(seed=seed, **options) for seed in range(starts)]
+        models = side_by_side(profiles.sparkSession, lambda kmeans: kmeans.fit(vectors), attempts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
     # Every profile sums to one, so the shares of their sum are their mean. There is a row per cluster.

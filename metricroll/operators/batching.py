@@ -59,7 +59,8 @@ def rank_series(grid: DenseGrid, shards: int | None) -> DenseGrid:
     if shards is None:
         shard = Window.partitionBy("shard")
         rank = F.row_number().over(shard.orderBy("name")).cast("bigint") - 1
-        ranked = series.repartitionById(tasks, "shard").withColumns({"rank": rank, "n_series": F.count("*").over(shard)})
+        columns = {"rank": rank, "n_series": F.count("*").over(shard)}
+        ranked = series.repartitionById(tasks, "shard").withColumns(columns)
     else:
         series = materialize(series)
         one_row_per_shard = series.groupBy("shard").agg(F.count("*").alias("n_series"))
@@ -112,7 +113,7 @@ def batch_grid(
 def _counts_per_batch(
     ranked: DataFrame, cells: DataFrame, series: Sequence[str], n_hours: int, batch_size: int, tasks: int
 ) -> DataFrame:
-    """A row per batch: its ``position`` in the shard, its ``offset`` in its tile, its totals and its non-zero ``cells``."""
+    """A row per batch: its ``position`` in the shard, its ``offset`` in its tile, its totals and its ``cells``."""
     position = "(slot * n_series + rank)"
     filled = join_null_safe(cells, ranked, series).select(
         "shard",
@@ -128,7 +129,8 @@ def _counts_per_batch(
     start = f"(batch_no * {batch_size})"
     return (
         filled.union(listed)
-        .selectExpr("*", f"{start} % n_series div {batch_size} AS tile", f"{start} div n_series div {TILE_HOURS} AS stripe")
+        .withColumn("tile", F.expr(f"{start} % n_series div {batch_size}"))
+        .withColumn("stripe", F.expr(f"{start} div n_series div {TILE_HOURS}"))
         .repartition(tasks, *_TILE)
         .groupBy(*_TILE, "batch_no", "n_series")
         .agg(

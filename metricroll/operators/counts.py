@@ -117,6 +117,7 @@ def daily_totals(counts: DataFrame, spec: MetricSpec) -> DataFrame:
         counts.where(F.col("value") > 0)
         .groupBy(F.to_date("hour").alias("day"), *spec.series)
         .agg(F.sum("value").alias("value"), F.count("*").cast("int").alias("active_hours"), F.max(rank).alias("peak"))
-        .withColumns({"peak_hour": F.col("day").cast("timestamp_ntz") + peak_offset, "peak_value": F.expr("peak div 24")})
+        .withColumn("peak_hour", F.col("day").cast("timestamp_ntz") + peak_offset)
+        .withColumn("peak_value", F.expr("peak div 24"))
         .drop("peak")
     )

@@ -45,7 +45,8 @@ class Spine:
         found = rows.select(hour.alias("hour")).distinct().limit(MAX_SPINE_HOURS + 2).toArrow().drop_null()
         numbered = found.sort_by("hour").append_column("slot", [range(found.num_rows)])
         last_hour = numbered["hour"][-1].as_py() if found.num_rows else None
-        return cls(rows.sparkSession.createDataFrame(numbered, "hour timestamp_ntz, slot int"), found.num_rows, last_hour)
+        fixed = rows.sparkSession.createDataFrame(numbered, "hour timestamp_ntz, slot int")
+        return cls(fixed, found.num_rows, last_hour)
 
     @classmethod
     def calendar(cls, spark: SparkSession, window: TimeWindow) -> Spine:
@@ -177,7 +178,9 @@ def calendar_rollup(events: DataFrame, spec: MetricSpec, window: TimeWindow) ->
     return grid.points().select("hour", *spec.series, "value", "hour_observed")
 
 
-def live_series_rollup(events: DataFrame, spec: MetricSpec, window: TimeWindow, alive_hours: int = WEEK_HOURS) -> DataFrame:
+def live_series_rollup(
+    events: DataFrame, spec: MetricSpec, window: TimeWindow, alive_hours: int = WEEK_HOURS
+) -> DataFrame:
     """Zero fill only while a series is alive: in an hour with a row of it, and the ``alive_hours - 1`` after.
 
     Each hour with a row is followed by zeros up to the series' next such hour, so no point is made twice.

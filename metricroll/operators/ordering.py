@@ -75,7 +75,8 @@ def _fold_before(
 
     sliced = _slice_large_groups(rows, by, order)
     if sliced is None:
-        return rows.withColumns({name: combine(before(value, by, order), F.lit(None)) for name, value in values.items()})
+        nothing = F.lit(None)
+        return rows.withColumns({name: combine(before(value, by, order), nothing) for name, value in values.items()})
 
     slice_key = [*by, "_slice"]
     carried = (
@@ -107,13 +108,15 @@ def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     probes = rows.select(*by, key.alias("_key")).sample(min(1.0, PROBES_PER_SLICE / slice_rows), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, place: (place + 1) % PROBES_PER_SLICE == 0)
     # At most about n_slices cuts in all, however large the table is.
-    cuts = probes.groupBy(*by).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0).toArrow()
+    large_groups = probes.groupBy(*by).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
+    cuts = large_groups.toArrow()
     if cuts.num_rows == 0:
         return None
 
-    sliced = join_null_safe(rows, F.broadcast(spark.createDataFrame(cuts)), by, "left")
+    sliced = join_null_safe(rows, F.broadcast(spark.createDataFrame(cuts, large_groups.schema)), by, "left")
     sliced = sliced.withColumns({"_key": key, "_slice": F.lit(0), "_is_large": F.isnotnull("_cuts")})
     # A binary search for the number of cuts up to the key, one projection per step so that it is compiled.
     for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"))
+        step = f"if(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + {step}"))
     return sliced.drop("_key", "_cuts")

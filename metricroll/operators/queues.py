@@ -16,6 +16,9 @@ from metricroll.operators.encoding import decode_points
 from metricroll.operators.ordering import max_before, number_rows
 from metricroll.schema import QUEUE, QUEUE_BATCH
 
+# What the copies of one point have in common.
+_POINT = ("site_id", "name", "timestamp")
+
 
 def batch_queues(queued: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cut each queue, lowest ``seq`` first, into request bodies. Payloads go in unchanged, broken ones too."""
@@ -61,15 +64,13 @@ def compact_queues(points: DataFrame) -> DataFrame:
     """Merge each site's valid, decoded points into one queue that holds the newest copy of each, in ``new_seq``."""
     newest = F.max(F.struct("run_no", "seq", "value", "payload"))
     merged = (
-        points.groupBy("site_id", "name", "timestamp")
+        points.groupBy(*_POINT)
         .agg(
             newest.alias("newest"),
             F.count("*").alias("n_copies"),
             (F.min("value") != F.max("value")).alias("values_differ"),
         )
-        .select(
-            "site_id", "name", "timestamp", "newest.value", "newest.run_no", "n_copies", "values_differ", "newest.payload"
-        )
+        .select(*_POINT, "newest.value", "newest.run_no", "n_copies", "values_differ", "newest.payload")
     )
     return number_rows(materialize(merged), ["site_id"], ["timestamp", "name"], "new_seq", start=1)
 
@@ -85,7 +86,7 @@ def closed_hour_discards(queued: DataFrame) -> DataFrame:
     marked = max_before(points, ["site_id", "name"], ["run_no", "seq"], high_mark=F.col("timestamp"))
     # First copies are joined back by their place, which is unique, so a much repeated point causes no skew.
     first_copies = (
-        points.groupBy("site_id", "name", "timestamp")
+        points.groupBy(*_POINT)
         .agg(F.min(F.struct("run_no", "seq")).alias("first"))
         .select("site_id", "first.*", F.lit("out_of_order").alias("reason"))
     )

@@ -23,7 +23,7 @@ class ChangeExtracts:
         self._finished = Journal(spark, f"{path}/finished")
 
     def extract_until(self, events: DataFrame, end: datetime) -> int | None:
-        """Extract from the end of the last finished extract up to ``end``. Returns its number, or ``None`` if not due."""
+        """Extract from where the last extract ended up to ``end``. Returns its number; ``None`` if nothing is due."""
         last_no, last = self._finished.latest()
         start = datetime.fromisoformat(last["end"]) if last else self.start
         if end <= start:

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.cluster import materialize
 from metricroll.functions.times import time_literal
 from metricroll.operators.batching import BATCH_SIZE, batch_grid
 from metricroll.operators.dense import DenseGrid
@@ -71,10 +72,13 @@ class MetricJob:
             log.info("no closed hour lies beyond the pointer")
             return records
         pieces = window.split(self.max_run_hours)[:max_runs]
-        grids = source.grids(self.spec, pieces)
+        catalogue = source.known_series(self.spec)
+        if len(pieces) > 1:
+            catalogue = materialize(catalogue)
         for piece in pieces:
             started = time.monotonic()
-            records.append(self.finish(self.stage(next(grids), piece, dry_run=dry_run), clock, started))
+            run_id = self.stage(source.grid(self.spec, piece, catalogue), piece, dry_run=dry_run)
+            records.append(self.finish(run_id, clock, started))
         return records
 
     def ship(self, grid: DenseGrid, window: TimeWindow, clock: datetime) -> RunRecord:

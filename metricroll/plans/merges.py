@@ -31,7 +31,12 @@ def reduce_by(keys: Sequence[str], **rules: Callable[[str], Column]) -> Callable
 
 
 def merge_mirror(
-    mirror: Table, without_id: Table, events: DataFrame, load: int | str, key: str = "served_id", ring_size: int = RING_SIZE
+    mirror: Table,
+    without_id: Table,
+    events: DataFrame,
+    load: int | str,
+    key: str = "served_id",
+    ring_size: int = RING_SIZE,
 ) -> None:
     """Keep the latest version of each event in ``mirror``, and set rows that have no id aside in ``without_id``."""
     without_id.append(events.where(F.isnull(key)), load=load)

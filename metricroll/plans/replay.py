@@ -67,6 +67,7 @@ def plan_backfill(
         return F.when(plan["current"].isNull(), plan["done"]).otherwise(F.array_append(plan["done"], plan["current"]))
 
     window_type = "struct<window_from timestamp_ntz, window_to timestamp_ntz, n_hours bigint, n_rows bigint>"
-    nothing = F.struct(F.array().cast(f"array<{window_type}>").alias("done"), F.lit(None).cast(window_type).alias("current"))
+    no_windows = F.array().cast(f"array<{window_type}>")
+    nothing = F.struct(no_windows.alias("done"), F.lit(None).cast(window_type).alias("current"))
     windows = ordered.select(F.posexplode(F.aggregate("totals", nothing, take_hour, all_windows)))
     return windows.select((F.col("pos") + 1).cast("bigint").alias("window_no"), "col.*")

@@ -28,7 +28,7 @@ def run_label(run_id: Column) -> Column:
 
 @dataclass(frozen=True)
 class RunRecord:
-    """A ledger entry. ``n_hours`` counts the hours with points, ``n_points`` includes zeros, ``value_total`` sums them."""
+    """A ledger entry. ``n_hours`` counts the hours that have points, and ``n_points`` includes the zeros."""
 
     run_id: int
     window_from: datetime
@@ -79,12 +79,13 @@ class JobState:
     def stopped_run_ids(self) -> list[int]:
         """The real runs that were staged but have no ledger entry."""
         unrecorded = {run_id: self.outbox(run_id) for run_id in set(self.run_ids()) - set(self.recorded_run_ids())}
-        return sorted(run_id for run_id, outbox in unrecorded.items() if outbox.is_staged and not outbox.notes["dry_run"])
+        return sorted(run_id for run_id, box in unrecorded.items() if box.is_staged and not box.notes["dry_run"])
 
     def taken_until(self) -> datetime | None:
         """Where the pointer will stand once the stopped runs are finished."""
         ends = [self.outbox(run_id).notes["window_to"] for run_id in self.stopped_run_ids()]
-        return max(filter(None, [self.pointer.read(), self._recorded_until(), *map(datetime.fromisoformat, ends)]), default=None)
+        marks = [self.pointer.read(), self._recorded_until(), *map(datetime.fromisoformat, ends)]
+        return max(filter(None, marks), default=None)
 
     def next_run_id(self) -> int:
         """A number that no run has had, even if the outboxes of old runs have been cleared away."""

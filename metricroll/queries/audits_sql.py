@@ -21,7 +21,8 @@ SELECT *, CASE WHEN {_NULL_DIMENSION} THEN 'null_dimension'
                ELSE 'served_date' END AS cause
 FROM (
     SELECT {HOUR} AS hour, {SERIES},
-           count(*) FILTER (served_date BETWEEN '2024-01-01' AND '2024-01-30' AND NOT {_NULL_DIMENSION}) AS script_value,
+           count(*) FILTER (served_date BETWEEN '2024-01-01' AND '2024-01-30' AND NOT {_NULL_DIMENSION})
+               AS script_value,
            count(*) FILTER ({between("2024-01-01 11:00", "2024-01-30 11:00")}) AS new_value
     FROM (SELECT * FROM offers_served QUALIFY bool_or({KNOWN}) OVER (PARTITION BY {SERIES}))
     WHERE {COUNTED} GROUP BY ALL

@@ -68,7 +68,7 @@ def points(window: str = JANUARY, seen: str = "true") -> str:
 
 def point_json(tags: str = TAGS) -> str:
     """The JSON text of a row of ``points``."""
-    return f"""'{{"name":"' || name || '","timestamp":' || timestamp || ',"value":' || value || ',"tags":' || {tags} || '}}'"""
+    return f"""printf('{{"name":"%s","timestamp":%d,"value":%d,"tags":%s}}', name, timestamp, value, {tags})"""
 
 
 def body(text: str, order: str) -> str:

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricroll.functions.points import metric_name
 from metricroll.operators import counts, dense
 from metricroll.operators.batching import batch_grid, sort_by_time
-from metricroll.operators.encoding import name_grid, point_text
+from metricroll.operators.encoding import name_grid, point_text, summarize_points
 from metricroll.operators.ordering import limit_rows
 from metricroll.operators.versions import deduplicated_counts
 from metricroll.queries.common import JANUARY, january_grid, offers
@@ -46,6 +47,12 @@ def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.hourly_counts(offers(spark, data_dir), STANDARD_METRIC, n_rows=F.count("*"))
 
 
+def series_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that get zeros, all that have a row dated after 2014, with the names of their points."""
+    known = counts.series_catalogue(offers(spark, data_dir), STANDARD_METRIC)
+    return known.withColumn("name", metric_name(STANDARD_METRIC, known.schema))
+
+
 def deduplicated_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts with each event once, in its latest version, beside the raw counts that repeats inflate."""
     return deduplicated_counts(offers(spark, data_dir), STANDARD_METRIC)
@@ -69,7 +76,8 @@ def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts at every depth of the dimension list, from one overall series to all five dimensions."""
-    return counts.hourly_subtotals(counts.window_counts(offers(spark, data_dir), STANDARD_METRIC, None), STANDARD_METRIC)
+    hourly = counts.window_counts(offers(spark, data_dir), STANDARD_METRIC, None)
+    return counts.hourly_subtotals(hourly, STANDARD_METRIC)
 
 
 def daily_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +97,11 @@ def metric_points_json(spark: SparkSession, data_dir: str, spec: MetricSpec = ST
     return points.select((F.col("position") + 1).alias("seq"), "timestamp", point_text(spec).alias("point_json"))
 
 
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run over January would ship: points, zeros, the sum of values, and its first and last point."""
+    return summarize_points(name_grid(january_grid(spark, data_dir), STANDARD_METRIC).points(), []).drop("n_payloads")
+
+
 def short_points_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's points in the older layout: four dimensions, and no version, measure name or tags."""
     points = name_grid(january_grid(spark, data_dir, SHORT_METRIC), SHORT_METRIC).points()

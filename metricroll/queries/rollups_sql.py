@@ -6,6 +6,7 @@ from metricroll.queries.common_sql import (
     JANUARY,
     KNOWN,
     SERIES,
+    STANDARD_NAME,
     body,
     dense,
     name,
@@ -36,6 +37,8 @@ HOURLY_COUNTS = f"""
 SELECT {HOUR} AS hour, {SERIES}, count(served_id) AS value, count(*) AS n_rows FROM offers_served GROUP BY ALL
 """
 
+SERIES_CATALOGUE = f"SELECT DISTINCT {SERIES}, {STANDARD_NAME} AS name FROM offers_served WHERE {KNOWN}"
+
 DEDUPLICATED_HOURLY_COUNTS = f"""
 SELECT {HOUR} AS hour, {SERIES}, count(*) AS raw_value, count(*) FILTER (age = 1) AS value
 FROM (
@@ -104,6 +107,15 @@ METRIC_POINTS_JSON = f"""
 SELECT row_number() OVER (ORDER BY timestamp, name) AS seq, timestamp, {point_json()} AS point_json FROM ({points()})
 """
 
+RUN_TOTALS = f"""
+SELECT count(*) AS n_points, count(*) FILTER (value = 0) AS n_zero, coalesce(sum(value), 0)::BIGINT AS value_total,
+       first(name ORDER BY timestamp, name) AS first_name, min(timestamp) AS first_timestamp,
+       first(value ORDER BY timestamp, name) AS first_point_value,
+       last(name ORDER BY timestamp, name) AS last_name, max(timestamp) AS last_timestamp,
+       last(value ORDER BY timestamp, name) AS last_point_value
+FROM ({points()})
+"""
+
 _SHORT_NAME = name(
     InstitutionID="institution_id", LocationID="location_id", DisplayID="display_id", MarkServedMethodID="method_id"
 )

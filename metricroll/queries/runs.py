@@ -23,12 +23,14 @@ from metricroll.plans.job import DeliveryStopped, MetricJob
 from metricroll.plans.scheduled import run_from_settings
 from metricroll.plans.state import JobState
 from metricroll.queries.common import JANUARY, STAND_IN, january_grid, offers, received_points
+from metricroll.reports.shipments import outdated_points
+from metricroll.sinks.loopback import loopback_transport
 from metricroll.sinks.outbox import Outbox
 from metricroll.sinks.sender import Sender
 from metricroll.sinks.transports import EchoTransport, HttpTransport
 from metricroll.sources.tables import read_table
 from metricroll.spec import COUNTER_TAGS, MEASURE, OFFER_METRIC, STANDARD_METRIC
-from metricroll.windows import due_window
+from metricroll.windows import TimeWindow, due_window
 
 FIRST_CLOCK = datetime(2024, 1, 20, 11, 5, 7)
 LATE_CLOCK = datetime(2024, 2, 5, 11, 5)
@@ -60,7 +62,8 @@ def new_job(spark: SparkSession, **options: int) -> MetricJob:
 def _new_settings(spark: SparkSession, data_dir: str, shards: int | None = None) -> tuple[str, JobState]:
     state = JobState(spark, scratch_dir(spark, "job"))
     path = f"{state.path}/settings.ini"
-    text = _SETTINGS.format(state_dir=state.path, shards=shards or "", what=MEASURE, tags=COUNTER_TAGS, data_dir=data_dir)
+    metric = {"what": MEASURE, "tags": COUNTER_TAGS}
+    text = _SETTINGS.format(state_dir=state.path, shards=shards or "", data_dir=data_dir, **metric)
     publish_text(spark, path, text)
     return path, state
 
@@ -175,8 +178,20 @@ def offer_points_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return received_points(outbox.receipts())
 
 
-def deliver_over_http(events: DataFrame, transport: HttpTransport, backoff_seconds: float = 1.0) -> DataFrame:
-    """A first run that posts to a metrics service. Returns the stored status and answer of every request."""
-    job = replace(new_job(events.sparkSession), sender=Sender(transport, backoff_seconds=backoff_seconds))
-    job.run(events, FIRST_CLOCK)
+def live_http_delivery(spark: SparkSession, data_dir: str, transport: HttpTransport | None = None) -> DataFrame:
+    """A first run over HTTP. Returns the stored status and answer of every request.
+
+    Pass a ``transport`` to reach a real service. Without one, the requests are answered inside the sending tasks.
+    """
+    sender = Sender(transport) if transport else Sender(loopback_transport(), backoff_seconds=0)
+    job = replace(new_job(spark), sender=sender)
+    job.run(offers(spark, data_dir), FIRST_CLOCK)
     return job.state.receipts()
+
+
+def shipped_points_recount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship a first run from what was loaded by then, and list its points that later loads have made wrong."""
+    events, job = offers(spark, data_dir), new_job(spark)
+    (run,) = job.run(events.where(loaded_by(FIRST_CLOCK)), FIRST_CLOCK)
+    window = TimeWindow(run.window_from, run.window_to)
+    return outdated_points(job.state.outbox(run.run_id).batches(), events, job.spec, window)

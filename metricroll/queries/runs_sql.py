@@ -1,8 +1,20 @@
 """The results of ``queries.runs`` in DuckDB SQL."""
 
-from metricroll.queries.common_sql import HOUR, KNOWN, TAGS, between, dense, is_json_object, name, points, seen_at
+from metricroll.queries.common_sql import (
+    HOUR,
+    KNOWN,
+    STANDARD_NAME,
+    TAGS,
+    between,
+    dense,
+    is_json_object,
+    name,
+    points,
+    seen_at,
+)
 from metricroll.schema import EVENT_SCHEMA
 
+_FIRST_WINDOW = between("2024-01-11 11:00", "2024-01-16 11:00")
 _TOTALS = "count(*) AS n_points, coalesce(sum(value), 0)::BIGINT AS value_total"
 _OLDEST_FIRST = "(row_number() OVER (ORDER BY timestamp, name) - 1) // 1000 AS batch_no"
 
@@ -11,7 +23,7 @@ def _bounds(start: str, end: str) -> str:
     return f"TIMESTAMP '{start}' AS window_from, TIMESTAMP '{end}' AS window_to"
 
 
-FIRST_RUN_DELIVERY = f"SELECT *, {TAGS} AS tags FROM ({points(between('2024-01-11 11:00', '2024-01-16 11:00'))})"
+FIRST_RUN_DELIVERY = f"SELECT *, {TAGS} AS tags FROM ({points(_FIRST_WINDOW)})"
 
 DRY_RUN_MANIFEST = f"""
 SELECT batch_no, {_TOTALS},
@@ -64,7 +76,7 @@ SELECT run_id::BIGINT AS run_id, batch_no, {_TOTALS},
        if(run_id = 1 AND batch_no < count(*) OVER (PARTITION BY run_id) // 2, 1, 2) AS accepted_in
 FROM (
     SELECT 1 AS run_id, value, {_OLDEST_FIRST}
-    FROM ({points(between("2024-01-11 11:00", "2024-01-16 11:00"), seen_at("2024-01-20 11:05"))})
+    FROM ({points(_FIRST_WINDOW, seen_at("2024-01-20 11:05"))})
     UNION ALL
     SELECT 2, value, {_OLDEST_FIRST}
     FROM ({points(between("2024-01-16 11:00", "2024-01-17 11:00"), seen_at("2024-01-21 11:05"))})
@@ -78,7 +90,8 @@ CONFIGURED_JOBS_RUN = f"""
 WITH usable AS (
     SELECT spec_id, [list_position({_ID_COLUMNS}, d.column_name) FOR d IN dims] AS places,
            TIMESTAMP '2024-01-20 11:00'
-               - to_hours(if(regexp_full_match(lag_hours, '[0-9]{{1,4}}'), try_cast(lag_hours AS INT), 96)) AS window_to,
+               - to_hours(if(regexp_full_match(lag_hours, '[0-9]{{1,4}}'), try_cast(lag_hours AS INT), 96))
+               AS window_to,
            window_to - INTERVAL 5 DAY AS window_from
     FROM metric_specs
     WHERE what IS NOT NULL AND ver IS NOT NULL AND timestamp_format IS NOT NULL AND {is_json_object("tags")}
@@ -119,3 +132,13 @@ OFFER_POINTS_DELIVERY = f"""
 SELECT {_OFFER_NAME} AS name, epoch({HOUR})::BIGINT AS timestamp, count(*) AS value, {TAGS} AS tags
 FROM offers_served WHERE served_ts IS NOT NULL GROUP BY ALL
 """
+
+SHIPPED_POINTS_RECOUNT = f"""
+SELECT name, timestamp, coalesce(value, 0) AS shipped_value, coalesce(n, 0) AS current_value
+FROM ({points(_FIRST_WINDOW, seen_at("2024-01-20 11:05:07"))})
+FULL JOIN (
+    SELECT {STANDARD_NAME} AS name, epoch({HOUR})::BIGINT AS timestamp, count(served_id) AS n
+    FROM offers_served WHERE {_FIRST_WINDOW} GROUP BY ALL
+) USING (name, timestamp)
+WHERE shipped_value <> current_value
+"""

@@ -152,14 +152,16 @@ WITH expected AS (
 )
 SELECT site_id, run_no, count(*) AS expected_batches, count(*) FILTER (n_accepted > 0) AS accepted_batches,
        count(*) FILTER (n_accepted > 1) AS doubled_batches, count(*) FILTER (n_posts = 0) AS unposted_batches,
-       sum(if(n_accepted = 0, size, 0))::BIGINT AS lost_points, min(batch_no) FILTER (n_accepted = 0) AS first_lost_batch
+       sum(if(n_accepted = 0, size, 0))::BIGINT AS lost_points,
+       min(batch_no) FILTER (n_accepted = 0) AS first_lost_batch
 FROM batches GROUP BY ALL
 """
 
 DELIVERY_HEALTH = f"""
 SELECT site_id, day, count(*) AS n_posts, count(*) FILTER (accepted) AS n_accepted,
        count(status) FILTER (NOT accepted) AS n_refused, count(*) FILTER (status IS NULL) AS n_unanswered,
-       n_accepted / n_posts AS accepted_share, coalesce(sum(body_length) FILTER (accepted), 0)::BIGINT AS accepted_bytes,
+       n_accepted / n_posts AS accepted_share,
+       coalesce(sum(body_length) FILTER (accepted), 0)::BIGINT AS accepted_bytes,
        first(status ORDER BY alike DESC, status) FILTER (NOT accepted AND status IS NOT NULL) AS top_refusal
 FROM (
     SELECT *, posted_ts::DATE AS day, count(*) OVER (PARTITION BY site_id, posted_ts::DATE, status) AS alike

@@ -10,7 +10,8 @@ def _horizon(rows: str = "true") -> str:
 
 
 STREAM_HOURLY_COUNTS = f"""
-SELECT {HOUR} AS hour, {SERIES}, count(served_id) AS value FROM offers_served WHERE served_ts < {_horizon()} GROUP BY ALL
+SELECT {HOUR} AS hour, {SERIES}, count(served_id) AS value
+FROM offers_served WHERE served_ts < {_horizon()} GROUP BY ALL
 """
 
 STREAM_DISTINCT_COUNTS = f"""

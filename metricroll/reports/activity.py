@@ -35,7 +35,7 @@ def outage_spans(events: DataFrame, spec: MetricSpec, window: TimeWindow) -> Dat
 
 
 def silent_spans(grid: DenseGrid, spec: MetricSpec, min_points: int = 24) -> DataFrame:
-    """The runs of at least ``min_points`` zeros that follow a count. One is ``ongoing`` if it lasts to the last hour."""
+    """The runs of at least ``min_points`` zeros that follow a count. One is ``ongoing`` if nothing follows it."""
 
     def silence_after(cell: Column, place: Column) -> Column:
         following = F.get("cells", place + 1)["slot"]
@@ -47,7 +47,8 @@ def silent_spans(grid: DenseGrid, spec: MetricSpec, min_points: int = 24) -> Dat
         )
 
     n_points = F.col("n_points")
-    spans = grid.timelines().select(*spec.series, F.inline(F.transform("cells", silence_after))).where(n_points >= min_points)
+    silences = grid.timelines().select(*spec.series, F.inline(F.transform("cells", silence_after)))
+    spans = silences.where(n_points >= min_points)
     begun = grid.spine.attach_to(spans, "slot").withColumnRenamed("hour", "first_hour")
     ended = grid.spine.attach_to(begun.withColumn("slot", F.col("slot") + n_points - 1), "slot")
     return ended.select(

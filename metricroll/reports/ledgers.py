@@ -25,11 +25,12 @@ from metricroll.windows import DEFAULT_LAG_HOURS, FIRST_RUN_HOURS
 
 def with_typed_bounds(runs: DataFrame) -> DataFrame:
     """Turn ``window_from`` and ``window_to`` into timestamps, null where they are unreadable."""
-    return runs.withColumns({name: parse_strictly(F.col(name), "timestamp_ntz") for name in ("window_from", "window_to")})
+    bounds = ("window_from", "window_to")
+    return runs.withColumns({bound: parse_strictly(F.col(bound), "timestamp_ntz") for bound in bounds})
 
 
 def run_history(runs: DataFrame) -> DataFrame:
-    """Each run's label, bounds, window length and throughput. ``missing_before`` counts the runs that stopped before it."""
+    """Each run's label, bounds, window length and throughput. ``missing_before`` counts stopped runs just before it."""
     start, end, runtime = F.col("window_from"), F.col("window_to"), F.col("runtime_seconds")
     # Spark sorts NaN above infinity, so the upper bound excludes both.
     throughput = F.when((runtime > 0) & (runtime < float("inf")), F.col("n_points") / runtime)

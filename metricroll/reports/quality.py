@@ -57,19 +57,21 @@ def script_differences(events: DataFrame, spec: MetricSpec, window: TimeWindow)
         .when(~in_window("hour", window), "outside_window")
         .otherwise("served_date")
     )
-    return join_null_safe(differing, series_catalogue(events, spec), spec.series, "left_semi").withColumn("cause", cause)
+    of_known_series = join_null_safe(differing, series_catalogue(events, spec), spec.series, "left_semi")
+    return of_known_series.withColumn("cause", cause)
 
 
 def placement_rates(events: DataFrame) -> DataFrame:
     """Per day and route from source channel to served channel, how often offers stood beside a transaction."""
     route = ["day", "source_channel_id", "channel_id"]
     placed, source_placed = F.col("placement_flag"), F.col("source_placement_flag")
-    tallies = {"n_rows": F.lit(1), "n_placed": placed, "n_source_placed": source_placed, "n_both": placed * source_placed}
+    tallies = {"n_placed": placed, "n_source_placed": source_placed, "n_both": placed * source_placed}
     return (
         with_placement_flags(events.dropna(subset="served_ts"))
         .withColumn("day", F.to_date("served_ts"))
         .groupBy(*route)
         .agg(
+            F.count("*").alias("n_rows"),
             *(F.sum(tally).alias(name) for name, tally in tallies.items()),
             (F.sum(placed) / F.count("*")).alias("placed_share"),
             F.count_distinct("institution_id").alias("n_institutions"),

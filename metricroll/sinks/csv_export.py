@@ -18,7 +18,7 @@ _READ_OPTIONS = {**_DIALECT, "nullValue": "\0null"}
 
 
 def csv_export(rows: DataFrame, series: Sequence[str], path: str) -> str:
-    """Replace the export under ``path`` and return the folder of its files. Each has a header; null is an empty field."""
+    """Replace the export under ``path`` and return the folder of its files. Each has a header; null is left empty."""
     export = Table(rows.sparkSession, path, "csv", _WRITE_OPTIONS)
     export.replace(sort_by_keys(rows, series))
     return export.folders()[0]

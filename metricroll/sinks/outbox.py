@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
@@ -9,22 +10,24 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricroll.cluster import session_default
+from metricroll.cluster import session_defaults
 from metricroll.functions.predicates import is_accepted
 from metricroll.functions.times import time_literal
 from metricroll.sinks.sender import Sender, http_sink
 from metricroll.sinks.tables import Table
 
+log = logging.getLogger(__name__)
+
 LEG_BATCHES = 1000
 
-# A body is some hundred kilobytes. The defaults of Parquet and Arrow assume small rows and would hold thousands at once.
+# A body is some hundred kilobytes. Parquet and Arrow assume small rows, and would hold thousands at once.
 _LARGE_ROWS = {
     "parquet.block.row.count.limit": "32",
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
 }
-_SMALL_CHUNKS = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+_SMALL_CHUNKS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 class Outbox:
@@ -78,7 +81,7 @@ class Outbox:
         return self._batches.read([]).drop("body").withColumns({n: F.lit(None).cast(t) for n, t in types.items()})
 
     def batch_status(self) -> DataFrame:
-        """Every batch without its body, with its ``attempts`` and, once accepted, ``accepted_sweep`` and ``accepted_at``."""
+        """Every batch without its body, with ``attempts`` and, if accepted, ``accepted_sweep`` and ``accepted_at``."""
         key = [*self.lane, "batch_no"]
         outcomes = (
             self.receipts()
@@ -93,12 +96,14 @@ class Outbox:
 
     def sweep(self, sender: Sender, clock: datetime) -> bool:
         """Send the batches that have no accepting receipt, and tell whether all have one now."""
+        if self.spark.conf.get("spark.speculation", "false").lower() == "true":
+            log.warning("spark.speculation is on: a second copy of a slow task will repeat its requests")
         receipts = self._receipts()
         sweep = receipts.notes.get("sweep", 0) + 1
         for leg in self._open_legs(receipts):
             sent = http_sink(self._due(leg, receipts), self.lane, sender, scope=receipts.path)
             n_accepted = F.count_if(is_accepted()) + receipts.notes.get("n_accepted", 0)
-            with session_default(self.spark, *_SMALL_CHUNKS):
+            with session_defaults(self.spark, _SMALL_CHUNKS):
                 receipts.append(
                     sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)}),
                     partition=F.lit(leg),

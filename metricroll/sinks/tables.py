@@ -102,7 +102,7 @@ class Table:
                 return {}
             replaced = set(map(str, only))
             if not replaced.issuperset(written):
-                raise RuntimeError(f"rows lie outside the partitions to replace in {self.path}; did their source change?")
+                raise RuntimeError(f"rows lie outside the partitions to replace in {self.path}; did the source change?")
             return {name: folders for name, folders in self._partitions.items() if name not in replaced}
 
         self._write(rows, kept, **options)

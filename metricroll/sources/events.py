@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -28,14 +28,18 @@ class EventSource(ABC):
     def rows(self, spec: MetricSpec) -> DataFrame:
         """All events. Nothing is read until they are used."""
 
-    @abstractmethod
-    def grids(self, spec: MetricSpec, windows: Sequence[TimeWindow]) -> Iterator[DenseGrid]:
-        """The grid of each window in turn. History is searched for known series once for all of them."""
-
     def check(self, spec: MetricSpec) -> None:
         """Raise ``SchemaError`` if the events cannot feed the metric."""
         spec.check_source(self.rows(spec).schema)
 
+    def known_series(self, spec: MetricSpec) -> DataFrame:
+        """The series to fill with zeros."""
+        return series_catalogue(self.rows(spec), spec)
+
+    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
+        """The observed hours of a window times the series of ``catalogue``."""
+        return event_grid(self.rows(spec), spec, window, catalogue=catalogue)
+
 
 @dataclass(frozen=True)
 class TableEvents(EventSource):
@@ -47,12 +51,8 @@ class TableEvents(EventSource):
     def rows(self, spec: MetricSpec) -> DataFrame:
         return self.events
 
-    def grids(self, spec: MetricSpec, windows: Sequence[TimeWindow]) -> Iterator[DenseGrid]:
-        catalogue = self.catalogue
-        if catalogue is None and len(windows) > 1:
-            catalogue = materialize(series_catalogue(self.events, spec))
-        for window in windows:
-            yield event_grid(self.events, spec, window, catalogue=catalogue)
+    def known_series(self, spec: MetricSpec) -> DataFrame:
+        return super().known_series(spec) if self.catalogue is None else self.catalogue
 
 
 @dataclass(frozen=True)
@@ -65,11 +65,12 @@ class WarehouseEvents(EventSource):
     def rows(self, spec: MetricSpec) -> DataFrame:
         return jdbc_table(self.spark, self.warehouse, spec)
 
-    def grids(self, spec: MetricSpec, windows: Sequence[TimeWindow]) -> Iterator[DenseGrid]:
-        catalogue = materialize(jdbc_catalogue(self.spark, self.warehouse, spec))
-        for window in windows:
-            counts = materialize(hourly_counts(jdbc_scan(self.spark, self.warehouse, spec, window), spec))
-            yield zero_grid(Spine.observed(counts, F.col("hour")), catalogue, counts, spec.series)
+    def known_series(self, spec: MetricSpec) -> DataFrame:
+        return jdbc_catalogue(self.spark, self.warehouse, spec)
+
+    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
+        counts = materialize(hourly_counts(jdbc_scan(self.spark, self.warehouse, spec, window), spec))
+        return zero_grid(Spine.observed(counts, F.col("hour")), catalogue, counts, spec.series)
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,8 @@ class SharedCounts(EventSource):
     def check(self, spec: MetricSpec) -> None:
         super().check(self._summing(spec))
 
-    def grids(self, spec: MetricSpec, windows: Sequence[TimeWindow]) -> Iterator[DenseGrid]:
-        return TableEvents(self.counts).grids(self._summing(spec), windows)
+    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
+        return super().grid(self._summing(spec), window, catalogue)
 
     @staticmethod
     def _summing(spec: MetricSpec) -> MetricSpec:

@@ -8,9 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from metricroll.cluster import SHUFFLE_PARTITIONS, parallelism, session_default
+from metricroll.cluster import SHUFFLE_PARTITIONS, is_local, parallelism, session_defaults
 from metricroll.sinks.tables import Table
 
+# On a cluster, the open hours of all series would not fit in the executors' heaps.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamHome:
@@ -33,7 +41,8 @@ class StreamHome:
         """Start a stream from the progress stored here."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # The number of state stores is fixed at the first start, and adaptive execution cannot merge them.
-        with session_default(self.spark, SHUFFLE_PARTITIONS, parallelism(self.spark)):
+        settings = {SHUFFLE_PARTITIONS: parallelism(self.spark), **({} if is_local(self.spark) else _LARGE_STATE)}
+        with session_defaults(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

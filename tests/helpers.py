@@ -93,7 +93,8 @@ class RecordingReceiver(Transport):
 
     def points(self):
         """The accepted points in order of arrival."""
-        return [point for request in self.requests() if request["status"] == 200 for point in json.loads(request["body"])]
+        accepted = [request for request in self.requests() if request["status"] == 200]
+        return [point for request in accepted for point in json.loads(request["body"])]
 
 
 def assert_each_series_rises(points):

@@ -28,13 +28,15 @@ def test_batches_are_full_but_for_the_last_and_never_empty(spark, n_series, n_ho
 @pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize("shards", [None, 1, 3])
 def test_each_shard_is_in_time_order_and_batches_describe_their_bodies(spark, small_slices, shards, newest_first):
-    batches = batch_grid(grid_of(spark, 150, 5), STANDARD_METRIC, shards=shards, batch_size=70, newest_first=newest_first)
+    grid = grid_of(spark, 150, 5)
+    batches = batch_grid(grid, STANDARD_METRIC, shards=shards, batch_size=70, newest_first=newest_first)
     lanes = {}
     for batch in batches.orderBy("batch_no").collect():
         points = json.loads(batch.body)
         keys = [(point["timestamp"], point["name"]) for point in points]
         assert (batch.n_points, batch.value_total) == (len(points), sum(point["value"] for point in points))
-        assert [keys[0], keys[-1]] == [(batch.first_timestamp, batch.first_name), (batch.last_timestamp, batch.last_name)]
+        assert keys[0] == (batch.first_timestamp, batch.first_name)
+        assert keys[-1] == (batch.last_timestamp, batch.last_name)
         assert len(lanes.setdefault(batch.shard, [])) == 70 * batch.batch_no
         lanes[batch.shard] += keys
     assert all(keys == sorted(set(keys), reverse=newest_first) for keys in lanes.values())
@@ -44,9 +46,17 @@ def test_each_shard_is_in_time_order_and_batches_describe_their_bodies(spark, sm
 
 @pytest.mark.parametrize(
     ("n_series", "n_hours", "shards", "batch_size"),
-    [(60, 4, None, 25), (60, 4, 2, 25), (21, 40, 1, 10), (20, 16, 1, 10), (11, 17, 1, 10), (3, 50, 1, 10), (5, 3, 1, 1)],
+    [
+        (60, 4, None, 25),
+        (60, 4, 2, 25),
+        (21, 40, 1, 10),
+        (20, 16, 1, 10),
+        (11, 17, 1, 10),
+        (3, 50, 1, 10),
+        (5, 3, 1, 1),
+    ],
 )
-def test_bodies_written_from_tiles_equal_those_from_sorted_points(spark, small_slices, n_series, n_hours, shards, batch_size):
+def test_bodies_from_tiles_equal_those_from_sorted_points(spark, small_slices, n_series, n_hours, shards, batch_size):
     grid, options = grid_of(spark, n_series, n_hours), {"shards": shards, "batch_size": batch_size}
     from_tiles = batch_grid(grid, STANDARD_METRIC, **options)
     assert tuples(from_tiles) == tuples(batch_counts(grid.points(), STANDARD_METRIC, **options))

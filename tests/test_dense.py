@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricroll.operators import dense
-from metricroll.operators.dense import calendar_rollup, date_filtered_rollup, dense_rollup, event_grid, live_series_rollup
+from metricroll.operators.dense import (
+    calendar_rollup,
+    date_filtered_rollup,
+    dense_rollup,
+    event_grid,
+    live_series_rollup,
+)
 from metricroll.schema import SchemaError
 from metricroll.spec import STANDARD_METRIC
 from metricroll.windows import TimeWindow
@@ -39,7 +45,8 @@ def size_and_sum(points):
 
 
 def test_every_known_series_has_a_point_in_every_observed_hour(events):
-    points = tuples(dense_rollup(events, STANDARD_METRIC, WINDOW), F.hour("hour"), "institution_id", "channel_id", "value")
+    rollup = dense_rollup(events, STANDARD_METRIC, WINDOW)
+    points = tuples(rollup, F.hour("hour"), "institution_id", "channel_id", "value")
     series = [(10, None), (10, 1), (20, 1), (30, 1), (50, 1)]
     counts = {(10, 10, 1): 2, (11, 20, 1): 1, (11, 10, None): 1}
     assert points == [(hour, *key, counts.get((hour, *key), 0)) for hour in (10, 11, 13) for key in series]

@@ -10,9 +10,11 @@ from metricroll.models.anomalies import find_anomalies
 from metricroll.models.baseline import compare_with_baseline, fit_baseline
 from metricroll.models.nowcast import nowcast
 from metricroll.models.profiles import cluster_profiles
+from metricroll.operators.counts import PLACEMENT_FLAGS
 from metricroll.queries import estimates
 from metricroll.queries.common import JANUARY, offers
 from metricroll.queries.common_sql import COUNTED, HOUR, KNOWN, SERIES, between, same, seen_at
+from metricroll.reports.sketches import heavy_series
 from metricroll.spec import STANDARD_METRIC
 from metricroll.windows import HOUR as ONE_HOUR
 from tests.helpers import at, database, event, event_frame, tuples
@@ -40,11 +42,11 @@ def is_close(estimate, exact, share):
 @all_tables
 def test_grid_sizes_are_within_five_percent(ask):
     sql = ask(estimates.approx_grid_size)
-    flags = "if(transaction_id > 1, 1, 0) AS placement_flag, if(source_transaction_id > 1, 1, 0) AS source_placement_flag"
+    flags = ", ".join(f"if({column} > 1, 1, 0) AS {flag}" for flag, column in PLACEMENT_FLAGS.items())
     assert [row[0] for row in sql("FROM result")] == ["short", "standard", "wide", "offer"]
     for layout, series, points in sql("FROM result"):
         columns = ", ".join(estimates.LAYOUTS[layout])
-        ((exact,),) = sql(f"SELECT count(DISTINCT [{columns}]) FROM (SELECT *, {flags} FROM offers_served WHERE {KNOWN})")
+        exact = len(sql(f"SELECT DISTINCT {columns} FROM (SELECT *, {flags} FROM offers_served WHERE {KNOWN})"))
         assert is_close(series, exact, 0.05) and points == 24 * series
 
 
@@ -64,7 +66,8 @@ def test_weekly_distinct_counts_are_within_five_percent(ask):
 def test_delay_quantiles_are_real_delays_near_their_rank(ask):
     rows = ask(estimates.approx_delay_quantiles)("""
         SELECT delays, n_rows, max_seconds, p50_seconds, p95_seconds, p99_seconds FROM result FULL JOIN (
-            SELECT updated_ts::DATE AS load_day, list(floor((epoch_us(updated_ts) - epoch_us(served_ts)) / 1e6)) AS delays
+            SELECT updated_ts::DATE AS load_day,
+                   list(floor((epoch_us(updated_ts) - epoch_us(served_ts)) / 1e6)) AS delays
             FROM offers_served WHERE served_ts IS NOT NULL AND updated_ts IS NOT NULL GROUP BY ALL
         ) USING (load_day)
     """)
@@ -72,7 +75,8 @@ def test_delay_quantiles_are_real_delays_near_their_rank(ask):
         assert (n_rows, greatest) == (len(delays), max(delays))
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
             assert value in delays
-            assert np.mean(np.less_equal(delays, value)) >= share - 0.005 and np.mean(np.less(delays, value)) <= share + 0.005
+            assert np.mean(np.less_equal(delays, value)) >= share - 0.005
+            assert np.mean(np.less(delays, value)) <= share + 0.005
 
 
 @all_tables
@@ -91,12 +95,15 @@ def test_heavy_series_are_all_found_and_light_ones_left_out(ask):
 
 def test_heavy_series_are_found_among_more_series_than_the_sketch_can_hold(spark):
     institution = F.when(F.col("id") % 200 == 0, -1).when(F.col("id") % 300 == 1, -2).otherwise(F.col("id"))
-    events = spark.range(300_000).withColumns({"served_id": F.col("id"), **dict.fromkeys(STANDARD_METRIC.series, institution)})
-    ((found, estimate),) = tuples(estimates.sketches.heavy_series(events, STANDARD_METRIC), "institution_id", "approx_value")
+    series = dict.fromkeys(STANDARD_METRIC.series, institution)
+    events = spark.range(300_000).withColumns({"served_id": F.col("id"), **series})
+    ((found, estimate),) = tuples(heavy_series(events, STANDARD_METRIC), "institution_id", "approx_value")
     assert found == -1 and abs(estimate - 1500) <= 150
 
 
-@pytest.mark.parametrize(("tables", "error_ratio"), [("small_dir", 1), ("medium_dir", 0.7), ("odd_dir", None), ("empty_dir", None)])
+@pytest.mark.parametrize(
+    ("tables", "error_ratio"), [("small_dir", 1), ("medium_dir", 0.7), ("odd_dir", None), ("empty_dir", None)]
+)
 def test_the_nowcast_beats_the_counts_seen_so_far(ask, error_ratio):
     sql, seen = ask(estimates.open_hours_nowcast), seen_at("2024-01-28 11:00")
     expected = f"""
@@ -109,17 +116,22 @@ def test_the_nowcast_beats_the_counts_seen_so_far(ask, error_ratio):
     assert sql("SELECT * EXCLUDE (estimate) FROM result ORDER BY ALL") == sql(expected)
     assert sql("FROM result WHERE (isfinite(estimate) AND estimate >= seen_value) IS NOT TRUE") == []
     if error_ratio:
-        assert sql("SELECT sum((estimate - final_value) ** 2) / sum((seen_value - final_value) ** 2) FROM result")[0][0] < error_ratio
+        (errors,) = sql("SELECT sum((estimate - final_value) ** 2), sum((seen_value - final_value) ** 2) FROM result")
+        assert errors[0] < error_ratio * errors[1]
 
 
-@pytest.mark.parametrize(("tables", "has_rhythm"), [("small_dir", True), ("medium_dir", True), ("odd_dir", False), ("empty_dir", False)])
+@pytest.mark.parametrize(
+    ("tables", "has_rhythm"), [("small_dir", True), ("medium_dir", True), ("odd_dir", False), ("empty_dir", False)]
+)
 def test_the_forecast_beats_last_week_and_the_mean(ask, has_rhythm):
     sql, training = ask(estimates.hourly_volume_forecast), between("2024-01-01", "2024-01-24")
     sql(f"""
         CREATE TABLE expected AS
         WITH counts AS (SELECT {HOUR} AS own, {SERIES}, count(served_id) AS n FROM offers_served GROUP BY ALL)
         SELECT hour, known.*, coalesce(now.n, 0) AS value, coalesce(earlier.n, 0) AS last_week
-        FROM (SELECT {SERIES}, count(*) / 552 AS mean FROM offers_served WHERE {COUNTED} AND {training} GROUP BY ALL) known
+        FROM (
+            SELECT {SERIES}, count(*) / 552 AS mean FROM offers_served WHERE {COUNTED} AND {training} GROUP BY ALL
+        ) known
         JOIN range(TIMESTAMP '2024-01-24', TIMESTAMP '2024-01-31', INTERVAL 1 HOUR) hours(hour) ON true
         LEFT JOIN counts now ON now.own = hour AND {same(SERIES, "now", "known")}
         LEFT JOIN counts earlier ON earlier.own = hour - INTERVAL 168 HOUR AND {same(SERIES, "earlier", "known")}
@@ -145,7 +157,9 @@ def test_models_do_not_look_ahead(spark, small_dir):
     assert learned(events) == learned(events.where(in_window("served_ts", estimates.TRAINING)).repartition(3))
 
 
-@pytest.mark.parametrize(("tables", "spread_ratio"), [("small_dir", 0.7), ("medium_dir", 0.7), ("odd_dir", 1), ("empty_dir", None)])
+@pytest.mark.parametrize(
+    ("tables", "spread_ratio"), [("small_dir", 0.7), ("medium_dir", 0.7), ("odd_dir", 1), ("empty_dir", None)]
+)
 def test_clusters_are_tight_and_every_series_is_nearest_to_its_own_centre(ask, spread_ratio):
     rows = ask(estimates.series_profile_clusters)(f"""
         SELECT hours, n_events, cluster_no, distance FROM result FULL JOIN (
@@ -169,7 +183,8 @@ def test_clusters_are_tight_and_every_series_is_nearest_to_its_own_centre(ask, s
 @pytest.mark.parametrize("n_shapes", [1, 3, 4])
 def test_few_distinct_profiles_each_get_a_cluster(spark, n_shapes):
     peaks = [0] * 200 + list(range(n_shapes))
-    profiles = small_frame(spark, [{"peak": peak, "profile": list(np.eye(24)[peak])} for peak in peaks], "peak int, profile array<double>")
+    rows = [{"peak": peak, "profile": list(np.eye(24)[peak])} for peak in peaks]
+    profiles = small_frame(spark, rows, "peak int, profile array<double>")
     clustered = cluster_profiles(profiles).distinct().collect()
     assert len(clustered) == len({row.cluster_no for row in clustered}) == n_shapes
     assert all(row.distance == 0 for row in clustered)
@@ -181,7 +196,8 @@ def test_a_planted_drop_and_burst_raise_the_only_alerts(spark):
     rates[0, 600:624] = 0
     rates[1, 650:652] *= 10
     counts = np.random.default_rng(4).poisson(rates)
-    rows = [event(JANUARY.start + hour * ONE_HOUR, series) for (series, hour), n in np.ndenumerate(counts) for _ in range(n)]
+    times = [JANUARY.start + hour * ONE_HOUR for hour in range(JANUARY.hours)]
+    rows = [event(times[hour], series) for (series, hour), n in np.ndenumerate(counts) for _ in range(n)]
     events = event_frame(spark, rows)
 
     baseline = fit_baseline(events, STANDARD_METRIC, estimates.TRAINING)

@@ -39,7 +39,9 @@ def test_time_functions_ignore_the_session_zone(spark, set_conf, zone):
     assert results(lambda time: interval_seconds(time, hour_bucket(time))) == [-1800.5, -3599.5, 0, None]
 
 
-@pytest.mark.parametrize(("zone", "seconds"), [("UTC", 1471615200), ("America/New_York", 1471629600), ("-05:00", 1471633200)])
+@pytest.mark.parametrize(
+    ("zone", "seconds"), [("UTC", 1471615200), ("America/New_York", 1471629600), ("-05:00", 1471633200)]
+)
 def test_epoch_seconds_follow_the_source_zone(spark, zone, seconds):
     def convert(text):
         return epoch_seconds(parse_event_time(text, FORMAT + ".%f"), zone)
@@ -136,7 +138,8 @@ def test_payloads_are_valid_exactly_when_a_strict_json_parser_says_so(spark):
     for _ in range(20_000):
         text = rng.choice(whole)
         for place in rng.sample(range(len(text) + 1), rng.choice([1, 2])):
-            text = text[:place] + rng.choice(["", *'{}[]",:\\.e-+0 \t\n\x00\x0c\'/é']) + text[place + rng.choice([0, 1]) :]
+            stray = rng.choice(["", *'{}[]",:\\.e-+0 \t\n\x00\x0c\'/é'])
+            text = text[:place] + stray + text[place + rng.choice([0, 1]) :]
         payloads.append(text)
 
     decoded = decode_points(small_frame(spark, [{"payload": text} for text in payloads], "payload string")).collect()

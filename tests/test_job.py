@@ -86,7 +86,7 @@ def test_a_backlog_in_pieces_with_a_stop_delivers_what_one_run_would(spark, tmp_
     assert sorted(map(str, receiver.points())) == sorted(map(str, whole.points()))
 
 
-@pytest.mark.parametrize("step", [(Outbox, "stage"), (Outbox, "sweep"), (JobState, "record"), (Pointer, "advance")], ids=str)
+@pytest.mark.parametrize("step", [(Outbox, "stage"), (Outbox, "sweep"), (JobState, "record"), (Pointer, "advance")])
 def test_a_stop_before_any_step_loses_and_repeats_nothing(events, job, receiver, step):
     def stop(*_args, **_options):
         raise KeyboardInterrupt
@@ -132,12 +132,14 @@ def test_an_unfit_source_is_refused_before_any_state_is_written(events, job, tmp
 def test_configured_jobs_keep_apart_and_say_why_they_fail(spark, small_dir, tmp_path, events, receiver):
     def spec(spec_id, what, column="institution_id"):
         dims = [{"label": "Bank", "column_name": column}]
-        return {"spec_id": spec_id, "what": what, "ver": "2.1", "tags": '{"a": [1]}', "dims": dims, "timestamp_format": ""}
+        naming = {"what": what, "ver": "2.1", "tags": '{"a": [1]}'}
+        return {"spec_id": spec_id, "dims": dims, "timestamp_format": "", **naming}
 
     def run():
         rows = [spec(1, "good"), spec(2, "blocked"), spec(3, "odd", "branch_id")]
         specs = small_frame(spark, rows, read_table(spark, small_dir, "metric_specs").schema)
-        return tuples(run_configured_jobs(specs, events, str(tmp_path), receiver.sender(), CLOCK), "spec_id", "status", "reason")
+        report = run_configured_jobs(specs, events, str(tmp_path), receiver.sender(), CLOCK)
+        return tuples(report, "spec_id", "status", "reason")
 
     receiver.status_of = lambda request: 500 if b"blocked" in request.body else 200
     assert run() == [

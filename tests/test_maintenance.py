@@ -60,7 +60,7 @@ def test_a_replay_replaces_its_hours_even_by_nothing_and_keeps_all_others(spark,
     later = [event(times[1], updated_ts=as_of + HOUR), event(times[4], 2)]
     corrected = event_frame(spark, [event(times[1]), event(times[1], updated_ts=as_of), *later])
     replay(points, corrected, STANDARD_METRIC, at("2024-01-01 12:00"), at("2024-01-03 05:00"), as_of)
-    assert tuples(points.read(), "hour", "value") == [(at(times[0]), 1), (at(times[1]), 2), (at(times[3]), 1), (at(times[4]), 1)]
+    assert tuples(points.read(), "hour", "value") == [(at(times[n]), 2 if n == 1 else 1) for n in (0, 1, 3, 4)]
 
     with pytest.raises(ValueError):
         replay(points, corrected, STANDARD_METRIC, at("2024-01-01 12:30"), at("2024-01-03"), as_of)
@@ -75,7 +75,8 @@ def test_an_export_replaces_the_last_and_reads_back_in_order(spark, tmp_path, se
     rows = small_frame(spark, made[::-1], "hour timestamp_ntz, kind string, value bigint")
     csv_export(rows.withColumn("value", F.lit(-1)), ["kind"], str(tmp_path))
 
-    files = [path.read_text().splitlines() for path in sorted(Path(csv_export(rows, ["kind"], str(tmp_path))).glob("*.csv"))]
+    folder = Path(csv_export(rows, ["kind"], str(tmp_path)))
+    files = [path.read_text().splitlines() for path in sorted(folder.glob("*.csv"))]
     assert {lines[0] for lines in files} == {"hour,kind,value"}
     assert files[0][1:2] == ["2024-01-01 00:00:00,,0"][:n_rows]
     assert tuples(read_csv_export(spark, str(tmp_path))) == [(n, *row.values()) for n, row in enumerate(made, start=1)]

@@ -29,13 +29,13 @@ def test_running_values_equal_a_loop_over_each_sorted_group(request, rows, by, s
         request.getfixturevalue("small_slices")
     groups = {}
     for *group, _, key, value in tuples(rows, *by, "a", "b", "v"):
-        groups.setdefault(tuple(group), []).append((key, value))
+        groups.setdefault(tuple(group), {})[key] = value
 
     def expected(step, initial):
         return sorted(
             pair
             for members in groups.values()
-            for pair in zip((key for key, _ in members), accumulate((value for _, value in members), step, initial=initial))
+            for pair in zip(members, accumulate(members.values(), step, initial=initial))
         )
 
     order = ["a", "b"]

@@ -72,5 +72,7 @@ def test_a_preview_keeps_only_its_rows_per_task(spark, small_dir):
 
 
 def test_text_is_parsed_once_even_under_a_filter(spark, small_dir):
-    assert final_plan(decode_points(read_table(spark, small_dir, "queued_points")).where("is_valid")).count("from_json") == 1
-    assert final_plan(parse_event_lines(read_table(spark, small_dir, "served_lines")).where("status = 'ok'")).count("split(") == 1
+    points = decode_points(read_table(spark, small_dir, "queued_points"))
+    assert final_plan(points.where("is_valid")).count("from_json") == 1
+    lines = parse_event_lines(read_table(spark, small_dir, "served_lines"))
+    assert final_plan(lines.where("status = 'ok'")).count("split(") == 1

@@ -44,7 +44,8 @@ def test_on_sample_tables(spark, small_dir, query, sql):
 
 
 @every_query
-def test_on_odd_tables_with_sliced_groups_in_a_zone_with_daylight_saving(spark, odd_dir, small_slices, set_conf, query, sql):
+def test_on_odd_tables(spark, odd_dir, small_slices, set_conf, query, sql):
+    """With large groups sliced, and in a session whose zone has daylight saving."""
     set_conf("spark.sql.session.timeZone", "America/New_York")
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 

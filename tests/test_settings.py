@@ -58,12 +58,13 @@ def write_settings(spark, tmp_path):
     return write
 
 
-def test_a_settings_file_drives_the_job_and_its_secret_is_never_stored_or_logged(spark, tmp_path, write_settings, caplog):
+def test_a_file_sets_up_the_job_and_its_secret_is_never_stored_or_logged(spark, tmp_path, write_settings, caplog):
     caplog.set_level(logging.DEBUG, "metricroll")
     receiver = RecordingReceiver(tmp_path / "got")
     (run,) = run_from_settings(spark, write_settings(), CLOCK, transport=receiver)
     assert (run.window_to, run.n_points) == (at("2024-01-18 11:00"), 4)
-    point = {"name": "ver=2.Bank=7.Channel=1.what=serves", "timestamp": 1705330800, "value": 1, "tags": {"unit": "100%"}}
+    name = "ver=2.Bank=7.Channel=1.what=serves"
+    point = {"name": name, "timestamp": 1705330800, "value": 1, "tags": {"unit": "100%"}}
     assert point in receiver.points()
     stored = b"".join(path.read_bytes() for path in (tmp_path / "state").rglob("*") if path.is_file())
     assert SECRET.encode() not in stored
@@ -98,7 +99,8 @@ def test_a_warehouse_login_can_come_from_the_environment(spark, write_settings,
     section = "[warehouse]\nurl = jdbc:x://db.invalid\ntable = t\nuser = u\npassword = ${{PASSWORD_FOR_THIS_TEST}}\n"
     path = write_settings(SETTINGS[SETTINGS.index("[table]") :], section + "read_timeout = 30\ntls = no")
     warehouse = Settings.load(spark, path).source().warehouse
-    assert {"user": "u", "password": SECRET, "queryTimeout": "30", "ssl": "false"}.items() <= warehouse.options().items()
+    expected = {"user": "u", "password": SECRET, "queryTimeout": "30", "ssl": "false"}
+    assert expected.items() <= warehouse.options().items()
     assert SECRET not in repr(warehouse)
 
 
@@ -129,6 +131,14 @@ def test_commands_that_keep_state(write_settings, capsys, monkeypatch):
     assert "run-0000001" in shown and "run-0000002" not in shown and "pointer: 2024-01-15 11:00:00" in shown
 
 
+def test_the_stream_command_ships_the_hours_that_later_events_have_closed(spark, write_settings, tmp_path, monkeypatch):
+    receiver, path = RecordingReceiver(tmp_path / "got"), write_settings("lag_hours = 48", "lag_hours = 1")
+    monkeypatch.setattr(Settings, "transport", lambda _: receiver)
+    assert [main(["stream", path, "--start", "2024-01-15"]) for _ in range(2)] == [0, 0]
+    assert sorted(point["value"] for point in receiver.points()) == [0, 1]
+    assert Settings.load(spark, path).job().state.pointer.read() == at("2024-01-15 11:00")
+
+
 def test_commands_on_a_window_touch_no_state(spark, tmp_path, write_settings, capsys):
     path = write_settings()
     assert main(["preview", path, *WINDOW, "--limit", "3"]) == 0
@@ -144,3 +154,9 @@ def test_unusable_input_ends_with_status_two(tmp_path, write_settings):
     assert main(["run", f"{tmp_path}/missing.ini"]) == 2
     assert main(["set-pointer", write_settings(), "2024-01-15 10:59"]) == 2
     assert main(["preview", write_settings(), "--start", "2024-01-16", "--end", "2024-01-15"]) == 2
+
+
+def test_the_example_settings_are_usable(spark, monkeypatch):
+    monkeypatch.setenv("RECEIVER_TOKEN", SECRET)
+    job = Settings.load(spark, str(Path(__file__).parents[1] / "examples" / "job.ini")).job()
+    assert (job.spec.series, job.shards, job.sender.connections) == (("institution_id", "channel_id"), None, 32)

@@ -11,7 +11,7 @@ from metricroll.plans.ingest import LineIngest
 from metricroll.plans.job import MetricJob
 from metricroll.plans.recovery import store_compacted_queues, store_decoded_points, store_staged_points
 from metricroll.plans.state import JobState
-from metricroll.queries import runs_sql
+from metricroll.queries import common_sql, runs_sql, storage
 from metricroll.queries.common import JANUARY, STAND_IN, offers, received_points
 from metricroll.queries.runs import FIRST_CLOCK
 from metricroll.schema import EVENT_SCHEMA, SchemaError
@@ -42,7 +42,7 @@ def warehouse(spark, odd_dir, tmp_path_factory):
 def test_slices_fetch_each_row_of_the_window_once(spark, odd_dir, warehouse):
     fetched = jdbc_scan(spark, warehouse, STANDARD_METRIC, JANUARY)
     assert fetched.rdd.getNumPartitions() == 7
-    assert_matches_sql(fetched, "FROM offers_served WHERE served_ts >= '2024-01-01' AND served_ts < '2024-01-31'", odd_dir)
+    assert_matches_sql(fetched, f"FROM offers_served WHERE {common_sql.JANUARY}", odd_dir)
     assert final_plan(fetched).count("*GreaterThanOrEqual(SERVED_TS") == 7
     assert "made-up" not in final_plan(fetched)
 
@@ -71,7 +71,8 @@ def test_a_folder_is_loaded_file_by_file_and_each_file_once(spark, tmp_path, mon
     inbox, target = tmp_path / "inbox", str(tmp_path / "table")
     inbox.mkdir()
     # The last two lines are broken on purpose.
-    (inbox / "1.csv").write_text("\n".join([",".join(EVENT_SCHEMA.names), GOOD_LINE.format(1), "7,cut", GOOD_LINE.format("x")]))
+    lines = [",".join(EVENT_SCHEMA.names), GOOD_LINE.format(1), "7,cut", GOOD_LINE.format("x")]
+    (inbox / "1.csv").write_text("\n".join(lines))
     assert main(["ingest", str(inbox), "--target", target]) == 0
 
     (inbox / "2.csv").write_text(GOOD_LINE.format(2))
@@ -92,7 +93,7 @@ def test_a_folder_is_loaded_file_by_file_and_each_file_once(spark, tmp_path, mon
     ingest.load(read_lines(spark, str(inbox)))
     assert ingest.events().schema == EVENT_SCHEMA
     assert tuples(ingest.events(), "served_id") == [(1,), (2,)]
-    assert tuples(ingest.quarantine()) == [("1.csv", 3, "7,cut", "bad_shape"), ("1.csv", 4, GOOD_LINE.format("x"), "bad_value")]
+    assert tuples(ingest.quarantine()) == [("1.csv", 3, lines[2], "bad_shape"), ("1.csv", 4, lines[3], "bad_value")]
 
 
 def expected_point(row):
@@ -105,7 +106,8 @@ def expected_point(row):
         return "shape"
     fraction = r"\.\d{1,6}" if row["spec_id"] == 2 else ""
     try:
-        local = datetime.fromisoformat(re.fullmatch(r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d" + fraction, cells[0])[0])
+        form = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d" + fraction
+        local = datetime.fromisoformat(re.fullmatch(form, cells[0])[0])
     except (TypeError, ValueError):
         return "time"
     if not re.fullmatch(" *[+-]?[0-9]+ *", cells[6] or "") or not -(2**63) <= int(cells[6]) < 2**63:
@@ -122,12 +124,17 @@ def expected_point(row):
 
 def test_positional_rows_become_json_points_or_go_to_quarantine(spark, odd_dir, tmp_path):
     rows = odd_tables.tables()["staged_rows"]
-    stored = store_staged_points(read_table(spark, odd_dir, "staged_rows"), read_table(spark, odd_dir, "metric_specs"), str(tmp_path))
+    specs = read_table(spark, odd_dir, "metric_specs")
+    stored = store_staged_points(read_table(spark, odd_dir, "staged_rows"), specs, str(tmp_path))
     good, bad = stored.good.collect(), stored.quarantine.collect()
     outcomes = {row.row_id: json.loads(row.point_json) for row in good} | {row.row_id: row.problem for row in bad}
     assert outcomes == {row["row_id"]: expected_point(row) for row in rows}
-    assert all([row.name, row.timestamp, row.value, json.loads(row.tags)] == list(outcomes[row.row_id].values()) for row in good)
-    assert all(row.cells == rows[row.row_id]["cells"] and {row.name, row.timestamp, row.value, row.tags} == {None} for row in bad)
+    summary = storage.staged_rows_to_points(spark, odd_dir)
+    assert tuples(summary) == tuples(stored.all, *summary.columns)
+    for row in good:
+        assert [row.name, row.timestamp, row.value, json.loads(row.tags)] == list(outcomes[row.row_id].values())
+    for row in bad:
+        assert row.cells == rows[row.row_id]["cells"] and {row.name, row.timestamp, row.value, row.tags} == {None}
 
 
 def test_queued_payloads_are_kept_unchanged_in_quarantine_and_in_merged_queues(spark, odd_dir, tmp_path):

@@ -11,7 +11,15 @@ from metricroll.spec import STANDARD_METRIC
 from metricroll.streaming import delivery, running_counts, series
 from metricroll.streaming.closed_hours import closed_counts, closed_distinct_counts
 from metricroll.streaming.runner import StreamHome
-from tests.helpers import RecordingReceiver, assert_each_series_rises, assert_matches_sql, at, event, event_frame, tuples
+from tests.helpers import (
+    RecordingReceiver,
+    assert_each_series_rises,
+    assert_matches_sql,
+    at,
+    event,
+    event_frame,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -86,13 +94,15 @@ def test_a_running_stream_takes_up_new_files(spark, tmp_path, arrive):
 
 def test_delivery_goes_on_after_a_refusal_without_resending_or_recording_twice(spark, tmp_path, home, arrive):
     receiver = RecordingReceiver(tmp_path / "got", lambda request: 500 if request.batch["batch_no"] == 1 else 200)
-    job = MetricJob(STANDARD_METRIC, JobState(spark, str(tmp_path / "state")), receiver.sender(), shards=1, batch_size=2)
+    state = JobState(spark, str(tmp_path / "state"))
+    job = MetricJob(STANDARD_METRIC, state, receiver.sender(), shards=1, batch_size=2)
     known = event_frame(spark, [event(None, 1), event(None, 2)])
 
     def run(stream):
         delivery.dense_delivery(stream, lambda: known, job, home, at("2024-01-01"), lag_hours=1).awaitTermination()
 
-    stream = arrive([event("2023-12-31"), event("2024-01-01 00:10"), event("2024-01-01 02:10", 2), event("2024-01-01 04:00")])
+    closed = [event("2023-12-31"), event("2024-01-01 00:10"), event("2024-01-01 02:10", 2)]
+    stream = arrive([*closed, event("2024-01-01 04:00")])
     with pytest.raises(StreamingQueryException, match="not accepted"):
         run(stream)
     assert job.state.pointer.read() is None
@@ -102,7 +112,7 @@ def test_delivery_goes_on_after_a_refusal_without_resending_or_recording_twice(s
     run(arrive([event("2024-01-01 04:30"), event("2024-01-01 09:00")]))
     assert_each_series_rises(receiver.points())
     assert [point["value"] for point in receiver.points()] == [1, 0, 0, 1, 2, 0]
-    assert tuples(job.state.run_ledger(), "run_id", F.hour("window_from"), F.hour("window_to")) == [(1, 0, 3), (2, 3, 5)]
+    assert tuples(state.run_ledger(), "run_id", F.hour("window_from"), F.hour("window_to")) == [(1, 0, 3), (2, 3, 5)]
 
 
 def test_a_silence_is_raised_once_before_the_series_returns_and_then_closed(home, arrive):
@@ -119,7 +129,8 @@ def test_a_silence_is_raised_once_before_the_series_returns_and_then_closed(home
 
 
 def test_a_series_is_announced_once_and_never_revised(home, arrive):
-    for rows in ([event("2024-01-05", None), event("2014-01-01", 2)], [event("2024-01-01", None), event("2024-01-02", 2)]):
+    first_wave = [event("2024-01-05", None), event("2014-01-01", 2)]
+    for rows in (first_wave, [event("2024-01-01", None), event("2024-01-02", 2)]):
         stream = arrive(rows)
         run_with_a_failure_after_every_write(lambda: series.announce_new_series(stream, STANDARD_METRIC, home))
     announced = tuples(home.table(series.CATALOGUE).read(), "institution_id", "wave", "first_served_ts")

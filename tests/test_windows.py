@@ -50,7 +50,10 @@ def test_a_negative_lag_is_refused():
         due_window(None, at("2024-01-20"), -1)
 
 
-@given(st.lists(st.tuples(st.datetimes(datetime(2024, 1, 1), datetime(2024, 3, 1)), st.integers(0, 200))), st.integers(1, 99))
+@given(
+    calls=st.lists(st.tuples(st.datetimes(datetime(2024, 1, 1), datetime(2024, 3, 1)), st.integers(0, 200))),
+    max_hours=st.integers(1, 99),
+)
 def test_windows_neither_overlap_nor_leave_gaps_whatever_the_clocks_and_lags(calls, max_hours):
     shipped = []
     for clock, lag_hours in calls:
