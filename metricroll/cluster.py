@@ -25,6 +25,7 @@ def session_builder(app_name: str = "metricroll") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -51,12 +52,11 @@ def is_local(spark: SparkSession) -> bool:
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks for a step whose output is far larger than its input.
 
-    Adaptive execution sizes tasks by their input, so it would merge such a step into too few of them.
+    Adaptive execution sizes tasks by their input, so it would merge such a step into too few of them. A cluster may
+    still be growing when this is asked, so there the number of shuffle partitions counts too.
     """
     cores = spark.sparkContext.defaultParallelism
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return cores
-    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,16 @@ def date_range(column: str, first: date, last: date) -> Column:
     return F.col(column).between(first, last)
 
 
+def events_in(spec: MetricSpec, window: TimeWindow | None) -> Column:
+    """``in_window`` for a metric's events, with a condition on their date as well if the metric allows one."""
+    by_time = in_window(spec.time_column, window)
+    if window is None or spec.date_slack_days is None or spec.date_column == spec.time_column:
+        return by_time
+    slack = timedelta(days=spec.date_slack_days)
+    nearby = date_range(spec.date_column, window.start.date() - slack, window.end.date() + slack)
+    return by_time & (nearby | F.isnull(spec.date_column))
+
+
 def history_floor(spec: MetricSpec) -> Column:
     """Rows recent enough to make their series known."""
     return F.col(spec.date_column) >= spec.known_since
@@ -54,4 +64,4 @@ def any_null(*columns: str) -> Column:
 
 def is_accepted(column: str = "status") -> Column:
     """Whether an HTTP status reports success. No answer, a null, does not."""
-    return F.coalesce(F.col(column).between(200, 299), F.lit(False))
+    return F.expr(f"coalesce({column} >= 200 AND {column} <= 299, false)")

@@ -42,6 +42,11 @@ def hour_ceiling(time: Column) -> Column:
     return hour_bucket(time + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"))
 
 
+def day_number(column: str) -> Column:
+    """The day of a time, counted from 1 January 1970."""
+    return F.unix_date(F.to_date(column))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Signed number of full hours from ``start`` to ``end``."""
     return (end - start).cast("interval hour").cast("bigint")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricroll.functions.predicates import history_floor, in_window, threshold_flag, time_range_closed
+from metricroll.functions.predicates import events_in, history_floor, in_window, threshold_flag, time_range_closed
 from metricroll.functions.times import epoch_seconds, format_time, hour_bucket, time_literal
 from metricroll.spec import MetricSpec
 from metricroll.windows import TimeWindow, floor_hour
@@ -55,7 +55,7 @@ def hourly_counts(events: DataFrame, spec: MetricSpec, **aggregates: Column) ->
 
 def window_counts(events: DataFrame, spec: MetricSpec, window: TimeWindow | None, **aggregates: Column) -> DataFrame:
     """``hourly_counts`` of the events in ``window``, or of all that have a time."""
-    return hourly_counts(events.where(in_window(spec.time_column, window)), spec, **aggregates)
+    return hourly_counts(events.where(events_in(spec, window)), spec, **aggregates)
 
 
 def series_catalogue(events: DataFrame, spec: MetricSpec) -> DataFrame:

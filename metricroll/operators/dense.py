@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from metricroll.cluster import parallelism
 from metricroll.functions.points import composite_key
-from metricroll.functions.predicates import any_null, date_range, in_window
+from metricroll.functions.predicates import any_null, date_range, events_in
 from metricroll.functions.times import format_time, hours, hours_between, time_literal
 from metricroll.operators.counts import event_hour, hourly_counts, series_catalogue, window_counts
 from metricroll.spec import MetricSpec
@@ -140,7 +140,7 @@ def zero_grid(spine: Spine, catalogue: DataFrame, counts: DataFrame, series: Seq
 
 def observed_spine(events: DataFrame, spec: MetricSpec, window: TimeWindow | None) -> Spine:
     """The hours of ``window`` that hold any row, counted or not, of any series, known or not."""
-    return Spine.observed(events.where(in_window(spec.time_column, window)), event_hour(spec))
+    return Spine.observed(events.where(events_in(spec, window)), event_hour(spec))
 
 
 def event_grid(

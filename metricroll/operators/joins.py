@@ -11,5 +11,5 @@ from pyspark.sql import functions as F
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null. The keys are taken from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

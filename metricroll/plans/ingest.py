@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.schema import EVENT_SCHEMA
 from metricroll.sinks.tables import Table
 from metricroll.sources.event_lines import BAD_STATUSES, OK, parse_event_lines
-from metricroll.sources.text_files import read_lines
+from metricroll.sources.text_files import list_files, read_lines
 
 
 class LineIngest:
@@ -23,17 +25,16 @@ class LineIngest:
         self._files = Table(spark, f"{path}/files")
 
     def load_folder(self, folder: str) -> None:
-        """Load the text files of a folder."""
-        self.load(read_lines(self.spark, folder))
+        """Load the new text files of a folder. The others are not even opened."""
+        paths = [file.path for file in self._not_loaded(list_files(self.spark, folder)).collect()]
+        # Spark takes paths for glob patterns.
+        self.load(read_lines(self.spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]))
 
     def load(self, lines: DataFrame) -> None:
         """Load rows of ``file_name``, ``line_no`` and ``line``, leaving out the files that are loaded already."""
-        if self._lines.exists:
-            # Files are registered before their lines are written, and count only if that write was committed.
-            loaded = self._files.read(self._lines.loads)
-            lines = lines.join(loaded, "file_name", "left_anti")
+        lines = self._not_loaded(lines)
         load_no = self._files.version + 1
-        self._files.append(lines.select("file_name").distinct(), partition=F.lit(load_no))
+        self._files.append(lines.select("file_name").distinct(), partition=load_no)
         checked = parse_event_lines(lines).withColumn("line", F.when(F.col("status") != OK, F.col("line")))
         self._lines.append(checked, partition=F.col("status"), load=load_no)
 
@@ -48,3 +49,9 @@ class LineIngest:
     def outcomes(self) -> DataFrame:
         """Every line that was loaded, headers too: file, line number, status and the typed values."""
         return self._lines.read().drop("line")
+
+    def _not_loaded(self, rows: DataFrame) -> DataFrame:
+        if not self._lines.exists:
+            return rows
+        # Files are registered before their lines are written, and count only if that write was committed.
+        return rows.join(self._files.read(self._lines.loads), "file_name", "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
 from metricroll.functions.times import time_literal
-from metricroll.operators.batching import BATCH_SIZE, batch_grid
+from metricroll.operators.batching import BATCH_SIZE, batch_counts, batch_grid
 from metricroll.operators.dense import DenseGrid
 from metricroll.plans.state import JobState, RunRecord
 from metricroll.sinks.sender import Sender
@@ -73,7 +73,7 @@ class MetricJob:
             return records
         pieces = window.split(self.max_run_hours)[:max_runs]
         catalogue = source.known_series(self.spec)
-        if len(pieces) > 1:
+        if len(pieces) > 1 and self.spec.zero_fill:
             catalogue = materialize(catalogue)
         for piece in pieces:
             started = time.monotonic()
@@ -104,7 +104,7 @@ class MetricJob:
             "window_to": time_literal(window.end),
         }
         self.state.outbox(run_id).stage(
-            batch_grid(grid, self.spec, shards=self.shards, batch_size=self.batch_size).withColumns(run_columns),
+            self._batches(grid).withColumns(run_columns),
             window_from=window.start.isoformat(),
             window_to=window.end.isoformat(),
             n_hours=grid.spine.size,
@@ -134,3 +134,9 @@ class MetricJob:
         self.state.record(record)
         log.info("finished %s", record)
         return record
+
+    def _batches(self, grid: DenseGrid) -> DataFrame:
+        if self.spec.zero_fill:
+            return batch_grid(grid, self.spec, shards=self.shards, batch_size=self.batch_size)
+        counts = grid.spine.attach_to(grid.counts, "hour")
+        return batch_counts(counts, self.spec, shards=self.shards, batch_size=self.batch_size)

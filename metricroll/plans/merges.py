@@ -11,39 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricroll.functions.predicates import history_floor
+from metricroll.functions.times import day_number
 from metricroll.operators.counts import window_counts
 from metricroll.operators.versions import latest_versions
-from metricroll.sinks.tables import RING_SIZE, Table, ring_partition
+from metricroll.sinks.tables import Table
 from metricroll.spec import MetricSpec
 
 # Ids tend to rise with time, so a load falls into few of the ranges of this many bits.
 ID_RANGE_BITS = 28
 
 
-def by_day(column: str, ring_size: int = RING_SIZE) -> Column:
-    """Partitions for a table whose loads mostly concern the last few days."""
-    return ring_partition(F.unix_date(F.to_date(column)), ring_size)
-
-
 def reduce_by(keys: Sequence[str], **rules: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` for ``Table.merge`` that reduces each named column with its own aggregate function."""
     return lambda rows: rows.groupBy(*keys).agg(*(rule(column).alias(column) for column, rule in rules.items()))
 
 
-def merge_mirror(
-    mirror: Table,
-    without_id: Table,
-    events: DataFrame,
-    load: int | str,
-    key: str = "served_id",
-    ring_size: int = RING_SIZE,
-) -> None:
+def merge_mirror(mirror: Table, without_id: Table, events: DataFrame, load: int | str, key: str = "served_id") -> None:
     """Keep the latest version of each event in ``mirror``, and set rows that have no id aside in ``without_id``."""
     without_id.append(events.where(F.isnull(key)), load=load)
     mirror.merge(
         events.where(F.isnotnull(key)),
         lambda rows: latest_versions(rows, key),
-        partition=ring_partition(F.shiftright(key, ID_RANGE_BITS), ring_size),
+        ordinal=F.shiftright(key, ID_RANGE_BITS),
         load=load,
     )
 
@@ -64,15 +53,13 @@ def merge_catalogue(catalogue: Table, events: DataFrame, spec: MetricSpec, load_
     catalogue.merge(seen, combine, load=load_no)
 
 
-def merge_hourly_counts(
-    counts: Table, events: DataFrame, spec: MetricSpec, load: int | str, ring_size: int = RING_SIZE
-) -> None:
+def merge_hourly_counts(counts: Table, events: DataFrame, spec: MetricSpec, load: int | str) -> None:
     """Add a load's events to stored hourly counts. ``value_before`` keeps what the table's first load counted."""
     value_before = F.lit(None).cast("bigint") if counts.exists else F.col("value")
     counts.merge(
         window_counts(events, spec, None).withColumn("value_before", value_before),
         reduce_by(["hour", *spec.series], value_before=F.max, value=F.sum),
-        partition=by_day("hour", ring_size),
+        ordinal=day_number("hour"),
         load=load,
     )
 

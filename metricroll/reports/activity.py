@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
-from metricroll.functions.predicates import history_floor, in_window
+from metricroll.functions.predicates import events_in, history_floor, in_window
 from metricroll.functions.times import hours, hours_between, time_literal
 from metricroll.operators.counts import event_hour, series_catalogue, window_counts
 from metricroll.operators.dense import DenseGrid
@@ -20,7 +20,7 @@ from metricroll.windows import HOUR, WEEK_HOURS, TimeWindow
 
 def outage_spans(events: DataFrame, spec: MetricSpec, window: TimeWindow) -> DataFrame:
     """The runs of hours without any row, for which no points are shipped, and how many points that leaves out."""
-    observed = events.where(in_window(spec.time_column, window)).select(event_hour(spec)).distinct()
+    observed = events.where(events_in(spec, window)).select(event_hour(spec)).distinct()
     # At most window.hours values. A span lies between the end of one observed hour and the start of the next.
     ordered = observed.agg(F.sort_array(F.collect_list("hour")).alias("observed"))
     starts = F.array_prepend(F.transform("observed", lambda hour: hour + hours(1)), time_literal(window.start))

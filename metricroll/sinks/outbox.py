@@ -102,13 +102,17 @@ class Outbox:
         sweep = receipts.notes.get("sweep", 0) + 1
         for leg in self._open_legs(receipts):
             sent = http_sink(self._due(leg, receipts), self.lane, sender, scope=receipts.path)
-            n_accepted = F.count_if(is_accepted()) + receipts.notes.get("n_accepted", 0)
+            stamped = sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)})
+            notes = {
+                "sweep": sweep,
+                "n_accepted": F.count_if(is_accepted()) + receipts.notes.get("n_accepted", 0),
+                "farthest_batch": F.greatest(F.max("batch_no"), F.lit(receipts.notes.get("farthest_batch", 0))),
+            }
             with session_defaults(self.spark, _SMALL_CHUNKS):
-                receipts.append(
-                    sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)}),
-                    partition=F.lit(leg),
-                    notes={"sweep": sweep, "n_accepted": n_accepted},
-                )
+                receipts.append(stamped, partition=leg, notes=notes)
+            if receipts.notes["farthest_batch"] + 1 < (leg + 1) * self.notes["leg_batches"]:
+                # No lane has come to the end of this leg, so none has anything due in a later one.
+                break
         return self._is_delivered(receipts)
 
     def _receipts(self) -> Table:

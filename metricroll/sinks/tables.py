@@ -9,42 +9,42 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from typing import Any
+from typing import Any, TypedDict, Unpack
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricroll.cluster import small_frame
+from metricroll.cluster import parallelism, small_frame
 from metricroll.files import Journal, list_names
 
-RING_SIZE = 16
+MAX_RING_SIZE = 4096
 _PARTITION = "_partition"
 
 
-def ring_partition(ordinal: Column, size: int = RING_SIZE) -> Column:
-    """Deal days, or ranges of ids, to ``size`` partitions in turn.
-
-    A load of neighbouring values then touches few partitions, and stray values cannot create more of them. With a
-    size above the number of values, each has a partition of its own.
-    """
-    return F.pmod(F.coalesce(ordinal, F.lit(0)), F.lit(size))
-
-
 def partitions_of(rows: DataFrame, partition: Column) -> list[object]:
     """The partitions that rows fall in. ``partition`` must take a bounded number of values, as a ring does."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
-class Table:
-    """A table under ``path``, as last committed when the object was made or written through. One writer at a time.
+class WriteOptions(TypedDict, total=False):
+    """What a write to a ``Table`` may be given.
 
-    Writes take these options:
-        partition: an expression, never null, that splits the rows into parts which can be read and replaced alone.
+    Attributes:
+        partition: an expression, never null, that splits the rows into parts which can be read and replaced alone;
+            or the number of the one part that takes them all.
         load: a label for the input. A write whose label the table has seen is skipped, so it is safe to repeat.
         notes: facts to commit with the rows. A value may be an aggregate, which is measured during the write.
     """
 
+    partition: Column | int | None
+    load: int | str | None
+    notes: Mapping[str, Any]
+
+
+class Table:
+    """A table under ``path``, as last committed when the object was made or written through. One writer at a time."""
+
     def __init__(
         self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
     ) -> None:
@@ -54,6 +54,7 @@ class Table:
         self._options = dict(options or {})
         self._journal = Journal(spark, f"{path}/_versions")
         self.version, self._state = self._journal.latest()
+        self._ring_size = self._state.get("ring_size")
 
     @property
     def exists(self) -> bool:
@@ -70,6 +71,15 @@ class Table:
         """The labels of the loads written so far."""
         return self._state.get("loads", [])
 
+    def ring(self, ordinal: Column) -> Column:
+        """Partitions that take the values of ``ordinal``, such as days or ranges of ids, in turn.
+
+        A load of neighbouring values then touches few partitions, and stray values cannot create more of them. Their
+        number suits the cluster that creates the table, and stays fixed from then on.
+        """
+        self._ring_size = self._ring_size or min(2 * parallelism(self.spark), MAX_RING_SIZE)
+        return F.pmod(F.coalesce(ordinal, F.lit(0)), F.lit(self._ring_size))
+
     def folders(self, partitions: Collection[object] | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions."""
         names = self._partitions if partitions is None else map(str, partitions)
@@ -77,9 +87,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may be removed while no job reads or writes the table."""
-        used = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
-        written = [name for name in list_names(self.spark, self.path) if name.startswith("write-")]
-        return sorted(f"{self.path}/{name}" for name in written if name not in used)
+        used, unused = set(self.folders()), []
+        for write in (f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith("write-")):
+            parts = {f"{write}/{name}" for name in self._partition_folders(write)} or {write}
+            unused += parts - used if parts & used else [write]
+        return sorted(unused)
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions."""
@@ -90,11 +102,11 @@ class Table:
             return self.spark.read.load(folders, self._format, schema, **self._options)
         return small_frame(self.spark, [], schema)
 
-    def append(self, rows: DataFrame, **options: Any) -> None:
+    def append(self, rows: DataFrame, **options: Unpack[WriteOptions]) -> None:
         """Add rows."""
         self._write(rows, lambda _written: self._partitions, **options)
 
-    def replace(self, rows: DataFrame, only: Collection[object] | None = None, **options: Any) -> None:
+    def replace(self, rows: DataFrame, only: Collection[object] | None = None, **options: Unpack[WriteOptions]) -> None:
         """Put ``rows`` in the place of the whole table, or of ``only`` some partitions, whether or not they exist."""
 
         def kept(written: Collection[str]) -> dict[str, list[str]]:
@@ -112,16 +124,17 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         *,
-        partition: Column | None = None,
+        ordinal: Column | None = None,
         load: int | str | None = None,
     ) -> None:
         """Insert or update rows, rewriting only the partitions that the changes touch.
 
-        ``combine`` reduces the stored and the changed rows together to one row per key. ``partition`` must be a
-        ``ring_partition`` that depends on the key alone.
+        ``combine`` reduces the stored and the changed rows together to one row per key. With an ``ordinal``, which
+        must depend on the key alone, the table is partitioned by its ``ring``.
         """
         if load in self.loads:
             return
+        partition = None if ordinal is None else self.ring(ordinal)
         touched = partitions_of(changes, partition) if self.exists and partition is not None else None
         merged = combine(self.read(touched).unionByName(changes) if self.exists else changes)
         self.replace(merged, touched, partition=partition, load=load)
@@ -134,7 +147,7 @@ class Table:
         self,
         rows: DataFrame,
         kept: Callable[[Collection[str]], dict[str, list[str]]],
-        partition: Column | None = None,
+        partition: Column | int | None = None,
         load: int | str | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
@@ -149,19 +162,22 @@ class Table:
         state = {
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": folders | {name: [*folders.get(name, []), folder] for name, folder in written.items()},
+            "ring_size": self._ring_size,
             "loads": self.loads if load is None else [*self.loads, load],
             "notes": notes | (observation.get if aggregates else {}),
         }
         self._journal.write(self.version + 1, state)
         self.version, self._state = self.version + 1, state
 
-    def _save(self, rows: DataFrame, partition: Column | None) -> dict[str, str]:
+    def _save(self, rows: DataFrame, partition: Column | int | None) -> dict[str, str]:
         """Write rows to a new folder and return where each partition lies in it."""
         folder = f"write-{self.version + 1:07d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
-        if partition is None:
+        if not isinstance(partition, Column):
             rows.write.save(path, self._format, **self._options)
-            return {"": folder}
+            return {"" if partition is None else str(partition): folder}
         rows.withColumn(_PARTITION, partition).write.save(path, self._format, partitionBy=_PARTITION, **self._options)
-        parts = (name for name in list_names(self.spark, path) if name.startswith(f"{_PARTITION}="))
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in parts}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._partition_folders(path)}
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [name for name in list_names(self.spark, write) if name.startswith(f"{_PARTITION}=")]

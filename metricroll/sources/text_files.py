@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
 from metricroll.operators.ordering import sum_before
 
+# Up to this many splits, their offsets are sent to the lines. Beyond it, Spark chooses the join.
+MAX_BROADCAST_SPLITS = 100_000
+
+
+def _decoded(uri_text: Column | str) -> Column:
+    """Spark gives file names as in a URI, where a plus sign, unlike in a form, stands for itself."""
+    return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
+
 
 def number_lines(scan: DataFrame, *, per_file: bool) -> DataFrame:
     """Add ``file_name`` and ``line_no`` to the scan of one folder, from 1 in each file or through all in name order.
@@ -21,12 +29,19 @@ def number_lines(scan: DataFrame, *, per_file: bool) -> DataFrame:
     )
     splits = materialize(lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count("*").alias("_size")))
     placed = sum_before(splits, ["file_name"] if per_file else [], split, _earlier=F.col("_size"))
+    placed = placed.withColumn("_name", _decoded("file_name"))
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        placed = F.broadcast(placed)
     line_no = F.col("_earlier") + F.col("_id") - F.col("_first") + 1
-    # Spark gives file names as in a URI, where a plus sign, unlike in a form, stands for itself.
-    named = placed.withColumn("_name", F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))))
-    return lines.join(named, split).select(F.col("_name").alias("file_name"), line_no.alias("line_no"), *scan.columns)
+    return lines.join(placed, split).select(F.col("_name").alias("file_name"), line_no.alias("line_no"), *scan.columns)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``path`` of the files in a folder. None of them is opened."""
+    files = spark.read.load(folder, "binaryFile").select("_metadata.file_name", "_metadata.file_path")
+    return files.select(_decoded("file_name").alias("file_name"), _decoded("file_path").alias("path"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line`` of the text files in a folder, or of those that a glob names there."""
-    return number_lines(spark.read.schema("line string").text(folder), per_file=True)
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` of a folder of text files, or of some of its files."""
+    return number_lines(spark.read.schema("line string").text(paths), per_file=True)

@@ -40,6 +40,9 @@ class MetricSpec:
         counted_column: rows where it is null are not counted. ``None`` counts every row.
         pre_counted: the counted column already holds numbers of events, so it is summed.
         date_column, known_since: a series is filled with zeros once it has a row dated ``known_since`` or later.
+        date_slack_days: a promise that a date is never more days than this off its time. With it, a window reads only
+            the nearby partitions of a table that is partitioned by date.
+        zero_fill: without it only counts are sent, which suits dimensions with too many combinations.
         time_zone: zone of the source's clock, used to turn hours into Unix seconds.
     """
 
@@ -52,6 +55,8 @@ class MetricSpec:
     pre_counted: bool = False
     date_column: str = "served_date"
     known_since: date = date(2015, 1, 1)
+    date_slack_days: int | None = None
+    zero_fill: bool = True
     time_zone: str = "UTC"
 
     def __post_init__(self) -> None:
@@ -135,4 +140,5 @@ OFFER_METRIC = MetricSpec(
     ver="1",
     tags=COUNTER_TAGS,
     counted_column=None,
+    zero_fill=False,
 )

@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricroll.cluster import materialize
 from metricroll.functions.predicates import is_accepted
-from metricroll.functions.times import time_literal
+from metricroll.functions.times import day_number, time_literal
 from metricroll.operators.dense import Spine, zero_grid
 from metricroll.operators.joins import join_null_safe
 from metricroll.plans.job import MetricJob
-from metricroll.plans.merges import by_day, reduce_by
+from metricroll.plans.merges import reduce_by
 from metricroll.schema import QUEUE_BATCH
-from metricroll.sinks.tables import partitions_of, ring_partition
+from metricroll.sinks.tables import partitions_of
 from metricroll.streaming.closed_hours import closed_counts
 from metricroll.streaming.runner import StreamHome
 from metricroll.windows import DEFAULT_LAG_HOURS, HOUR, TimeWindow
@@ -62,11 +62,11 @@ def track_batches(posts: DataFrame, home: StreamHome) -> StreamingQuery:
     A row may be repeated at any later time, so the distinct rows are remembered in the table ``posts`` and not in
     streaming state. A micro-batch is compared only with the partitions of its own days.
     """
-    partition = by_day("posted_ts")
     combine = reduce_by(QUEUE_BATCH, n_posts=F.sum, first_posted_ts=F.min, accepted_ts=F.min, last_post=F.max)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         seen = home.table(POSTS)
+        partition = seen.ring(day_number("posted_ts"))
         new = batch.distinct()
         if seen.exists:
             new = join_null_safe(new, seen.read(partitions_of(batch, partition)), batch.columns, "left_anti")
@@ -79,7 +79,7 @@ def track_batches(posts: DataFrame, home: StreamHome) -> StreamingQuery:
             F.struct("posted_ts", "status").alias("last_post"),
         )
         # In this order, a stop between the two writes finds the same new rows again and skips only the first.
-        home.table(BATCH_STATUS).merge(changes, combine, partition=ring_partition(F.col("run_no")), load=batch_no)
+        home.table(BATCH_STATUS).merge(changes, combine, ordinal=F.col("run_no"), load=batch_no)
         seen.append(new, partition=partition, load=batch_no)
 
     return home.for_each_batch(posts, update)

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricroll.cluster import spread
 from metricroll.functions.predicates import any_null
-from metricroll.functions.times import hour_bucket, hours
+from metricroll.functions.times import day_number, hour_bucket, hours
 from metricroll.operators.counts import hourly_counts, window_counts
 from metricroll.operators.versions import UPDATED
-from metricroll.plans.merges import by_day, reduce_by
+from metricroll.plans.merges import reduce_by
 from metricroll.sources.event_lines import BAD_STATUSES, parse_event_lines
 from metricroll.spec import MetricSpec
 from metricroll.streaming.runner import StreamHome
@@ -32,7 +32,7 @@ def _merge_counts(
     home: StreamHome, counts: DataFrame, spec: MetricSpec, batch_no: int, **rules: Callable[[str], Column]
 ) -> None:
     combine = reduce_by(["hour", *spec.series], value=F.sum, **rules)
-    home.table(COUNTS).merge(counts, combine, partition=by_day("hour"), load=batch_no)
+    home.table(COUNTS).merge(counts, combine, ordinal=day_number("hour"), load=batch_no)
 
 
 def provisional_counts(events: DataFrame, spec: MetricSpec, home: StreamHome) -> StreamingQuery:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricroll.cluster import materialize
 from metricroll.functions.predicates import history_floor
-from metricroll.functions.times import hours, time_literal
+from metricroll.functions.times import day_number, hours, time_literal
 from metricroll.operators.joins import join_null_safe
-from metricroll.plans.merges import by_day, reduce_by
+from metricroll.plans.merges import reduce_by
 from metricroll.spec import Dimension, MetricSpec
 from metricroll.streaming.closed_hours import closed_hours
 from metricroll.streaming.runner import StreamHome
@@ -69,7 +69,7 @@ def silence_alerts(
         alerts.merge(
             news.select(*spec.series, F.col("last").alias("silent_since"), "resumed_ts"),
             reduce_by([*spec.series, "silent_since"], resumed_ts=F.max),
-            partition=by_day("silent_since"),
+            ordinal=day_number("silent_since"),
             load=batch_no,
         )
         latest = spells.where(is_open).select(*spec.series, "first", "last", F.col("is_silence").alias("alerted"))

@@ -1,17 +1,21 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from metricroll.operators.batching import batch_grid
+from metricroll.operators.counts import window_counts
 from metricroll.operators.encoding import decode_points
 from metricroll.queries import audits, rollups, sites
 from metricroll.queries.common import january_grid
 from metricroll.sources.event_lines import parse_event_lines
 from metricroll.sources.tables import read_table
 from metricroll.spec import STANDARD_METRIC
-from tests.helpers import final_plan
+from metricroll.windows import TimeWindow
+from tests.helpers import at, event, event_frame, final_plan
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +56,18 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "offer_id" not in plan
 
 
+def test_a_promise_about_dates_prunes_partitions_and_keeps_rows_without_a_date(spark, tmp_path):
+    dates = [None, date(2024, 1, 9), date(2024, 1, 10)]
+    rows = [*(event("2024-01-10", served_date=day) for day in dates), event("2024-01-20")]
+    event_frame(spark, rows).write.partitionBy("served_date").parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    # A read of the far partition would now fail.
+    for path in tmp_path.glob("events/served_date=2024-01-20/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    window = TimeWindow(at("2024-01-10"), at("2024-01-11"))
+    assert window_counts(events, replace(STANDARD_METRIC, date_slack_days=1), window).first().value == 3
+
+
 @pytest.mark.parametrize("query", [rollups.dense_rollup, rollups.metric_points_json])
 def test_points_are_neither_shuffled_nor_sorted_nor_named_one_by_one(spark, small_dir, query):
     assert not re.search("Exchange|Sort|to_json|InstitutionID", after_unfolding(query(spark, small_dir)))

@@ -1,7 +1,10 @@
 """Every ready-made job that SQL can state must give exactly the rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from metricroll.operators import ordering
 from metricroll.queries import (
     audits,
     audits_sql,
@@ -27,29 +30,36 @@ MODULES = {
     streams: streams_sql,
 }
 
-every_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for module, statements in MODULES.items()
-        for name, query in vars(module).items()
-        if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
-    ],
-)
+QUERIES = {
+    name: (query, getattr(statements, name.upper()))
+    for module, statements in MODULES.items()
+    for name, query in vars(module).items()
+    if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
+}
+
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables. They mostly wait for Spark, so several run at once.
 
-@every_query
-def test_on_sample_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
+    On the odd tables, small groups are sliced like large ones and the session's zone has daylight saving.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def compare(name):
+        query, sql = QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-@every_query
-def test_on_odd_tables(spark, odd_dir, small_slices, set_conf, query, sql):
-    """With large groups sliced, and in a session whose zone has daylight saving."""
-    set_conf("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_dir":
+            patch.setattr(ordering, "MIN_SLICE_ROWS", 40)
+            spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+        yield {name: pool.submit(compare, name) for name in selected}
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

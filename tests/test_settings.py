@@ -97,9 +97,10 @@ def test_unusable_settings_are_refused_before_any_work(spark, tmp_path, write_se
 def test_a_warehouse_login_can_come_from_the_environment(spark, write_settings, monkeypatch):
     monkeypatch.setenv("PASSWORD_FOR_THIS_TEST", SECRET)
     section = "[warehouse]\nurl = jdbc:x://db.invalid\ntable = t\nuser = u\npassword = ${{PASSWORD_FOR_THIS_TEST}}\n"
-    path = write_settings(SETTINGS[SETTINGS.index("[table]") :], section + "read_timeout = 30\ntls = no")
+    tuning = "read_timeout = 30\ntls = no\n[warehouse.properties]\nloginTimeout = 5"
+    path = write_settings(SETTINGS[SETTINGS.index("[table]") :], section + tuning)
     warehouse = Settings.load(spark, path).source().warehouse
-    expected = {"user": "u", "password": SECRET, "queryTimeout": "30", "ssl": "false"}
+    expected = {"user": "u", "password": SECRET, "queryTimeout": "30", "ssl": "false", "loginTimeout": "5"}
     assert expected.items() <= warehouse.options().items()
     assert SECRET not in repr(warehouse)
 
@@ -112,6 +113,19 @@ def test_a_stored_catalogue_takes_the_place_of_history(spark, tmp_path, write_se
     assert (run.n_points, run.value_total) == (10, 2)
 
 
+def test_a_job_can_read_a_stored_table(spark, tmp_path, write_settings):
+    Table(spark, f"{tmp_path}/mirror").replace(event_frame(spark, [event("2024-01-15")] * 3))
+    path = write_settings("{folder}/events", "{folder}/mirror\nformat = stored")
+    (run,) = run_from_settings(spark, path, CLOCK, dry_run=True)
+    assert (run.n_points, run.value_total) == (1, 3)
+
+
+def test_without_zero_fill_only_counts_are_sent(spark, tmp_path, write_settings):
+    receiver = RecordingReceiver(tmp_path / "got")
+    (run,) = run_from_settings(spark, write_settings("ver = 2", "ver = 2\nzero_fill = no"), CLOCK, transport=receiver)
+    assert run.n_points == 2 and [point["value"] for point in receiver.points()] == [1, 1]
+
+
 def test_the_default_clock_is_the_present_in_the_source_zone(spark):
     expected = datetime.now(UTC).replace(tzinfo=None) - timedelta(hours=5)
     assert abs(source_clock(spark, "-05:00") - expected) < timedelta(minutes=5)

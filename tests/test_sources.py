@@ -75,7 +75,7 @@ def test_a_folder_is_loaded_file_by_file_and_each_file_once(spark, tmp_path, mon
     (inbox / "1.csv").write_text("\n".join(lines))
     assert main(["ingest", str(inbox), "--target", target]) == 0
 
-    (inbox / "2.csv").write_text(GOOD_LINE.format(2))
+    (inbox / "2 [50%+].csv").write_text(GOOD_LINE.format(2))
     append = Table.append
 
     def stop_before_the_lines(table, rows, **options):
