@@ -60,9 +60,9 @@ class Spine:
         texts = [text for _, text in sorted(self.hours.select("slot", column).collect(), reverse=reverse)]
         return F.from_json(F.lit(json.dumps(texts)), "array<string>")
 
-    def attach_to(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    def attach_to(self, rows: DataFrame, on: str) -> DataFrame:
         """Join the spine to ``rows`` by ``slot`` or ``hour``. Its checked size makes the broadcast safe."""
-        return rows.join(F.broadcast(self.hours), on, how)
+        return rows.join(F.broadcast(self.hours), on)
 
 
 @dataclass(frozen=True)

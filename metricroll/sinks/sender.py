@@ -13,10 +13,11 @@ from itertools import islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from metricroll import cluster
+from metricroll.cluster import parallelism
 from metricroll.sinks.transports import Answer, Request, Transport
 
 # Ship this module with the tasks, so that executors need no installation of the package.
@@ -88,7 +89,16 @@ def http_sink(batches: DataFrame, lane: Sequence[str], sender: Sender, scope: st
             while some := list(islice(pending, RECEIPTS_PER_CHUNK)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    tasks = sender.connections or cluster.parallelism(batches.sparkSession)
+    tasks = sender.connections or parallelism(batches.sparkSession)
+    return _whole_lanes_per_task(batches, lane, tasks).sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)
+
+
+def _whole_lanes_per_task(batches: DataFrame, lane: Sequence[str], tasks: int) -> DataFrame:
+    """Send each lane to a task that is named outright.
+
+    ``repartition`` would not do. After a join on the lane, Spark drops it as redundant, and if adaptive execution then
+    turns that join into a broadcast, the lane ends up scattered over tasks.
+    """
     # Shards are numbered from 0. Dealt out in turn they fill the tasks evenly, which so few hashes would not.
-    dealt = batches.repartitionById(tasks, "shard") if list(lane) == ["shard"] else batches.repartition(tasks, *lane)
-    return dealt.sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)
+    number = F.col("shard") if list(lane) == ["shard"] else F.xxhash64(*lane)
+    return batches.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))

@@ -51,6 +51,15 @@ def test_a_refused_batch_stops_only_its_lane_until_the_next_sweep(spark, tmp_pat
     assert status == [(0, 1, 1), (1, 1, 1), (2, 5, 2), (3, 1, 2), (4, 1, 2)]
 
 
+def test_a_lane_stays_in_one_task_when_spark_replans_the_join_with_the_receipts(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    outbox, receiver = staged(spark, tmp_path, [30] * 7), RecordingReceiver(tmp_path / "got", lambda request: 503)
+    for _ in range(2):
+        outbox.sweep(receiver.sender(attempts=1), CLOCK)
+    assert [request["batch_no"] for request in receiver.requests()] == [0] * 14
+
+
 def test_a_lost_task_repeats_only_its_leg_under_the_same_keys(spark, tmp_path):
     marker = tmp_path / "crashed"
 
