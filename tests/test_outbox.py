@@ -54,7 +54,10 @@ def test_a_refused_batch_stops_only_its_lane_until_the_next_sweep(spark, tmp_pat
 def test_a_lane_stays_in_one_task_when_spark_replans_the_join_with_the_receipts(spark, tmp_path, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
-    outbox, receiver = staged(spark, tmp_path, [30] * 7), RecordingReceiver(tmp_path / "got", lambda request: 503)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    outbox, receiver = Outbox(spark, str(tmp_path), ["queue"]), RecordingReceiver(tmp_path / "got", lambda request: 503)
+    batches = spark.range(210).selectExpr("id % 7 AS queue", "id div 7 AS batch_no", "1 AS n_points", "'[]' AS body")
+    outbox.stage(batches)
     for _ in range(2):
         outbox.sweep(receiver.sender(attempts=1), CLOCK)
     assert [request["batch_no"] for request in receiver.requests()] == [0] * 14
