@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from metricroll.cluster import session_builder
@@ -131,7 +132,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("metricroll").setLevel(args.log_level)
     try:
         args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (DeliveryStopped, ValueError, FileNotFoundError) as error:
+    except (DeliveryStopped, ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"metricroll: {type(error).__name__}: {error}", file=sys.stderr)
         return 1 if isinstance(error, DeliveryStopped) else 2
     return 0

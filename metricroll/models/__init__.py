@@ -1 +1 @@
-"""Models learned from hourly counts, used to judge the counts that are shipped."""
+"""Models learned from hourly counts, against which the shipped counts can be checked."""

@@ -19,7 +19,7 @@ from metricroll.operators.counts import counted_events, event_count, event_hour
 from metricroll.operators.joins import join_null_safe
 from metricroll.reports.lateness import needed_lag
 from metricroll.spec import MetricSpec
-from metricroll.windows import DEFAULT_LAG_HOURS, HOUR, WEEK_HOURS, TimeWindow
+from metricroll.windows import DEFAULT_LAG_HOURS, HOUR, WEEK_HOURS, TimeWindow, floor_hour
 
 # Hours of this age count as settled; those older than the second bound are too old to learn from.
 SETTLED_HOURS = 240
@@ -37,8 +37,10 @@ def nowcast(
 
     Only events loaded by ``clock``, a whole hour, are used.
     """
+    if clock != floor_hour(clock):
+        raise ValueError(f"the clock must be a whole hour, got {clock}")
     settled_age = max(SETTLED_HOURS, open_hours)
-    newest_hour = time_literal(TimeWindow(clock - HOUR, clock).start)
+    newest_hour = time_literal(clock - HOUR)
     age, count = F.col("age"), F.col("count")
     is_settled = age.between(settled_age, settled_age + HISTORY_HOURS)
     # Bounded per group: recent hours by age, settled ones by lag and hour of day, and one row for the rest.

@@ -10,12 +10,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricroll.cluster import parallelism
+from metricroll.cluster import materialize, parallelism
 from metricroll.functions.points import composite_key
 from metricroll.functions.predicates import any_null, date_range, events_in
 from metricroll.functions.times import format_time, hours, hours_between, time_literal
@@ -27,33 +27,39 @@ from metricroll.windows import HOUR, WEEK_HOURS, TimeWindow
 MAX_SPINE_HOURS = 1_000_000
 
 
+def _check_spine_size(n_hours: int) -> None:
+    if n_hours > MAX_SPINE_HOURS:
+        raise ValueError(f"more than {MAX_SPINE_HOURS:,} hours to fill; cut the work into shorter windows")
+
+
 @dataclass(frozen=True)
 class Spine:
     """The hours to fill: ``hours`` has ``size`` rows of ``slot``, which counts them from 0, and ``hour``."""
 
     hours: DataFrame
     size: int
-    last_hour: datetime | None
-
-    def __post_init__(self) -> None:
-        if self.size > MAX_SPINE_HOURS:
-            raise ValueError(f"more than {MAX_SPINE_HOURS:,} hours to fill; cut the work into shorter windows")
 
     @classmethod
-    def observed(cls, rows: DataFrame, hour: Column) -> Spine:
-        """The hours that occur in ``rows``. They are read once and fixed, so every later step sees the same ones."""
-        found = rows.select(hour.alias("hour")).distinct().limit(MAX_SPINE_HOURS + 2).toArrow().drop_null()
+    def observed(cls, rows: DataFrame, hour: Column, within: TimeWindow | None = None) -> Spine:
+        """The hours that occur in ``rows``. They are read once and fixed, so every later step sees the same ones.
+
+        Unless they are known to lie ``within`` a window that is short enough, they are counted before they are fetched.
+        """
+        distinct = rows.select(hour.alias("hour")).distinct()
+        if within is None or within.hours > MAX_SPINE_HOURS:
+            distinct = materialize(distinct)
+            _check_spine_size(distinct.count())
+        found = distinct.toArrow().drop_null()
         numbered = found.sort_by("hour").append_column("slot", [range(found.num_rows)])
-        last_hour = numbered["hour"][-1].as_py() if found.num_rows else None
         fixed = rows.sparkSession.createDataFrame(numbered, "hour timestamp_ntz, slot int")
-        return cls(fixed, found.num_rows, last_hour)
+        return cls(fixed, found.num_rows)
 
     @classmethod
     def calendar(cls, spark: SparkSession, window: TimeWindow) -> Spine:
         """Every hour of ``window``."""
+        _check_spine_size(window.hours)
         slots = spark.range(window.hours, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
-        numbered = slots.withColumn("hour", time_literal(window.start) + hours(F.col("slot")))
-        return cls(numbered, window.hours, window.end - HOUR)
+        return cls(slots.withColumn("hour", time_literal(window.start) + hours(F.col("slot"))), window.hours)
 
     def as_array(self, column: str, *, reverse: bool = False) -> Column:
         """A text column of the hours as a constant array in slot order."""
@@ -140,7 +146,7 @@ def zero_grid(spine: Spine, catalogue: DataFrame, counts: DataFrame, series: Seq
 
 def observed_spine(events: DataFrame, spec: MetricSpec, window: TimeWindow | None) -> Spine:
     """The hours of ``window`` that hold any row, counted or not, of any series, known or not."""
-    return Spine.observed(events.where(events_in(spec, window)), event_hour(spec))
+    return Spine.observed(events.where(events_in(spec, window)), event_hour(spec), window)
 
 
 def event_grid(

@@ -70,7 +70,7 @@ class WarehouseEvents(EventSource):
 
     def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
         counts = materialize(hourly_counts(jdbc_scan(self.spark, self.warehouse, spec, window), spec))
-        return zero_grid(Spine.observed(counts, F.col("hour")), catalogue, counts, spec.series)
+        return zero_grid(Spine.observed(counts, F.col("hour"), window), catalogue, counts, spec.series)
 
 
 @dataclass(frozen=True)

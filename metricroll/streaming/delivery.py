@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricroll.cluster import materialize
-from metricroll.functions.predicates import is_accepted
-from metricroll.functions.times import day_number, time_literal
+from metricroll.functions.predicates import in_window, is_accepted
+from metricroll.functions.times import day_number, hours, time_literal
 from metricroll.operators.dense import Spine, zero_grid
 from metricroll.operators.joins import join_null_safe
 from metricroll.plans.job import MetricJob
@@ -20,7 +20,7 @@ from metricroll.schema import QUEUE_BATCH
 from metricroll.sinks.tables import partitions_of
 from metricroll.streaming.closed_hours import closed_counts
 from metricroll.streaming.runner import StreamHome
-from metricroll.windows import DEFAULT_LAG_HOURS, HOUR, TimeWindow
+from metricroll.windows import DEFAULT_LAG_HOURS, TimeWindow
 
 POSTS = "posts"
 BATCH_STATUS = "batch_status"
@@ -46,9 +46,10 @@ def dense_delivery(
         clock = datetime.now()
         job.resume(clock)
         since = job.state.pointer.read() or start
-        spine = Spine.observed(counts.where(F.col("hour") >= time_literal(since)), F.col("hour"))
-        if spine.size:
-            window = TimeWindow(since, spine.last_hour + HOUR)
+        closed_until = counts.agg(F.max("hour") + hours(1)).first()[0]
+        if closed_until and closed_until > since:
+            window = TimeWindow(since, closed_until)
+            spine = Spine.observed(counts.where(in_window("hour", window)), F.col("hour"), window)
             job.ship(zero_grid(spine, catalogue(), counts, job.spec.series), window, clock)
 
     job.spec.check_source(events.schema)
