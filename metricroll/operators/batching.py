@@ -148,6 +148,9 @@ def _name_tiles(ranked: DataFrame, n_hours: int, batch_size: int) -> DataFrame:
 
     Such a batch may reach as many series further, and past the last series into the next hour's first. So a tile
     lists its own series and then those, going on from the shard's start whenever it comes to its end.
+
+    With series a to g and batches of three, tile 0 starts abcdef, tile 1 defgab and tile 2 gabc. The fifth batch
+    begins at position 12, which is series f, and so reads f, g and the next hour's a from offset 2 of tile 1.
     """
     own = f"rank div {batch_size}"
     before = f"pmod(rank - {batch_size}, n_series) div {batch_size}"

@@ -19,6 +19,10 @@ from metricroll.cluster import parallelism, small_frame
 from metricroll.files import Journal, list_names
 
 MAX_RING_SIZE = 4096
+
+# A merge into more partitions than this shuffles by partition first, or every task would leave a small file in each.
+MAX_FILES_PER_TASK = 16
+
 _PARTITION = "_partition"
 
 
@@ -137,6 +141,9 @@ class Table:
         partition = None if ordinal is None else self.ring(ordinal)
         touched = partitions_of(changes, partition) if self.exists and partition is not None else None
         merged = combine(self.read(touched).unionByName(changes) if self.exists else changes)
+        if partition is not None and (self._ring_size if touched is None else len(touched)) > MAX_FILES_PER_TASK:
+            # Unlike a repartition, a rebalance lets adaptive execution split a large partition over tasks.
+            merged = merged.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
         self.replace(merged, touched, partition=partition, load=load)
 
     @property
