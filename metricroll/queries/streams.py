@@ -41,14 +41,14 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts, each emitted once, after 96 hours of event time have passed."""
     home = _new_home(spark)
     home.append_to(closed_counts(_offer_stream(spark, data_dir), STANDARD_METRIC), COUNTS).awaitTermination()
-    return home.table(COUNTS).read()
+    return home.appended(COUNTS)
 
 
 def stream_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of closed hours from a stream that delivers events more than once."""
     home = _new_home(spark)
     home.append_to(closed_distinct_counts(_offer_stream(spark, data_dir), STANDARD_METRIC), COUNTS).awaitTermination()
-    return home.table(COUNTS).read()
+    return home.appended(COUNTS)
 
 
 def stream_restart_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_restart_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave, events in enumerate(_in_waves(spark, loads), start=1):
         counts = closed_counts(events, STANDARD_METRIC).withColumn("wave", F.lit(wave))
         home.append_to(counts, COUNTS).awaitTermination()
-    return home.table(COUNTS).read()
+    return home.appended(COUNTS)
 
 
 def stream_dense_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,9 @@ class Outbox:
         receipts = self._receipts()
         sweep = receipts.notes.get("sweep", 0) + 1
         for leg in self._open_legs(receipts):
-            sent = http_sink(self._due(leg, receipts), self.lane, sender, scope=receipts.path)
+            # No other write has this folder's name, so other bodies never get the same request keys.
+            (scope,) = self._batches.folders([leg])
+            sent = http_sink(self._due(leg, receipts), self.lane, sender, scope)
             stamped = sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)})
             notes = {
                 "sweep": sweep,

@@ -34,7 +34,7 @@ class StreamHome:
     every: str | None = None
 
     def table(self, name: str) -> Table:
-        """One of the stream's tables, as it stands now."""
+        """A table that the stream's micro-batches write to, as it stands now."""
         return Table(self.spark, f"{self.path}/{name}")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -54,13 +54,9 @@ class StreamHome:
         return self.start(stream.writeStream.foreachBatch(handle))
 
     def append_to(self, stream: DataFrame, name: str) -> StreamingQuery:
-        """Start a stream that adds each of its rows to a table exactly once."""
+        """Start a stream into a plain Parquet folder, to which Spark's file sink adds each row exactly once."""
+        return self.start(stream.writeStream.format("parquet").option("path", f"{self.path}/{name}"))
 
-        def append(batch: DataFrame, batch_no: int) -> None:
-            table = self.table(name)
-            if batch_no in table.loads:
-                # A stateful stream stores its state only when its output is computed.
-                batch.write.save(format="noop", mode="append")
-            table.append(batch, load=batch_no)
-
-        return self.for_each_batch(stream, append)
+    def appended(self, name: str) -> DataFrame:
+        """The rows that ``append_to`` has committed so far."""
+        return self.spark.read.parquet(f"{self.path}/{name}")

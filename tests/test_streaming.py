@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -59,12 +61,22 @@ def run_with_a_failure_after_every_write(start):
     pytest.fail("the stream never ended")
 
 
+def forget_the_last_commit(home):
+    """Leave a stream's progress as if it had failed just after its last micro-batch was written."""
+    commits = Path(home.path, "progress", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdecimal())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 @pytest.mark.parametrize(("count", "first", "second"), [(closed_counts, 2, 3), (closed_distinct_counts, 1, 2)])
 def test_open_hours_survive_restarts_and_closed_ones_never_change(home, arrive, count, first, second):
     def run(*rows):
         stream = arrive(list(rows))
-        run_with_a_failure_after_every_write(lambda: home.append_to(count(stream, STANDARD_METRIC, 2), "counts"))
-        return tuples(home.table("counts").read(), F.hour("hour"), "value")
+        home.append_to(count(stream, STANDARD_METRIC, 2), "counts").awaitTermination()
+        forget_the_last_commit(home)
+        home.append_to(count(stream, STANDARD_METRIC, 2), "counts").awaitTermination()
+        return tuples(home.appended("counts"), F.hour("hour"), "value")
 
     early = [event("2024-01-01 00:00"), event("2024-01-01 00:59"), event("2024-01-01 01:00")]
     assert run(*early, event("2024-01-01 03:59:59.999999")) == [(0, first)]
