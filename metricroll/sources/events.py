@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
-from metricroll.functions.predicates import in_window
+from metricroll.functions.predicates import events_in, in_window
 from metricroll.functions.times import hour_bucket
 from metricroll.operators.counts import event_count, hourly_counts, series_catalogue
 from metricroll.operators.dense import DenseGrid, Spine, event_grid, zero_grid
@@ -43,7 +43,11 @@ class EventSource(ABC):
 
 @dataclass(frozen=True)
 class TableEvents(EventSource):
-    """Events in a DataFrame. With a stored ``catalogue`` of known series, a run reads only its own window."""
+    """Events in a DataFrame.
+
+    With a stored ``catalogue`` of known series, a run reads only its own window. The series of that window are added
+    for the run, so a catalogue that has fallen behind costs some zeros but never a count.
+    """
 
     events: DataFrame
     catalogue: DataFrame | None = None
@@ -54,6 +58,12 @@ class TableEvents(EventSource):
     def known_series(self, spec: MetricSpec) -> DataFrame:
         return super().known_series(spec) if self.catalogue is None else self.catalogue
 
+    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
+        if self.catalogue is not None:
+            current = series_catalogue(self.events.where(events_in(spec, window)), spec)
+            catalogue = catalogue.select(*spec.series).union(current)
+        return super().grid(spec, window, catalogue)
+
 
 @dataclass(frozen=True)
 class WarehouseEvents(EventSource):

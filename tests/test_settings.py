@@ -105,8 +105,9 @@ def test_a_warehouse_login_can_come_from_the_environment(spark, write_settings,
     assert SECRET not in repr(warehouse)
 
 
-def test_a_stored_catalogue_takes_the_place_of_history(spark, tmp_path, write_settings):
-    known = event_frame(spark, [event("2020-01-01", bank) for bank in range(5, 10)])
+@pytest.mark.parametrize("banks", [(5, 6, 7, 8, 9), (5, 6, 7, 9)], ids=["current", "behind"])
+def test_a_stored_catalogue_takes_the_place_of_history_and_loses_no_count(spark, tmp_path, write_settings, banks):
+    known = event_frame(spark, [event("2020-01-01", bank) for bank in banks])
     merge_catalogue(Table(spark, f"{tmp_path}/known"), known, STANDARD_METRIC, 1)
     path = write_settings("[table]", "[table]\ncatalogue_dir = {folder}/known")
     (run,) = run_from_settings(spark, path, CLOCK, dry_run=True)

@@ -10,7 +10,7 @@ from metricroll.queries import storage_sql, streams_sql
 from metricroll.sinks.tables import Table
 from metricroll.sources.tables import follow_folder, read_table
 from metricroll.spec import STANDARD_METRIC
-from metricroll.streaming import delivery, running_counts, series
+from metricroll.streaming import delivery, runner, running_counts, series
 from metricroll.streaming.closed_hours import closed_counts, closed_distinct_counts
 from metricroll.streaming.runner import StreamHome
 from tests.helpers import (
@@ -92,6 +92,15 @@ def test_ids_of_closed_hours_are_forgotten(home, arrive):
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
 
 
+def test_on_a_cluster_state_goes_to_rocksdb_and_the_session_stays_as_it_was(spark, home, arrive, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    stream, settings = arrive([event("2024-01-01"), event("2024-01-09")]), spark.conf.getAll
+    query = home.append_to(closed_counts(stream, STANDARD_METRIC), "counts")
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert home.appended("counts").count() == 1 and spark.conf.getAll == settings
+
+
 def test_a_running_stream_takes_up_new_files(spark, tmp_path, arrive):
     home = StreamHome(spark, str(tmp_path / "home"), every="1 second")
     query = running_counts.provisional_counts(arrive([event("2024-01-01")]), STANDARD_METRIC, home)
