@@ -9,24 +9,12 @@ from pyspark.sql import functions as F
 
 from metricroll.functions.predicates import events_in, history_floor, in_window, threshold_flag, time_range_closed
 from metricroll.functions.times import epoch_seconds, format_time, hour_bucket, time_literal
-from metricroll.spec import MetricSpec
+from metricroll.spec import WIDE_METRIC, MetricSpec
 from metricroll.windows import TimeWindow, floor_hour
 
-# The keys of the wide counts in output order, and the id behind each of the two flags among them.
-WIDE_KEYS = (
-    "hour",
-    "institution_id",
-    "source_channel_id",
-    "channel_id",
-    "source_location_id",
-    "location_id",
-    "source_display_id",
-    "display_id",
-    "placement_flag",
-    "source_placement_flag",
-    "method_id",
-    "source_method_id",
-)
+WIDE_KEYS = ("hour", *WIDE_METRIC.series)
+
+# The id behind each flag.
 PLACEMENT_FLAGS = {"placement_flag": "transaction_id", "source_placement_flag": "source_transaction_id"}
 
 

@@ -11,17 +11,17 @@ from metricroll.models.anomalies import find_anomalies
 from metricroll.models.baseline import compare_with_baseline, fit_baseline
 from metricroll.models.nowcast import backtest_nowcast
 from metricroll.models.profiles import cluster_profiles, daily_profiles
-from metricroll.operators.counts import WIDE_KEYS, with_placement_flags
+from metricroll.operators.counts import with_placement_flags
 from metricroll.queries.common import JANUARY, offers
 from metricroll.reports import sketches
 from metricroll.sinks.tables import Table
-from metricroll.spec import OFFER_METRIC, SHORT_METRIC, STANDARD_METRIC
+from metricroll.spec import OFFER_METRIC, SHORT_METRIC, STANDARD_METRIC, WIDE_METRIC
 from metricroll.windows import TimeWindow
 
 LAYOUTS = {
     "short": SHORT_METRIC.series,
     "standard": STANDARD_METRIC.series,
-    "wide": tuple(key for key in WIDE_KEYS if key != "hour"),
+    "wide": WIDE_METRIC.series,
     "offer": OFFER_METRIC.series,
 }
 TRAINING = TimeWindow(JANUARY.start, datetime(2024, 1, 24))

@@ -15,7 +15,7 @@ from metricroll.files import publish_text
 from metricroll.functions.predicates import loaded_by
 from metricroll.functions.times import time_literal
 from metricroll.operators.batching import batch_counts, unpack_bodies
-from metricroll.operators.counts import window_counts
+from metricroll.operators.counts import window_counts, with_placement_flags
 from metricroll.operators.dense import event_grid
 from metricroll.operators.encoding import run_totals
 from metricroll.plans.configured import run_configured_jobs
@@ -29,7 +29,7 @@ from metricroll.sinks.outbox import Outbox
 from metricroll.sinks.sender import Sender
 from metricroll.sinks.transports import EchoTransport, HttpTransport
 from metricroll.sources.tables import read_table
-from metricroll.spec import COUNTER_TAGS, MEASURE, OFFER_METRIC, STANDARD_METRIC
+from metricroll.spec import COUNTER_TAGS, MEASURE, OFFER_METRIC, STANDARD_METRIC, WIDE_METRIC
 from metricroll.windows import TimeWindow, due_window
 
 FIRST_CLOCK = datetime(2024, 1, 20, 11, 5, 7)
@@ -178,6 +178,14 @@ def offer_points_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return received_points(outbox.receipts())
 
 
+def wide_points_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A job without zero fill ships a month of the wide counts. Returns the points that the receiver got."""
+    job = replace(new_job(spark), spec=WIDE_METRIC)
+    job.state.pointer.advance(JANUARY.start)
+    job.run(with_placement_flags(offers(spark, data_dir)), LATE_CLOCK)
+    return received_points(job.state.receipts())
+
+
 def live_http_delivery(spark: SparkSession, data_dir: str, transport: HttpTransport | None = None) -> DataFrame:
     """A first run over HTTP. Returns the stored status and answer of every request.
 

@@ -133,6 +133,27 @@ SELECT {_OFFER_NAME} AS name, epoch({HOUR})::BIGINT AS timestamp, count(*) AS va
 FROM offers_served WHERE served_ts IS NOT NULL GROUP BY ALL
 """
 
+_WIDE_NAME = name(
+    ver="1",
+    InstitutionID="institution_id",
+    SourceChannelID="source_channel_id",
+    ChannelID="channel_id",
+    SourceLocationID="source_location_id",
+    LocationID="location_id",
+    SourceDisplayID="source_display_id",
+    DisplayID="display_id",
+    Trxn_Placement_Flag="if(transaction_id > 1, 1, 0)",
+    SourceTrxn_Placement_Flag="if(source_transaction_id > 1, 1, 0)",
+    MarkServedMethodID="method_id",
+    SourceMarkServedMethodID="source_method_id",
+    what="'offerserved_counts_per_hour'",
+)
+
+WIDE_POINTS_DELIVERY = f"""
+SELECT {_WIDE_NAME} AS name, epoch({HOUR})::BIGINT AS timestamp, count(*) AS value, {TAGS} AS tags
+FROM offers_served WHERE {between("2024-01-01", "2024-02-01 11:00")} GROUP BY ALL
+"""
+
 SHIPPED_POINTS_RECOUNT = f"""
 SELECT name, timestamp, coalesce(value, 0) AS shipped_value, coalesce(n, 0) AS current_value
 FROM ({points(_FIRST_WINDOW, seen_at("2024-01-20 11:05:07"))})

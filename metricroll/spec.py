@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql.types import StructType
@@ -106,6 +106,8 @@ LABELS = {
     "source_location_id": "SourceLocationID",
     "source_display_id": "SourceDisplayID",
     "source_method_id": "SourceMarkServedMethodID",
+    "placement_flag": "Trxn_Placement_Flag",
+    "source_placement_flag": "SourceTrxn_Placement_Flag",
 }
 MEASURE = "offerserved_counts_per_hour"
 COUNTER_TAGS = '{"target_type":"counter"}'
@@ -142,3 +144,21 @@ OFFER_METRIC = MetricSpec(
     counted_column=None,
     zero_fill=False,
 )
+
+# Its two flags come from operators.counts.with_placement_flags.
+WIDE_METRIC = replace(
+    OFFER_METRIC,
+    dimensions=labelled(
+        "institution_id",
+        "source_channel_id",
+        "channel_id",
+        "source_location_id",
+        "location_id",
+        "source_display_id",
+        "display_id",
+        "placement_flag",
+        "source_placement_flag",
+        "method_id",
+        "source_method_id",
+    ),
+)
