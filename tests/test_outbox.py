@@ -79,6 +79,13 @@ def test_a_lost_task_repeats_only_its_leg_under_the_same_keys(spark, tmp_path):
     assert tuples(outbox.receipts(), "batch_no") == [(batch_no,) for batch_no in range(6)]
 
 
+def test_newly_staged_bodies_get_new_request_keys(spark, tmp_path):
+    receiver = RecordingReceiver(tmp_path / "got")
+    for _ in range(2):
+        staged(spark, tmp_path, [1]).sweep(receiver.sender(), CLOCK)
+    assert len({request["key"] for request in receiver.requests()}) == 2
+
+
 def test_an_empty_outbox_makes_no_request(spark, tmp_path):
     outbox, receiver = staged(spark, tmp_path, []), RecordingReceiver(tmp_path / "got")
     assert outbox.sweep(receiver.sender(), CLOCK)
