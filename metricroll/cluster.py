@@ -17,6 +17,7 @@ from pyspark.util import inheritable_thread_target
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def session_builder(app_name: str = "metricroll") -> SparkSession.Builder:
@@ -45,8 +46,8 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -82,9 +83,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    The shuffle files that led to them are released at once, and not whenever garbage is next collected.
+    """
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    with session_defaults(rows.sparkSession, {RELEASE_SHUFFLES: "true"}):
+        # A query reads the setting when it is made.
+        return rows.select("*").checkpoint()
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Iterable[Any], threads: int = 8) -> list[Any]:
