@@ -7,6 +7,7 @@ document in one pass, without a shuffle.
 from __future__ import annotations
 
 import string
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -20,8 +21,11 @@ from metricroll.llm.columns import document_key, text_or_empty, with_fields
 from metricroll.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 
 FEATURE_BITS = 20
-# A feature needs so many training documents to get a weight. Rarer ones would only let the model learn them by heart.
-LEAST_SUPPORT = 3
+# The starts of a token are features beside the whole of it, so that the forms of a word share their evidence.
+STEM_BYTES = (4, 6)
+# A feature's evidence is diluted with so many average documents, and must then still double the odds of some grades.
+PRIOR_DOCUMENTS = 10
+LEAST_ODDS_RATIO = 2
 
 _SLICE_BYTES = 1 << 21
 # Runs of punctuation are tokens of their own.
@@ -29,23 +33,29 @@ _TOKEN_BYTES = WORD_BYTES + np.isin(np.arange(256), list(string.punctuation.enco
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """The lower-cased tokens of each text with damped counts, and one feature for its length and repetitiveness."""
-    tokens = Words.of(pc.ascii_lower(texts), _TOKEN_BYTES)
-    keys = owners(tokens.counts) << FEATURE_BITS | _column(tokens.hashes())
-    keys, counts = np.unique(keys, return_counts=True)
-    text, values = keys >> FEATURE_BITS, 1 + np.log(counts)
-    values /= np.sqrt(np.bincount(text, values**2))[text]
+    """The damped counts of each text's lower-cased tokens and stems, and a feature for its length and repetitiveness.
 
-    n_distinct = np.bincount(text, minlength=len(texts))
-    length_class = np.log2(tokens.counts + 1).astype(np.int64) // 2
-    shape = _column(mix(length_class << 8 | 8 * n_distinct // (tokens.counts + 1)))
-    ends = n_distinct.cumsum()
-    columns = np.insert(keys & (1 << FEATURE_BITS) - 1, ends, shape)
-    return SparseRows(n_distinct + 1, columns.astype(np.int32), np.insert(values, ends, 0.25).astype(np.float32))
+    Values shrink only with the fourth root of their number, so that a few telling words still count in a long text.
+    """
+    tokens = Words.of(pc.ascii_lower(texts), _TOKEN_BYTES)
+    text = owners(tokens.counts) << FEATURE_BITS
+    keys = [text | _column(tokens.hashes())]
+    for size in STEM_BYTES:
+        longer = tokens.ends - tokens.starts > size
+        stems = replace(tokens, starts=tokens.starts[longer], ends=tokens.starts[longer] + size)
+        keys.append(text[longer] | _column(stems.hashes(seed=2)))
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    n_distinct = np.bincount(keys >> FEATURE_BITS, minlength=len(texts))
+
+    length_class = np.log2(tokens.counts + 1).astype(np.int64) // 2 + 1
+    shape = _column(mix(length_class << 8 | 6 * n_distinct // (tokens.counts + 1)))
+    columns = np.insert(keys & (1 << FEATURE_BITS) - 1, n_distinct.cumsum(), shape)
+    values = np.insert((1 + np.log(counts)) / np.repeat(n_distinct**0.25, n_distinct), n_distinct.cumsum(), 1)
+    return SparseRows(n_distinct + 1, columns.astype(np.int32), values.astype(np.float32))
 
 
 def train_grader(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_bytes: int = 32 << 20, penalty: float = 0.001
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_bytes: int = 32 << 20, penalty: float = 0.03
 ) -> OrdinalModel:
     """Fit a model to ``ratings``, which give a ``doc_id`` a numeric ``grade``; higher is better.
 
@@ -74,9 +84,10 @@ def train_grader(
     table = examples.select("key.*", "x.*", F.explode("grades").alias("grade")).toArrow()
     table = table.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "grade")])
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    values = np.where(np.bincount(columns)[columns] >= LEAST_SUPPORT, values, 0)
-    rows = SparseRows(pc.list_value_length(table["columns"]).to_numpy(), np.where(values > 0, columns, 0), values)
-    return fit_ordinal(rows, table["grade"].to_numpy(), 1 << FEATURE_BITS, penalty)
+    rows, grades = SparseRows(pc.list_value_length(table["columns"]).to_numpy(), columns, values), table["grade"].to_numpy()
+    scales = _evidence(rows, grades)
+    model = fit_ordinal(rows.scaled(scales), grades, len(scales), penalty)
+    return replace(model, weights=(model.weights * scales).astype(np.float32))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: float, least_probability: float = 0.5) -> DataFrame:
@@ -99,6 +110,22 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: float, le
     return with_fields(docs, grade(text_or_empty())).withColumn("kept", F.col("tail_probability") >= least_probability)
 
 
+def _evidence(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
+    """How far each feature alone shifts the log odds at some threshold, beyond ``LEAST_ODDS_RATIO``.
+
+    Features are scaled by this before the fit (Wang and Manning, 2012). The many that say nothing thus drop out, and
+    the model cannot use them to learn the sample by heart.
+    """
+    width = 1 << FEATURE_BITS
+    holders, shift = np.bincount(rows.columns, minlength=width), np.zeros(width)
+    for grade in np.unique(grades)[1:]:
+        share = np.mean(grades >= grade)
+        above = np.bincount(rows.columns[np.repeat(grades >= grade, rows.sizes)], minlength=width)
+        ratio = (above / share + PRIOR_DOCUMENTS) / ((holders - above) / (1 - share) + PRIOR_DOCUMENTS)
+        shift = np.maximum(shift, np.abs(np.log(ratio)))
+    return np.maximum(shift - np.log(LEAST_ODDS_RATIO), 0).astype(np.float32)
+
+
 def _column(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - FEATURE_BITS).view(np.int64)
 

@@ -30,6 +30,13 @@ class SparseRows:
         """The product of each row with ``weights``."""
         return np.add.reduceat(weights.take(self.columns) * self.values, offsets_of(self.sizes)[:-1])
 
+    def scaled(self, scales: np.ndarray) -> SparseRows:
+        """The matrix with each column times its scale. Zeros are left out, but for the last entry of a row."""
+        values, offsets = self.values * scales[self.columns], offsets_of(self.sizes)
+        stays = values != 0
+        stays[offsets[1:] - 1] = True
+        return SparseRows(np.diff(np.searchsorted(np.flatnonzero(stays), offsets)), self.columns[stays], values[stays])
+
     def weighted_sum(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The sum of the rows, each times its factor."""
         return np.bincount(self.columns, np.repeat(factors, self.sizes) * self.values, width)
