@@ -111,7 +111,7 @@ class BytePairCodec:
         return np.where(ranks < 0, _NO_MERGE, ranks).astype(np.int32).reshape(left.shape)
 
     def _merge_fragments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Merge each fragment within the room that its bytes take. Return the ids and each fragment's start and size."""
+        """Merge each fragment within the room that its bytes take. Return the ids, and the start and size of each."""
         ids, starts, lengths = self.byte_ids.take(data), offsets[:-1], np.diff(offsets)
         sizes = lengths.copy()
         for fragments, merged in self._merge_short(ids, starts, lengths):

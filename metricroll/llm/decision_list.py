@@ -1,8 +1,8 @@
 """Learning an ordered list of threshold rules by sequential covering, in DataFrame operations only.
 
-As in RIPPER, a rule is grown on two thirds of the examples, a condition at a time by FOIL's information gain, and pruned
-on the other third. The examples that it covers are then set aside, and the next rule is learned from the rest. Each step
-is one aggregation over all examples, which returns a small histogram; no example leaves the cluster.
+As in RIPPER, a rule is grown on two thirds of the examples, a condition at a time by FOIL's information gain, and
+pruned on the other third. The examples that it covers are then set aside, and the next rule is learned from the rest.
+Each step is one aggregation over all examples, which returns a small histogram; no example leaves the cluster.
 """
 
 from __future__ import annotations
@@ -68,8 +68,9 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that pick out the rows whose boolean ``target`` is true. Rows where it is null are ignored.
 
-    Learning ends with the first rule that, among the rows still uncovered, has fewer than ``least_support`` true ones or
-    a thousandth of all true ones, is right less often than ``least_precision``, or is mostly wrong on its pruning rows.
+    Learning ends with the first rule that, among the rows still uncovered, has fewer than ``least_support`` true ones
+    or a thousandth of all true ones, is right less often than ``least_precision``, or is mostly wrong on its pruning
+    rows.
     """
     values = [F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in features]
     rows = examples.where(F.col(target).isNotNull()).select(*values, F.col(target).alias("_target"))

@@ -84,14 +84,17 @@ def train_grader(
     table = examples.select("key.*", "x.*", F.explode("grades").alias("grade")).toArrow()
     table = table.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "grade")])
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    rows, grades = SparseRows(pc.list_value_length(table["columns"]).to_numpy(), columns, values), table["grade"].to_numpy()
+    rows = SparseRows(pc.list_value_length(table["columns"]).to_numpy(), columns, values)
+    grades = table["grade"].to_numpy()
     scales = _evidence(rows, grades)
     model = fit_ordinal(rows.scaled(scales), grades, len(scales), penalty)
     return replace(model, weights=(model.weights * scales).astype(np.float32))
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: float, least_probability: float = 0.5) -> DataFrame:
-    """Add ``expected_grade``, the ``tail_probability`` of ``least_grade`` or better, and ``kept`` if that is high enough.
+def grade_documents(
+    docs: DataFrame, model: OrdinalModel, least_grade: float, least_probability: float = 0.5
+) -> DataFrame:
+    """Add ``expected_grade``, the ``tail_probability`` of ``least_grade`` or better, and ``kept`` if that suffices.
 
     Every row is graded on its whole text; a null text like the empty one. A model that saw no rating gives null for
     both numbers and keeps everything. One that saw a single grade gives that grade to all.

@@ -44,7 +44,8 @@ class LanguageProfiles:
         vectors = bundle(*count_grams(texts, np.arange(len(texts))), len(texts))
         cosines = _unit_rows(vectors) @ _unit_rows(self.prototypes).T
         nearest = cosines.argmax(axis=1) if self.languages else np.zeros(len(texts), int)
-        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(vectors.any(axis=1), nearest, len(self.languages)))
+        nearest[~vectors.any(axis=1)] = len(self.languages)
+        names = pa.array([*self.languages, UNDETERMINED]).take(nearest)
         return pa.StructArray.from_arrays([names, cosines.max(axis=1, initial=0).round(9)], ["lang_pred", "score"])
 
 
@@ -70,8 +71,10 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
             yield pa.record_batch({"lang": languages.dictionary.take(language), "place": place, "x": vectors.ravel()})
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    sums = counts.mapInArrow(add_up, "lang string, place long, x double").groupBy("lang", "place").agg(F.sum("x").alias("x"))
+    counts = labelled.mapInArrow(count, "lang string, gram long, n long")
+    totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    parts = totals.mapInArrow(add_up, "lang string, place long, x double")
+    sums = parts.groupBy("lang", "place").agg(F.sum("x").alias("x"))
     table = sums.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     return LanguageProfiles(tuple(table["lang"].unique().to_pylist()), table["x"].to_numpy().reshape(-1, DIMENSIONS))
 
@@ -79,8 +82,8 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add ``lang_pred`` for each whole text, and ``score``: the cosine with that language, from 0 to 1.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned. A tie goes to
-    the first language in the alphabet. Rows are not compared, and nothing is shuffled.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned. A tie goes
+    to the first language in the alphabet. Rows are not compared, and nothing is shuffled.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -1,7 +1,7 @@
 """The signatures of the licence scan: a label, mostly an SPDX identifier in lower case, and a regex.
 
-Regexes see a text as its lower-cased words, parted by single blanks: "CC BY-NC 4.0" is ``cc by nc 4 0``. They match whole
-words. The plain words that a regex has outside all brackets are its keywords, and it needs at least one.
+Regexes see a text as its lower-cased words, parted by single blanks: "CC BY-NC 4.0" is ``cc by nc 4 0``. They match
+whole words. The plain words that a regex has outside all brackets are its keywords, and it needs at least one.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ _PARTS = {
 
 _WORDINGS = """
 mit                  permission is hereby granted free of charge to any person obtaining a copy of this software
-mit                  the above copyright notice and this permission notice shall be included in all copies or substantial
-apache-2.0           licensed to the apache software foundation(?: asf)? under one or more contributor license agreements
+mit                  the above copyright notice and this permission notice shall be included in all copies
+apache-2.0           licensed to the apache software foundation(?: asf)? under one or more contributor license
 apache-2.0           license shall mean the terms and conditions for use reproduction and distribution as defined by
 bsd                  redistribution and use in source and binary forms with or without modification are permitted
 bsd-3-clause         neither the name of<gap> nor the names of(?: its)? contributors may be used to endorse or promote
@@ -320,7 +320,7 @@ proprietary          may not be (?:copied|reproduced|republished)<gap> without<g
 eula                 end user <license> agreement
 non-commercial       for(?: personal(?: and| or)?)? <nc> (?:use|purposes) only
 research-only        for (?:academic|research|educational) (?:use|purposes) only
-no-ai-training       (?:may|must|shall) not be used (?:to train|for training)<gap> (?:ai|models?|artificial intelligence)
+no-ai-training       (?:may|must|shall) not be used (?:to train|for training)<gap> (?:ai|models?|machine learning)
 no-ai-training       including(?: those| rights)? for text and data mining
 public-domain        (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain        this (?:work|file|code|text|book|image) is in the public domain
@@ -352,7 +352,8 @@ def _creative_commons() -> list[Signature]:
     for terms in _CC_LICENSES:
         label, spelled = f"cc {terms}".replace(" ", "-"), " ".join(map(_CC_TERMS.get, terms.split()))
         for name in (f"cc {terms}", f"creativecommons org licenses {terms}", f"creative commons {spelled}"):
-            signatures += [_signature(f"{label}-{v.replace(' ', '.')}", f"{name} <v>{v}", VERSION) for v in _CC_VERSIONS]
+            for version in _CC_VERSIONS:
+                signatures.append(_signature(f"{label}-{version.replace(' ', '.')}", f"{name} <v>{version}", VERSION))
             signatures.append(_signature(label, name, NAME))
     return signatures
 

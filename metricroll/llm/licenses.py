@@ -25,8 +25,8 @@ _RULES = "array<struct<rule: int, label: string, priority: int, keywords: array<
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """Add ``n_words``, ``detections``, and the sorted ``licenses`` and greatest ``score`` of those not suppressed.
 
-    A detection has ``first_word`` and ``last_word``, from 0, its ``label`` and ``priority``, the number of its ``rule``,
-    and ``suppressed``. A null or empty text has no words, no detections and score 0. Rows are not compared.
+    A detection has ``first_word`` and ``last_word``, from 0, its ``label`` and ``priority``, the number of its
+    ``rule``, and ``suppressed``. A null or empty text has no words, no detections and score 0. Rows are not compared.
     """
     rules = [
         {
@@ -49,7 +49,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     def scan(words: Column) -> Column:
         candidates = let(F.array_intersect(words, _constant(sorted(keywords), "array<string>")), gated)
         found = F.flatten(F.transform(candidates, lambda rule: _matches(words, rule)))
-        return F.struct(F.size(words).cast("long").alias("n_words"), let(F.sort_array(found), _resolve).alias("detections"))
+        detections = let(F.sort_array(found), _resolve)
+        return F.struct(F.size(words).cast("long").alias("n_words"), detections.alias("detections"))
 
     scanned = with_fields(docs, let(words_of(ascii_lower(text_or_empty()), LICENSE_WORD), scan))
     standing = F.filter("detections", lambda detection: ~detection["suppressed"])
@@ -83,8 +84,8 @@ def _matches(words: Column, rule: Column) -> Column:
 def _resolve(found: Column) -> Column:
     """Add ``suppressed`` to detections in order of their first word.
 
-    A rule starts at most one match per word. So a detection can only overlap those within (rules x longest match) places
-    of it, and a text with very many notices costs no more than their number.
+    A rule starts at most one match per word. So a detection can only overlap those within (rules x longest match)
+    places of it, and a text with very many notices costs no more than their number.
     """
     longest = F.array_max(F.transform(found, lambda detection: detection["last_word"] - detection["first_word"] + 1))
 

@@ -58,8 +58,8 @@ def find_near_copies(
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links`` to other rows, and
     ``component_id``, the smallest id that links lead to, its own included. A null text or one without words has no
-    shingles and no links. Repeated rows link like any copies. A row with a null id links too, but names a component only
-    if that has no other id. Other columns are ignored.
+    shingles and no links. Repeated rows link like any copies. A row with a null id links too, but names a component
+    only if that has no other id. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
@@ -99,7 +99,7 @@ def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.n
 
 
 def _local_kinds(blocks: Blocks, shingle_words: int, ratio: Fraction) -> DataFrame:
-    """A row per block and kind. ``shared`` has the shingles that may overlap, rarest first; none if they are too few."""
+    """A row per block and kind. ``shared`` has the shingles that may overlap, rarest first; none if too few."""
 
     def sort_into_kinds(block: pa.Table, estimates: pa.Table) -> pa.Table:
         shingles, sizes = _shingle_sets(block, shingle_words)
@@ -165,7 +165,7 @@ def _reaches(overlap: Column, union: Column, ratio: Fraction) -> Column:
 
 
 def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``node`` with each other tile, its ``host``, that has sets of a fitting size with one of its rarest shingles."""
+    """Each ``node`` with each other tile, its ``host``, where sets of a fitting size share a rare shingle."""
     least_overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
     prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
     holders = materialize(

@@ -84,7 +84,8 @@ def ordinal_loss(
     # The difference of two logistic functions, written as a product that stays accurate in the tails.
     loss = np.logaddexp(0, -over_lower) + np.logaddexp(0, -under_upper) - np.log(-np.expm1(-gap))
     too_low, too_high, squeeze = _logistic(-over_lower), _logistic(-under_upper), np.exp(-gap) / -np.expm1(-gap)
-    by_bound = np.bincount(rank, too_low + squeeze, len(bounds)) - np.bincount(rank + 1, too_high + squeeze, len(bounds))
+    by_bound = np.bincount(rank, too_low + squeeze, len(bounds))
+    by_bound -= np.bincount(rank + 1, too_high + squeeze, len(bounds))
     by_step = by_bound[1:-1][::-1].cumsum()[::-1] * np.append(1, steps[1:])
     by_weight = rows.weighted_sum(too_high - too_low, width) + penalty * weights
     return loss.sum() + penalty / 2 * weights @ weights, np.concatenate([by_weight, by_step])

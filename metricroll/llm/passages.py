@@ -69,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``remove_repeated_passages`` with exactly the columns of ``docs``, and without the rows that lost all their words."""
+    """``remove_repeated_passages`` with just the columns of ``docs``, and without the rows that lost all words."""
     cleaned = remove_repeated_passages(_by_position(docs), window).where("n_removed = 0 OR n_removed < n_words")
     return cleaned.drop(*StructType.fromDDL(_REPORT).names).toDF(*docs.columns)
 

@@ -1,9 +1,10 @@
 """Joining strings with their prefixes by a sort-merge range join, in DataFrame operations only.
 
 The strings that start with a prefix form an interval of the sort order, and two such intervals are nested or apart. So
-a sweep over the sorted strings and interval ends only needs a stack. The prefixes on the stack differ in length, and the
-current string spells them all. That lets the stack be a bitmap with a slot per length and value: a push sets a bit, a pop
-clears it, and the sweep is a running XOR. Spark sweeps ranges side by side, each from the stack that the earlier leave.
+a sweep over the sorted strings and interval ends only needs a stack. The prefixes on the stack differ in length, and
+the current string spells them all. That lets the stack be a bitmap with a slot per length and value: a push sets a bit,
+a pop clears it, and the sweep is a running XOR. Spark sweeps ranges side by side, each from the stack that the earlier
+leave.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from metricroll.cluster import materialize
 
 
 def join_prefixes(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFrame:
-    """The rows whose ``key`` starts with a ``prefix``, with ``stack``: each such prefix and its ``value``, longest last.
+    """The rows whose ``key`` starts with a ``prefix``, with ``stack``: each such one and its ``value``, longest last.
 
     ``prefixes`` may be of any size, but should have few different values: the caller fetches the distinct pairs of
     length and value. Rows with one key are spread over several ranges, unless they are equal in all columns.
@@ -38,7 +39,8 @@ def join_prefixes(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFram
         return F.getbit(F.array(*masks)[F.shiftright(slot, 6)], slot % 64) == 1
 
     def entry(slot: Column) -> Column:
-        return F.struct(F.left(F.col("key").cast("string"), slot["length"]).alias("prefix"), slot["value"].alias("value"))
+        prefix = F.left(F.col("key").cast("string"), slot["length"])
+        return F.struct(prefix.alias("prefix"), slot["value"].alias("value"))
 
     matched = swept.where(" OR ".join(f"{mask} != 0" for mask in masks))
     return matched.select("row.*", F.transform(F.filter(slot_table, is_active), entry).alias("stack"))

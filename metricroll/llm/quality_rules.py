@@ -63,7 +63,8 @@ def apply_quality_rules(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Measure, learn and apply, reading each text once.
 
-    Returns one row per input row, also for null and repeated ids: ``doc_id``, ``text_hash``, the measures and the verdict.
+    Returns one row per input row, also for null and repeated ids: ``doc_id``, ``text_hash``, the measures and the
+    verdict.
     """
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     measured = materialize(measure_documents(keyed).drop("text"))

@@ -79,7 +79,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names.
 
     The ``base`` columns, ``first_word`` and ``last_word`` cover each mention of the four commonest names, even where a
-    more exact signature suppressed it. ``labels`` has those and the rest, ``resolved_labels`` only what was not suppressed.
+    more exact signature suppressed it. ``labels`` has those and the rest, ``resolved_labels`` only what was not
+    suppressed.
     """
     scanned = scan_licenses(spread(read_table(spark, data_dir, "documents")))
     base = F.filter("detections", lambda detection: detection["priority"] == COMMON_NAME)

@@ -1,8 +1,8 @@
 """A count-min sketch that grows with the corpus and never stands in one place.
 
 Documents are dealt by hash into *blocks*, and the range of hashes is cut into *shards*; both have a bounded size, and
-their numbers follow the corpus. Each block sends every shard its part of the block's own sketch, in sparse form. A shard
-adds these up in dense counters and replies to each block with the estimates for the keys that it sent. Nothing is
+their numbers follow the corpus. Each block sends every shard its part of the block's own sketch, in sparse form. A
+shard adds these up in dense counters and replies to each block with the estimates for the keys that it sent. Nothing is
 broadcast, and a key that a third of all documents hold still reaches its shard only once per block.
 """
 

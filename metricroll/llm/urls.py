@@ -22,12 +22,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it, and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if the URL's path starts
-    with the rule's. Hosts are compared with A-Z in lower case, paths as they are. The rule with the longest host and path
-    together wins; in a tie the longer host, and then ``block``. Without one, ``rule`` is null and ``default`` applies.
+    with the rule's. Hosts are compared with A-Z in lower case, paths as they are. The rule with the longest host and
+    path together wins; in a tie the longer host, and then ``block``. Without one, ``rule`` is null and ``default``
+    applies.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and so includes any port. A URL that is null or has no
-    ``://`` has an empty host and path. Every row comes back once, repeated ones too. A rule without a host or verdict is
-    ignored, and one without a path covers the whole host.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and so includes any port. A URL that is null or has
+    no ``://`` has an empty host and path. Every row comes back once, repeated ones too. A rule without a host or
+    verdict is ignored, and one without a path covers the whole host.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     pages = pages.drop("rule", "verdict").withColumns({"host": ascii_lower(host), "path": path})

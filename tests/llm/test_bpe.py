@@ -31,8 +31,10 @@ def test_query_equals_the_library(spark, library, medium_dir):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = [(doc_id, ids_of(library, text)) for doc_id, text in stored(medium_dir, "documents", "doc_id", "text")]
-    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, False))) for n, ids in encoded]
+    expected = []
+    for doc_id, text in stored(medium_dir, "documents", "doc_id", "text"):
+        ids = ids_of(library, text)
+        expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, False))))
     assert tuples(queries.token_round_trip(spark, medium_dir)) == sorted(expected)
 
 
@@ -65,7 +67,8 @@ def test_any_ids_decode_like_the_library(spark, codec, library):
 
 def test_odd_rows(spark, codec, library):
     encoded = encode_texts(documents(spark, odd_rows(), clashing=True), codec)
-    assert tuples(encoded, "doc_id", "ids", "key") == ordered((n, ids_of(library, text), "mine") for n, text in odd_rows())
+    expected = ordered((doc_id, ids_of(library, text), "mine") for doc_id, text in odd_rows())
+    assert tuples(encoded, "doc_id", "ids", "key") == expected
 
 
 def test_bytes_that_are_not_text_become_replacement_characters(spark, codec):

@@ -39,13 +39,14 @@ def test_a_text_is_the_sum_of_products_of_rotated_letter_vectors():
 
     texts = pa.array(["Banana, 12 É́!", "", "x"])
     vectors = bundle(*count_grams(texts, np.arange(3)), 3)
-    assert (vectors[0] == by_hand(" banana é ")).all() and not vectors[1].any() and (vectors[2] == by_hand(" x ")).all()
+    assert np.array_equal(vectors[[0, 2]], [by_hand(" banana é "), by_hand(" x ")]) and not vectors[1].any()
 
 
 def test_any_script_is_learned_and_whole_texts_decide(spark):
     profiles = learn_profiles(small_frame(spark, LESSONS, "lang string, text string"))
     assert profiles.languages == ("en", "ru", "zh")
-    texts = ["The CHILDREN play", "Дети в саду", "孩子们在玩", "the " + "- " * 100_000 + LESSONS[1]["text"], "1 + 2 = ³", None]
+    decided_at_the_end = "the " + "- " * 100_000 + LESSONS[1]["text"]
+    texts = ["The CHILDREN play", "Дети в саду", "孩子们在玩", decided_at_the_end, "1 + 2 = ³", None]
     identified = identify_language(documents(spark, enumerate(texts)), profiles)
     assert [row[1] for row in tuples(identified, "doc_id", "lang_pred")] == ["en", "ru", "zh", "ru", "und", "und"]
 

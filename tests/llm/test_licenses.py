@@ -38,7 +38,8 @@ def lowered_words(text):
 
 def phrases_by_hand(doc_id, text):
     own = lowered_words(text)
-    found = [(i, label) for phrase, label in PHRASES.items() for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()]
+    runs = [(start, " ".join(own[start : start + size])) for size in (2, 4) for start in range(len(own) - size + 1)]
+    found = [(start, PHRASES[run]) for start, run in runs if run in PHRASES]
     places, names = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
     return doc_id, len(own), len(found), min(places, default=None), max(places, default=None), names
 
@@ -84,7 +85,7 @@ def test_gate_and_neighbourhood_lose_nothing(spark):
 def test_priority_containment_and_order_on_random_overlaps(spark):
     rng = random.Random(1)
     patterns = ["a b", "a b", "b c", "a(?: b)+", "c", "c a b c", "b [^ ]+ a"]
-    signatures = [Signature(f"rule {n}", pattern, VERSION if n % 3 == 2 else NAME) for n, pattern in enumerate(patterns)]
+    signatures = [Signature(str(n), pattern, VERSION if n % 3 == 2 else NAME) for n, pattern in enumerate(patterns)]
     docs = documents(spark, [(n, " ".join(rng.choices("abc", k=40))) for n in range(60)])
     for text, detections in tuples(scan_licenses(docs, signatures), "text", "detections"):
         assert detections == every_regex(text, signatures)

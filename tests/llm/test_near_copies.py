@@ -26,7 +26,7 @@ def groups_of(n_nodes, edges):
 
 def all_pairs(rows, width, percent):
     texts = [words(ascii_lower(text)) for _, text in rows]
-    sets = [{tuple(text[i : i + width]) for i in range(max(len(text) - width + 1, min(len(text), 1)))} for text in texts]
+    sets = [set(zip(*(text[step:] for step in range(min(width, len(text)))))) for text in texts]
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)

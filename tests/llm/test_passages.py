@@ -28,7 +28,8 @@ def window_by_window(rows, window):
 
 
 def outcome(cleaned):
-    return ordered((*row[:3], " ".join(words(row[3]))) for row in tuples(cleaned, "doc_id", "n_words", "n_removed", "text"))
+    rows = tuples(cleaned, "doc_id", "n_words", "n_removed", "text")
+    return ordered((*counts, " ".join(words(text))) for *counts, text in rows)
 
 
 def few_words():

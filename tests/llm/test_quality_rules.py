@@ -53,8 +53,9 @@ def test_odd_rows_and_the_bounds_of_the_fixed_rules(spark):
 
 
 def test_texts_are_split_once_and_stay_in_the_jvm(spark, small_dir):
-    plan = final_plan(measure_documents(read_table(spark, small_dir, "documents")).where("NOT base_failed"))
-    assert plan.count("regexp_extract_all(") == final_plan(measure_documents(read_table(spark, small_dir, "documents"))).count("regexp_extract_all(")
+    measured = measure_documents(read_table(spark, small_dir, "documents"))
+    plan = final_plan(measured.where("NOT base_failed"))
+    assert plan.count("regexp_extract_all(") == final_plan(measured).count("regexp_extract_all(")
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -63,7 +64,8 @@ def test_planted_conjunctions_are_learned_despite_noise_and_nulls(spark):
     rows = []
     for x, y, z, other, chance in rng.uniform(-1, 1, (4_000, 5)).tolist():
         truth = (x > 0.3 and y <= -0.2) or z > 0.8
-        rows.append({"x": x, "y": y, "z": z, "other": other if other > 0 else None, "truth": truth, "bad": truth != (chance > 0.98)})
+        features = {"x": x, "y": y, "z": z, "other": other if other > 0 else None}
+        rows.append({**features, "truth": truth, "bad": truth != (chance > 0.98)})
     examples = small_frame(spark, rows, "x double, y double, z double, other double, truth boolean, bad boolean")
     rules = learn_rules(examples, ["x", "y", "z", "other"], "bad", least_support=20)
     assert 2 <= len(rules) <= 4 and all(len(rule.conditions) <= 4 for rule in rules)
@@ -80,7 +82,8 @@ def test_dropping_with_odd_labels_no_labels_and_no_documents(spark):
     # The texts from 20 on are spoiled with symbols for the test.
     rows = [(n, prose(n, 60).replace(" ", " " if n < 20 else "### ")) for n in range(30)]
     docs = documents(spark, [*rows, rows[0], (None, prose("x", 60)), (40, None)], clashing=True)
-    kept = drop_low_quality(docs, labels(spark, [*((n, int(n < 20)) for n in range(5, 28)), (5, 0), (6, None), (None, 0)]))
+    rated = [*((n, int(n < 20)) for n in range(5, 28)), (5, 0), (6, None), (None, 0)]
+    kept = drop_low_quality(docs, labels(spark, rated))
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(None,), *((n,) for n in range(20))]
     assert drop_low_quality(docs, labels(spark, [])).count() == 31
     assert drop_low_quality(documents(spark, []), labels(spark, [(1, 0)])).count() == 0

@@ -40,8 +40,8 @@ def rule_by_rule(pages, rules):
         address = re.split("[?#]", (url or "").partition("://")[2])[0]
         host, slash, rest = address.partition("/")
         host, path = ascii_lower(host), slash + rest
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fitting, default=("allow", None))
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for h, p, v in fitting), default=("allow", None))
         judged.append((page_id, host, path, rule, verdict))
     return ordered(judged)
 
@@ -82,7 +82,8 @@ def test_many_nested_rules_over_many_ranges(spark, set_conf):
 def test_incomplete_rules_and_empty_tables(spark):
     pages = [(1, "http://a.com/x"), (2, "http://b.com/x"), (3, None)]
     rules = [("A.com", None, "block"), (None, "/", "block"), ("", "", "block"), ("b.com", "/", None)]
-    assert tuples(judge(spark, pages, rules), "rule", "verdict") == [(None, "allow"), (None, "allow"), ("a.com", "block")]
+    judged = judge(spark, pages, rules)
+    assert tuples(judged, "rule", "verdict") == [(None, "allow"), (None, "allow"), ("a.com", "block")]
     assert tuples(judge(spark, pages, []), *COLUMNS) == rule_by_rule(pages, [])
     assert tuples(judge(spark, [], rules)) == []
 
