@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricroll.functions.times import hours
 from metricroll.spec import MetricSpec
 
 
@@ -19,20 +20,32 @@ def find_anomalies(
     burst_factor: float = 4.0,
     threshold: float = 10.0,
 ) -> DataFrame:
-    """A row per unusual stretch in the output of ``compare_with_baseline``.
+    """A row per unusual stretch in the output of ``compare_with_baseline`` or ``compare_with_earlier_hours``.
 
     ``kind`` is ``drop`` or ``burst``. The stretch lasts from ``first_hour`` to ``last_hour``, in which ``value`` events
     came where ``expected`` were forecast. ``score`` is its log likelihood ratio, which passed ``threshold`` in
     ``raised_hour``. With right forecasts, a series raises a false alert less than once in ``exp(threshold)`` hours.
+
+    A forecast that comes with its ``support`` is trusted only that far, by a negative binomial likelihood. In a series'
+    first day, silence is no evidence of a drop, since it may be the series' night.
     """
-    watch = [*spec.series, "kind"]
+    # Evidence is not carried from one life of a series to the next.
+    life = F.col("hour") - hours(F.col("age")) if "age" in compared.columns else F.lit(0)
+    watch = [*spec.series, "life", "kind"]
     # A series has one row per hour, however many events it has.
     so_far = Window.partitionBy(*watch).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     factor, total, score = F.col("factor"), F.col("total"), F.col("score")
     kinds = F.stack(F.lit(2), F.lit("drop"), F.lit(drop_factor), F.lit("burst"), F.lit(burst_factor))
+    value, forecast = F.col("value"), F.col("forecast")
+    evidence = value * F.log(factor) - (factor - 1) * forecast
+    if "support" in compared.columns:
+        support = F.col("support")
+        shift = (support + factor * forecast) / (support + forecast)
+        evidence = value * F.log(factor) - (value + support) * F.log(shift)
+        evidence = F.when((factor > 1) | (F.col("age") >= 24), evidence).otherwise(0.0)
     scored = (
-        compared.select("*", kinds.alias("kind", "factor"))
-        .withColumn("total", F.sum(F.col("value") * F.log(factor) - (factor - 1) * F.col("forecast")).over(so_far))
+        compared.select("*", life.alias("life"), kinds.alias("kind", "factor"))
+        .withColumn("total", F.sum(evidence).over(so_far))
         .withColumn("low", F.least(F.min(total).over(so_far), F.lit(0.0)))
         .withColumn("score", total - F.col("low"))
         .where(score > 0)
@@ -51,5 +64,5 @@ def find_anomalies(
             F.sum("forecast").alias("expected"),
             F.max(score).alias("score"),
         )
-        .drop("low")
+        .drop("life", "low")
     )

@@ -19,11 +19,9 @@ from metricroll.operators.counts import counted_events, event_count, event_hour
 from metricroll.operators.joins import join_null_safe
 from metricroll.reports.lateness import needed_lag
 from metricroll.spec import MetricSpec
-from metricroll.windows import DEFAULT_LAG_HOURS, HOUR, WEEK_HOURS, TimeWindow, floor_hour
+from metricroll.windows import DEFAULT_LAG_HOURS, HOUR, TimeWindow, floor_hour
 
-# Hours of this age count as settled; those older than the second bound are too old to learn from.
 SETTLED_HOURS = 240
-HISTORY_HOURS = 8 * WEEK_HOURS
 
 # The weight, in events, of all groups' arrivals against one group's, and of a flat day in each hour of its rhythm.
 ARRIVAL_PRIOR_EVENTS = 3
@@ -31,18 +29,24 @@ RHYTHM_PRIOR_EVENTS = 1
 
 
 def nowcast(
-    events: DataFrame, spec: MetricSpec, by: str, clock: datetime, open_hours: int = DEFAULT_LAG_HOURS
+    events: DataFrame,
+    spec: MetricSpec,
+    by: str,
+    clock: datetime,
+    open_hours: int = DEFAULT_LAG_HOURS,
+    settled_hours: int = SETTLED_HOURS,
 ) -> DataFrame:
     """``seen_value`` and the ``estimate`` of the final count, per value of ``by`` and open hour before ``clock``.
 
-    Only events loaded by ``clock``, a whole hour, are used.
+    Only events loaded by ``clock``, a whole hour, are used. All hours older than ``settled_hours`` are taken as
+    complete and learned from. Their events that came later than that count as missing at every younger age.
     """
     if clock != floor_hour(clock):
         raise ValueError(f"the clock must be a whole hour, got {clock}")
-    settled_age = max(SETTLED_HOURS, open_hours)
+    settled_age = max(settled_hours, open_hours)
     newest_hour = time_literal(clock - HOUR)
     age, count = F.col("age"), F.col("count")
-    is_settled = age.between(settled_age, settled_age + HISTORY_HOURS)
+    is_settled = age >= settled_age
     # Bounded per group: recent hours by age, settled ones by lag and hour of day, and one row for the rest.
     tallies = materialize(
         counted_events(events, spec)

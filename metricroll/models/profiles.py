@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from metricroll.functions.arrays import array_total, histogram, shares, sum_arra
 from metricroll.operators.counts import counted_events
 from metricroll.spec import MetricSpec
 
-MAX_ITERATIONS = 300
+log = logging.getLogger(__name__)
 
 
 def daily_profiles(events: DataFrame, spec: MetricSpec, min_events: int = 24) -> DataFrame:
@@ -28,7 +30,7 @@ def daily_profiles(events: DataFrame, spec: MetricSpec, min_events: int = 24) ->
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3, max_iterations: int = 300) -> DataFrame:
     """Replace ``profile`` by ``cluster_no`` and the Euclidean ``distance`` to the mean profile of that cluster.
 
     k-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
@@ -38,10 +40,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        options = {"k": clusters, "predictionCol": "cluster_no", "maxIter": MAX_ITERATIONS, "tol": 1e-6}
+        options = {"k": clusters, "predictionCol": "cluster_no", "maxIter": max_iterations, "tol": 1e-6}
         attempts = [KMeans(seed=seed, **options) for seed in range(starts)]
         models = side_by_side(profiles.sparkSession, lambda kmeans: kmeans.fit(vectors), attempts)
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        if best.summary.numIter >= max_iterations:
+            log.warning("k-means had not settled after %s steps; some series may be misplaced", max_iterations)
+        assigned = best.transform(vectors)
 
     # Every profile sums to one, so the shares of their sum are their mean. There is a row per cluster.
     centres = assigned.groupBy("cluster_no").agg(shares(sum_arrays("profile", 24)).alias("centre"))

@@ -10,6 +10,7 @@ from metricroll.models.anomalies import find_anomalies
 from metricroll.models.baseline import compare_with_baseline, fit_baseline
 from metricroll.models.nowcast import nowcast
 from metricroll.models.profiles import cluster_profiles
+from metricroll.models.running_baseline import compare_with_earlier_hours
 from metricroll.operators.counts import PLACEMENT_FLAGS
 from metricroll.queries import estimates
 from metricroll.queries.common import JANUARY, offers
@@ -209,6 +210,33 @@ def test_a_planted_drop_and_burst_raise_the_only_alerts(spark):
     assert (burst.raised_hour, burst.last_hour) == (at("2024-01-28 02:00"), at("2024-01-28 03:00"))
 
 
+def test_an_early_drop_and_a_burst_in_a_young_series_are_found_without_looking_ahead(spark):
+    # Made-up traffic with a daily rhythm. Series 0 drops out on 10 January; series 1 is born on the 25th and bursts.
+    rates = np.tile(3 + 2 * np.sin(np.arange(JANUARY.hours) * np.pi / 12), (12, 1))
+    rates[0, 216:240] = rates[1, :576] = 0
+    rates[1, 610:613] *= 15
+    counts = np.random.default_rng(4).poisson(rates)
+    times = [JANUARY.start + hour * ONE_HOUR for hour in range(JANUARY.hours)]
+    rows = [event(times[hour], series) for (series, hour), n in np.ndenumerate(counts) for _ in range(n)]
+    events = event_frame(spark, [*rows, event("2019-05-01", 2)])
+
+    compared = compare_with_earlier_hours(events, STANDARD_METRIC)
+    drop, burst = find_anomalies(compared, STANDARD_METRIC).orderBy("institution_id").collect()
+    assert [(drop.institution_id, drop.kind), (burst.institution_id, burst.kind)] == [(0, "drop"), (1, "burst")]
+    assert at("2024-01-10") <= drop.raised_hour <= at("2024-01-10 06:00")
+    assert at("2024-01-26 10:00") <= burst.raised_hour <= at("2024-01-26 12:00")
+
+    earlier = compare_with_earlier_hours(events.where("served_ts < '2024-01-05'"), STANDARD_METRIC)
+    forecasts = [tuples(rows, "hour", "institution_id", F.round("forecast", 6)) for rows in (earlier, compared)]
+    assert forecasts[0] == forecasts[1][: len(forecasts[0])]
+
+
+def test_clusters_that_have_not_settled_are_reported(spark, caplog):
+    rows = [{"profile": list(profile)} for profile in np.random.default_rng(0).dirichlet(np.ones(24), 200)]
+    cluster_profiles(small_frame(spark, rows, "profile array<double>"), starts=1, max_iterations=1)
+    assert "had not settled" in caplog.text
+
+
 @all_tables
 def test_alerts_agree_with_their_own_numbers(ask):
     assert ask(estimates.series_anomaly_alerts)("""
