@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,5 +43,8 @@ class ChangeExtracts:
 
     def read(self) -> DataFrame:
         """The rows of all finished extracts, of which there must be one, led by their ``extract_no``."""
-        extracts = (self.table(no).read().select(F.lit(no).alias("extract_no"), "*") for no in self._finished.numbers())
-        return reduce(DataFrame.unionByName, extracts)
+        tables = [self.table(number) for number in self._finished.numbers()]
+        folders = [folder for table in tables for folder in table.folders()]
+        number = F.regexp_extract("_metadata.file_path", r".*/extract-(\d+)/", 1).cast("int")
+        rows = self.spark.read.load(folders, "parquet", tables[-1].read().schema)
+        return rows.select(number.alias("extract_no"), "*")

@@ -17,9 +17,6 @@ from metricroll.operators.versions import latest_versions
 from metricroll.sinks.tables import Table
 from metricroll.spec import MetricSpec
 
-# Ids tend to rise with time, so a load falls into few of the ranges of this many bits.
-ID_RANGE_BITS = 28
-
 
 def reduce_by(keys: Sequence[str], **rules: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` for ``Table.merge`` that reduces each named column with its own aggregate function."""
@@ -27,13 +24,21 @@ def reduce_by(keys: Sequence[str], **rules: Callable[[str], Column]) -> Callable
 
 
 def merge_mirror(mirror: Table, without_id: Table, events: DataFrame, load: int | str, key: str = "served_id") -> None:
-    """Keep the latest version of each event in ``mirror``, and set rows that have no id aside in ``without_id``."""
+    """Keep the latest version of each event in ``mirror``, and set rows that have no id aside in ``without_id``.
+
+    Ids tend to rise with time, so the mirror is partitioned by ranges of them, and a load falls into few. The ranges
+    are sized so that the bulk of the first load goes once round the table's ring.
+    """
     without_id.append(events.where(F.isnull(key)), load=load)
+    width = mirror.notes.get("ids_per_range")
+    if width is None and (bulk := events.agg(F.percentile_approx(key, [0.05, 0.95])).first()[0]):
+        width = (bulk[1] - bulk[0]) // mirror.ring_size + 1
     mirror.merge(
         events.where(F.isnotnull(key)),
         lambda rows: latest_versions(rows, key),
-        ordinal=F.shiftright(key, ID_RANGE_BITS),
+        ordinal=F.call_function("div", F.col(key), F.lit(width or 1)),
         load=load,
+        notes={"ids_per_range": width},
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricroll.cluster import parallelism, small_frame
+from metricroll.cluster import materialize, parallelism, small_frame
 from metricroll.files import Journal, list_names
 
 MAX_RING_SIZE = 4096
@@ -73,21 +73,32 @@ class Table:
     @property
     def loads(self) -> list[int | str]:
         """The labels of the loads written so far."""
-        return self._state.get("loads", [])
+        numbers = (number for first, last in self._load_runs for number in range(first, last + 1))
+        return [*self._state.get("loads", []), *numbers]
+
+    def has_load(self, load: int | str | None) -> bool:
+        """Whether a load with this label has been written."""
+        in_a_run = isinstance(load, int) and any(first <= load <= last for first, last in self._load_runs)
+        return in_a_run or load in self._state.get("loads", [])
+
+    @property
+    def ring_size(self) -> int:
+        """The number of partitions in a ``ring``. It suits the cluster that creates the table, and then stays fixed."""
+        self._ring_size = self._ring_size or min(2 * parallelism(self.spark), MAX_RING_SIZE)
+        return self._ring_size
 
     def ring(self, ordinal: Column) -> Column:
         """Partitions that take the values of ``ordinal``, such as days or ranges of ids, in turn.
 
-        A load of neighbouring values then touches few partitions, and stray values cannot create more of them. Their
-        number suits the cluster that creates the table, and stays fixed from then on.
+        A load of neighbouring values then touches few partitions, and stray values cannot create more of them.
         """
-        self._ring_size = self._ring_size or min(2 * parallelism(self.spark), MAX_RING_SIZE)
-        return F.pmod(F.coalesce(ordinal, F.lit(0)), F.lit(self._ring_size))
+        return F.pmod(F.coalesce(ordinal, F.lit(0)), F.lit(self.ring_size))
 
-    def folders(self, partitions: Collection[object] | None = None) -> list[str]:
-        """The folders that hold the table, or some of its partitions."""
+    def folders(self, partitions: Collection[object] | None = None, after_version: int = 0) -> list[str]:
+        """The folders that hold the table, or some of its partitions, or what was written after some version."""
         names = self._partitions if partitions is None else map(str, partitions)
-        return [f"{self.path}/{folder}" for name in names for folder in self._partitions.get(name, [])]
+        folders = (folder for name in names for folder in self._partitions.get(name, []))
+        return [f"{self.path}/{folder}" for folder in folders if int(folder.split("-")[1]) > after_version]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may be removed while no job reads or writes the table."""
@@ -97,12 +108,12 @@ class Table:
             unused += parts - used if parts & used else [write]
         return sorted(unused)
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its partitions."""
+    def read(self, partitions: Collection[object] | None = None, after_version: int = 0) -> DataFrame:
+        """The rows in those ``folders``."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(self._state["schema"])
-        if folders := self.folders(partitions):
+        if folders := self.folders(partitions, after_version):
             return self.spark.read.load(folders, self._format, schema, **self._options)
         return small_frame(self.spark, [], schema)
 
@@ -130,26 +141,40 @@ class Table:
         *,
         ordinal: Column | None = None,
         load: int | str | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Insert or update rows, rewriting only the partitions that the changes touch.
 
         ``combine`` reduces the stored and the changed rows together to one row per key. With an ``ordinal``, which
         must depend on the key alone, the table is partitioned by its ``ring``.
         """
-        if load in self.loads:
+        if self.has_load(load):
             return
-        partition = None if ordinal is None else self.ring(ordinal)
-        touched = partitions_of(changes, partition) if self.exists and partition is not None else None
+        partition, touched = None if ordinal is None else self.ring(ordinal), None
+        if self.exists and partition is not None:
+            changes = materialize(changes)
+            touched = partitions_of(changes, partition)
         merged = combine(self.read(touched).unionByName(changes) if self.exists else changes)
         if partition is not None and (self._ring_size if touched is None else len(touched)) > MAX_FILES_PER_TASK:
             # Unlike a repartition, a rebalance lets adaptive execution split a large partition over tasks.
             merged = merged.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
-        self.replace(merged, touched, partition=partition, load=load)
+        self.replace(merged, touched, partition=partition, load=load, notes=notes)
 
     @property
     def _partitions(self) -> dict[str, list[str]]:
         return self._state.get("folders", {})
 
+    @property
+    def _load_runs(self) -> list[list[int]]:
+        return self._state.get("load_runs", [])
+
+    def _loads_with(self, load: int | str | None) -> dict[str, list]:
+        """Numbers are kept as runs from first to last, so all micro-batches of a stream take one entry."""
+        names, runs = self._state.get("loads", []), []
+        for first, last in sorted([*self._load_runs, [load, load]] if isinstance(load, int) else self._load_runs):
+            runs.append([runs.pop()[0] if runs and runs[-1][1] + 1 == first else first, last])
+        return {"loads": [*names, load] if isinstance(load, str) else names, "load_runs": runs}
+
     def _write(
         self,
         rows: DataFrame,
@@ -158,7 +183,7 @@ class Table:
         load: int | str | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        if load in self.loads:
+        if self.has_load(load):
             return
         notes = {**self.notes, **(notes or {})}
         observation = Observation()
@@ -170,7 +195,7 @@ class Table:
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": folders | {name: [*folders.get(name, []), folder] for name, folder in written.items()},
             "ring_size": self._ring_size,
-            "loads": self.loads if load is None else [*self.loads, load],
+            **self._loads_with(load),
             "notes": notes | (observation.get if aggregates else {}),
         }
         self._journal.write(self.version + 1, state)
