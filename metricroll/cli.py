@@ -11,7 +11,7 @@ from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from metricroll.cluster import session_builder
 from metricroll.operators.ordering import limit_rows
@@ -20,13 +20,15 @@ from metricroll.plans.job import DeliveryStopped
 from metricroll.plans.replay import replay
 from metricroll.plans.scheduled import run_from_settings, stream_from_settings
 from metricroll.settings import Settings
-from metricroll.sinks.csv_export import csv_export
+from metricroll.sinks.csv_export import csv_export, csv_export_grid
 from metricroll.sinks.tables import Table
+from metricroll.sources.archive import EventArchive
 from metricroll.windows import TimeWindow, floor_hour
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    for record in run_from_settings(spark, args.settings, args.clock, args.lag_hours, dry_run=args.dry_run):
+    options = {"dry_run": args.dry_run, "limit": args.limit, "quarantine_statuses": args.quarantine}
+    for record in run_from_settings(spark, args.settings, args.clock, args.lag_hours, **options):
         print(json.dumps(asdict(record), default=str))
 
 
@@ -48,27 +50,28 @@ def _set_pointer(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"pointer: {pointer.read()}")
 
 
-def _window_rows(settings: Settings, args: argparse.Namespace) -> DataFrame:
-    source, spec = settings.source(), settings.spec
-    grid = source.grid(spec, TimeWindow(args.start, args.end), source.known_series(spec))
-    return grid.points().select("hour", *spec.series, "value")
-
-
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = Settings.load(spark, args.settings)
-    rows = limit_rows(_window_rows(settings, args), ["hour", *settings.spec.series], args.limit)
-    rows.show(args.limit, truncate=False)
+    points = settings.source().points(settings.spec, TimeWindow(args.start, args.end))
+    rows = limit_rows(points, ["hour", *settings.spec.series], args.limit).orderBy("row_no")
+    print(*rows.columns, sep="\t")
+    # Fetched a partition at a time, so that ALL can be piped on.
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = Settings.load(spark, args.settings)
-    print(csv_export(_window_rows(settings, args), settings.spec.series, args.target))
+    settings, window = Settings.load(spark, args.settings), TimeWindow(args.start, args.end)
+    source, spec = settings.source(), settings.spec
+    if spec.zero_fill:
+        print(csv_export_grid(source.grid(spec, window), args.target))
+    else:
+        print(csv_export(source.points(spec, window), spec.series, args.target))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = Settings.load(spark, args.settings)
-    events = settings.source().rows(settings.spec)
-    replay(Table(spark, args.target), events, settings.spec, args.start, args.end, args.as_of)
+    replay(Table(spark, args.target), settings.source(), settings.spec, args.start, args.end, args.as_of)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +80,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"lines in quarantine: {ingest.quarantine().count()}")
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    EventArchive(spark, args.target, args.time_column).add(spark.read.parquet(args.folder), args.load_no)
+
+
+def _row_limit(text: str) -> int | str:
+    return "ALL" if text.upper() == "ALL" else int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     time = {"type": datetime.fromisoformat, "metavar": "TIME"}
     settings = argparse.ArgumentParser(add_help=False)
@@ -100,9 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--clock", help="the time to act at; by default now", **time)
     options.add_argument("--lag-hours", type=int, help="overrides the settings")
     options.add_argument("--dry-run", action="store_true", help="build every request but send none")
+    options.add_argument("--limit", type=_row_limit, default="ALL", help="a run takes only ALL; see preview")
+    statuses = {"type": int, "action": "append", "default": [], "metavar": "STATUS"}
+    options.add_argument("--quarantine", help="give up batches that get this status, and go on", **statuses)
 
     options = command("stream", _stream, "follow a folder of events and ship hours as they close", settings)
-    options.add_argument("--start", required=True, help="first hour to ship", **time)
+    options.add_argument("--start", help="first hour to ship, if the job has no pointer", **time)
     options.add_argument("--every", help='keep running with a period such as "10 minutes"')
 
     options = command("ledger", _ledger, "show the latest runs and the pointer", settings)
@@ -112,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("to", help="the first hour that is still to be shipped", **time)
 
     options = command("preview", _preview, "show the first points of a window", settings, window)
-    options.add_argument("--limit", type=int, default=20)
+    options.add_argument("--limit", type=_row_limit, default=20, help="a number of rows, or ALL")
 
     command("export", _export, "write a window as sorted CSV files", settings, window, target)
 
@@ -121,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("ingest", _ingest, "load a folder of text exports", target)
     options.add_argument("folder")
+
+    options = command("archive", _archive, "file a Parquet folder of events by their time", target)
+    options.add_argument("folder")
+    options.add_argument("--load-no", type=int, required=True, help="a number that is filed only once")
+    options.add_argument("--time-column", default="served_ts")
     return parser
 
 

@@ -45,6 +45,16 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which other threads can neither see nor undo."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, str(value))
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

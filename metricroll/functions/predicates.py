@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metricroll.functions.times import time_literal
+from metricroll.functions.times import on_real_clock, time_literal
 from metricroll.spec import MetricSpec
-from metricroll.windows import TimeWindow
+from metricroll.windows import HOUR, TimeWindow
 
 
 def time_range_half_open(column: str, start: datetime, end: datetime) -> Column:
@@ -32,14 +32,28 @@ def date_range(column: str, first: date, last: date) -> Column:
     return F.col(column).between(first, last)
 
 
+def event_time(spec: MetricSpec) -> Column:
+    """The time that an event is counted at. One in a skipped hour joins the next, which has the same timestamp."""
+    time = F.col(spec.time_column)
+    return on_real_clock(time.cast("timestamp_ntz"), spec.time_zone) if spec.clock_may_skip else time
+
+
+def stored_window(spec: MetricSpec, window: TimeWindow) -> TimeWindow:
+    """The stored times that may be counted in ``window``. No clock was ever put forward by more than a day."""
+    return TimeWindow(window.start - 24 * HOUR, window.end) if spec.clock_may_skip else window
+
+
 def events_in(spec: MetricSpec, window: TimeWindow | None) -> Column:
-    """``in_window`` for a metric's events, with a condition on their date as well if the metric allows one."""
-    by_time = in_window(spec.time_column, window)
-    if window is None or spec.date_slack_days is None or spec.date_column == spec.time_column:
-        return by_time
-    slack = timedelta(days=spec.date_slack_days)
-    nearby = date_range(spec.date_column, window.start.date() - slack, window.end.date() + slack)
-    return by_time & (nearby | F.isnull(spec.date_column))
+    """The events that are counted in ``window``, in a form that prunes the partitions of a ``day_column``."""
+    if window is None:
+        return F.isnotnull(spec.time_column)
+    stored = stored_window(spec, window)
+    inside = in_window(spec.time_column, stored)
+    if stored != window:
+        inside &= (event_time(spec) >= time_literal(window.start)) & (event_time(spec) < time_literal(window.end))
+    if spec.day_column is not None:
+        inside &= date_range(spec.day_column, stored.days[0], stored.days[-1])
+    return inside
 
 
 def history_floor(spec: MetricSpec) -> Column:
@@ -52,6 +66,11 @@ def loaded_by(clock: datetime, column: str = "updated_ts") -> Column:
     return F.isnull(column) | (F.col(column) <= time_literal(clock))
 
 
+def loaded_since(moment: datetime, column: str = "updated_ts") -> Column:
+    """Rows that may be new since ``moment``, which includes all without a load time."""
+    return F.isnull(column) | (F.col(column) >= time_literal(moment))
+
+
 def threshold_flag(column: str) -> Column:
     """1 if an id names a real transaction, else 0. Ids of 1 or less, and null, stand for none."""
     return F.when(F.col(column) > 1, 1).otherwise(0)

@@ -66,6 +66,11 @@ def epoch_seconds(time: Column, zone: Column | str = "UTC") -> Column:
     return _since_origin(in_utc).cast("bigint") - _UNIX_EPOCH_SECONDS
 
 
+def on_real_clock(time: Column, zone: str) -> Column:
+    """``time``, but for one that the clocks of ``zone`` skipped: what they showed at the instant that it stands for."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.convert_timezone(F.lit(zone), F.lit("UTC"), time))
+
+
 def format_time(time: Column) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss``, without its fraction."""
     return F.substring_index(time.cast("string"), ".", 1)

@@ -23,7 +23,8 @@ from metricroll.spec import MetricSpec
 # The most points that a receiver takes in one request.
 BATCH_SIZE = 1000
 
-# A tile of names is copied for every stripe of this many hours, so that a long window of few series stays parallel.
+# With a fixed number of shards, a tile of names is copied for every stripe of this many hours, so that a long window of
+# few series stays parallel.
 TILE_HOURS = 16
 
 _TILE = ("shard", "tile", "stripe")
@@ -83,11 +84,12 @@ def batch_grid(
 ) -> DataFrame:
     """Request bodies for all points of a grid, oldest first unless ``newest_first``.
 
-    A row has ``shard``, ``batch_no``, ``n_points``, ``value_total``, timestamp and name of the first and last point,
-    and ``body``. Only the last batch of a shard may be short, and none is empty.
+    A row has ``shard``, ``batch_no``, ``n_points``, ``value_total``, timestamp, name and value of the first and last
+    point, and ``body``. Only the last batch of a shard may be short, and none is empty.
 
     No point ever becomes a row. The number of a batch tells which series and hours it covers, so its body is written
     straight from the few counts that fall in it and from a *tile* of consecutive names. Only those two are shuffled.
+    By default a task writes all bodies of one shard, which lets the outbox send them without another shuffle.
     """
     grid = rank_series(name_grid(grid, spec), shards)
     n_hours = grid.spine.size
@@ -97,9 +99,12 @@ def batch_grid(
         cells = cells.withColumn("slot", F.expr(f"{n_hours} - 1 - slot"))
     ranked = materialize(ranked)
 
+    tile_hours = TILE_HOURS if shards else n_hours + 1
+    parts = _cells_by_batch(ranked, cells, grid.series, n_hours, batch_size, tile_hours).unionByName(
+        _name_tiles(ranked, n_hours, batch_size, tile_hours), allowMissingColumns=True
+    )
     tasks = parallelism(ranked.sparkSession)
-    batches = _counts_per_batch(ranked, cells, grid.series, n_hours, batch_size, tasks)
-    tiles = _name_tiles(ranked, n_hours, batch_size).repartition(tasks, *_TILE)
+    parts = parts.repartition(tasks, *_TILE) if shards else parts.repartitionById(tasks, "shard")
     times = grid.spine.as_array("time_field", reverse=newest_first)
 
     def text(value: Column, place: Column) -> Column:
@@ -107,13 +112,13 @@ def batch_grid(
         return join_fields(F.get("names", F.col("offset") + place), F.get(times, slot), value, spec.tags)
 
     texts = F.transform(overlay_counts("cells", "n_points"), text)
-    return _with_body(batches.join(tiles.hint("merge"), list(_TILE)).select(*_BATCH, texts.alias("texts")))
+    return _with_body(_gather_batches(parts, n_hours, batch_size).select(*_BATCH, texts.alias("texts")))
 
 
-def _counts_per_batch(
-    ranked: DataFrame, cells: DataFrame, series: Sequence[str], n_hours: int, batch_size: int, tasks: int
+def _cells_by_batch(
+    ranked: DataFrame, cells: DataFrame, series: Sequence[str], n_hours: int, batch_size: int, tile_hours: int
 ) -> DataFrame:
-    """A row per batch: its ``position`` in the shard, its ``offset`` in its tile, its totals and its ``cells``."""
+    """Each count as a ``cell`` of its batch, and each batch once without one, with the tile where it starts."""
     position = "(slot * n_series + rank)"
     filled = join_null_safe(cells, ranked, series).select(
         "shard",
@@ -130,20 +135,29 @@ def _counts_per_batch(
     return (
         filled.union(listed)
         .withColumn("tile", F.expr(f"{start} % n_series div {batch_size}"))
-        .withColumn("stripe", F.expr(f"{start} div n_series div {TILE_HOURS}"))
-        .repartition(tasks, *_TILE)
-        .groupBy(*_TILE, "batch_no", "n_series")
+        .withColumn("stripe", F.expr(f"{start} div n_series div {tile_hours}"))
+    )
+
+
+def _gather_batches(parts: DataFrame, n_hours: int, batch_size: int) -> DataFrame:
+    """A row per batch: its ``position`` in the shard, totals, ``cells``, and its ``offset`` in its tile's ``names``."""
+    start = f"(batch_no * {batch_size})"
+    return (
+        parts.groupBy(*_TILE, "batch_no", "n_series")
         .agg(
             F.expr(f"{start} AS position"),
             F.expr(f"int({start} % n_series % {batch_size}) AS offset"),
             F.expr(f"least({batch_size}, n_series * {n_hours} - {start}) AS n_points"),
             F.expr("coalesce(sum(cell.value), 0) AS value_total"),
             F.expr("sort_array(collect_list(cell)) AS cells"),
+            F.expr("first(names) AS names"),
         )
+        .withColumn("names", F.first("names", ignorenulls=True).over(Window.partitionBy(*_TILE)))
+        .where("batch_no IS NOT NULL")
     )
 
 
-def _name_tiles(ranked: DataFrame, n_hours: int, batch_size: int) -> DataFrame:
+def _name_tiles(ranked: DataFrame, n_hours: int, batch_size: int, tile_hours: int) -> DataFrame:
     """The ``names`` for the batches that start in each run of ``batch_size`` series, once per stripe of hours.
 
     Such a batch may reach as many series further, and past the last series into the next hour's first. So a tile
@@ -161,7 +175,7 @@ def _name_tiles(ranked: DataFrame, n_hours: int, batch_size: int) -> DataFrame:
         .groupBy("shard", "tile")
         .agg(texts_in_order(F.expr(place), F.col("name_field")).alias("names"))
         .withColumn("names", F.expr(f"flatten(array_repeat(names, int(ceil({2 * batch_size} / size(names)))))"))
-        .withColumn("stripe", F.expr(f"explode(sequence(0L, {n_hours // TILE_HOURS}L))"))
+        .withColumn("stripe", F.expr(f"explode(sequence(0L, {n_hours // tile_hours}L))"))
     )
 
 
@@ -190,7 +204,7 @@ def _with_body(batches: DataFrame) -> DataFrame:
     ends = [
         F.expr(f"from_json(element_at(texts, {place}), '{POINT_TYPE}').{field} AS {end}_{field}")
         for end, place in (("first", 1), ("last", -1))
-        for field in ("timestamp", "name")
+        for field in ("timestamp", "name", "value")
     ]
     return batches.select(*_BATCH, *ends, batch_body_json(F.col("texts")).alias("body"))
 

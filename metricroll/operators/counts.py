@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricroll.functions.predicates import events_in, history_floor, in_window, threshold_flag, time_range_closed
+from metricroll.functions.predicates import (
+    event_time,
+    events_in,
+    history_floor,
+    in_window,
+    threshold_flag,
+    time_range_closed,
+)
 from metricroll.functions.times import epoch_seconds, format_time, hour_bucket, time_literal
 from metricroll.spec import WIDE_METRIC, MetricSpec
 from metricroll.windows import TimeWindow, floor_hour
@@ -20,7 +28,7 @@ PLACEMENT_FLAGS = {"placement_flag": "transaction_id", "source_placement_flag":
 
 def event_hour(spec: MetricSpec) -> Column:
     """The column ``hour`` of an event."""
-    return hour_bucket(F.col(spec.time_column)).alias("hour")
+    return hour_bucket(event_time(spec)).alias("hour")
 
 
 def event_count(spec: MetricSpec) -> Column:
@@ -51,6 +59,29 @@ def series_catalogue(events: DataFrame, spec: MetricSpec) -> DataFrame:
     return events.where(history_floor(spec)).select(*spec.series).distinct()
 
 
+def tally(events: DataFrame, spec: MetricSpec, counted: Column, **aggregates: Column) -> DataFrame:
+    """All that zero fill needs, from one pass: ``hour``, series, ``value``, and whether a row makes the series known.
+
+    Rows that are not ``counted`` share the null hour of their series, where they matter only for ``is_known``.
+    """
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups = events.groupBy(F.when(counted, event_hour(spec)).alias("hour"), *spec.series)
+    return groups.agg(event_count(spec), F.bool_or(history_floor(spec)).alias("is_known"), *further)
+
+
+def missing_flags(spec: MetricSpec, columns: Collection[str]) -> dict[str, str]:
+    """The placement flags that a metric uses and a table does not store, each with the id that it follows from."""
+    wanted = set(spec.series).difference(columns)
+    return {flag: source for flag, source in PLACEMENT_FLAGS.items() if flag in wanted and source in columns}
+
+
+def with_missing_flags(events: DataFrame, spec: MetricSpec) -> DataFrame:
+    """Add the ``missing_flags``."""
+    for flag, source in missing_flags(spec, events.columns).items():
+        events = events.withColumn(flag, threshold_flag(source))
+    return events
+
+
 def with_placement_flags(events: DataFrame) -> DataFrame:
     """Add whether an offer was shown beside a transaction, and whether it was first placed beside one."""
     return events.withColumns({flag: threshold_flag(column) for flag, column in PLACEMENT_FLAGS.items()})

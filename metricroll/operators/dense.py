@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize, parallelism
 from metricroll.functions.points import composite_key
-from metricroll.functions.predicates import any_null, date_range, events_in
+from metricroll.functions.predicates import any_null, date_range, events_in, in_window
 from metricroll.functions.times import format_time, hours, hours_between, time_literal
-from metricroll.operators.counts import event_hour, hourly_counts, series_catalogue, window_counts
+from metricroll.operators.counts import tally, window_counts
+from metricroll.operators.joins import join_null_safe
+from metricroll.operators.ordering import number_rows
 from metricroll.spec import MetricSpec
 from metricroll.windows import HOUR, WEEK_HOURS, TimeWindow
 
@@ -40,18 +42,18 @@ class Spine:
     size: int
 
     @classmethod
-    def observed(cls, rows: DataFrame, hour: Column, within: TimeWindow | None = None) -> Spine:
-        """The hours that occur in ``rows``. They are read once and fixed, so every later step sees the same ones.
+    def observed(cls, counts: DataFrame, within: TimeWindow | None = None) -> Spine:
+        """The hours of ``counts``, or those ``within`` a window. They are fixed, so every later step sees the same.
 
-        Unless they are known to lie ``within`` a window that is short enough, they are counted before they are fetched.
+        Unless the window is short enough, they are counted before they are fetched.
         """
-        distinct = rows.select(hour.alias("hour")).distinct()
+        distinct = counts.where(in_window("hour", within)).select("hour").distinct()
         if within is None or within.hours > MAX_SPINE_HOURS:
             distinct = materialize(distinct)
             _check_spine_size(distinct.count())
-        found = distinct.toArrow().drop_null()
+        found = distinct.toArrow()
         numbered = found.sort_by("hour").append_column("slot", [range(found.num_rows)])
-        fixed = rows.sparkSession.createDataFrame(numbered, "hour timestamp_ntz, slot int")
+        fixed = counts.sparkSession.createDataFrame(numbered, "hour timestamp_ntz, slot int")
         return cls(fixed, found.num_rows)
 
     @classmethod
@@ -124,6 +126,35 @@ class DenseGrid:
         unfolded = filled.select(*self.catalogue.columns, F.posexplode_outer("cells").alias("slot", "value"))
         return self.spine.attach_to(unfolded, "slot")
 
+    def points_in_order(self, tile_size: int = 1000) -> DataFrame:
+        """``hour``, series and ``value``, rising by hour and then series from the first task to the last.
+
+        Each task takes a stretch of that order. It is sent the counts in it and, once, each *tile* of consecutive
+        series that it needs. So the points come into being in order, and are neither shuffled nor sorted.
+        """
+        catalogue, tasks = materialize(self.catalogue.select(*self.series)), parallelism(self.counts.sparkSession)
+        n_tiles = -(-catalogue.count() // tile_size)
+        part = F.expr(f"int((slot * {n_tiles}L + tile) * {tasks} div {max(1, self.spine.size * n_tiles)}) AS part")
+        ranked = materialize(number_rows(catalogue, [], self.series, "rank"))
+        tile = F.expr(f"rank div {tile_size} AS tile")
+
+        cell = F.expr(f"struct(rank % {tile_size} AS slot, value) AS cell")
+        cells = join_null_safe(self.cells(), ranked, self.series).select("slot", tile, cell).select("*", part)
+        slots = F.expr(f"explode(slice(sequence(0, {self.spine.size}), 1, {self.spine.size})) AS slot")
+        every_hour = ranked.where(f"rank % {tile_size} = 0").select(slots, tile).select("*", part)
+        tiles = ranked.groupBy(tile).agg(F.sort_array(F.collect_list(F.struct(*self.series))).alias("keys"))
+        packed = (
+            cells.unionByName(every_hour, allowMissingColumns=True)
+            .unionByName(every_hour.drop("slot").distinct().join(tiles, "tile"), allowMissingColumns=True)
+            .repartitionById(tasks, "part")
+            .groupBy("part", "tile", "slot")
+            .agg(F.first("keys").alias("keys"), F.sort_array(F.collect_list("cell")).alias("cells"))
+            .withColumn("keys", F.first("keys", ignorenulls=True).over(Window.partitionBy("part", "tile")))
+        )
+        ordered = self.spine.attach_to(packed, "slot").sortWithinPartitions("slot", "tile")
+        points = F.arrays_zip("keys", overlay_counts("cells", "size(keys)").alias("value"))
+        return ordered.select("hour", F.inline_outer(points)).select("hour", "keys.*", "value")
+
 
 def overlay_counts(cells: str, size: int | str) -> Column:
     """An array of ``size`` zeros with each cell's value at its slot, built in one pass over the ordered cells.
@@ -144,30 +175,18 @@ def zero_grid(spine: Spine, catalogue: DataFrame, counts: DataFrame, series: Seq
     return DenseGrid(spine, catalogue.select(*series).distinct(), counts, series)
 
 
-def observed_spine(events: DataFrame, spec: MetricSpec, window: TimeWindow | None) -> Spine:
-    """The hours of ``window`` that hold any row, counted or not, of any series, known or not."""
-    return Spine.observed(events.where(events_in(spec, window)), event_hour(spec), window)
-
-
 def event_grid(
-    events: DataFrame,
-    spec: MetricSpec,
-    window: TimeWindow | None,
-    *,
-    spine: Spine | None = None,
-    catalogue: DataFrame | None = None,
+    events: DataFrame, spec: MetricSpec, window: TimeWindow | None, *, catalogue: DataFrame | None = None
 ) -> DenseGrid:
-    """The grid of an event table: observed hours times known series, unless either is given.
+    """The grid of an event table, from one pass over it: the known series times the hours of ``window`` with any row.
 
-    Finding the known series reads all history. Pass a stored ``catalogue`` to read the window alone.
+    Finding the known series takes all history. Pass a stored ``catalogue`` to read the window alone.
     """
     spec.check_source(events.schema)
-    return zero_grid(
-        spine or observed_spine(events, spec, window),
-        series_catalogue(events, spec) if catalogue is None else catalogue,
-        window_counts(events, spec, window),
-        spec.series,
-    )
+    counted = events_in(spec, window)
+    counts = materialize(tally(events if catalogue is None else events.where(counted), spec, counted))
+    known = counts.where("is_known") if catalogue is None else catalogue
+    return zero_grid(Spine.observed(counts, window), known, counts, spec.series)
 
 
 def dense_rollup(events: DataFrame, spec: MetricSpec, window: TimeWindow | None = None) -> DataFrame:
@@ -177,11 +196,10 @@ def dense_rollup(events: DataFrame, spec: MetricSpec, window: TimeWindow | None
 
 def calendar_rollup(events: DataFrame, spec: MetricSpec, window: TimeWindow) -> DataFrame:
     """Like ``dense_rollup`` for every hour of the window, so that an outage shows as zeros not ``hour_observed``."""
-    calendar = Spine.calendar(events.sparkSession, window)
-    seen = observed_spine(events, spec, window).hours.select("hour", F.lit(True).alias("hour_observed"))
-    flagged = calendar.hours.join(seen, "hour", "left").fillna(False, ["hour_observed"])
-    grid = event_grid(events, spec, window, spine=replace(calendar, hours=flagged))
-    return grid.points().select("hour", *spec.series, "value", "hour_observed")
+    calendar, grid = Spine.calendar(events.sparkSession, window), event_grid(events, spec, window)
+    seen = grid.spine.hours.select("hour", F.lit(True).alias("hour_observed"))
+    flagged = replace(calendar, hours=calendar.hours.join(seen, "hour", "left").fillna(False, ["hour_observed"]))
+    return replace(grid, spine=flagged).points().select("hour", *spec.series, "value", "hour_observed")
 
 
 def live_series_rollup(
@@ -195,10 +213,10 @@ def live_series_rollup(
     offset = hours_between(time_literal(window.start), F.col("hour"))
     own = F.col("_own")
     following = F.lead(own).over(Window.partitionBy(*spec.series).orderBy(own))
-    spine = observed_spine(events, spec, window)
+    counts = materialize(window_counts(events, spec, lookback))
+    spine = Spine.observed(counts, window)
     reach = (
-        window_counts(events, spec, lookback)
-        .select(*spec.series, "value", offset.alias("_own"))
+        counts.select(*spec.series, "value", offset.alias("_own"))
         .repartition(parallelism(events.sparkSession), *spec.series)
         .withColumn("_end", F.least(following, own + alive_hours, F.lit(window.hours)))
         .where(F.col("_end") > 0)
@@ -215,10 +233,9 @@ def date_filtered_rollup(events: DataFrame, spec: MetricSpec, first: date, last:
     Rows are chosen by their date column, and counts are matched to the grid by the text ``match_key``. A null makes
     that key null, so a series with a null dimension reports only zeros.
     """
-    taken = events.where(date_range(spec.date_column, first, last))
-    counts = hourly_counts(taken.where(~any_null(*spec.series)), spec)
+    counts = materialize(tally(events, spec, date_range(spec.date_column, first, last)))
     return (
-        zero_grid(Spine.observed(taken, event_hour(spec)), series_catalogue(events, spec), counts, spec.series)
+        zero_grid(Spine.observed(counts), counts.where("is_known"), counts.where(~any_null(*spec.series)), spec.series)
         .with_hour_columns(_hour_key=format_time(F.col("hour")))
         .with_series_columns(_series_key=composite_key(*map(F.col, spec.series)))
         .points()

@@ -75,15 +75,41 @@ def first_last_point(tie_break: Sequence[str] = ()) -> list[Column]:
     return [F.min(point).alias("first"), F.max(point).alias("last")]
 
 
+def summarize_grid(grid: DenseGrid) -> DataFrame:
+    """The totals and the first and last point of a named grid, worked out without unfolding a zero."""
+    n_hours = grid.spine.size
+    first_time, last_time = grid.spine.hours.agg(F.min("timestamp"), F.max("timestamp")).first()
+
+    def point(timestamp: int | None, place: int, slot: int) -> Column:
+        cell = F.try_element_at("cells", F.lit(place))
+        value = F.when(cell["slot"] == slot, cell["value"]).otherwise(0)
+        fields = F.struct("name", F.lit(timestamp).cast("bigint").alias("timestamp"), value.alias("value"))
+        return F.when(F.lit(n_hours > 0), fields)
+
+    n_points = F.count("*") * n_hours
+    summary = grid.timelines().agg(
+        n_points.alias("n_points"),
+        (n_points - F.coalesce(F.sum(F.size("cells")), F.lit(0))).alias("n_zero"),
+        F.expr("coalesce(sum(aggregate(cells.value, 0L, (total, value) -> total + value)), 0) AS value_total"),
+        F.min(point(first_time, 1, 0)).alias("first"),
+        F.max(point(last_time, -1, n_hours - 1)).alias("last"),
+    )
+    return _with_flat_ends(summary)
+
+
 def summarize_points(points: DataFrame, by: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
     """A row per group: ``n_payloads``, the totals, and name, timestamp and value of the first and last point.
 
     Rows without a value, such as payloads that could not be decoded, count in ``n_payloads`` alone.
     """
+    summary = points.groupBy(*by).agg(F.count("*").alias("n_payloads"), *run_totals(), *first_last_point(tie_break))
+    return _with_flat_ends(summary)
+
+
+def _with_flat_ends(summary: DataFrame) -> DataFrame:
     ends = {
         f"{end}_{column}": F.col(end)[field]
         for end in ("first", "last")
         for column, field in (("name", "name"), ("timestamp", "timestamp"), ("point_value", "value"))
     }
-    summary = points.groupBy(*by).agg(F.count("*").alias("n_payloads"), *run_totals(), *first_last_point(tie_break))
     return summary.withColumns(ends).drop("first", "last")

@@ -26,6 +26,8 @@ def limit_rows(rows: DataFrame, order: Sequence[str], limit: int | str | None) -
     """The first ``limit`` rows in ``order``, with ``row_no`` from 1. ``None`` and ``"ALL"`` keep every row."""
     if limit is None or str(limit).upper() == "ALL":
         numbered = number_rows(rows, [], order, "row_no", start=1)
+    elif int(limit) > MIN_SLICE_ROWS:
+        numbered = number_rows(rows, [], order, "row_no", start=1).where(F.col("row_no") <= int(limit))
     else:
         first = rows.orderBy(*order).limit(int(limit))
         numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from metricroll.cluster import side_by_side, small_frame
 from metricroll.functions.parsing import LAG_PATTERN
+from metricroll.operators.counts import series_catalogue
 from metricroll.plans.job import DeliveryStopped, MetricJob
 from metricroll.plans.state import JobState
 from metricroll.sinks.sender import Sender
@@ -89,7 +90,8 @@ def _run(entry: _Configured, counts: SharedCounts, clock: datetime) -> dict[str,
     if not runs:
         return {"status": "skipped"}
     last = runs[-1]
-    n_series = last.n_points // last.n_hours if last.n_hours else counts.known_series(entry.job.spec).count()
+    known = series_catalogue(counts.rows(entry.job.spec), entry.job.spec)
+    n_series = last.n_points // last.n_hours if last.n_hours else known.count()
     return {
         "status": "sent",
         "window_from": runs[0].window_from,

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
 from metricroll.functions.times import time_literal
 from metricroll.operators.batching import BATCH_SIZE, batch_counts, batch_grid
-from metricroll.operators.dense import DenseGrid
+from metricroll.operators.dense import MAX_SPINE_HOURS, DenseGrid, Spine
 from metricroll.plans.state import JobState, RunRecord
 from metricroll.sinks.sender import Sender
 from metricroll.sources.events import EventSource, as_source
@@ -57,12 +58,12 @@ class MetricJob:
         lag_hours: int = DEFAULT_LAG_HOURS,
         *,
         dry_run: bool = False,
-        max_runs: int | None = None,
     ) -> list[RunRecord]:
         """Finish a stopped run, ship the hours that are due at ``clock``, and return the new ledger entries.
 
-        A dry run builds and records everything, but sends nothing and leaves the pointer alone. ``max_runs`` limits
-        the new runs of this call; the rest of the backlog stays due.
+        The events are read once, however long the backlog. Only the first run needs all history; later ones take the
+        known series from the state. A dry run builds and records everything, but sends nothing and leaves the pointer
+        and the known series alone.
         """
         source = as_source(events)
         source.check(self.spec)
@@ -71,20 +72,35 @@ class MetricJob:
         if window is None:
             log.info("no closed hour lies beyond the pointer")
             return records
-        pieces = window.split(self.max_run_hours)[:max_runs]
-        catalogue = source.known_series(self.spec)
-        if len(pieces) > 1 and self.spec.zero_fill:
-            catalogue = materialize(catalogue)
-        for piece in pieces:
-            started = time.monotonic()
-            run_id = self.stage(source.grid(self.spec, piece, catalogue), piece, dry_run=dry_run)
-            records.append(self.finish(run_id, clock, started))
-        return records
+        started, catalogue = time.monotonic(), self.state.catalogue(self.spec)
+        counts = materialize(source.tally(self.spec, window, catalogue.progress))
+        if dry_run or not self.spec.zero_fill:
+            known = catalogue.including(counts.where("is_known"))
+        else:
+            catalogue.extend(counts.where("is_known"), source.progress(window))
+            known = catalogue.read()
+        return records + self.ship(counts, known, window, clock, dry_run=dry_run, started=started)
+
+    def ship(
+        self,
+        counts: DataFrame,
+        known: DataFrame,
+        window: TimeWindow,
+        clock: datetime,
+        *,
+        dry_run: bool = False,
+        started: float | None = None,
+    ) -> list[RunRecord]:
+        """Stage, send and record a window of stored hourly ``counts``, in as many runs as its length asks for.
 
-    def ship(self, grid: DenseGrid, window: TimeWindow, clock: datetime) -> RunRecord:
-        """Stage, send and record one run, for callers that find the window and count the events themselves."""
-        started = time.monotonic()
-        return self.finish(self.stage(grid, window), clock, started)
+        ``known`` has one row for each series to fill.
+        """
+        records = []
+        for piece in window.split(min(self.max_run_hours or MAX_SPINE_HOURS, MAX_SPINE_HOURS)):
+            started = time.monotonic() if records or started is None else started
+            grid = DenseGrid(Spine.observed(counts, piece), known, counts, self.spec.series)
+            records.append(self.finish(self.stage(grid, piece, dry_run=dry_run), clock, started))
+        return records
 
     def due_window(self, clock: datetime, lag_hours: int) -> TimeWindow | None:
         """The closed hours that no run has taken yet, finished or stopped."""
@@ -109,6 +125,8 @@ class MetricJob:
             window_to=window.end.isoformat(),
             n_hours=grid.spine.size,
             value_total=F.coalesce(F.sum("value_total"), F.lit(0)),
+            first_point=F.to_json(F.min(_end_point("first"))),
+            last_point=F.to_json(F.max(_end_point("last"))),
             dry_run=dry_run,
         )
         return run_id
@@ -120,6 +138,7 @@ class MetricJob:
         notes = outbox.notes
         if not notes["dry_run"] and not outbox.sweep(self.sender, clock):
             raise DeliveryStopped(run_id)
+        lost_points, lost_value = self._quarantine(run_id) if outbox.n_given_up else (0, 0)
         record = RunRecord(
             run_id=run_id,
             window_from=datetime.fromisoformat(notes["window_from"]),
@@ -130,13 +149,30 @@ class MetricJob:
             value_total=notes["value_total"],
             dry_run=notes["dry_run"],
             runtime_seconds=time.monotonic() - started,
+            lost_points=lost_points,
+            lost_value=lost_value,
+            first_point=json.loads(notes.get("first_point") or "null"),
+            last_point=json.loads(notes.get("last_point") or "null"),
         )
         self.state.record(record)
         log.info("finished %s", record)
         return record
 
+    def _quarantine(self, run_id: int) -> tuple[int, int]:
+        """Keep the batches of a run that were given up, and return their points and value."""
+        lost = self.state.outbox(run_id).given_up()
+        quarantine = self.state.quarantine()
+        quarantine.append(lost, partition=run_id, load=run_id)
+        n_points, value = quarantine.read([run_id]).agg(F.sum("n_points"), F.sum("value_total")).first()
+        log.warning("run %s has lost %s points in batches that were refused for good", run_id, n_points)
+        return n_points, value
+
     def _batches(self, grid: DenseGrid) -> DataFrame:
         if self.spec.zero_fill:
             return batch_grid(grid, self.spec, shards=self.shards, batch_size=self.batch_size)
         counts = grid.spine.attach_to(grid.counts, "hour")
         return batch_counts(counts, self.spec, shards=self.shards, batch_size=self.batch_size)
+
+
+def _end_point(end: str) -> Column:
+    return F.struct(*(F.col(f"{end}_{field}").alias(field) for field in ("timestamp", "name", "value")))

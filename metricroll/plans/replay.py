@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricroll.functions.predicates import in_window, loaded_by
+from metricroll.functions.predicates import in_window
 from metricroll.functions.times import hours, time_literal
 from metricroll.operators.counts import event_hour
-from metricroll.operators.dense import dense_rollup
 from metricroll.sinks.tables import Table
+from metricroll.sources.events import EventSource, as_source
 from metricroll.spec import MetricSpec
-from metricroll.windows import FIRST_RUN_HOURS, HOUR, TimeWindow
+from metricroll.windows import FIRST_RUN_HOURS, TimeWindow
 
 
-def replay(points: Table, events: DataFrame, spec: MetricSpec, start: datetime, end: datetime, as_of: datetime) -> None:
+def replay(
+    points: Table, events: DataFrame | EventSource, spec: MetricSpec, start: datetime, end: datetime, as_of: datetime
+) -> None:
     """Replace the hours from ``start`` up to ``end`` in ``points`` by what a run at ``as_of`` would have counted.
 
     Events served after the window or loaded after ``as_of`` play no part, not even in the catalogue, so a replay
@@ -24,9 +26,7 @@ def replay(points: Table, events: DataFrame, spec: MetricSpec, start: datetime,
     that are reversed or not whole hours raise ``ValueError``.
     """
     window = TimeWindow(start, end)
-    seen = events.where((F.col(spec.time_column) < time_literal(end)) & loaded_by(as_of))
-    rows = dense_rollup(seen, spec, window)
-    days = [start.date() + timedelta(days=day) for day in range(((end - HOUR).date() - start.date()).days + 1)]
+    rows, days = as_source(events).as_it_stood(spec, end, as_of).points(spec, window), window.days
     if points.exists:
         rows = rows.unionByName(points.read({days[0], days[-1]}).where(~in_window("hour", window)))
     points.replace(rows, only=days, partition=F.to_date("hour"))

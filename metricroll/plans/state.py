@@ -1,10 +1,11 @@
-"""What a metric job remembers between runs: an outbox per run, the ledger and the pointer."""
+"""What a metric job remembers between runs: an outbox per run, the known series, the ledger and the pointer."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 from metricroll.cluster import small_frame
 from metricroll.files import Journal, list_names
 from metricroll.functions.times import interval_seconds
-from metricroll.sinks.outbox import Outbox
+from metricroll.operators.joins import join_null_safe
+from metricroll.sinks.outbox import LARGE_ROWS, Outbox
+from metricroll.sinks.tables import Table
+from metricroll.spec import MetricSpec
 
 _LEDGER_SCHEMA = (
     "run_id bigint, window_from timestamp_ntz, window_to timestamp_ntz, n_hours bigint, n_points bigint, "
-    "n_batches bigint, value_total bigint, dry_run boolean, runtime_seconds double"
+    "n_batches bigint, value_total bigint, dry_run boolean, runtime_seconds double, lost_points bigint, "
+    "lost_value bigint, first_point struct<timestamp bigint, name string, value bigint>, "
+    "last_point struct<timestamp bigint, name string, value bigint>"
 )
 _RECEIPT_SCHEMA = "run_id bigint, shard int, batch_no bigint, attempt int, status int, answer string"
 
@@ -28,7 +34,11 @@ def run_label(run_id: Column) -> Column:
 
 @dataclass(frozen=True)
 class RunRecord:
-    """A ledger entry. ``n_hours`` counts the hours that have points, and ``n_points`` includes the zeros."""
+    """A ledger entry. ``n_hours`` counts the hours that have points, and ``n_points`` includes the zeros.
+
+    ``lost_points`` and ``lost_value`` are the part of the totals that the receiver refused for good. ``first_point``
+    and ``last_point`` have ``timestamp``, ``name`` and ``value``, and are ``None`` in a run without points.
+    """
 
     run_id: int
     window_from: datetime
@@ -39,6 +49,10 @@ class RunRecord:
     value_total: int
     dry_run: bool
     runtime_seconds: float
+    lost_points: int
+    lost_value: int
+    first_point: dict[str, Any] | None
+    last_point: dict[str, Any] | None
 
 
 class Pointer:
@@ -59,6 +73,41 @@ class Pointer:
             self._moves.write(number + 1, {"at": to})
 
 
+class Catalogue:
+    """A metric's known series, kept so that history is read only once. It starts anew if their definition changes."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: MetricSpec) -> None:
+        self._table = Table(spark, path)
+        self._series = spec.series
+        self._definition = [*spec.series, spec.date_column, str(spec.known_since)]
+
+    @property
+    def exists(self) -> bool:
+        """Whether series of this definition are stored."""
+        return self._table.notes.get("definition") == self._definition
+
+    @property
+    def progress(self) -> dict[str, Any]:
+        """How far the source has been read for series, as it has told; empty if all of it is still to be read."""
+        return self._table.notes["progress"] if self.exists else {}
+
+    def read(self) -> DataFrame:
+        """A row per stored series."""
+        return self._table.read()
+
+    def including(self, rows: DataFrame) -> DataFrame:
+        """The stored series and those of ``rows``, each once."""
+        series = rows.select(*self._series)
+        return (series.union(self.read()) if self.exists else series).distinct()
+
+    def extend(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        """Store the series of ``rows`` too. Without new series or ``progress``, nothing is written."""
+        if self.exists and progress is None and join_null_safe(rows, self.read(), self._series, "left_anti").isEmpty():
+            return
+        notes = {"definition": self._definition, "progress": self.progress if progress is None else progress}
+        self._table.replace(self.including(rows), notes=notes)
+
+
 class JobState:
     """The state folder of one job. Jobs do not share a folder, and one process writes to it at a time."""
 
@@ -95,6 +144,14 @@ class JobState:
         """The outbox of a run."""
         return Outbox(self.spark, f"{self.path}/runs/{run_id:07d}")
 
+    def catalogue(self, spec: MetricSpec) -> Catalogue:
+        """The series that the job fills with zeros."""
+        return Catalogue(self.spark, f"{self.path}/catalogue", spec)
+
+    def quarantine(self) -> Table:
+        """The batches of all runs that the receiver refused for good, with their bodies and its ``status``."""
+        return Table(self.spark, f"{self.path}/quarantine", options=LARGE_ROWS)
+
     def record(self, run: RunRecord) -> None:
         """Enter a finished run in the ledger and then, unless it was a dry run, move the pointer to its end."""
         self._ledger.write(run.run_id, asdict(run))
@@ -117,9 +174,9 @@ class JobState:
 
     def receipts(self) -> DataFrame:
         """``run_id``, ``shard``, ``batch_no``, ``attempt``, ``status`` and ``answer`` of every request of every run."""
-        empty = small_frame(self.spark, [], _RECEIPT_SCHEMA)
-        staged = (outbox for outbox in map(self.outbox, self.run_ids()) if outbox.is_staged)
-        return reduce(DataFrame.union, (outbox.receipts().select(*empty.columns) for outbox in staged), empty)
+        if folders := [folder for run_id in self.run_ids() for folder in self.outbox(run_id).receipt_folders()]:
+            return self.spark.read.load(folders, "parquet", _RECEIPT_SCHEMA)
+        return small_frame(self.spark, [], _RECEIPT_SCHEMA)
 
     def _recorded_until(self) -> datetime | None:
         entries = map(self._ledger.read, reversed(self._ledger.numbers()))

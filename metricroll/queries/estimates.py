@@ -11,19 +11,14 @@ from metricroll.models.anomalies import find_anomalies
 from metricroll.models.baseline import compare_with_baseline, fit_baseline
 from metricroll.models.nowcast import backtest_nowcast
 from metricroll.models.profiles import cluster_profiles, daily_profiles
+from metricroll.models.running_baseline import compare_with_earlier_hours
 from metricroll.operators.counts import with_placement_flags
 from metricroll.queries.common import JANUARY, offers
 from metricroll.reports import sketches
 from metricroll.sinks.tables import Table
-from metricroll.spec import OFFER_METRIC, SHORT_METRIC, STANDARD_METRIC, WIDE_METRIC
+from metricroll.spec import LAYOUTS, STANDARD_METRIC
 from metricroll.windows import TimeWindow
 
-LAYOUTS = {
-    "short": SHORT_METRIC.series,
-    "standard": STANDARD_METRIC.series,
-    "wide": WIDE_METRIC.series,
-    "offer": OFFER_METRIC.series,
-}
 TRAINING = TimeWindow(JANUARY.start, datetime(2024, 1, 24))
 LAST_WEEK = TimeWindow(TRAINING.end, JANUARY.end)
 NOWCAST_CLOCK = datetime(2024, 1, 28, 11)
@@ -31,7 +26,8 @@ NOWCAST_CLOCK = datetime(2024, 1, 28, 11)
 
 def approx_grid_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many series, and so points per day, each layout of dimensions would have to fill."""
-    return sketches.grid_sizes(with_placement_flags(offers(spark, data_dir)), STANDARD_METRIC, LAYOUTS)
+    layouts = {name: spec.series for name, spec in LAYOUTS.items()}
+    return sketches.grid_sizes(with_placement_flags(offers(spark, data_dir)), STANDARD_METRIC, layouts)
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +60,8 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drops and bursts of January's last week that the forecast cannot explain."""
-    return find_anomalies(hourly_volume_forecast(spark, data_dir), STANDARD_METRIC)
+    """The drops and bursts of all series over all history, each hour judged by the hours before it."""
+    return find_anomalies(compare_with_earlier_hours(offers(spark, data_dir), STANDARD_METRIC), STANDARD_METRIC)
 
 
 def series_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

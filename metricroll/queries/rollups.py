@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metricroll.functions.points import metric_name
 from metricroll.operators import counts, dense
 from metricroll.operators.batching import batch_grid, sort_by_time
-from metricroll.operators.encoding import name_grid, point_text, summarize_points
+from metricroll.operators.encoding import name_grid, point_text, summarize_grid
 from metricroll.operators.ordering import limit_rows
 from metricroll.operators.versions import deduplicated_counts
 from metricroll.queries.common import JANUARY, january_grid, offers
@@ -99,7 +99,7 @@ def metric_points_json(spark: SparkSession, data_dir: str, spec: MetricSpec = ST
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run over January would ship: points, zeros, the sum of values, and its first and last point."""
-    return summarize_points(name_grid(january_grid(spark, data_dir), STANDARD_METRIC).points(), []).drop("n_payloads")
+    return summarize_grid(name_grid(january_grid(spark, data_dir), STANDARD_METRIC))
 
 
 def short_points_json(spark: SparkSession, data_dir: str) -> DataFrame:

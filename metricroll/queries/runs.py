@@ -6,8 +6,9 @@ from contextlib import suppress
 from dataclasses import asdict, replace
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.cluster import scratch_dir, small_frame
@@ -15,7 +16,7 @@ from metricroll.files import publish_text
 from metricroll.functions.predicates import loaded_by
 from metricroll.functions.times import time_literal
 from metricroll.operators.batching import batch_counts, unpack_bodies
-from metricroll.operators.counts import window_counts, with_placement_flags
+from metricroll.operators.counts import window_counts
 from metricroll.operators.dense import event_grid
 from metricroll.operators.encoding import run_totals
 from metricroll.plans.configured import run_configured_jobs
@@ -24,7 +25,6 @@ from metricroll.plans.scheduled import run_from_settings
 from metricroll.plans.state import JobState
 from metricroll.queries.common import JANUARY, STAND_IN, january_grid, offers, received_points
 from metricroll.reports.shipments import outdated_points
-from metricroll.sinks.loopback import loopback_transport
 from metricroll.sinks.outbox import Outbox
 from metricroll.sinks.sender import Sender
 from metricroll.sinks.transports import EchoTransport, HttpTransport
@@ -46,11 +46,10 @@ what = {what}
 ver = 1
 tags = {tags}
 
-[table]
-path = {data_dir}/offers_served.parquet
-
 [receiver]
 url = https://metrics.invalid/points
+
+{source}
 """
 
 
@@ -59,25 +58,30 @@ def new_job(spark: SparkSession, **options: int) -> MetricJob:
     return MetricJob(STANDARD_METRIC, JobState(spark, scratch_dir(spark, "job")), STAND_IN, **options)
 
 
-def _new_settings(spark: SparkSession, data_dir: str, shards: int | None = None) -> tuple[str, JobState]:
+def new_settings(spark: SparkSession, source: str, shards: int | None = None) -> tuple[str, JobState]:
+    """A settings file for the standard metric with the section ``source``, and the empty state that it names."""
     state = JobState(spark, scratch_dir(spark, "job"))
-    path = f"{state.path}/settings.ini"
+    path = f"{scratch_dir(spark, 'settings')}/job.ini"
     metric = {"what": MEASURE, "tags": COUNTER_TAGS}
-    text = _SETTINGS.format(state_dir=state.path, shards=shards or "", data_dir=data_dir, **metric)
+    text = _SETTINGS.format(state_dir=state.path, shards=shards or "", source=source, **metric)
     publish_text(spark, path, text)
     return path, state
 
 
+def _table_section(data_dir: str) -> str:
+    return f"[table]\npath = {data_dir}/offers_served.parquet"
+
+
 def first_run_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job from a settings file and an empty state. Returns the points that the receiver got."""
-    settings_file, state = _new_settings(spark, data_dir)
+    settings_file, state = new_settings(spark, _table_section(data_dir))
     run_from_settings(spark, settings_file, FIRST_CLOCK, transport=EchoTransport())
     return received_points(state.receipts())
 
 
 def dry_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a backlog under a lag of 145 hours: build every body, send nothing, and list the requests."""
-    settings_file, state = _new_settings(spark, data_dir, shards=1)
+    settings_file, state = new_settings(spark, _table_section(data_dir), shards=1)
     state.pointer.advance(JANUARY.start)
     (run,) = run_from_settings(spark, settings_file, LATE_CLOCK, lag_hours=145, dry_run=True)
     ends = ("first_timestamp", "first_name", "last_timestamp", "last_name")
@@ -96,11 +100,14 @@ def incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship a month's backlog in pieces, with a stop after the first. Returns what the receiver got of each series."""
+    """Ship a month's backlog in pieces, though a refusal stops the first. Returns what arrived of each series."""
     events, job = offers(spark, data_dir), new_job(spark, max_run_hours=16 * 24)
     job.state.pointer.advance(JANUARY.start)
-    job.run(events, LATE_CLOCK, max_runs=1)
-    job.run(events, LATE_CLOCK)
+    overloaded = EchoTransport(refuses=lambda request: request.batch["batch_no"] >= request.batch["shard"])
+    with suppress(DeliveryStopped):
+        replace(job, sender=replace(STAND_IN, transport=overloaded)).run(events, LATE_CLOCK)
+
+    replace(job, state=JobState(spark, job.state.path)).run(events, LATE_CLOCK)
     return (
         received_points(job.state.receipts())
         .groupBy("name")
@@ -156,6 +163,23 @@ def resume_failed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.select("run_id", "batch_no", "n_points", "value_total", start_no.alias("accepted_in"))
 
 
+def refused_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three runs go on past every seventh batch, which the receiver refuses for good. Returns their ledger entries."""
+    picky = EchoTransport(refuses=lambda request: request.batch["batch_no"] % 7 == 2, refusal=400)
+    sender = Sender(picky, quarantine_statuses=[400])
+    events, job = offers(spark, data_dir), replace(new_job(spark, shards=1), sender=sender)
+    for month, day in ((1, 20), (1, 21), (2, 3)):
+        job.run(events, datetime(2024, month, day, 11, 5))
+
+    def point(end: str) -> list[Column]:
+        timestamp, name, value = (F.col(f"{end}_point.{field}") for field in ("timestamp", "name", "value"))
+        hour = time_literal(datetime(1970, 1, 1)) + timestamp.cast("interval second")
+        return [hour.alias(f"{end}_hour"), name.alias(f"{end}_name"), value.alias(f"{end}_point_value")]
+
+    totals = ("run_id", "n_points", "value_total", "lost_points", "lost_value")
+    return job.state.run_ledger().select(*totals, *point("first"), *point("last"))
+
+
 def configured_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every metric of the settings table with its own dimensions, lag and state, refusing unusable ones."""
     specs = read_table(spark, data_dir, "metric_specs")
@@ -182,17 +206,13 @@ def wide_points_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A job without zero fill ships a month of the wide counts. Returns the points that the receiver got."""
     job = replace(new_job(spark), spec=WIDE_METRIC)
     job.state.pointer.advance(JANUARY.start)
-    job.run(with_placement_flags(offers(spark, data_dir)), LATE_CLOCK)
+    job.run(offers(spark, data_dir), LATE_CLOCK)
     return received_points(job.state.receipts())
 
 
-def live_http_delivery(spark: SparkSession, data_dir: str, transport: HttpTransport | None = None) -> DataFrame:
-    """A first run over HTTP. Returns the stored status and answer of every request.
-
-    Pass a ``transport`` to reach a real service. Without one, the requests are answered inside the sending tasks.
-    """
-    sender = Sender(transport) if transport else Sender(loopback_transport(), backoff_seconds=0)
-    job = replace(new_job(spark), sender=sender)
+def http_delivery(spark: SparkSession, data_dir: str, url: str, token: str, **options: Any) -> DataFrame:
+    """A first run to the service at ``url``, with ``options`` for its transport. Returns every stored answer."""
+    job = replace(new_job(spark), sender=Sender(HttpTransport(url, token, **options)))
     job.run(offers(spark, data_dir), FIRST_CLOCK)
     return job.state.receipts()
 

@@ -3,6 +3,7 @@
 from metricroll.queries.common_sql import (
     HOUR,
     KNOWN,
+    SERIES,
     STANDARD_NAME,
     TAGS,
     between,
@@ -10,6 +11,7 @@ from metricroll.queries.common_sql import (
     is_json_object,
     name,
     points,
+    same,
     seen_at,
 )
 from metricroll.schema import EVENT_SCHEMA
@@ -84,6 +86,19 @@ FROM (
 GROUP BY run_id, batch_no
 """
 
+REFUSED_BATCH_QUARANTINE = " UNION ALL ".join(
+    f"""
+    SELECT {run_id}::BIGINT AS run_id, {_TOTALS}, count(*) FILTER (batch_no % 7 = 2) AS lost_points,
+           coalesce(sum(value) FILTER (batch_no % 7 = 2), 0)::BIGINT AS lost_value,
+           epoch_ms(1000 * min(timestamp)) AS first_hour, first(name ORDER BY timestamp, name) AS first_name,
+           first(value ORDER BY timestamp, name) AS first_point_value,
+           epoch_ms(1000 * max(timestamp)) AS last_hour, last(name ORDER BY timestamp, name) AS last_name,
+           last(value ORDER BY timestamp, name) AS last_point_value
+    FROM (SELECT *, {_OLDEST_FIRST} FROM ({points(between(f"2024-01-{start} 11:00", f"2024-01-{end} 11:00"))}))
+    """
+    for run_id, start, end in [(1, 11, 16), (2, 16, 17), (3, 17, 30)]
+)
+
 _ID_COLUMNS = [field.name for field in EVENT_SCHEMA if field.dataType.simpleString() == "bigint"]
 
 CONFIGURED_JOBS_RUN = f"""
@@ -159,7 +174,9 @@ SELECT name, timestamp, coalesce(value, 0) AS shipped_value, coalesce(n, 0) AS c
 FROM ({points(_FIRST_WINDOW, seen_at("2024-01-20 11:05:07"))})
 FULL JOIN (
     SELECT {STANDARD_NAME} AS name, epoch({HOUR})::BIGINT AS timestamp, count(served_id) AS n
-    FROM offers_served WHERE {_FIRST_WINDOW} GROUP BY ALL
+    FROM offers_served own
+    WHERE {_FIRST_WINDOW} AND EXISTS (FROM offers_served other WHERE {KNOWN} AND {same(SERIES, "own", "other")})
+    GROUP BY ALL
 ) USING (name, timestamp)
 WHERE shipped_value <> current_value
 """

@@ -5,18 +5,20 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricroll.cluster import scratch_dir, spread
-from metricroll.operators.dense import date_filtered_rollup, dense_rollup
+from metricroll.operators.dense import date_filtered_rollup
 from metricroll.operators.versions import split_into_loads
 from metricroll.plans.extracts import ChangeExtracts
 from metricroll.plans.ingest import LineIngest
 from metricroll.plans.merges import merge_catalogue, merge_hourly_counts, merge_mirror, restatements
 from metricroll.plans.recovery import store_staged_points
 from metricroll.plans.replay import plan_backfill, replay
-from metricroll.queries.common import JANUARY, THREE_LOADS, TWO_LOADS, offers
-from metricroll.sinks.csv_export import csv_export, read_csv_export
+from metricroll.queries.common import JANUARY, THREE_LOADS, TWO_LOADS, january_grid, offers
+from metricroll.sinks.csv_export import csv_export_grid, read_csv_export
 from metricroll.sinks.tables import Table
+from metricroll.sources.archive import EventArchive
 from metricroll.sources.tables import read_table
 from metricroll.spec import STANDARD_METRIC
 from metricroll.windows import TimeWindow
@@ -37,7 +39,7 @@ def staged_rollup_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export January's zero-filled counts as CSV files sorted by hour and series, and number their lines."""
     path = scratch_dir(spark, "export")
-    csv_export(dense_rollup(offers(spark, data_dir), STANDARD_METRIC, JANUARY), STANDARD_METRIC.series, path)
+    csv_export_grid(january_grid(spark, data_dir), path)
     return read_csv_export(spark, path)
 
 
@@ -72,6 +74,22 @@ def served_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.read()
 
 
+def partitioned_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File three loads by event time. Returns what each day holds, and what a pruned read of five days counts in it."""
+    archive = EventArchive(spark, scratch_dir(spark, "archive"))
+    for load_no, load in enumerate(split_into_loads(offers(spark, data_dir), THREE_LOADS), start=1):
+        archive.add(load, load_no)
+    stored, day = archive.table.read(), archive.event_day
+    days = stored.groupBy(day).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("load_no").cast("int").alias("n_loads"),
+        F.count_if(F.col("served_date") != day).alias("n_misdated"),
+    )
+    window = archive.window(TimeWindow(datetime(2024, 1, 11, 11), datetime(2024, 1, 16, 11)))
+    counted = window.groupBy(day).agg(F.count("served_id").alias("window_value"))
+    return days.join(counted, "event_day", "left").fillna(0, ["window_value"])
+
+
 def series_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of known series, merged from three loads so that history is never read again."""
     catalogue = _new_table(spark, "catalogue")

@@ -85,3 +85,10 @@ SELECT window_no, lag(window_to) OVER in_order AS window_from, window_to,
        hours_done - lag(hours_done) OVER in_order AS n_hours, rows_done - lag(rows_done) OVER in_order AS n_rows
 FROM ends WINDOW in_order AS (ORDER BY window_no) QUALIFY window_no > 0
 """
+
+PARTITIONED_EVENT_ARCHIVE = f"""
+SELECT served_ts::DATE AS event_day, count(*) AS n_rows, count(DISTINCT {LOAD_NO})::INT AS n_loads,
+       count(*) FILTER (served_date <> served_ts::DATE) AS n_misdated,
+       count(served_id) FILTER ({between("2024-01-11 11:00", "2024-01-16 11:00")}) AS window_value
+FROM offers_served GROUP BY ALL
+"""

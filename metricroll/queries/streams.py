@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricroll.cluster import scratch_dir
-from metricroll.operators.counts import series_catalogue
+from metricroll.cluster import scratch_dir, small_frame
 from metricroll.operators.versions import split_into_loads
 from metricroll.queries.common import JANUARY, THREE_LOADS, TWO_LOADS, offers, received_points
 from metricroll.queries.runs import new_job
@@ -17,6 +17,7 @@ from metricroll.sources.tables import follow_folder, follow_table
 from metricroll.spec import STANDARD_METRIC
 from metricroll.streaming import delivery, running_counts, series
 from metricroll.streaming.closed_hours import closed_counts, closed_distinct_counts
+from metricroll.streaming.delivery import DeliveryStream
 from metricroll.streaming.runner import StreamHome
 from metricroll.streaming.running_counts import COUNTS
 
@@ -64,13 +65,37 @@ def stream_restart_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dense_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on a stream, from January on. Returns the points that the receiver got."""
     job = new_job(spark)
+    # The table is replayed as a whole, so none of its times lies in the future.
+    stream = DeliveryStream(job, _new_home(spark), JANUARY.start, clock=lambda: datetime.max)
+    stream.follow(_offer_stream(spark, data_dir)).awaitTermination()
+    return received_points(job.state.receipts()).drop("tags")
 
-    def catalogue() -> DataFrame:
-        return series_catalogue(offers(spark, data_dir), job.spec)
 
-    events = _offer_stream(spark, data_dir)
-    delivery.dense_delivery(events, catalogue, job, _new_home(spark), JANUARY.start).awaitTermination()
-    return received_points(job.state.receipts()).drop("tags")
+def schedule_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scheduled run on the first load, then a stream that takes over for two more, with a restart between them.
+
+    Returns per load the window shipped, its totals, and how many rows were quarantined or came too late.
+    """
+    job, home = new_job(spark), _new_home(spark)
+    job.state.pointer.advance(datetime(2024, 1, 2))
+    history, *later = split_into_loads(offers(spark, data_dir), THREE_LOADS)
+    waves, reports = _in_waves(spark, later), []
+    for load_no, clock in enumerate((*THREE_LOADS, datetime(2024, 3, 1)), start=1):
+        stream = DeliveryStream(job, home, clock=lambda now=clock: now, untimed_series=False)
+        window_from, before = job.state.pointer.read(), stream.left_out()
+        if load_no == 1:
+            stream.take_in(history, "history")
+            job.run(stream.usable(history), clock)
+        else:
+            stream.follow(next(waves)).awaitTermination()
+        left_out = {name: total - getattr(before, name) for name, total in stream.left_out()._asdict().items()}
+        window = {"window_from": window_from, "window_to": job.state.pointer.read()}
+        reports.append({"load_no": load_no, **window, **left_out})
+
+    bounds, totals = ["window_from", "window_to"], ["n_points", "value_total"]
+    schema = "load_no int, window_from timestamp_ntz, window_to timestamp_ntz, n_quarantined bigint, n_late bigint"
+    shipped = small_frame(spark, reports, schema).join(job.state.run_ledger(), bounds, "left").fillna(0, totals)
+    return shipped.select("load_no", *bounds, *totals, "n_quarantined", "n_late")
 
 
 def stream_load_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:

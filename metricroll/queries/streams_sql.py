@@ -1,6 +1,6 @@
 """The final results of ``queries.streams`` in DuckDB SQL."""
 
-from metricroll.queries.common_sql import COUNTED, HOUR, KNOWN, LOAD_NO, SERIES, points
+from metricroll.queries.common_sql import COUNTED, HOUR, KNOWN, LOAD_NO, SERIES, dense, points
 from metricroll.queries.storage_sql import INGEST_SERVED_LINES
 
 
@@ -72,3 +72,28 @@ SELECT site_id, run_no, batch_no, count(*) AS n_posts, min(posted_ts) AS first_p
        last(status ORDER BY posted_ts, status NULLS FIRST) AS last_status
 FROM (SELECT DISTINCT * FROM post_log) GROUP BY ALL
 """
+
+
+def _handed_over(load_no: int) -> str:
+    clock = f"[TIMESTAMP '2024-01-11', TIMESTAMP '2024-01-21', TIMESTAMP '2024-03-01'][{LOAD_NO}]"
+
+    def kept(last_load: int) -> str:
+        return f"(served_ts <= {clock} AND {LOAD_NO} <= {last_load})"
+
+    def pointer(last_load: int) -> str:
+        closed = f"(SELECT max({HOUR}) - INTERVAL 96 HOUR FROM offers_served WHERE {kept(last_load)})"
+        scheduled = ["TIMESTAMP '2024-01-02'", "TIMESTAMP '2024-01-07'"]
+        return scheduled[last_load] if last_load < 2 else f"greatest({scheduled[1]}, {closed})"
+
+    start, end = pointer(load_no - 1), pointer(load_no)
+    own = f"SELECT count(*) FROM offers_served WHERE {LOAD_NO} = {load_no}"
+    return f"""
+    SELECT {load_no} AS load_no, {start} AS window_from, {end} AS window_to,
+           count(*) AS n_points, coalesce(sum(value), 0)::BIGINT AS value_total,
+           ({own} AND {kept(load_no)} IS NOT TRUE) AS n_quarantined,
+           ({own} AND {kept(load_no)} AND served_ts < {start}) AS n_late
+    FROM ({dense(f"served_ts >= {start} AND served_ts < {end}", kept(load_no))})
+    """
+
+
+SCHEDULE_TO_STREAM_HANDOVER = " UNION ALL ".join(map(_handed_over, (1, 2, 3)))

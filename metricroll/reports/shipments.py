@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.cluster import materialize
 from metricroll.operators.batching import unpack_bodies
-from metricroll.operators.counts import window_counts
 from metricroll.operators.encoding import name_counts
+from metricroll.operators.joins import join_null_safe
+from metricroll.sources.events import TableEvents
 from metricroll.spec import MetricSpec
 from metricroll.windows import TimeWindow
 
@@ -15,10 +17,14 @@ from metricroll.windows import TimeWindow
 def outdated_points(batches: DataFrame, events: DataFrame, spec: MetricSpec, window: TimeWindow) -> DataFrame:
     """The points of a run whose ``shipped_value`` differs from the ``current_value`` of a recount.
 
-    ``batches`` is the run's outbox. A count that had no point at all is taken as shipped with 0, so the zeros need
-    not be shuffled. A receiver takes no corrections: this is what its figures lack for good.
+    ``batches`` is the run's outbox, and the recount is what the same run would ship now. A count that had no point at
+    all is taken as shipped with 0, so the zeros need not be shuffled. A receiver takes no corrections: this is what its
+    figures lack for good.
     """
     shipped = unpack_bodies(batches).where("value <> 0").selectExpr("name", "timestamp", "value AS shipped_value")
-    current = name_counts(window_counts(events, spec, window), spec).withColumnRenamed("value", "current_value")
+    counts = materialize(TableEvents(events).tally(spec, window, {}))
+    if spec.zero_fill:
+        counts = join_null_safe(counts, counts.where("is_known").select(*spec.series).distinct(), spec.series)
+    current = name_counts(counts.dropna(subset="hour"), spec).withColumnRenamed("value", "current_value")
     both = shipped.join(current, ["name", "timestamp"], "full").fillna(0, ["shipped_value", "current_value"])
     return both.where(F.col("shipped_value") != F.col("current_value"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from metricroll.functions.times import TIME_PATTERN
+from metricroll.operators.dense import DenseGrid
 from metricroll.operators.ordering import sort_by_keys
 from metricroll.sinks.tables import Table
 from metricroll.sources.text_files import number_lines
@@ -19,8 +20,17 @@ _READ_OPTIONS = {**_DIALECT, "nullValue": "\0null"}
 
 def csv_export(rows: DataFrame, series: Sequence[str], path: str) -> str:
     """Replace the export under ``path`` and return the folder of its files. Each has a header; null is left empty."""
-    export = Table(rows.sparkSession, path, "csv", _WRITE_OPTIONS)
-    export.replace(sort_by_keys(rows, series))
+    return _replace_export(sort_by_keys(rows, series), path)
+
+
+def csv_export_grid(grid: DenseGrid, path: str) -> str:
+    """``csv_export`` of all points of a grid, without shuffling or sorting them."""
+    return _replace_export(grid.points_in_order(), path)
+
+
+def _replace_export(ordered: DataFrame, path: str) -> str:
+    export = Table(ordered.sparkSession, path, "csv", _WRITE_OPTIONS)
+    export.replace(ordered)
     return export.folders()[0]
 
 

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricroll.cluster import session_defaults
+from metricroll.cluster import session_with
 from metricroll.functions.predicates import is_accepted
 from metricroll.functions.times import time_literal
-from metricroll.sinks.sender import Sender, http_sink
+from metricroll.sinks.sender import RECEIPT_COLUMNS, Sender, http_sink
 from metricroll.sinks.tables import Table
 
 log = logging.getLogger(__name__)
@@ -21,13 +21,23 @@ log = logging.getLogger(__name__)
 LEG_BATCHES = 1000
 
 # A body is some hundred kilobytes. Parquet and Arrow assume small rows, and would hold thousands at once.
-_LARGE_ROWS = {
+LARGE_ROWS = {
     "parquet.block.row.count.limit": "32",
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
 }
-_SMALL_CHUNKS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
+# While sending, every file is read whole by one task.
+_SENDING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
+
+
+def _settles() -> Column:
+    return is_accepted() | F.coalesce("given_up", F.lit(False))
 
 
 class Outbox:
@@ -36,13 +46,15 @@ class Outbox:
     A *lane* is a sequence of batches that must arrive in order: a shard of a run, or a queue. A *sweep* goes through
     all lanes once and sends what it can. It does so in *legs* of ``leg_batches`` per lane, storing the receipts after
     each. However long a lane is, a task thus holds a bounded part of it, and losing the task repeats only that part.
+
+    A batch is *settled* once it is accepted, or given up because the receiver refuses it for good.
     """
 
     def __init__(self, spark: SparkSession, path: str, lane: Sequence[str] = ("shard",)) -> None:
         self.spark = spark
         self.path = path
         self.lane = list(lane)
-        self._batches = Table(spark, f"{path}/batches", options=_LARGE_ROWS)
+        self._batches = Table(spark, f"{path}/batches", options=LARGE_ROWS | _FILE_PER_TASK)
 
     @property
     def is_staged(self) -> bool:
@@ -62,7 +74,10 @@ class Outbox:
             "n_points": F.coalesce(F.sum("n_points"), F.lit(0)),
             "n_legs": F.coalesce(F.max(leg) + 1, F.lit(0)),
         }
-        self._batches.replace(batches, partition=leg, notes={**notes, **totals, "leg_batches": leg_batches})
+        # If each shard comes from a task of its own, each of its legs is one file, and can be sent from where it lies.
+        whole = self.lane == ["shard"] and F.bool_and(F.spark_partition_id() == F.col("shard"))
+        layout = {"leg_batches": leg_batches, "lanes_are_files": whole}
+        self._batches.replace(batches, partition=leg, notes={**notes, **totals, **layout})
 
     def batches(self) -> DataFrame:
         """The staged batches."""
@@ -73,13 +88,27 @@ class Outbox:
         return self.batches().withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
 
     def receipts(self) -> DataFrame:
-        """A row per request made: its batch, ``attempt``, ``status``, ``answer``, ``sweep`` and ``swept_at``."""
+        """A row per request made: its batch, the sender's ``RECEIPT_COLUMNS``, ``sweep`` and ``swept_at``."""
         stored = self._receipts()
         if stored.exists:
             return stored.read()
-        types = {"attempt": "int", "status": "int", "answer": "string", "sweep": "int", "swept_at": "timestamp_ntz"}
+        types = {**RECEIPT_COLUMNS, "sweep": "int", "swept_at": "timestamp_ntz"}
         return self._batches.read([]).drop("body").withColumns({n: F.lit(None).cast(t) for n, t in types.items()})
 
+    def receipt_folders(self) -> list[str]:
+        """The Parquet folders of ``receipts``, for reading those of many outboxes in one scan."""
+        return self._receipts().folders()
+
+    def given_up(self) -> DataFrame:
+        """The batches that were refused for good, with their bodies and that ``status``."""
+        key = [*self.lane, "batch_no"]
+        return self.batches().join(self.receipts().where("given_up").select(*key, "status"), key)
+
+    @property
+    def n_given_up(self) -> int:
+        """How many batches were refused for good."""
+        return self._receipts().notes.get("n_given_up", 0)
+
     def batch_status(self) -> DataFrame:
         """Every batch without its body, with ``attempts`` and, if accepted, ``accepted_sweep`` and ``accepted_at``."""
         key = [*self.lane, "batch_no"]
@@ -95,54 +124,65 @@ class Outbox:
         return self.batches().drop("body").join(outcomes, key, "left").fillna(0, ["attempts"])
 
     def sweep(self, sender: Sender, clock: datetime) -> bool:
-        """Send the batches that have no accepting receipt, and tell whether all have one now."""
+        """Send the batches that are not settled, and tell whether all are now."""
         if self.spark.conf.get("spark.speculation", "false").lower() == "true":
             log.warning("spark.speculation is on: a second copy of a slow task will repeat its requests")
+        return Outbox(session_with(self.spark, _SENDING), self.path, self.lane)._sweep(sender, clock)
+
+    def _sweep(self, sender: Sender, clock: datetime) -> bool:
         receipts = self._receipts()
         sweep = receipts.notes.get("sweep", 0) + 1
         for leg in self._open_legs(receipts):
             # No other write has this folder's name, so other bodies never get the same request keys.
             (scope,) = self._batches.folders([leg])
-            sent = http_sink(self._due(leg, receipts), self.lane, sender, scope)
+            sent = http_sink(self._due(leg, receipts), self.lane, sender, scope, lanes_are_whole=self._lanes_are_files)
             stamped = sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)})
             notes = {
                 "sweep": sweep,
                 "n_accepted": F.count_if(is_accepted()) + receipts.notes.get("n_accepted", 0),
+                "n_given_up": F.count_if("given_up") + receipts.notes.get("n_given_up", 0),
                 "farthest_batch": F.greatest(F.max("batch_no"), F.lit(receipts.notes.get("farthest_batch", 0))),
             }
-            with session_defaults(self.spark, _SMALL_CHUNKS):
-                receipts.append(stamped, partition=leg, notes=notes)
+            receipts.append(stamped, partition=leg, notes=notes)
             if receipts.notes["farthest_batch"] + 1 < (leg + 1) * self.notes["leg_batches"]:
                 # No lane has come to the end of this leg, so none has anything due in a later one.
                 break
-        return self._is_delivered(receipts)
+        return self._is_settled(receipts)
+
+    @property
+    def _lanes_are_files(self) -> bool:
+        return bool(self.notes.get("lanes_are_files"))
 
     def _receipts(self) -> Table:
-        return Table(self.spark, f"{self.path}/receipts-{self._batches.version}", options=_LARGE_ROWS)
+        return Table(self.spark, f"{self.path}/receipts-{self._batches.version}", options=LARGE_ROWS)
 
-    def _is_delivered(self, receipts: Table) -> bool:
-        return receipts.notes.get("n_accepted", 0) == self.notes["n_batches"]
+    def _is_settled(self, receipts: Table) -> bool:
+        return receipts.notes.get("n_accepted", 0) + receipts.notes.get("n_given_up", 0) == self.notes["n_batches"]
 
     def _open_legs(self, receipts: Table) -> range:
-        """The legs from the first with an unaccepted batch on."""
-        if self._is_delivered(receipts):
+        """The legs from the first with an unsettled batch on."""
+        if self._is_settled(receipts):
             return range(0)
         first = 0
         if receipts.exists and self.notes["n_legs"] > 1:
-            first = self.batch_status().where(F.isnull("accepted_sweep")).agg(F.min("batch_no")).first()[0]
+            unsettled = self.batches().join(receipts.read().where(_settles()), [*self.lane, "batch_no"], "left_anti")
+            first = unsettled.agg(F.min("batch_no")).first()[0]
         return range(first // self.notes["leg_batches"], self.notes["n_legs"])
 
     def _due(self, leg: int, receipts: Table) -> DataFrame:
-        """The unaccepted batches of a leg, in the lanes that have come this far, and how often each was ``tried``."""
+        """The unsettled batches of a leg, in the lanes that have come this far, and how often each was ``tried``."""
         batches = self._batches.read([leg])
         if not receipts.exists:
             return batches.withColumn("tried", F.lit(0))
 
         # No batch overtakes another, so a lane's last receipt says all about it.
-        last_receipt = F.max(F.struct("batch_no", "attempt", is_accepted().alias("accepted")))
+        last_receipt = F.max(F.struct("batch_no", "attempt", _settles().alias("settles")))
         progress = receipts.read([leg - 1, leg]).groupBy(*self.lane).agg(last_receipt.alias("_last"))
+        if self._lanes_are_files:
+            # There is a lane per staging task, and the bodies must stay where they are.
+            progress = F.broadcast(progress)
         last = F.col("_last")
-        next_batch = F.coalesce(last["batch_no"] + last["accepted"].cast("int"), F.lit(0))
+        next_batch = F.coalesce(last["batch_no"] + last["settles"].cast("int"), F.lit(0))
         return (
             batches.join(progress, self.lane, "left")
             .where((next_batch >= leg * self.notes["leg_batches"]) & (F.col("batch_no") >= next_batch))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import sys
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice
@@ -24,6 +24,7 @@ from metricroll.sinks.transports import Answer, Request, Transport
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECEIPTS_PER_CHUNK = 4
+RECEIPT_COLUMNS = {"attempt": "integer", "status": "integer", "answer": "string", "given_up": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -34,41 +35,54 @@ class Sender:
         attempts: tries per batch before its lane stops.
         backoff_seconds: wait before the second try; it doubles with each further one.
         connections: the most requests in flight at once. By default there is one per task.
+        max_wait_seconds: a receiver that asks for a longer wait stops the lane until the next start.
+        quarantine_statuses: answers that refuse a batch for good, such as 400. Such a batch is not tried again, and its
+            lane goes on without it. By default no batch is ever given up.
     """
 
     transport: Transport
     attempts: int = 3
     backoff_seconds: float = 1.0
     connections: int | None = None
+    max_wait_seconds: float = 300.0
+    quarantine_statuses: Collection[int] = ()
 
     def __post_init__(self) -> None:
         if self.attempts < 1:
             raise ValueError(f"attempts must be at least 1, got {self.attempts}")
 
+    def gives_up(self, answer: Answer) -> bool:
+        """Whether an answer refuses its batch for good."""
+        return answer.status in self.quarantine_statuses and not answer.accepted
+
     def post_with_retries(self, key: str, body: bytes, batch: dict, tried: int) -> Iterator[tuple[int, Answer]]:
         """Post a batch that was ``tried`` times before, and yield the number and answer of each new attempt."""
         for retry in range(self.attempts):
             answer = self.transport.post(Request(key, body, tried + retry + 1, batch))
             yield tried + retry + 1, answer
-            if answer.accepted:
+            if answer.accepted or self.gives_up(answer) or answer.retry_after > self.max_wait_seconds:
                 return
             if retry + 1 < self.attempts:
                 time.sleep(max(self.backoff_seconds * 2**retry, answer.retry_after))
 
 
-def http_sink(batches: DataFrame, lane: Sequence[str], sender: Sender, scope: str) -> DataFrame:
-    """Send batches and return a receipt per request: the batch without its body, ``attempt``, ``status``, ``answer``.
+def http_sink(
+    batches: DataFrame, lane: Sequence[str], sender: Sender, scope: str, *, lanes_are_whole: bool = False
+) -> DataFrame:
+    """Send batches and return a receipt per request: the batch without its body, and the ``RECEIPT_COLUMNS``.
 
     Batches that agree in the ``lane`` columns go out one after another by ``batch_no``, and a lane stops at the first
-    that is not accepted. The column ``tried`` holds a batch's earlier attempts. ``scope`` sets the request keys of
-    these batches apart from all others.
+    that is neither accepted nor given up. The column ``tried`` holds a batch's earlier attempts. ``scope`` sets the
+    request keys of these batches apart from all others. If ``lanes_are_whole``, each within one partition, nothing is
+    shuffled.
 
     Every action on the result sends again, so write it once and read that. A task that is lost sends its batches a
     second time: delivery is at least once.
     """
     kept = [column for column in batches.columns if column not in ("body", "tried")]
     schema = StructType([batches.schema[column] for column in kept]).toNullable()
-    schema = schema.add("attempt", "integer").add("status", "integer").add("answer", "string")
+    for name, type_name in RECEIPT_COLUMNS.items():
+        schema = schema.add(name, type_name)
     arrow_schema = to_arrow_schema(schema)
 
     def receipts(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -80,8 +94,9 @@ def http_sink(batches: DataFrame, lane: Sequence[str], sender: Sender, scope: st
                     continue
                 key = hashlib.sha256(repr([scope, *this_lane, batch["batch_no"]]).encode()).hexdigest()
                 for attempt, answer in sender.post_with_retries(key, body.as_buffer().to_pybytes(), batch, tried):
-                    yield {**batch, "attempt": attempt, "status": answer.status, "answer": answer.text}
-                    stopped_lane = None if answer.accepted else this_lane
+                    given_up = sender.gives_up(answer)
+                    yield batch | dict(zip(RECEIPT_COLUMNS, (attempt, answer.status, answer.text, given_up)))
+                    stopped_lane = None if answer.accepted or given_up else this_lane
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(sender.transport):
@@ -90,7 +105,8 @@ def http_sink(batches: DataFrame, lane: Sequence[str], sender: Sender, scope: st
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     tasks = sender.connections or parallelism(batches.sparkSession)
-    return _whole_lanes_per_task(batches, lane, tasks).sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)
+    lanes = batches.coalesce(tasks) if lanes_are_whole else _whole_lanes_per_task(batches, lane, tasks)
+    return lanes.sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)
 
 
 def _whole_lanes_per_task(batches: DataFrame, lane: Sequence[str], tasks: int) -> DataFrame:

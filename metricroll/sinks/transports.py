@@ -15,7 +15,6 @@ from pyspark import cloudpickle
 # Ship this module with the tasks, so that executors need no installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_RETRY_AFTER_SECONDS = 300
 _SECRET_WORDS = ("token", "key", "secret", "password")
 
 
@@ -66,14 +65,15 @@ class EchoTransport(Transport):
     """A stand-in receiver without network, for rehearsals.
 
     It answers with the body that it got, so the receipts hold exactly what a real receiver would have. Requests for
-    which ``refuses`` is true get status 503.
+    which ``refuses`` is true get the status ``refusal``.
     """
 
     refuses: Callable[[Request], bool] | None = None
+    refusal: int = 503
 
     def post(self, request: Request) -> Answer:
         if self.refuses is not None and self.refuses(request):
-            return Answer(503)
+            return Answer(self.refusal)
         return Answer(200, request.body)
 
 
@@ -134,7 +134,7 @@ class HttpTransport(Transport):
         for secret in self._secrets:
             text = text.replace(secret, b"***")
         wait = response.getheader("Retry-After", "").strip()
-        retry_after = min(int(wait), MAX_RETRY_AFTER_SECONDS) if wait.isdecimal() else 0
+        retry_after = float(wait) if wait.isdecimal() else 0
         return Answer(response.status, text.decode(errors="replace").encode(), retry_after)
 
     def close(self) -> None:

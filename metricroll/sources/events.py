@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
-from metricroll.functions.predicates import events_in, in_window
-from metricroll.functions.times import hour_bucket
-from metricroll.operators.counts import event_count, hourly_counts, series_catalogue
-from metricroll.operators.dense import DenseGrid, Spine, event_grid, zero_grid
-from metricroll.sources.warehouse import Warehouse, jdbc_catalogue, jdbc_scan, jdbc_table
+from metricroll.functions.predicates import events_in, in_window, loaded_by, loaded_since, stored_window
+from metricroll.functions.times import hour_bucket, time_literal
+from metricroll.operators.counts import event_count, tally, with_missing_flags
+from metricroll.operators.dense import DenseGrid, Spine, zero_grid
+from metricroll.sources.warehouse import Warehouse, WarehouseTable
 from metricroll.spec import MetricSpec
 from metricroll.windows import TimeWindow
 
@@ -28,59 +30,86 @@ class EventSource(ABC):
     def rows(self, spec: MetricSpec) -> DataFrame:
         """All events. Nothing is read until they are used."""
 
+    @abstractmethod
+    def tally(self, spec: MetricSpec, window: TimeWindow, progress: Mapping[str, Any]) -> DataFrame:
+        """``operators.counts.tally`` for a window. Rows outside it that ``progress`` covers may be left out."""
+
+    def progress(self, window: TimeWindow) -> dict[str, Any]:
+        """What a later ``tally`` may skip once this one's series are stored: rows loaded before the window's end.
+
+        That is a whole lag before the clock, so a load that is still being written now is not passed over.
+        """
+        return {"loaded_until": window.end.isoformat()}
+
     def check(self, spec: MetricSpec) -> None:
         """Raise ``SchemaError`` if the events cannot feed the metric."""
         spec.check_source(self.rows(spec).schema)
 
-    def known_series(self, spec: MetricSpec) -> DataFrame:
-        """The series to fill with zeros."""
-        return series_catalogue(self.rows(spec), spec)
+    def grid(self, spec: MetricSpec, window: TimeWindow) -> DenseGrid:
+        """The observed hours of a window times all known series, for a caller without state."""
+        self.check(spec)
+        counts = materialize(self.tally(replace(spec, zero_fill=True), window, {}))
+        return zero_grid(Spine.observed(counts, window), counts.where("is_known"), counts, spec.series)
+
+    def points(self, spec: MetricSpec, window: TimeWindow) -> DataFrame:
+        """``hour``, series and ``value`` of all that a run over the window would ship."""
+        rows = self.grid(spec, window).points() if spec.zero_fill else self.tally(spec, window, {})
+        return rows.select("hour", *spec.series, "value")
 
-    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
-        """The observed hours of a window times the series of ``catalogue``."""
-        return event_grid(self.rows(spec), spec, window, catalogue=catalogue)
+    def as_it_stood(self, spec: MetricSpec, before: datetime, as_of: datetime) -> EventSource:
+        """Only the events from ``before`` a time that were loaded by ``as_of``."""
+        seen = (F.col(spec.time_column) < time_literal(before)) & loaded_by(as_of, spec.load_column)
+        return TableEvents(self.rows(spec).where(seen))
 
 
 @dataclass(frozen=True)
 class TableEvents(EventSource):
-    """Events in a DataFrame.
-
-    With a stored ``catalogue`` of known series, a run reads only its own window. The series of that window are added
-    for the run, so a catalogue that has fallen behind costs some zeros but never a count.
-    """
+    """Events in a DataFrame."""
 
     events: DataFrame
-    catalogue: DataFrame | None = None
 
     def rows(self, spec: MetricSpec) -> DataFrame:
-        return self.events
+        return with_missing_flags(self.events, spec)
 
-    def known_series(self, spec: MetricSpec) -> DataFrame:
-        return super().known_series(spec) if self.catalogue is None else self.catalogue
-
-    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
-        if self.catalogue is not None:
-            current = series_catalogue(self.events.where(events_in(spec, window)), spec)
-            catalogue = catalogue.select(*spec.series).union(current)
-        return super().grid(spec, window, catalogue)
+    def tally(self, spec: MetricSpec, window: TimeWindow, progress: Mapping[str, Any]) -> DataFrame:
+        events, counted = self.rows(spec), events_in(spec, window)
+        if not spec.zero_fill:
+            return tally(events.where(counted), spec, counted)
+        since = _loaded_until(progress, spec, events)
+        is_new = loaded_since(since, spec.load_column) if since else F.lit(True)
+        if since and spec.day_column:
+            # Joined by OR, neither condition would prune anything.
+            return tally(events.where(counted), spec, counted).union(tally(events.where(is_new), spec, F.lit(False)))
+        return tally(events.where(counted | is_new), spec, counted)
 
 
 @dataclass(frozen=True)
 class WarehouseEvents(EventSource):
-    """Events in a SQL warehouse. It is slow to read and changes meanwhile, so each window is fetched only once."""
+    """Events in a SQL warehouse, which counts them and finds the series itself. No single event is fetched."""
 
     spark: SparkSession
     warehouse: Warehouse
+    before: datetime | None = None
+    as_of: datetime | None = None
+
+    def table(self, spec: MetricSpec) -> WarehouseTable:
+        """The event table, after a check of its columns and types."""
+        return WarehouseTable(self.spark, self.warehouse, spec, self.before, self.as_of)
 
     def rows(self, spec: MetricSpec) -> DataFrame:
-        return jdbc_table(self.spark, self.warehouse, spec)
+        return self.table(spec).events
 
-    def known_series(self, spec: MetricSpec) -> DataFrame:
-        return jdbc_catalogue(self.spark, self.warehouse, spec)
+    def tally(self, spec: MetricSpec, window: TimeWindow, progress: Mapping[str, Any]) -> DataFrame:
+        table = self.table(spec)
+        fetched = table.hourly_counts(stored_window(spec, window))
+        if spec.zero_fill:
+            series = table.known_series(_loaded_until(progress, spec, table.events))
+            fetched = fetched.unionByName(series, allowMissingColumns=True)
+        summing = replace(_summing(spec, "value"), time_column="hour", date_column="last_date")
+        return tally(fetched, summing, events_in(summing, window))
 
-    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
-        counts = materialize(hourly_counts(jdbc_scan(self.spark, self.warehouse, spec, window), spec))
-        return zero_grid(Spine.observed(counts, F.col("hour"), window), catalogue, counts, spec.series)
+    def as_it_stood(self, spec: MetricSpec, before: datetime, as_of: datetime) -> EventSource:
+        return replace(self, before=before, as_of=as_of)
 
 
 @dataclass(frozen=True)
@@ -97,7 +126,8 @@ class SharedCounts(EventSource):
         """
         time, date = specs[0].time_column, specs[0].date_column
         dimensions = dict.fromkeys(column for spec in specs for column in spec.series)
-        is_due = reduce(or_, (in_window(time, window) for window in set(windows)), F.lit(False))
+        stored = {stored_window(spec, window) for spec in specs for window in windows}
+        is_due = reduce(or_, (in_window(time, window) for window in stored), F.lit(False))
         counts = events.groupBy(F.when(is_due, hour_bucket(F.col(time))).alias(time), *dimensions)
         return cls(materialize(counts.agg(event_count(specs[0]).alias("n_events"), F.max(date).alias(date))))
 
@@ -105,16 +135,21 @@ class SharedCounts(EventSource):
         return self.counts
 
     def check(self, spec: MetricSpec) -> None:
-        super().check(self._summing(spec))
+        super().check(_summing(spec, "n_events"))
 
-    def grid(self, spec: MetricSpec, window: TimeWindow, catalogue: DataFrame) -> DenseGrid:
-        return super().grid(self._summing(spec), window, catalogue)
-
-    @staticmethod
-    def _summing(spec: MetricSpec) -> MetricSpec:
-        return replace(spec, counted_column="n_events", pre_counted=True)
+    def tally(self, spec: MetricSpec, window: TimeWindow, progress: Mapping[str, Any]) -> DataFrame:
+        return TableEvents(self.counts).tally(_summing(spec, "n_events"), window, {})
 
 
 def as_source(events: DataFrame | EventSource) -> EventSource:
     """Let a plain DataFrame stand for a source."""
     return events if isinstance(events, EventSource) else TableEvents(events)
+
+
+def _summing(spec: MetricSpec, column: str) -> MetricSpec:
+    return replace(spec, counted_column=column, pre_counted=True, day_column=None)
+
+
+def _loaded_until(progress: Mapping[str, Any], spec: MetricSpec, events: DataFrame) -> datetime | None:
+    usable = "loaded_until" in progress and spec.load_column in events.columns
+    return datetime.fromisoformat(progress["loaded_until"]) if usable else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -16,7 +17,7 @@ KEY_TYPES = (*INTEGER_TYPES, "decimal", "string", "boolean", "date")
 
 # Columns that the rollup and the batcher add beside the dimensions.
 RESERVED_COLUMNS = frozenset(
-    {"hour", "value", "slot", "cells", "name", "name_field", "timestamp", "shard", "rank", "n_series", "position"}
+    "hour value is_known slot cells name name_field timestamp shard rank n_series position".split()
 )
 
 
@@ -40,8 +41,9 @@ class MetricSpec:
         counted_column: rows where it is null are not counted. ``None`` counts every row.
         pre_counted: the counted column already holds numbers of events, so it is summed.
         date_column, known_since: a series is filled with zeros once it has a row dated ``known_since`` or later.
-        date_slack_days: a promise that a date is never more days than this off its time. With it, a window reads only
-            the nearby partitions of a table that is partitioned by date.
+        day_column: a partition column that is derived from the time column as its date, if the table has one. A window
+            then reads only its own partitions. A date that is stored separately and may be off will not do.
+        load_column: when a row was loaded. If the table has it, a job looks for new series only in new rows.
         zero_fill: without it only counts are sent, which suits dimensions with too many combinations.
         time_zone: zone of the source's clock, used to turn hours into Unix seconds.
     """
@@ -55,7 +57,8 @@ class MetricSpec:
     pre_counted: bool = False
     date_column: str = "served_date"
     known_since: date = date(2015, 1, 1)
-    date_slack_days: int | None = None
+    day_column: str | None = None
+    load_column: str = "updated_ts"
     zero_fill: bool = True
     time_zone: str = "UTC"
 
@@ -72,10 +75,21 @@ class MetricSpec:
         """The dimension columns, each once even if it has two labels."""
         return tuple(dict.fromkeys(dimension.column for dimension in self.dimensions))
 
+    @property
+    def clock_may_skip(self) -> bool:
+        """Whether the zone is a region, whose clocks may be put forward, and not a fixed offset."""
+        return not re.fullmatch(r"UTC|[+-][0-9:]+", self.time_zone)
+
+    def split_by(self, column: str) -> MetricSpec:
+        """The metric with one more dimension."""
+        return replace(self, dimensions=(*self.dimensions, Dimension(column, column)))
+
     def check_source(self, schema: StructType) -> None:
         """Raise ``SchemaError`` if a table with this schema cannot feed the metric."""
         wanted = {self.date_column: ("date", *TIME_TYPES), self.time_column: TIME_TYPES}
         wanted |= dict.fromkeys(self.series, KEY_TYPES)
+        if self.day_column is not None:
+            wanted[self.day_column] = ("date",)
         if self.counted_column is not None:
             countable = INTEGER_TYPES if self.pre_counted else (*KEY_TYPES, *TIME_TYPES, "double", "float", "binary")
             wanted.setdefault(self.counted_column, countable)
@@ -90,7 +104,7 @@ def is_json_object(text: str | None) -> bool:
 
     try:
         return isinstance(json.loads(text or "", parse_constant=refuse), dict)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
 
 
@@ -162,3 +176,5 @@ WIDE_METRIC = replace(
         "source_method_id",
     ),
 )
+
+LAYOUTS = {"short": SHORT_METRIC, "standard": STANDARD_METRIC, "wide": WIDE_METRIC, "offer": OFFER_METRIC}

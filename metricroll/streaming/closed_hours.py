@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.functions.predicates import event_time
 from metricroll.functions.times import hours, hours_between, time_literal
 from metricroll.operators.counts import counted_events, event_count
 from metricroll.spec import MetricSpec
@@ -24,7 +25,7 @@ _STREAM_HOUR = "stream_hour"
 
 def _with_watermark(events: DataFrame, spec: MetricSpec, lag_hours: int) -> DataFrame:
     """Give events the end of their hour as their stream time; an hour is closed when the watermark reaches it."""
-    hour_end = hours_between(time_literal(_STREAM_ZERO), F.col(spec.time_column).cast("timestamp_ntz")) + 1
+    hour_end = hours_between(time_literal(_STREAM_ZERO), event_time(spec).cast("timestamp_ntz")) + 1
     timed = events.dropna(subset=spec.time_column).withColumn(_STREAM_HOUR, F.timestamp_seconds(hour_end * 3600))
     # The newest stream time is the end of an hour that is still under way, hence the additional hour.
     return timed.withWatermark(_STREAM_HOUR, f"{lag_hours + 1} hours")

@@ -2,59 +2,127 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricroll.cluster import materialize
-from metricroll.functions.predicates import in_window, is_accepted
-from metricroll.functions.times import day_number, hours, time_literal
-from metricroll.operators.dense import Spine, zero_grid
+from metricroll.functions.predicates import is_accepted
+from metricroll.functions.times import day_number, time_literal
+from metricroll.operators.counts import tally, with_missing_flags
 from metricroll.operators.joins import join_null_safe
 from metricroll.plans.job import MetricJob
 from metricroll.plans.merges import reduce_by
 from metricroll.schema import QUEUE_BATCH
 from metricroll.sinks.tables import partitions_of
-from metricroll.streaming.closed_hours import closed_counts
 from metricroll.streaming.runner import StreamHome
-from metricroll.windows import DEFAULT_LAG_HOURS, TimeWindow
+from metricroll.streaming.running_counts import QUARANTINE
+from metricroll.windows import DEFAULT_LAG_HOURS, due_window
 
+log = logging.getLogger(__name__)
+
+OPEN_HOURS = "open_hours"
 POSTS = "posts"
 BATCH_STATUS = "batch_status"
 
 
-def dense_delivery(
-    events: DataFrame,
-    catalogue: Callable[[], DataFrame],
-    job: MetricJob,
-    home: StreamHome,
-    start: datetime,
-    lag_hours: int = DEFAULT_LAG_HOURS,
-) -> StreamingQuery:
-    """Ship the hours from ``start`` on as they close. Those that a micro-batch closes become one run of ``job``.
+class LeftOut(NamedTuple):
+    """The rows that a stream has not counted so far: those in quarantine, and those whose hour had been shipped."""
+
+    n_quarantined: int
+    n_late: int
+
+
+@dataclass(frozen=True)
+class DeliveryStream:
+    """The metric job on a stream. An hour closes, and is shipped, once an event has come that is ``lag_hours`` later.
+
+    Every row is accounted for. One without a time, or dated after the ``clock``, goes to the table ``quarantine``,
+    since it would close hours that have not begun. One for an hour before the job's pointer is counted as late. All
+    others wait in the table ``open_hours``. That table takes the place of Spark's streaming state, whose watermark
+    knows nothing of the pointer and would drop late rows before they could make their series known. Each micro-batch
+    extends the job's stored series, so history is never read again.
 
-    A stream emits nothing for a silent series, so zeros are filled per micro-batch, for the series that ``catalogue``
-    returns at that time. Hours before the job's pointer are left out: a micro-batch that comes again after a failure
-    finishes its staged run and adds no second one.
+    Attributes:
+        start: the first hour to ship if the job has no pointer. Only the value at the stream's first start matters.
+        clock: gives the present time on the source's clock.
+        untimed_series: whether a row without a time still makes its series known, as it does in a scheduled run.
     """
 
-    def ship(batch: DataFrame, _batch_no: int) -> None:
-        counts = materialize(batch)
-        clock = datetime.now()
+    job: MetricJob
+    home: StreamHome
+    start: datetime | None = None
+    lag_hours: int = DEFAULT_LAG_HOURS
+    clock: Callable[[], datetime] = datetime.now
+    untimed_series: bool = True
+
+    def follow(self, events: DataFrame) -> StreamingQuery:
+        """Start the stream. A micro-batch that comes again after a failure finishes its run and adds no second one."""
+        events = with_missing_flags(events, self.job.spec)
+        self.job.spec.check_source(events.schema)
+        self._first_open_hour()
+
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            self.take_in(batch, batch_no)
+            self._ship_closed_hours()
+
+        return self.home.for_each_batch(events, handle)
+
+    def usable(self, events: DataFrame, clock: datetime | None = None) -> DataFrame:
+        """The events that count, or at least make their series known."""
+        has_happened = F.col(self.job.spec.time_column) <= time_literal(clock or self.clock())
+        return events.where(F.coalesce(has_happened, F.lit(self.untimed_series)))
+
+    def take_in(self, events: DataFrame, load: int | str) -> None:
+        """Count a load once. Call it, with a name as ``load``, for earlier events that the stream will not bring."""
+        spec, quarantine, open_hours = self.job.spec, self.home.table(QUARANTINE), self.home.table(OPEN_HOURS)
+        if open_hours.has_load(load):
+            return
+        before, since, now = self.left_out(), self._first_open_hour(), self.clock()
+        unusable = events.where(F.isnull(spec.time_column) | (F.col(spec.time_column) > time_literal(now)))
+        notes = {"clock": now.isoformat(), "n_rows": F.count("*") + before.n_quarantined}
+        quarantine.append(unusable, load=load, notes=notes)
+
+        # After a stop, the rows are parted by the same clock as before it.
+        usable = self.usable(events, datetime.fromisoformat(quarantine.notes["clock"]))
+        counts = materialize(tally(usable, spec, F.lit(True), n_rows=F.count("*")))
+        if spec.zero_fill:
+            self.job.state.catalogue(spec).extend(counts.where("is_known"))
+        is_open = F.col("hour") >= time_literal(since)
+        if n_late := counts.where(~is_open).agg(F.sum("n_rows")).first()[0] or 0:
+            log.warning("load %s has %s rows from before %s, which are not counted", load, n_late, since)
+
+        waiting = counts.drop("is_known", "n_rows")
+        if open_hours.exists:
+            waiting = reduce_by(["hour", *spec.series], value=F.sum)(waiting.union(open_hours.read()))
+        notes = {"since": since.isoformat(), "newest": F.max("hour").cast("string"), "n_late": before.n_late + n_late}
+        open_hours.replace(waiting.where(is_open), load=load, notes=notes)
+
+    def left_out(self) -> LeftOut:
+        """The totals over all loads. If the first holds history from before the pointer, that counts as late."""
+        quarantine, open_hours = self.home.table(QUARANTINE), self.home.table(OPEN_HOURS)
+        return LeftOut(quarantine.notes.get("n_rows", 0), open_hours.notes.get("n_late", 0))
+
+    def _first_open_hour(self) -> datetime:
+        noted = self.home.table(OPEN_HOURS).notes.get("since")
+        since = self.job.state.taken_until() or (datetime.fromisoformat(noted) if noted else self.start)
+        if since is None:
+            raise ValueError("the job has no pointer, so the stream needs a start")
+        return since
+
+    def _ship_closed_hours(self) -> None:
+        job, open_hours, clock = self.job, self.home.table(OPEN_HOURS), self.clock()
         job.resume(clock)
-        since = job.state.pointer.read() or start
-        closed_until = counts.agg(F.max("hour") + hours(1)).first()[0]
-        if closed_until and closed_until > since:
-            window = TimeWindow(since, closed_until)
-            spine = Spine.observed(counts.where(in_window("hour", window)), F.col("hour"), window)
-            job.ship(zero_grid(spine, catalogue(), counts, job.spec.series), window, clock)
-
-    job.spec.check_source(events.schema)
-    recent = events.where(F.col(job.spec.time_column) >= time_literal(start))
-    return home.for_each_batch(closed_counts(recent, job.spec, lag_hours), ship)
+        newest = open_hours.notes["newest"]
+        if window := newest and due_window(self._first_open_hour(), datetime.fromisoformat(newest), self.lag_hours):
+            counts, catalogue = open_hours.read(), job.state.catalogue(job.spec)
+            job.ship(counts, catalogue.read() if job.spec.zero_fill else catalogue.including(counts), window, clock)
 
 
 def track_batches(posts: DataFrame, home: StreamHome) -> StreamingQuery:

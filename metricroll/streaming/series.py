@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +13,7 @@ from metricroll.functions.predicates import history_floor
 from metricroll.functions.times import day_number, hours, time_literal
 from metricroll.operators.joins import join_null_safe
 from metricroll.plans.merges import reduce_by
-from metricroll.spec import Dimension, MetricSpec
+from metricroll.spec import MetricSpec
 from metricroll.streaming.closed_hours import closed_hours
 from metricroll.streaming.runner import StreamHome
 from metricroll.windows import DEFAULT_LAG_HOURS
@@ -86,7 +85,7 @@ def _closed_activity(events: DataFrame, spec: MetricSpec, lag_hours: int) -> Dat
     time = F.col(spec.time_column)
     activity = events.select(*spec.series, time, F.lit(False).alias("is_tick"))
     ticks = events.select((time - hours(lag_hours + 1)).alias(spec.time_column), F.lit(True).alias("is_tick"))
-    with_ticks = replace(spec, dimensions=(*spec.dimensions, Dimension("tick", "is_tick")))
+    with_ticks = spec.split_by("is_tick")
     both = activity.unionByName(ticks, allowMissingColumns=True)
     return closed_hours(both, with_ticks, lag_hours, F.min(time).alias("first"), F.max(time).alias("last"))
 

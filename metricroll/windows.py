@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 HOUR = timedelta(hours=1)
 WEEK_HOURS = 168
@@ -40,6 +40,11 @@ class TimeWindow:
         """Length in hours."""
         return (self.end - self.start) // HOUR
 
+    @property
+    def days(self) -> list[date]:
+        """The days that have an hour in the window."""
+        return list(map(date.fromordinal, range(self.start.toordinal(), (self.end - HOUR).toordinal() + 1)))
+
     def split(self, max_hours: int | None) -> list[TimeWindow]:
         """Consecutive pieces of at most ``max_hours`` each; ``None`` keeps the window whole."""
         step = max_hours or self.hours

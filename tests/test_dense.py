@@ -106,3 +106,9 @@ def test_too_many_hours_are_refused_and_not_cut(events, monkeypatch):
     monkeypatch.setattr(dense, "MAX_SPINE_HOURS", 2)
     with pytest.raises(ValueError, match="shorter windows"):
         dense_rollup(events, STANDARD_METRIC)
+
+
+@pytest.mark.parametrize("tile_size", [1, 2, 1000])
+def test_points_come_in_order_however_the_series_are_tiled(events, tile_size):
+    in_order = event_grid(events, STANDARD_METRIC, WINDOW).points_in_order(tile_size)
+    assert list(map(tuple, in_order.collect())) == tuples(dense_rollup(events, STANDARD_METRIC, WINDOW))

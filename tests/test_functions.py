@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from metricroll.cluster import small_frame
-from metricroll.functions.parsing import parse_event_time
 from metricroll.functions.points import composite_key, escaped, metric_point_json, name_field, name_labels, name_values
 from metricroll.functions.predicates import threshold_flag
+from metricroll.functions.time_formats import parse_event_time
 from metricroll.functions.times import epoch_seconds, format_time, hour_bucket, hour_ceiling, interval_seconds
 from metricroll.operators.encoding import decode_points, name_counts
 from metricroll.spec import SHORT_METRIC, STANDARD_METRIC, Dimension
@@ -135,6 +135,8 @@ def test_payloads_are_valid_exactly_when_a_strict_json_parser_says_so(spark):
         '{"name":"a=b","timestamp": 10,"value": 0,"tags": {"k":"v", "l": "w"} }',
     ]
     payloads = list(odd_tables.PAYLOADS)
+    payloads += [f'{{"name":"a=1","timestamp":1,"value":2,"{key}":"y"}}' for key in ("_seal", "items", "broken")]
+    payloads.append(f'{{}}],"items":[{whole[1]}')
     for _ in range(20_000):
         text = rng.choice(whole)
         for place in rng.sample(range(len(text) + 1), rng.choice([1, 2])):

@@ -2,15 +2,12 @@
 
 import http.client
 import io
-import json
 
 import pytest
 
-from metricroll.queries import runs, runs_sql
 from metricroll.sinks import sender as sender_module
 from metricroll.sinks.sender import Sender
 from metricroll.sinks.transports import Answer, HttpTransport, Request, open_connection
-from tests.helpers import database
 
 REQUEST = Request("key-1", '["é"]'.encode(), 1, {})
 
@@ -91,10 +88,8 @@ def test_unusable_urls_are_refused_without_being_quoted(url):
     assert "invalid" not in str(refusal.value)
 
 
-def test_a_run_over_http_retries_busy_answers_and_stores_every_answer(spark, small_dir):
-    receipts = runs.live_http_delivery(spark, small_dir).collect()
-    accepted = [receipt for receipt in receipts if receipt.status == 200]
-    with database(small_dir) as connection:
-        n_points = len(connection.execute(runs_sql.FIRST_RUN_DELIVERY).fetchall())
-    assert sum(json.loads(receipt.answer)["accepted"] for receipt in accepted) == n_points
-    assert sum(receipt.attempt for receipt in accepted) == len(receipts) > len(accepted)
+def test_a_wait_beyond_the_bound_ends_the_attempts_and_is_not_shortened(monkeypatch):
+    monkeypatch.setattr(sender_module.time, "sleep", pytest.fail)
+    wire = Wire(reply(429, header="Retry-After: 301\r\n"), reply(200))
+    sender = Sender(HttpTransport("https://metrics.invalid", connect=wire.connect))
+    assert [answer.status for _, answer in sender.post_with_retries("key", b"[]", {}, tried=0)] == [429]

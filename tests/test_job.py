@@ -4,9 +4,11 @@ import pytest
 
 from metricroll.cluster import small_frame
 from metricroll.operators.dense import event_grid
+from metricroll.plans import job as job_module
 from metricroll.plans.configured import run_configured_jobs
 from metricroll.plans.job import DeliveryStopped, MetricJob
 from metricroll.plans.state import JobState, Pointer
+from metricroll.reports.shipments import outdated_points
 from metricroll.schema import SchemaError
 from metricroll.sinks.outbox import Outbox
 from metricroll.sources.tables import read_table
@@ -129,14 +131,69 @@ def test_an_unfit_source_is_refused_before_any_state_is_written(events, job, tmp
     assert not (tmp_path / "state").exists()
 
 
+def test_batches_refused_for_good_are_quarantined_once_and_the_job_goes_on(events, job, receiver):
+    job = replace(job, shards=1, sender=receiver.sender(quarantine_statuses=[400]))
+    receiver.status_of = lambda request: {1: 400, 11: 400, 5: 503}.get(request.batch["batch_no"], 200)
+    with pytest.raises(DeliveryStopped):
+        job.run(events, CLOCK)
+    receiver.status_of = lambda request: 400 if request.batch["batch_no"] == 11 else 200
+    first, second = job.run(events, NEXT_DAY)
+    assert [request["batch_no"] for request in receiver.requests()] == [*range(6), 5, 5, *range(5, 12), 0, 1, 2]
+    assert (first.n_points, first.lost_points, second.lost_points) == (120, 20, 0)
+    assert first.value_total + second.value_total - first.lost_value == sum(p["value"] for p in receiver.points())
+    refused = [(1, sent["batch_no"], 400, sent["body"]) for sent in receiver.requests() if sent["status"] == 400]
+    assert tuples(job.state.quarantine().read(), "run_id", "batch_no", "status", "body") == refused
+
+
+def test_the_ledger_has_the_first_and_last_point_over_all_shards(events, job, receiver):
+    job.run(events, CLOCK)
+    points = sorted((point["timestamp"], point["name"], point["value"]) for point in receiver.points())
+    assert tuples(job.state.run_ledger(), "first_point", "last_point") == [(points[0], points[-1])]
+
+
+def test_the_job_keeps_its_series_and_finds_new_ones_in_the_window_and_in_new_loads(spark, job):
+    loaded = {"updated_ts": at("2024-01-02")}
+    history = [event("2016-01-01", 1, **loaded), event("2024-01-15", 2, **loaded)]
+    job.run(event_frame(spark, history), at("2024-03-01"), dry_run=True)
+    job.run(event_frame(spark, history), CLOCK)
+    # History is gone now. The last row is the only one that is both old and outside the window.
+    later = [event("2024-01-17", 3, **loaded), event("2017-01-01", 4, updated_ts=CLOCK), event("2018-01-01", 5)]
+    (run,) = job.run(event_frame(spark, [*later, event("2016-01-01", 6, **loaded)]), NEXT_DAY)
+    assert tuples(job.state.catalogue(job.spec).read(), "institution_id") == [(1,), (2,), (3,), (4,), (5,)]
+    assert (run.n_points, run.value_total) == (5, 1)
+    assert not job.state.catalogue(replace(job.spec, dimensions=job.spec.dimensions[:1])).exists
+
+
+def test_a_window_too_long_for_one_grid_is_split(events, job, monkeypatch):
+    monkeypatch.setattr(job_module, "MAX_SPINE_HOURS", 100)
+    assert [run.n_hours for run in job.run(events, CLOCK)] == [33, 7]
+
+
+@pytest.mark.parametrize("zero_fill", [True, False])
+def test_a_row_in_a_skipped_hour_joins_the_next_even_across_runs(spark, job, receiver, zero_fill):
+    job = replace(job, spec=replace(STANDARD_METRIC, time_zone="America/New_York", zero_fill=zero_fill), shards=1)
+    events = event_frame(spark, [event("2023-03-12 02:30"), event("2023-03-12 03:10"), event("2023-03-12 03:10", 2)])
+    for clock in ("2023-03-12 03:00", "2023-03-12 09:00"):
+        job.run(events, at(clock), lag_hours=0)
+    assert [(point["timestamp"], point["value"]) for point in receiver.points()] == [(1678604400, 2), (1678604400, 1)]
+
+
+def test_a_recount_without_late_loads_is_empty(spark, job):
+    events = event_frame(spark, [event("2024-01-15", 1), event("2024-01-15", 2, served_date=None)])
+    (run,) = job.run(events, CLOCK)
+    batches, window = job.state.outbox(run.run_id).batches(), TimeWindow(run.window_from, run.window_to)
+    assert tuples(outdated_points(batches, events, job.spec, window)) == []
+    assert tuples(outdated_points(batches, events.union(events), job.spec, window), "current_value") == [(2,)]
+
+
 def test_configured_jobs_keep_apart_and_say_why_they_fail(spark, small_dir, tmp_path, events, receiver):
-    def spec(spec_id, what, column="institution_id"):
+    def spec(spec_id, what, column="institution_id", tags='{"a": [1]}'):
         dims = [{"label": "Bank", "column_name": column}]
-        naming = {"what": what, "ver": "2.1", "tags": '{"a": [1]}'}
+        naming = {"what": what, "ver": "2.1", "tags": tags}
         return {"spec_id": spec_id, "dims": dims, "timestamp_format": "", **naming}
 
     def run():
-        rows = [spec(1, "good"), spec(2, "blocked"), spec(3, "odd", "branch_id")]
+        rows = [spec(1, "good"), spec(2, "blocked"), spec(3, "odd", "branch_id"), spec(4, "deep", tags="[" * 200_000)]
         specs = small_frame(spark, rows, read_table(spark, small_dir, "metric_specs").schema)
         report = run_configured_jobs(specs, events, str(tmp_path), receiver.sender(), CLOCK)
         return tuples(report, "spec_id", "status", "reason")
@@ -146,11 +203,12 @@ def test_configured_jobs_keep_apart_and_say_why_they_fail(spark, small_dir, tmp_
         (1, "sent", None),
         (2, "stopped", "run 1 has batches that were not accepted; see its receipts"),
         (3, "refused", "dimension 1 names branch_id, which is not a bigint column"),
+        (4, "refused", "tags is not a JSON object"),
     ]
     assert {point["name"] for point in receiver.points()} == {f"ver=2%2E1.Bank={n}.what=good" for n in range(3)}
     assert receiver.points()[0]["tags"] == {"a": [1]}
 
     receiver.status_of = lambda request: 200
-    assert [status for _, status, _ in run()] == ["skipped", "sent", "refused"]
+    assert [status for _, status, _ in run()] == ["skipped", "sent", "refused", "refused"]
     assert len(receiver.points()) == 240
     assert [JobState(spark, f"{tmp_path}/spec-{n}").recorded_run_ids() for n in (1, 2, 3)] == [[1], [1], []]

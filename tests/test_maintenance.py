@@ -12,8 +12,10 @@ from metricroll.plans.merges import merge_catalogue, merge_hourly_counts, merge_
 from metricroll.plans.replay import replay
 from metricroll.queries import storage_sql
 from metricroll.queries.common import THREE_LOADS, TWO_LOADS, offers
+from metricroll.queries.runs import new_job
 from metricroll.sinks.csv_export import csv_export, read_csv_export
 from metricroll.sinks.tables import Table
+from metricroll.sources.archive import EventArchive
 from metricroll.spec import STANDARD_METRIC
 from metricroll.windows import HOUR
 from tests.helpers import assert_matches_sql, at, event, event_frame, tuples
@@ -31,6 +33,33 @@ def test_mirror_and_catalogue_ignore_the_order_and_repetition_of_loads(spark, od
     assert_matches_sql(catalogue.read(), storage_sql.SERIES_CATALOGUE_UPSERT, odd_dir)
 
 
+def test_a_small_load_leaves_most_of_the_mirror_alone(spark, medium_dir, tmp_path):
+    events, mirror, without_id = offers(spark, medium_dir), Table(spark, f"{tmp_path}/a"), Table(spark, f"{tmp_path}/b")
+    merge_mirror(mirror, without_id, events, 1)
+    before = set(mirror.folders())
+    merge_mirror(mirror, without_id, events.orderBy(F.desc("served_id")).limit(300), 2)
+    assert len(before) == mirror.ring_size and len(before - set(mirror.folders())) <= 2
+
+
+def test_an_archive_adds_each_load_once_and_a_job_reads_only_its_window_and_new_loads(spark, tmp_path):
+    archive = EventArchive(spark, f"{tmp_path}/archive")
+    history = [*[event("2024-01-05", 1)] * 400, event("2016-05-01", 2), event("2016-06-01", 2), event(None, 3)]
+    archive.add(event_frame(spark, history), 1)
+    old_folders = archive.table.folders()
+    assert sorted(folder.rpartition("=")[2] for folder in old_folders) == ["2016", "2024-01-05", "timeless"]
+    job = new_job(spark)
+    job.run(archive, at("2024-01-11"))
+
+    for _ in range(2):
+        archive.add(event_frame(spark, [event("2024-01-07 10:00", 1, served_date=None), event("2017-01-01", 4)]), 2)
+    assert archive.table.read().count() == 405 and set(old_folders) < set(archive.table.folders())
+    # A read of the first load would now fail.
+    for path in (path for folder in old_folders for path in Path(folder).glob("*.parquet")):
+        path.write_bytes(b"damaged on purpose")
+    (run,) = job.run(archive, at("2024-01-12"))
+    assert (run.n_points, run.value_total) == (3, 1)
+
+
 def test_repeating_a_merge_of_late_events_counts_nothing_twice(spark, odd_dir, tmp_path):
     loads = split_into_loads(offers(spark, odd_dir), TWO_LOADS)
     for load_no in (0, 0, 1, 1):

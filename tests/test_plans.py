@@ -5,17 +5,22 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricroll.operators.batching import batch_grid
 from metricroll.operators.counts import window_counts
+from metricroll.operators.dense import event_grid
 from metricroll.operators.encoding import decode_points
-from metricroll.queries import audits, rollups, sites
-from metricroll.queries.common import january_grid
+from metricroll.plans.job import DeliveryStopped
+from metricroll.queries import audits, rollups, runs, sites, storage
+from metricroll.queries.common import JANUARY, january_grid, offers
+from metricroll.sinks import outbox
 from metricroll.sources.event_lines import parse_event_lines
+from metricroll.sources.events import TableEvents
 from metricroll.sources.tables import read_table
 from metricroll.spec import STANDARD_METRIC
 from metricroll.windows import TimeWindow
-from tests.helpers import at, event, event_frame, final_plan
+from tests.helpers import RecordingReceiver, assert_each_series_rises, at, event, event_frame, final_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -50,22 +55,73 @@ def test_no_cross_join_and_no_python(spark, small_dir, query):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    plan = final_plan(rollups.dense_rollup(spark, small_dir))
-    assert "GreaterThanOrEqual(served_ts,2024-01-01T00:00), LessThan(served_ts,2024-01-31T00:00)" in plan
-    assert "GreaterThanOrEqual(served_date,2015-01-01)" in plan
+    source = TableEvents(offers(spark, small_dir))
+    plan = final_plan(source.tally(STANDARD_METRIC, JANUARY, source.progress(JANUARY)))
+    assert "GreaterThanOrEqual(served_ts,2024-01-01T00:00),LessThan(served_ts,2024-01-31T00:00)" in plan
+    assert "GreaterThanOrEqual(updated_ts,2024-01-31T00:00)" in plan
     assert "offer_id" not in plan
 
 
-def test_a_promise_about_dates_prunes_partitions_and_keeps_rows_without_a_date(spark, tmp_path):
-    dates = [None, date(2024, 1, 9), date(2024, 1, 10)]
-    rows = [*(event("2024-01-10", served_date=day) for day in dates), event("2024-01-20")]
-    event_frame(spark, rows).write.partitionBy("served_date").parquet(f"{tmp_path}/events")
+@pytest.mark.parametrize(
+    ("module", "query", "most_passes"),
+    [
+        (rollups, "dense_rollup", 1),
+        (rollups, "dense_rollup_calendar", 1),
+        (rollups, "dense_rollup_live_series", 1),
+        (storage, "staged_rollup_by_date", 1),
+        (runs, "wide_points_delivery", 1),
+        (runs, "incremental_runs", 5),
+    ],
+)
+def test_a_run_reads_the_events_once(spark, small_dir, monkeypatch, module, query, most_passes):
+    events, rows_read = offers(spark, small_dir), spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(module, "offers", lambda *_: events.where(count_row()))
+    getattr(module, query)(spark, small_dir).collect()
+    assert rows_read.value == most_passes * events.count()
+
+
+def test_counts_read_only_the_days_of_the_window_whatever_the_stored_dates_say(spark, tmp_path):
+    dates = [None, date(2019, 1, 9), date(2024, 1, 10)]
+    rows = event_frame(spark, [*(event("2024-01-10", served_date=day) for day in dates), event("2024-01-11")])
+    rows.withColumn("day", F.to_date("served_ts")).write.partitionBy("day").parquet(f"{tmp_path}/events")
     events = spark.read.parquet(f"{tmp_path}/events")
-    # A read of the far partition would now fail.
-    for path in tmp_path.glob("events/served_date=2024-01-20/*.parquet"):
+    # A read of the next day would now fail.
+    for path in tmp_path.glob("events/day=2024-01-11/*.parquet"):
         path.write_bytes(b"damaged on purpose")
-    window = TimeWindow(at("2024-01-10"), at("2024-01-11"))
-    assert window_counts(events, replace(STANDARD_METRIC, date_slack_days=1), window).first().value == 3
+    spec, window = replace(STANDARD_METRIC, day_column="day"), TimeWindow(at("2024-01-10"), at("2024-01-11"))
+    assert window_counts(events, spec, window).first().value == 3
+    assert tuples(event_grid(events, spec, window, catalogue=rows).points(), "value") == [(3,)]
+
+
+def test_an_export_neither_shuffles_nor_sorts_its_points(spark, small_dir):
+    above, generator, _ = final_plan(january_grid(spark, small_dir).points_in_order()).partition("Generate inline")
+    assert generator and not re.search("Exchange|Sort", above)
+
+
+def test_totals_unfold_no_point(spark, small_dir):
+    assert "Generate" not in final_plan(rollups.run_totals(spark, small_dir))
+
+
+def test_bodies_are_sent_from_where_they_lie_also_after_a_refusal(spark, small_dir, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "2k")
+    plans, http_sink = [], outbox.http_sink
+
+    def planned_sink(*args, **options):
+        sent = http_sink(*args, **options)
+        plans.append(sent._jdf.queryExecution().executedPlan().toString())
+        return sent
+
+    monkeypatch.setattr(outbox, "http_sink", planned_sink)
+    receiver = RecordingReceiver(tmp_path, lambda request: 503 if request.batch["batch_no"] == 40 else 200)
+    job = replace(runs.new_job(spark, batch_size=50), sender=receiver.sender(connections=3))
+    with pytest.raises(DeliveryStopped):
+        job.run(offers(spark, small_dir), runs.FIRST_CLOCK)
+    receiver.status_of = lambda request: 200
+    (run,) = job.resume(runs.FIRST_CLOCK)
+    assert_each_series_rises(receiver.points())
+    assert len(receiver.points()) == run.n_points
+    assert len(plans) == 2 and not any("Exchange" in plan.partition("FileScan")[0] for plan in plans)
 
 
 @pytest.mark.parametrize("query", [rollups.dense_rollup, rollups.metric_points_json])

@@ -9,12 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricroll.cli import main
-from metricroll.plans.merges import merge_catalogue
 from metricroll.plans.scheduled import run_from_settings, source_clock
 from metricroll.settings import Settings, SettingsError
 from metricroll.sinks.tables import Table
 from metricroll.sinks.transports import EchoTransport
-from metricroll.spec import STANDARD_METRIC
 from tests.helpers import RecordingReceiver, at, event, event_frame
 
 SECRET = "made-up-secret"
@@ -105,13 +103,20 @@ def test_a_warehouse_login_can_come_from_the_environment(spark, write_settings,
     assert SECRET not in repr(warehouse)
 
 
-@pytest.mark.parametrize("banks", [(5, 6, 7, 8, 9), (5, 6, 7, 9)], ids=["current", "behind"])
-def test_a_stored_catalogue_takes_the_place_of_history_and_loses_no_count(spark, tmp_path, write_settings, banks):
-    known = event_frame(spark, [event("2020-01-01", bank) for bank in banks])
-    merge_catalogue(Table(spark, f"{tmp_path}/known"), known, STANDARD_METRIC, 1)
-    path = write_settings("[table]", "[table]\ncatalogue_dir = {folder}/known")
+def test_a_job_can_read_an_archive_that_the_command_fills(spark, tmp_path, write_settings):
+    event_frame(spark, [event("2024-01-15"), event("2020-01-01", 2)]).write.parquet(f"{tmp_path}/load")
+    assert main(["archive", f"{tmp_path}/load", "--target", f"{tmp_path}/archive", "--load-no", "1"]) == 0
+    path = write_settings("{folder}/events", "{folder}/archive\nformat = archive")
     (run,) = run_from_settings(spark, path, CLOCK, dry_run=True)
-    assert (run.n_points, run.value_total) == (10, 2)
+    assert (run.n_points, run.value_total) == (2, 1)
+
+
+def test_a_command_gets_the_job_past_a_batch_that_is_refused_for_good(write_settings, capsys, monkeypatch):
+    monkeypatch.setattr(Settings, "transport", lambda _: EchoTransport(refuses=lambda _: True, refusal=400))
+    command = ["run", write_settings(), "--clock", str(CLOCK), "--limit", "ALL"]
+    assert [main(command), main([*command, "--quarantine", "400"]), main([*command[:-1], "5"])] == [1, 0, 2]
+    record = json.loads(capsys.readouterr().out)
+    assert (record["run_id"], record["lost_points"], record["lost_value"]) == (1, 4, 2)
 
 
 def test_a_job_can_read_a_stored_table(spark, tmp_path, write_settings):
@@ -158,6 +163,8 @@ def test_commands_on_a_window_touch_no_state(spark, tmp_path, write_settings, ca
     path = write_settings()
     assert main(["preview", path, *WINDOW, "--limit", "3"]) == 0
     assert capsys.readouterr().out.count("2024-01-15") == 3
+    assert main(["preview", path, *WINDOW, "--limit", "ALL"]) == 0
+    assert capsys.readouterr().out.count("2024-01-15") == 4
     assert main(["export", path, *WINDOW, "--target", f"{tmp_path}/csv"]) == 0
     assert list(Path(capsys.readouterr().out.strip()).glob("*.csv"))
     assert main(["replay", path, *WINDOW, "--target", f"{tmp_path}/points", "--as-of", str(CLOCK)]) == 0

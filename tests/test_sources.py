@@ -2,6 +2,7 @@ import json
 import math
 import re
 from datetime import UTC, datetime
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -10,20 +11,23 @@ from metricroll.cli import main
 from metricroll.plans.ingest import LineIngest
 from metricroll.plans.job import MetricJob
 from metricroll.plans.recovery import store_compacted_queues, store_decoded_points, store_staged_points
+from metricroll.plans.replay import replay
+from metricroll.plans.scheduled import count_from_settings, run_from_settings
 from metricroll.plans.state import JobState
-from metricroll.queries import common_sql, runs_sql, storage
+from metricroll.queries import common_sql, runs_sql, storage, storage_sql
 from metricroll.queries.common import JANUARY, STAND_IN, offers, received_points
-from metricroll.queries.runs import FIRST_CLOCK
+from metricroll.queries.runs import FIRST_CLOCK, LATE_CLOCK, new_settings
 from metricroll.schema import EVENT_SCHEMA, SchemaError
 from metricroll.sinks.tables import Table
+from metricroll.sinks.transports import EchoTransport
 from metricroll.sources.events import WarehouseEvents
 from metricroll.sources.staged_rows import STANDARD_LABELS
 from metricroll.sources.tables import read_table
 from metricroll.sources.text_files import read_lines
-from metricroll.sources.warehouse import Warehouse, jdbc_scan
+from metricroll.sources.warehouse import Warehouse, WarehouseTable
 from metricroll.spec import STANDARD_METRIC, Dimension, MetricSpec
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, final_plan, tuples
+from tests.helpers import assert_matches_sql, at, final_plan, tuples
 
 GOOD_LINE = "{},2024-01-05 10:00:00,2024-01-05" + ",1" * 12 + ","
 
@@ -40,7 +44,7 @@ def warehouse(spark, odd_dir, tmp_path_factory):
 
 
 def test_slices_fetch_each_row_of_the_window_once(spark, odd_dir, warehouse):
-    fetched = jdbc_scan(spark, warehouse, STANDARD_METRIC, JANUARY)
+    fetched = WarehouseTable(spark, warehouse, STANDARD_METRIC).scan(JANUARY)
     assert fetched.rdd.getNumPartitions() == 7
     assert_matches_sql(fetched, f"FROM offers_served WHERE {common_sql.JANUARY}", odd_dir)
     assert final_plan(fetched).count("*GreaterThanOrEqual(SERVED_TS") == 7
@@ -53,9 +57,49 @@ def test_a_job_on_the_warehouse_ships_what_one_on_the_table_does(spark, odd_dir,
     assert_matches_sql(received_points(job.state.receipts()), runs_sql.FIRST_RUN_DELIVERY, odd_dir)
 
 
+def warehouse_settings(spark, warehouse):
+    login = f"user = {warehouse.user}\npassword = {warehouse.password}\nread_timeout = 60\ntls = no"
+    return new_settings(spark, f"[warehouse]\nurl = {warehouse.url}\ntable = {warehouse.table}\n{login}")
+
+
+def test_the_warehouse_of_a_settings_file_returns_one_row_per_hour_and_series(spark, odd_dir, warehouse):
+    counts = count_from_settings(spark, warehouse_settings(spark, warehouse)[0], JANUARY)
+    expected = f"""
+        SELECT {common_sql.HOUR} AS hour, {common_sql.SERIES}, count(*) AS n_rows, count(served_id) AS value,
+               max(served_ts) AS last_time
+        FROM offers_served WHERE {common_sql.JANUARY} GROUP BY ALL
+    """
+    assert_matches_sql(counts, expected, odd_dir)
+    assert not re.search("Aggregate|made-up", final_plan(counts))
+
+
+def test_a_settings_file_ships_the_wide_layout_from_a_warehouse(spark, odd_dir, warehouse, tmp_path):
+    standard, state = warehouse_settings(spark, warehouse)
+    wide = tmp_path / "wide.ini"
+    wide.write_text(Path(standard.removeprefix("file:")).read_text().replace("[metric]", "[metric]\nlayout = wide"))
+    run_from_settings(spark, str(wide), at("2024-01-10"), transport=EchoTransport())
+    run_from_settings(spark, str(wide), LATE_CLOCK, limit="all", transport=EchoTransport())
+    assert_matches_sql(received_points(state.receipts()), runs_sql.WIDE_POINTS_DELIVERY, odd_dir)
+
+
+def test_later_runs_and_replays_count_in_the_warehouse_too(spark, odd_dir, warehouse, tmp_path):
+    source, points = WarehouseEvents(spark, warehouse), Table(spark, f"{tmp_path}/points")
+    job = MetricJob(STANDARD_METRIC, JobState(spark, f"{tmp_path}/state"), STAND_IN)
+    job.state.pointer.advance(at("2024-01-11 11:00"))
+    for clock in (at("2024-01-18"), FIRST_CLOCK):
+        job.run(source, clock)
+    assert_matches_sql(received_points(job.state.receipts()), runs_sql.FIRST_RUN_DELIVERY, odd_dir)
+
+    end, as_of = at("2024-01-25 11:00"), at("2024-01-29 11:05")
+    replay(points, source, STANDARD_METRIC, JANUARY.start, end, as_of)
+    assert_matches_sql(points.read(), storage_sql.REPLAY_WINDOW, odd_dir)
+    plan = final_plan(source.as_it_stood(STANDARD_METRIC, end, as_of).tally(STANDARD_METRIC, JANUARY, {}))
+    assert plan.count("JDBCRelation") == plan.count("GROUP BY") == 8
+
+
 def test_a_warehouse_table_without_a_needed_column_is_refused(spark, warehouse):
     with pytest.raises(SchemaError, match="branch_id is missing"):
-        jdbc_scan(spark, warehouse, MetricSpec((Dimension("Branch", "branch_id"),)), JANUARY)
+        WarehouseTable(spark, warehouse, MetricSpec((Dimension("Branch", "branch_id"),)))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, set_conf):

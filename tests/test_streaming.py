@@ -12,6 +12,7 @@ from metricroll.sources.tables import follow_folder, read_table
 from metricroll.spec import STANDARD_METRIC
 from metricroll.streaming import delivery, runner, running_counts, series
 from metricroll.streaming.closed_hours import closed_counts, closed_distinct_counts
+from metricroll.streaming.delivery import DeliveryStream
 from metricroll.streaming.runner import StreamHome
 from tests.helpers import (
     RecordingReceiver,
@@ -117,10 +118,9 @@ def test_delivery_goes_on_after_a_refusal_without_resending_or_recording_twice(s
     receiver = RecordingReceiver(tmp_path / "got", lambda request: 500 if request.batch["batch_no"] == 1 else 200)
     state = JobState(spark, str(tmp_path / "state"))
     job = MetricJob(STANDARD_METRIC, state, receiver.sender(), shards=1, batch_size=2)
-    known = event_frame(spark, [event(None, 1), event(None, 2)])
 
     def run(stream):
-        delivery.dense_delivery(stream, lambda: known, job, home, at("2024-01-01"), lag_hours=1).awaitTermination()
+        DeliveryStream(job, home, at("2024-01-01"), lag_hours=1).follow(stream).awaitTermination()
 
     closed = [event("2023-12-31"), event("2024-01-01 00:10"), event("2024-01-01 02:10", 2)]
     stream = arrive([*closed, event("2024-01-01 04:00")])
@@ -133,7 +133,36 @@ def test_delivery_goes_on_after_a_refusal_without_resending_or_recording_twice(s
     run(arrive([event("2024-01-01 04:30"), event("2024-01-01 09:00")]))
     assert_each_series_rises(receiver.points())
     assert [point["value"] for point in receiver.points()] == [1, 0, 0, 1, 2, 0]
-    assert tuples(state.run_ledger(), "run_id", F.hour("window_from"), F.hour("window_to")) == [(1, 0, 3), (2, 3, 5)]
+    assert tuples(state.run_ledger(), "run_id", F.hour("window_from"), F.hour("window_to")) == [(1, 0, 3), (2, 3, 8)]
+
+
+def test_a_stream_accounts_for_every_row_whatever_its_start_and_however_often_it_fails(spark, tmp_path, home, arrive):
+    receiver = RecordingReceiver(tmp_path / "got")
+    job = MetricJob(STANDARD_METRIC, JobState(spark, str(tmp_path / "state")), receiver.sender(), max_run_hours=24)
+    job.state.pointer.advance(at("2024-01-01"))
+    job.state.catalogue(job.spec).extend(event_frame(spark, [event(None, 9)]))
+    stream = DeliveryStream(job, home, start=at("2024-01-02"), lag_hours=1, clock=lambda: at("2024-02-01"))
+
+    def run(*rows):
+        events = arrive(list(rows))
+        run_with_a_failure_after_every_write(lambda: stream.follow(events))
+
+    run(event("2024-01-01 05:00", 1), event("2024-01-01 05:00", 2), event("2024-01-02 03:00"), event("2099-01-01"))
+    run(event("2024-01-01 05:30", 3), event("2024-01-01 05:30", 3), event(None), event("2024-01-02 09:00"))
+    assert stream.left_out() == (2, 2)
+    assert tuples(home.table(running_counts.QUARANTINE).read(), "served_ts") == [(None,), (at("2099-01-01"),)]
+    assert tuples(job.state.run_ledger(), "window_from", "window_to", "n_points", "value_total") == [
+        (at("2024-01-01"), at("2024-01-02"), 3, 2),
+        (at("2024-01-02"), at("2024-01-02 02:00"), 0, 0),
+        (at("2024-01-02 02:00"), at("2024-01-02 08:00"), 4, 1),
+    ]
+    assert len(receiver.points()) == 7
+
+
+def test_a_stream_needs_a_pointer_or_a_start(spark, tmp_path, home, arrive):
+    job = MetricJob(STANDARD_METRIC, JobState(spark, str(tmp_path / "state")), RecordingReceiver(tmp_path).sender())
+    with pytest.raises(ValueError, match="needs a start"):
+        DeliveryStream(job, home).follow(arrive([]))
 
 
 def test_a_silence_is_raised_once_before_the_series_returns_and_then_closed(home, arrive):
