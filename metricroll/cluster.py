@@ -19,6 +19,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By default, Spark cuts files into no smaller pieces.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def session_builder(app_name: str = "metricroll") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and sizing are left to ``spark-submit``."""
@@ -73,15 +76,16 @@ def parallelism(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """A scan that is about to be parsed, on all cores. It is shuffled only if it is too small to have a split each."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if n_bytes < cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The application's folder under ``spark.checkpoint.dir``. Only a single machine may do without it."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and not is_local(spark):
+        if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="metricroll-"))
     return context.getCheckpointDir()
