@@ -12,13 +12,14 @@ and lets only those trees meet that can hold a link. No step loses one:
 4. A meeting builds a signature tree for each side and walks the two together. It returns the number of links of each
    set and a spanning forest, never the pairs.
 
-A large group of *different* near copies fills many tiles, whose meetings are spread over all tasks. Their number grows
-with the square of the tiles, as does the number of links to be counted.
+A large group of *different* near copies fills many tiles, whose meetings are spread over all tasks. If links are to be
+counted, the meetings grow with the square of the tiles, as the links do. If only the groups are wanted, tiles that a
+first round has connected do not meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -40,14 +41,18 @@ from metricroll.llm.sketch import BLOCK_BYTES, Blocks, answers
 TILE_SHINGLES = 1 << 17
 # A set takes at least this much of a tile, which bounds the sets in a tile and so the pairs in a meeting.
 LEAST_WEIGHT = 128
+# A first round pays once more tiles than this share a rare shingle.
+CROWDED_TILES = 8
 
 _KINDS = "kind binary, size long, shared array<long>, members array<struct<doc_id: long, text_hash: long>>"
+_SIMILAR_TOGETHER = ("min_hash", "size", "kind")
 
 
 def find_near_copies(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
@@ -56,32 +61,33 @@ def find_near_copies(
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer than ``shingle_words`` words is one
     shingle. Shingles are compared by 64-bit hashes, and the threshold in whole numbers, so a tie links.
 
-    Returns one row per input row: ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links`` to other rows, and
-    ``component_id``, the smallest id that links lead to, its own included. A null text or one without words has no
-    shingles and no links. Repeated rows link like any copies. A row with a null id links too, but names a component
-    only if that has no other id. Other columns are ignored.
+    Returns one row per input row: ``doc_id``, ``text_hash``, ``n_shingles``, with ``count_links`` its ``n_links`` to
+    other rows, and ``component_id``, the smallest id that links lead to, its own included. A null text or one without
+    words has no shingles and no links. Repeated rows link like any copies. A row with a null id links too, but names a
+    component only if that has no other id. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select("key.*", "text")
     kinds = materialize(_local_kinds(Blocks.deal(texts, block_bytes), shingle_words, ratio))
-    sets = materialize(_tiled_sets(kinds, tile_shingles))
-    links = materialize(_hold_meetings(sets, ratio))
+    sets = _cut_into_tiles(_distinct_sets(kinds), _SIMILAR_TOGETHER, tile_shingles)
+    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    links = _all_links(sets, ratio) if count_links else _connecting_links(sets, ratio, tile_shingles)
 
     rows = kinds.drop("shared").join(_outcomes(sets, links, ratio), "kind", "left").select("*", F.inline("members"))
     return rows.select(
         "doc_id",
         "text_hash",
         F.col("size").alias("n_shingles"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         F.coalesce("component_id", "doc_id").alias("component_id"),
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of ``find_near_copies``, unchanged and once."""
-    groups = find_near_copies(docs, shingle_words, threshold)
+    groups = find_near_copies(docs, shingle_words, threshold, count_links=False)
     return keep_documents(docs, groups.where("doc_id <=> component_id"))
 
 
@@ -130,9 +136,9 @@ def _local_kinds(blocks: Blocks, shingle_words: int, ratio: Fraction) -> DataFra
     return blocks.visit(estimates, sort_into_kinds, _KINDS)
 
 
-def _tiled_sets(kinds: DataFrame, tile_shingles: int) -> DataFrame:
-    """A row per kind that may have links, with a ``node`` number and a ``tile``."""
-    sets = (
+def _distinct_sets(kinds: DataFrame) -> DataFrame:
+    """A row per kind that may have links."""
+    return (
         kinds.where(F.size("shared") > 0)
         .groupBy("kind", "size")
         .agg(
@@ -143,39 +149,74 @@ def _tiled_sets(kinds: DataFrame, tile_shingles: int) -> DataFrame:
         .withColumn("min_hash", F.array_min("shared"))
     )
 
+
+def _cut_into_tiles(sets: DataFrame, order: Sequence[str], tile_shingles: int) -> DataFrame:
+    """Add a ``tile`` that is the same for consecutive sets up to a weight. A heavier set has a tile of its own."""
+
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node = tile = TaskContext.get().partitionId() << 32
-        load = 0
+        tile, load = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            nodes, tiles = np.arange(node, node + len(batch)), []
+            tiles = []
             for weight in np.maximum(pc.list_value_length(batch["shared"]).to_numpy(), LEAST_WEIGHT).tolist():
-                if load + weight > tile_shingles:
-                    tile, load = node, 0
+                tile, load = (tile, load + weight) if load + weight <= tile_shingles else (tile + 1, weight)
                 tiles.append(tile)
-                node, load = node + 1, load + weight
-            yield batch.append_column("node", pa.array(nodes)).append_column("tile", pa.array(tiles, pa.int64()))
+            yield batch.append_column("tile", pa.array(tiles, pa.int64()))
 
-    order = ["min_hash", "size", "kind"]
-    schema = StructType(sets.schema.fields[:]).add("node", "long").add("tile", "long")
+    schema = StructType(sets.schema.fields[:]).add("tile", "long")
     return sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(number, schema)
 
 
+def _all_links(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The outcome of meetings that find every link exactly once."""
+    holders = _holders(sets, "node", ratio)
+    return _hold_meetings(sets, _visits(holders, holders, ratio), ratio)
+
+
+def _connecting_links(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> DataFrame:
+    """The outcome of meetings that connect all that ``_all_links`` does.
+
+    In a crowd, each tile first meets only the first with the same shingle. The sets are then tiled anew, by what that
+    has connected, and a second round leaves out the meetings within one component.
+    """
+    holders = _holders(sets, "node", ratio)
+    spread = holders.groupBy("shingle").agg(F.count("*").alias("n_tiles"), F.min("tile").alias("tile"))
+    if spread.where(F.col("n_tiles") > CROWDED_TILES).isEmpty():
+        return _hold_meetings(sets, _visits(holders, holders, ratio), ratio)
+
+    firsts = holders.join(spread, ["shingle", "tile"], "left_semi")
+    visits = _visits(holders, firsts, ratio).union(_visits(firsts, holders, ratio)).distinct()
+    links = _hold_meetings(sets, visits, ratio)
+    labelled = sets.drop("tile").join(_labels(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sets = materialize(_cut_into_tiles(labelled, ["label", *_SIMILAR_TOGETHER], tile_shingles))
+    holders = _holders(sets, "label", ratio)
+    return links.union(_hold_meetings(sets, _visits_across_labels(holders, ratio), ratio))
+
+
 def _reaches(overlap: Column, union: Column, ratio: Fraction) -> Column:
     return overlap.cast("long") * ratio.denominator >= union * ratio.numerator
 
 
-def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``node`` with each other tile, its ``host``, where sets of a fitting size share a rare shingle."""
+def _holders(sets: DataFrame, label: str, ratio: Fraction) -> DataFrame:
+    """Per tile and ``shingle``: the ``nodes`` that have it among their rarest, their sizes, and any common label."""
     least_overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
     prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
-    holders = materialize(
-        sets.select("node", "tile", "size", F.explode(prefix).alias("shingle"))
+    return materialize(
+        sets.withColumn("shingle", F.explode(prefix))
         .groupBy("shingle", "tile")
-        .agg(F.collect_list("node").alias("nodes"), F.min("size").alias("least"), F.max("size").alias("greatest"))
+        .agg(
+            F.collect_list("node").alias("nodes"),
+            F.min("size").alias("least"),
+            F.max("size").alias("greatest"),
+            F.when(F.min(label) == F.max(label), F.min(label)).alias("label"),
+        )
     )
-    hosts = holders.drop("nodes").toDF("shingle", "host", "host_least", "host_greatest")
+
+
+def _visits(guests: DataFrame, hosts: DataFrame, ratio: Fraction, on: Sequence[str] = ("shingle",)) -> DataFrame:
+    """Each ``node`` with each other tile, its ``host``, where sets of a fitting size share a rare shingle."""
+    hosts = hosts.select(*on, "tile", "least", "greatest").toDF(*on, "host", "host_least", "host_greatest")
     return (
-        holders.join(hosts, "shingle")
+        guests.join(hosts, list(on))
         .where(F.col("tile") != F.col("host"))
         .where(_reaches(F.col("greatest"), F.col("host_least"), ratio))
         .where(_reaches(F.col("host_greatest"), F.col("least"), ratio))
@@ -185,7 +226,15 @@ def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _hold_meetings(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _visits_across_labels(holders: DataFrame, ratio: Fraction) -> DataFrame:
+    """``_visits`` between holders with different labels. Those with the same one are never even paired."""
+    holders = holders.withColumn("side", F.struct("label", F.when(F.isnull("label"), F.col("tile")).alias("mixed")))
+    sides = holders.select("shingle", "side").distinct()
+    guests = holders.withColumnRenamed("side", "own").join(sides, "shingle").where("own != side")
+    return _visits(guests, holders, ratio, on=("shingle", "side"))
+
+
+def _hold_meetings(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
     """A row per meeting and ``node`` with links there: their number, counted in documents, and its ``root`` there."""
 
     def meet(tiles: tuple[pa.Scalar, ...], guests: pa.Table) -> pa.Table:
@@ -198,9 +247,9 @@ def _hold_meetings(sets: DataFrame, ratio: Fraction) -> DataFrame:
         return pa.table({"node": nodes, "root": least[group], "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
     guests = sets.select("node", "tile", "size", "n_members", "shared")
-    guests = guests.withColumn("host", F.col("tile")).unionByName(guests.join(_visits(sets, ratio), "node"))
+    guests = guests.withColumn("host", F.col("tile")).unionByName(guests.join(visits, "node"))
     meetings = guests.withColumns({"low": F.least("tile", "host"), "high": F.greatest("tile", "host")})
-    return meetings.groupBy("low", "high").applyInArrow(meet, "node long, root long, n_links long")
+    return materialize(meetings.groupBy("low", "high").applyInArrow(meet, "node long, root long, n_links long"))
 
 
 def _linked_guests(guests: pa.Table, low: int, high: int, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -219,9 +268,12 @@ def _linked_guests(guests: pa.Table, low: int, high: int, ratio: Fraction) -> tu
     return a, b + n_left
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != root").select("node", "root").toDF("a", "b"))
+
+
 def _outcomes(sets: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:
     """``n_links`` and ``component_id`` for the documents of each ``kind`` that has any link."""
-    labels = connected_components(links.where("node != root").select("node", "root").toDF("a", "b"))
     outside = links.groupBy("node").agg(F.sum("n_links").alias("outside"))
     # Two documents of one kind overlap in exactly their shared shingles.
     alike = _reaches(F.size("shared"), 2 * F.col("size") - F.size("shared"), ratio)
@@ -229,7 +281,7 @@ def _outcomes(sets: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:
     linked = materialize(
         sets.select("node", "kind", "least_id", inside.alias("inside"))
         .join(outside, "node", "left")
-        .join(labels, "node", "left")
+        .join(_labels(links), "node", "left")
         .selectExpr("kind", "least_id", "coalesce(label, node) AS label", "inside + coalesce(outside, 0) AS n_links")
         .where("n_links > 0")
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from metricroll.cluster import small_frame
-from metricroll.llm import queries, signature_tree
+from metricroll.llm import near_copies, queries, signature_tree
 from metricroll.llm.components import connected_components, local_roots
 from metricroll.llm.near_copies import drop_near_copies, find_near_copies
 from tests.helpers import tuples
@@ -60,6 +60,22 @@ def test_no_link_is_lost_between_small_blocks_and_tiles(spark, width, percent):
     assert tuples(found, *COLUMNS) == all_pairs(rows, width, percent)
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    found = find_near_copies(documents(spark, crowded_rows()), 3, 0.9, count_links=False, tile_shingles=500)
+    expected = [(doc_id, size, group) for doc_id, size, _, group in all_pairs(crowded_rows(), 3, 90)]
+    assert tuples(found.drop("text_hash")) == expected
+
+
+def test_the_tiles_of_one_large_group_do_not_all_meet(spark, monkeypatch):
+    n_visits, hold = [], near_copies._hold_meetings
+    monkeypatch.setattr(near_copies, "_hold_meetings", lambda *args: n_visits.append(args[1].count()) or hold(*args))
+    base = prose("base", 400).split()
+    rows = [(n, " ".join([*base[: 3 * n], f"own{n}", *base[3 * n + 1 :]])) for n in range(120)]
+    found = find_near_copies(documents(spark, rows), count_links=False, tile_shingles=1)
+    assert set(tuples(found, "component_id")) == {(0,)}
+    assert n_visits[0] < 120 * 119 / 10 and n_visits[1] == 0
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     tie = prose("tie", 12).split()
     rows = [*odd_rows(), (20, " ".join(tie)), (21, " ".join(tie[:-1])), (22, " ".join(tie[:-2]))]
