@@ -18,9 +18,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import pre_tokenizers
 
 from metricroll.llm.arrays import binary_array, code_points, flat_bytes, list_array, offsets_of, ranges, text_slices
 from metricroll.llm.columns import text_or_empty
@@ -30,8 +30,9 @@ SLICE_BYTES = 1 << 21
 SHORT_FRAGMENT_BYTES = 48
 
 _NO_MERGE = np.iinfo(np.int32).max
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CHARACTER_CLASS = regex.compile(r"(\p{L})|(\p{N})|(\s)")
+# One character of each class that the split pattern knows: white space, letters, numbers and all others.
+_CLASS_EXAMPLES = "\na1!"
+_SPACE = 0
 # The endings that the split pattern keeps together with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -199,6 +200,13 @@ def _byte_alphabet() -> dict[int, int]:
     return dict(zip(printable, printable)) | dict(enumerate(others, 256))
 
 
+def _character_class(character: str) -> int:
+    """What is a letter changes with the version of Unicode, so the ``tokenizers`` library is asked for its view."""
+    splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    joins = (len(splitter.pre_tokenize_str(example + character)) == 1 for example in _CLASS_EXAMPLES)
+    return list(joins).index(True)
+
+
 def _pattern_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mark the byte offsets at which the byte-level split pattern cuts the texts between ``bounds``.
 
@@ -208,8 +216,7 @@ def _pattern_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     points, first_bytes = code_points(data)
     class_of = np.zeros(int(points.max(initial=0)) + 1, np.uint8)
     for point in {*range(min(128, len(class_of))), *np.unique(points[points > 127]).tolist()}:
-        match = _CHARACTER_CLASS.match(chr(point))
-        class_of[point] = match.lastindex if match else _OTHER
+        class_of[point] = _character_class(chr(point))
     classes = class_of.take(points)
     is_bound = np.zeros(len(points) + 1, bool)
     is_bound[np.searchsorted(first_bytes, bounds)] = True

@@ -50,6 +50,10 @@ def test_long_fragments_and_added_tokens_across_texts(codec, library):
     assert_encodes_alike(codec, library, [letters, *runs, "<|endof", "text|>", " <|endoftext|><|endoftext|>'s"])
 
 
+def test_characters_of_recent_unicode_versions_are_classed_like_the_library(codec, library):
+    assert_encodes_alike(codec, library, [f"{chr(point)}'s" for point in (0x88F, 0x1C89, 0x10D40, 0x2EBF0, 0x323B0)])
+
+
 def test_no_token_spans_a_forced_cut(codec, library):
     text = "qzxjvkwq 漢字かな Überraschung"
     forced = np.flatnonzero(codec.forced_cuts(np.frombuffer(text.encode(), np.uint8))) + 1
