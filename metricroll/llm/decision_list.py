@@ -19,6 +19,8 @@ from metricroll.cluster import materialize
 
 # A histogram bin spans about 4% of its value. Thresholds lie halfway between the values of two bins.
 BINS_PER_DOUBLING = 16
+# About what it takes to name a feature, a side and a threshold. A rule must gain more than its conditions cost.
+BITS_PER_CONDITION = 10
 
 
 @dataclass(frozen=True)
@@ -63,29 +65,30 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return case
 
 
-def learn_rules(
-    examples: DataFrame, features: Sequence[str], target: str, least_support: int = 2, least_precision: float = 0.8
-) -> list[Rule]:
+def learn_rules(examples: DataFrame, features: Sequence[str], target: str, least_precision: float = 0.8) -> list[Rule]:
     """Rules that pick out the rows whose boolean ``target`` is true. Rows where it is null are ignored.
 
-    Learning ends with the first rule that, among the rows still uncovered, has fewer than ``least_support`` true ones
-    or a thousandth of all true ones, is right less often than ``least_precision``, or is mostly wrong on its pruning
-    rows.
+    Learning ends with the first rule that, among the rows still uncovered, is right less often than
+    ``least_precision``, is mostly wrong on its pruning rows, covers under a thousandth of all true rows, or gains fewer
+    bits than it costs. So labels without a pattern give no rules.
     """
     values = [F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in features]
     rows = examples.where(F.col(target).isNotNull()).select(*values, F.col(target).alias("_target"))
     rows = materialize(rows.withColumn("_prunes", F.pmod(F.xxhash64(*features), F.lit(3)) == 0).hint("rebalance"))
-    uncovered = rows.where("_target").count()
-    least_support = max(least_support, uncovered // 1000, 1)
+    n_rows, n_true = rows.agg(F.count("*"), F.count_if("_target")).first()
+    least_hits = n_true // 1000 + 1
 
     rules: list[Rule] = []
-    while uncovered >= least_support and (grown := _grow(rows.where("NOT _prunes"), features)).conditions:
+    while n_true >= least_hits and (grown := _grow(rows.where("NOT _prunes"), features)).conditions:
         rule, tally = _prune(grown, rows)
-        too_weak = tally.hits < max(least_support, least_precision * (tally.hits + tally.misses))
-        if too_weak or tally.pruning_misses > tally.pruning_hits:
+        precision = tally.hits / (tally.hits + tally.misses)
+        pays = tally.hits * math.log2(precision * n_rows / n_true) >= BITS_PER_CONDITION * len(rule.conditions)
+        if not pays or precision < least_precision or tally.hits < least_hits:
+            break
+        if tally.pruning_misses > tally.pruning_hits:
             break
         rules.append(rule)
-        rows, uncovered = rows.where(~rule.holds()), uncovered - tally.hits
+        rows, n_rows, n_true = rows.where(~rule.holds()), n_rows - tally.hits - tally.misses, n_true - tally.hits
     return rules
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricroll.cluster import materialize
-from metricroll.llm.columns import document_key, keep_documents, text_or_empty, with_fields
+from metricroll.llm.columns import document_key, text_or_empty, with_fields
 from metricroll.llm.decision_list import Rule, first_match, learn_rules
 from metricroll.llm.text_statistics import text_statistics
 
@@ -72,5 +72,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, unchanged; of repeated rows, one."""
-    return keep_documents(docs, judge_quality(docs, labels).where("kept"))
+    """The rows that ``judge_quality`` keeps, unchanged. Once the rules are learned, this is a plain filter."""
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    rules = learn_quality_rules(measure_documents(labelled), labels)
+    measured = measure_documents(docs.select(F.struct("*").alias("row"), "text"))
+    return apply_quality_rules(measured, rules).where("kept").select("row.*")

@@ -67,9 +67,10 @@ def test_planted_conjunctions_are_learned_despite_noise_and_nulls(spark):
         features = {"x": x, "y": y, "z": z, "other": other if other > 0 else None}
         rows.append({**features, "truth": truth, "bad": truth != (chance > 0.98)})
     examples = small_frame(spark, rows, "x double, y double, z double, other double, truth boolean, bad boolean")
-    rules = learn_rules(examples, ["x", "y", "z", "other"], "bad", least_support=20)
+    rules = learn_rules(examples, ["x", "y", "z", "other"], "bad")
     assert 2 <= len(rules) <= 4 and all(len(rule.conditions) <= 4 for rule in rules)
     assert examples.where(first_match(rules).isNotNull() != F.col("truth")).count() < 80
+    assert learn_rules(examples.limit(300), ["other"], "bad") == []
 
 
 def test_the_first_rule_that_holds_is_named(spark):
@@ -84,6 +85,6 @@ def test_dropping_with_odd_labels_no_labels_and_no_documents(spark):
     docs = documents(spark, [*rows, rows[0], (None, prose("x", 60)), (40, None)], clashing=True)
     rated = [*((n, int(n < 20)) for n in range(5, 28)), (5, 0), (6, None), (None, 0)]
     kept = drop_low_quality(docs, labels(spark, rated))
-    assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(None,), *((n,) for n in range(20))]
-    assert drop_low_quality(docs, labels(spark, [])).count() == 31
+    assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(n,) for n in (None, 0, *range(20))]
+    assert drop_low_quality(docs, labels(spark, [])).count() == 32
     assert drop_low_quality(documents(spark, []), labels(spark, [(1, 0)])).count() == 0
