@@ -21,7 +21,6 @@ from metricroll.llm.arrays import code_points, flat_bytes, mix, owners, text_sli
 from metricroll.llm.columns import text_or_empty, with_fields
 
 UNDETERMINED = "und"
-DIMENSIONS = 2048
 # An n-gram is kept as one number, with 21 bits for each code point.
 GRAM_LETTERS = 3
 
@@ -41,7 +40,7 @@ class LanguageProfiles:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The nearest language of each text, and the cosine with it."""
-        vectors = bundle(*count_grams(texts, np.arange(len(texts))), len(texts))
+        vectors = bundle(*count_grams(texts, np.arange(len(texts))), len(texts), self.prototypes.shape[1])
         cosines = _unit_rows(vectors) @ _unit_rows(self.prototypes).T
         nearest = cosines.argmax(axis=1) if self.languages else np.zeros(len(texts), int)
         nearest[~vectors.any(axis=1)] = len(self.languages)
@@ -49,11 +48,14 @@ class LanguageProfiles:
         return pa.StructArray.from_arrays([names, cosines.max(axis=1, initial=0).round(9)], ["lang_pred", "score"])
 
 
-def learn_profiles(docs: DataFrame) -> LanguageProfiles:
+def learn_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
     """Learn from ``text`` and ``lang`` of all rows. Rows without a language or without letters teach nothing.
 
-    Spark adds up the n-grams of each language and bundles them, so only the prototypes reach the caller.
+    Spark adds up the n-grams of each language and bundles them, so only the prototypes reach the caller. More
+    ``dimensions`` tell more languages apart, at a cost in proportion.
     """
+    if dimensions % 64 or not 0 < dimensions <= 1 << 20:
+        raise ValueError(f"dimensions must be a multiple of 64 up to a million, got {dimensions}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +68,7 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
         for batch in batches:
             languages = batch["lang"].dictionary_encode()
             entries = (column.to_numpy() for column in (languages.indices, batch["gram"], batch["n"]))
-            vectors = bundle(*entries, len(languages.dictionary))
+            vectors = bundle(*entries, len(languages.dictionary), dimensions)
             language, place = np.indices(vectors.shape).reshape(2, -1)
             yield pa.record_batch({"lang": languages.dictionary.take(language), "place": place, "x": vectors.ravel()})
 
@@ -76,7 +78,7 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
     parts = totals.mapInArrow(add_up, "lang string, place long, x double")
     sums = parts.groupBy("lang", "place").agg(F.sum("x").alias("x"))
     table = sums.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
-    return LanguageProfiles(tuple(table["lang"].unique().to_pylist()), table["x"].to_numpy().reshape(-1, DIMENSIONS))
+    return LanguageProfiles(tuple(table["lang"].unique().to_pylist()), table["x"].to_numpy().reshape(-1, dimensions))
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -122,22 +124,22 @@ def count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys >> 32, distinct.dictionary.to_numpy()[keys & 0xFFFFFFFF], counts
 
 
-def letter_vectors(points: np.ndarray) -> np.ndarray:
+def letter_vectors(points: np.ndarray, dimensions: int) -> np.ndarray:
     """The random vector of each code point, packed: a set bit is -1 and a clear bit +1."""
-    seeds = points.astype(np.int64)[:, None] << 16 | np.arange(1, DIMENSIONS // 64 + 1)
+    seeds = points.astype(np.int64)[:, None] << 16 | np.arange(1, dimensions // 64 + 1)
     return mix(mix(seeds)).astype("<u8").view(np.uint8)
 
 
-def gram_vectors(grams: np.ndarray) -> np.ndarray:
+def gram_vectors(grams: np.ndarray, dimensions: int) -> np.ndarray:
     """The vector of each n-gram. On packed vectors a product is an XOR, and one rotation moves them by a byte."""
-    bound = np.zeros((len(grams), DIMENSIONS // 8), np.uint8)
+    bound = np.zeros((len(grams), dimensions // 8), np.uint8)
     for distance in range(GRAM_LETTERS):
         letters, letter = np.unique(grams >> distance * _POINT_BITS & (1 << _POINT_BITS) - 1, return_inverse=True)
-        bound ^= np.roll(letter_vectors(letters), distance, axis=1)[letter]
+        bound ^= np.roll(letter_vectors(letters, dimensions), distance, axis=1)[letter]
     return bound
 
 
-def bundle(group: np.ndarray, gram: np.ndarray, count: np.ndarray, n_groups: int) -> np.ndarray:
+def bundle(group: np.ndarray, gram: np.ndarray, count: np.ndarray, n_groups: int, dimensions: int) -> np.ndarray:
     """Per group, the sum of its n-grams' vectors.
 
     An n-gram weighs as the root of its count, or the few commonest would decide alone. Weights are whole numbers, so
@@ -146,9 +148,10 @@ def bundle(group: np.ndarray, gram: np.ndarray, count: np.ndarray, n_groups: int
     order = np.argsort(gram)
     grams, column = np.unique(gram[order], return_inverse=True)
     group, weight = group[order], np.rint(4 * np.sqrt(count[order]))
-    minus = np.zeros((n_groups, DIMENSIONS))
+    minus = np.zeros((n_groups, dimensions))
     for start in range(0, len(grams), _GRAMS_PER_STEP):
-        bits = np.unpackbits(gram_vectors(grams[start : start + _GRAMS_PER_STEP]), axis=1).astype(np.float32)
+        packed = gram_vectors(grams[start : start + _GRAMS_PER_STEP], dimensions)
+        bits = np.unpackbits(packed, axis=1).astype(np.float32)
         entries = slice(*np.searchsorted(column, [start, start + _GRAMS_PER_STEP]))
         weights = np.zeros((n_groups, len(bits)), np.float32)
         weights[group[entries], column[entries] - start] = weight[entries]

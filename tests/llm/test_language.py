@@ -31,14 +31,15 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_a_text_is_the_sum_of_products_of_rotated_letter_vectors():
     def letter(character, rotations):
-        return np.roll(1 - 2 * np.unpackbits(letter_vectors(np.array([ord(character)]))).astype(int), 8 * rotations)
+        bits = np.unpackbits(letter_vectors(np.array([ord(character)]), 128))
+        return np.roll(1 - 2 * bits.astype(int), 8 * rotations)
 
     def by_hand(text):
         grams = Counter(zip(text, text[1:], text[2:]))
         return sum(round(4 * n**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in grams.items())
 
     texts = pa.array(["Banana, 12 É́!", "", "x"])
-    vectors = bundle(*count_grams(texts, np.arange(3)), 3)
+    vectors = bundle(*count_grams(texts, np.arange(3)), 3, 128)
     assert np.array_equal(vectors[[0, 2]], [by_hand(" banana é "), by_hand(" x ")]) and not vectors[1].any()
 
 
