@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written to the shared folder and read again by the
 next, so a lost executor costs at most part of one stage. All stages but the last return the columns that they were
-given. Null texts count as empty, rows with a null id take part like any other, repeated rows are reduced to one by the
-first three stages, and an empty table stays empty.
+given. Null texts count as empty, rows with a null id take part like any other, repeated rows are reduced to one like
+any exact copies, and an empty table stays empty.
 """
 
 from __future__ import annotations
