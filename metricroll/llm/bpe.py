@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from metricroll.llm.arrays import binary_array, code_points, flat_bytes, list_array, offsets_of, ranges, text_slices
-from metricroll.llm.columns import text_or_empty
+from metricroll.llm.columns import text_or_empty, with_fields
 
 SLICE_BYTES = 1 << 21
 # Fragments up to this size are merged many at a time, longer ones one by one with a heap.
@@ -158,25 +158,32 @@ class BytePairCodec:
         yield fragments, tokens
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``ids``, the token ids of each whole text. A null or empty text has none. Rows are not compared."""
+def encode_texts(docs: DataFrame, codec: BytePairCodec, and_decode: bool = False) -> DataFrame:
+    """Add ``ids``, the token ids of each whole text. A null or empty text has none. Rows are not compared.
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [list_array(*codec.encode(texts[rows])) for rows in text_slices(texts, SLICE_BYTES)]
-        return pa.concat_arrays(parts)
+    ``and_decode`` also does ``decode_ids``, in the same Python worker and so in half the memory.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string" if and_decode else "ids array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_slices(texts, SLICE_BYTES):
+                fields = {"ids": list_array(*codec.encode(texts[rows]))}
+                if and_decode:
+                    fields["decoded"] = codec.decode(fields["ids"])
+                yield pa.record_batch(fields).to_struct_array()
 
-    # The mark keeps Spark from encoding once more for each step that reads the ids.
-    return docs.withColumn("ids", encode.asNondeterministic()(text_or_empty()))
+    return with_fields(docs, encode(text_or_empty()))
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec, rows_per_step: int = 512) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` spell. A null or empty list gives the empty text."""
 
     @F.arrow_udf("string")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        steps = range(0, len(id_lists), rows_per_step)
-        return pa.concat_arrays([codec.decode(id_lists.slice(start, rows_per_step)) for start in steps])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for start in range(0, len(id_lists), rows_per_step):
+                yield codec.decode(id_lists.slice(start, rows_per_step))
 
     return rows.withColumn("decoded", decode("ids"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricroll.cluster import spread
-from metricroll.llm.bpe import BytePairCodec, decode_ids, encode_texts, tokenizer_path
+from metricroll.llm.bpe import BytePairCodec, encode_texts, tokenizer_path
 from metricroll.llm.columns import text_or_empty, words_of
 from metricroll.llm.exact_copies import find_exact_copies
 from metricroll.llm.grading import grade_documents, train_grader
@@ -105,9 +105,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = BytePairCodec(tokenizer_path())
-    decoded = decode_ids(encode_texts(spread(read_table(spark, data_dir, "documents")), codec), codec)
-    return decoded.select(
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return encode_texts(docs, BytePairCodec(tokenizer_path()), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
