@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``a`` and ``b``, each ``node`` with a ``label``: one node that stands for its component.
 
     This is randomised contraction. Every node takes the name of the best ranked among itself and its neighbours, and
-    edges within a name vanish. Random ranks remove a constant share of the names per round, also on a long chain. A hub
+    edges within a name vanish. Random ranks remove a constant share of the names per step, also on a long chain. A hub
     is no burden: its choice is aggregated on the map side, and adaptive execution splits its joins.
     """
     moves: list[DataFrame] = []
@@ -42,9 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _rank(node: str, round_no: int) -> Column:
-    # The first round ranks by number, which collapses at once the stars that local_roots leaves.
-    rank = F.xxhash64(node, F.lit(round_no)) if round_no else F.lit(0)
+def _rank(node: str, step: int) -> Column:
+    # The first step ranks by number, which collapses at once the stars that local_roots leaves.
+    rank = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
     return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 

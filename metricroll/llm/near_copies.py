@@ -14,7 +14,7 @@ and lets only those trees meet that can hold a link. No step loses one:
 
 A large group of *different* near copies fills many tiles, whose meetings are spread over all tasks. If links are to be
 counted, the meetings grow with the square of the tiles, as the links do. If only the groups are wanted, tiles that a
-first round has connected do not meet.
+first pass has connected do not meet.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from metricroll.llm.sketch import BLOCK_BYTES, Blocks, answers
 TILE_SHINGLES = 1 << 17
 # A set takes at least this much of a tile, which bounds the sets in a tile and so the pairs in a meeting.
 LEAST_WEIGHT = 128
-# A first round pays once more tiles than this share a rare shingle.
+# A first pass pays once more tiles than this share a rare shingle.
 CROWDED_TILES = 8
 
 _KINDS = "kind binary, size long, shared array<long>, members array<struct<doc_id: long, text_hash: long>>"
@@ -176,7 +176,7 @@ def _connecting_links(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> D
     """The outcome of meetings that connect all that ``_all_links`` does.
 
     In a crowd, each tile first meets only the first with the same shingle. The sets are then tiled anew, by what that
-    has connected, and a second round leaves out the meetings within one component.
+    has connected, and a second pass leaves out the meetings within one component.
     """
     holders = _holders(sets, "node", ratio)
     spread = holders.groupBy("shingle").agg(F.count("*").alias("n_tiles"), F.min("tile").alias("tile"))
