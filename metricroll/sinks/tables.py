@@ -118,7 +118,8 @@ class Table:
         return small_frame(self.spark, [], schema)
 
     def append(self, rows: DataFrame, **options: Unpack[WriteOptions]) -> None:
-        """Add rows."""
+        """Add rows. If there are none, the table gains no folder, so an idle stream does not make it grow."""
+        options.setdefault("partition", F.lit("all"))
         self._write(rows, lambda _written: self._partitions, **options)
 
     def replace(self, rows: DataFrame, only: Collection[object] | None = None, **options: Unpack[WriteOptions]) -> None:

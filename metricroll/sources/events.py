@@ -19,7 +19,7 @@ from metricroll.functions.times import hour_bucket, time_literal
 from metricroll.operators.counts import event_count, tally, with_missing_flags
 from metricroll.operators.dense import DenseGrid, Spine, zero_grid
 from metricroll.sources.warehouse import Warehouse, WarehouseTable
-from metricroll.spec import MetricSpec
+from metricroll.spec import TIME_TYPES, MetricSpec
 from metricroll.windows import TimeWindow
 
 
@@ -54,7 +54,7 @@ class EventSource(ABC):
     def points(self, spec: MetricSpec, window: TimeWindow) -> DataFrame:
         """``hour``, series and ``value`` of all that a run over the window would ship."""
         rows = self.grid(spec, window).points() if spec.zero_fill else self.tally(spec, window, {})
-        return rows.select("hour", *spec.series, "value")
+        return rows.dropna(subset="hour").select("hour", *spec.series, "value")
 
     def as_it_stood(self, spec: MetricSpec, before: datetime, as_of: datetime) -> EventSource:
         """Only the events from ``before`` a time that were loaded by ``as_of``."""
@@ -151,5 +151,5 @@ def _summing(spec: MetricSpec, column: str) -> MetricSpec:
 
 
 def _loaded_until(progress: Mapping[str, Any], spec: MetricSpec, events: DataFrame) -> datetime | None:
-    usable = "loaded_until" in progress and spec.load_column in events.columns
+    usable = "loaded_until" in progress and dict(events.dtypes).get(spec.load_column) in TIME_TYPES
     return datetime.fromisoformat(progress["loaded_until"]) if usable else None
