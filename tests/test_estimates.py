@@ -46,7 +46,7 @@ def test_grid_sizes_are_within_five_percent(ask):
     flags = ", ".join(f"if({column} > 1, 1, 0) AS {flag}" for flag, column in PLACEMENT_FLAGS.items())
     assert [row[0] for row in sql("FROM result")] == ["short", "standard", "wide", "offer"]
     for layout, series, points in sql("FROM result"):
-        columns = ", ".join(estimates.LAYOUTS[layout])
+        columns = ", ".join(estimates.LAYOUTS[layout].series)
         exact = len(sql(f"SELECT DISTINCT {columns} FROM (SELECT *, {flags} FROM offers_served WHERE {KNOWN})"))
         assert is_close(series, exact, 0.05) and points == 24 * series
 
