@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricroll.cluster import parallelism
 from metricroll.llm.arrays import binary_array, owners, ranges, text_slices
 from metricroll.llm.bpe import SLICE_BYTES, BytePairCodec
 from metricroll.llm.columns import text_or_empty
@@ -110,7 +111,7 @@ def pack_documents(
     Args:
         max_open: the sequences that a lane keeps open. Pieces arrive in waves of as many, each wave longest first, so
             that short pieces find the gaps that long ones left before those are closed.
-        lane_pieces: the most pieces expected in a lane. A task holds one lane at a time.
+        lane_pieces: the most pieces expected in a lane. Each lane leaves about one sequence unfilled.
         with_ids: whether to return the tokens. Without them, only a few numbers per piece are shuffled.
     """
     if min(capacity, max_open, lane_pieces) < 1:
@@ -123,18 +124,26 @@ def pack_documents(
     pieces = pieces.select(*identity, *tokens)
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long").toNullable()
 
-    def pack(key: tuple[pa.Scalar, ...], lane: pa.Table) -> pa.Table:
-        lengths = lane["length"].to_numpy()
-        order = np.argsort(lane["turn"].to_numpy())
-        order = order[np.lexsort((-lengths[order], np.arange(len(order)) // max_open))]
-        places = np.empty((len(order), 2), np.int64)
-        places[order] = list(map(BestFit(capacity, max_open).place, lengths[order].tolist()))
-        lane = lane.drop_columns(["turn", "lane"]).append_column("sequence_id", [key[0].as_py() << 32 | places[:, 0]])
-        return lane.append_column("offset", [places[:, 1].copy()])
-
-    turn = F.xxhash64(*identity)
-    lanes = pieces.withColumns({"turn": turn, "lane": F.pmod(turn, F.lit(most_pieces // lane_pieces + 1))})
-    return lanes.groupBy("lane").applyInArrow(pack, schema).select(*identity, "sequence_id", "offset", *tokens)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, packer = None, None
+        for batch in batches:
+            sequences, offsets = np.empty((2, len(batch)), np.int64)
+            for row, (lane, length) in enumerate(zip(batch["lane"].to_pylist(), batch["length"].to_pylist())):
+                if lane != current:
+                    current, packer = lane, BestFit(capacity, max_open)
+                sequence, offsets[row] = packer.place(length)
+                sequences[row] = lane << 32 | sequence
+            yield pa.record_batch([*batch.drop_columns("lane").columns, sequences, offsets], schema.names)
+
+    n_lanes = most_pieces // lane_pieces + 1
+    turn, tasks = F.xxhash64(*identity), min(n_lanes, parallelism(docs.sparkSession))
+    wave = F.pmod(F.hash(turn), F.lit(most_pieces // n_lanes // max_open + 1))
+    arrivals = (
+        pieces.withColumn("lane", F.pmod(turn, F.lit(n_lanes)))
+        .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
+        .sortWithinPartitions("lane", wave, F.desc("length"), turn)
+    )
+    return arrivals.mapInArrow(pack, schema).select(*identity, "sequence_id", "offset", *tokens)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
