@@ -57,5 +57,7 @@ def document_key() -> Column:
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``; of repeated rows, one."""
     key = unused_name(docs, "document")
-    wanted = chosen.select(F.struct("doc_id", "text_hash").alias(key))
-    return docs.withColumn(key, document_key()).join(wanted, key, "left_semi").dropDuplicates([key]).drop(key)
+    # Structs would be cast to one type for the join, after which dropping the repeats shuffles the texts again.
+    wanted = chosen.select(F.to_json(F.struct("doc_id", "text_hash")).alias(key))
+    keyed = docs.withColumn(key, F.to_json(document_key()))
+    return keyed.join(wanted, key, "left_semi").dropDuplicates([key]).drop(key)
