@@ -76,8 +76,7 @@ def parallelism(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """A scan that is about to be parsed, on all cores. It is shuffled only if it is too small to have a split each."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if n_bytes < cores * SMALLEST_SPLIT_BYTES else scan
+    return scan.repartition(cores) if _estimated_bytes(scan) < cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -104,7 +103,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_dir(rows.sparkSession)
     with session_defaults(rows.sparkSession, {RELEASE_SHUFFLES: "true"}):
         # A query reads the setting when it is made.
-        return rows.select("*").checkpoint()
+        stored = rows.select("*").checkpoint()
+    return _without_size_estimate(stored) if _estimated_bytes(stored) >= 2**63 else stored
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _without_size_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint inherits the size estimate of its plan, and that of a join is the product of its sides.
+
+    In a loop, the digits of that number would multiply with every step until they fill the memory.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    fresh = spark._jsparkSession.internalCreateDataFrame(rows.logicalPlan().rdd(), rows.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Iterable[Any], threads: int = 8) -> list[Any]:
