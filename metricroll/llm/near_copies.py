@@ -41,7 +41,9 @@ from metricroll.llm.sketch import BLOCK_BYTES, Blocks, answers
 TILE_SHINGLES = 1 << 17
 # A set takes at least this much of a tile, which bounds the sets in a tile and so the pairs in a meeting.
 LEAST_WEIGHT = 128
-# A first pass pays once more tiles than this share a rare shingle.
+# Tiles that are on average below this share of their size are joined with their neighbours.
+LEAST_TILE_SHARE = 1 / 8
+# A first pass pays once the sets that share a rare shingle would fill more tiles than this.
 CROWDED_TILES = 8
 
 _KINDS = "kind binary, size long, shared array<long>, members array<struct<doc_id: long, text_hash: long>>"
@@ -72,7 +74,7 @@ def find_near_copies(
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select("key.*", "text")
     kinds = materialize(_local_kinds(Blocks.deal(texts, block_bytes), shingle_words, ratio))
     sets = _cut_into_tiles(_distinct_sets(kinds), _SIMILAR_TOGETHER, tile_shingles)
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = _join_thin_tiles(materialize(sets.withColumn("node", F.monotonically_increasing_id())), tile_shingles)
     links = _all_links(sets, ratio) if count_links else _connecting_links(sets, ratio, tile_shingles)
 
     rows = kinds.drop("shared").join(_outcomes(sets, links, ratio), "kind", "left").select("*", F.inline("members"))
@@ -166,6 +168,13 @@ def _cut_into_tiles(sets: DataFrame, order: Sequence[str], tile_shingles: int) -
     return sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(number, schema)
 
 
+def _join_thin_tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """A tile ends with its partition, so few sets in many partitions would pay far more visits than they need."""
+    weight, n_tiles = sets.agg(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))), F.approx_count_distinct("tile")).first()
+    together = max(1, round(LEAST_TILE_SHARE * tile_shingles * n_tiles / (weight or 1)))
+    return sets.withColumn("tile", F.expr(f"shiftleft(shiftright(tile, 32) div {together}, 32) + tile % {1 << 32}"))
+
+
 def _all_links(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The outcome of meetings that find every link exactly once."""
     holders = _holders(sets, "node", ratio)
@@ -179,8 +188,9 @@ def _connecting_links(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> D
     has connected, and a second pass leaves out the meetings within one component.
     """
     holders = _holders(sets, "node", ratio)
-    spread = holders.groupBy("shingle").agg(F.count("*").alias("n_tiles"), F.min("tile").alias("tile"))
-    if spread.where(F.col("n_tiles") > CROWDED_TILES).isEmpty():
+    weight = F.sum(F.size("nodes") * F.greatest("greatest", F.lit(LEAST_WEIGHT)))
+    spread = holders.groupBy("shingle").agg(weight.alias("weight"), F.min("tile").alias("tile"))
+    if spread.where(F.col("weight") > CROWDED_TILES * tile_shingles).isEmpty():
         return _hold_meetings(sets, _visits(holders, holders, ratio), ratio)
 
     firsts = holders.join(spread, ["shingle", "tile"], "left_semi")
