@@ -35,8 +35,9 @@ from metricroll.cluster import materialize
 from metricroll.llm.arrays import Words, list_array, offsets_of, owners, ranges, run_starts, window_hashes
 from metricroll.llm.columns import document_key, keep_documents, text_or_empty
 from metricroll.llm.components import connected_components, local_roots
+from metricroll.llm.letters import answers
 from metricroll.llm.signature_tree import leaves, similar_pairs
-from metricroll.llm.sketch import BLOCK_BYTES, Blocks, answers
+from metricroll.llm.sketch import BLOCK_BYTES, Blocks
 
 TILE_SHINGLES = 1 << 17
 # A set takes at least this much of a tile, which bounds the sets in a tile and so the pairs in a meeting.

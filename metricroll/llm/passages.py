@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricroll.llm.arrays import Words, binary_array, list_array, offsets_of, owners, ranges, run_starts, window_hashes
-from metricroll.llm.sketch import BLOCK_BYTES, Blocks, answers, letters, reply, unpack
+from metricroll.llm.letters import Post, Question, answers
+from metricroll.llm.sketch import BLOCK_BYTES, Blocks
 
-_CLAIMS = "block long, shard long, high binary, low binary, doc_ids binary"
+_CLAIM = {"high": np.uint64, "low": np.uint64, "doc_ids": np.int64}
 _REPORT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -42,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
     docs = docs.drop(*report.names).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     rows = _by_position(docs)
     blocks = Blocks.deal(rows, block_bytes)
-    n_shards = blocks.n_shards
+    post = Post(Question(_CLAIM, _beaten_claims, _least_ids, _beaten_on_the_way), blocks.n_shards)
 
     def window_keys(block: pa.Table) -> np.ndarray:
         words = _words(block)
@@ -51,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
     def claim(block: pa.Table, estimates: pa.Table) -> pa.Table:
         found = _Suspects.of(block, _words(block), window, answers(estimates))
         high, low, doc_ids = (field[found.is_first] for field in (found.high, found.low, found.doc_ids))
-        return letters(block, high, n_shards, high=high, low=low, doc_ids=doc_ids)
+        return post.letters(block, high, high, low, doc_ids)
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         words = _words(block)
@@ -62,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
         return _cut_windows(block.drop_columns("block"), words, found.starts[beaten_elsewhere | beaten_here], window)
 
     estimates = blocks.estimate(window_keys).repartition("block")
-    verdicts = reply(blocks.visit(estimates, claim, _CLAIMS), _beaten_claims, "high", np.uint64)
+    verdicts = post.replies(blocks.visit(estimates, claim, post.schema))
     replies = estimates.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
     schema = StructType([*rows.schema.fields, *report.fields])
     return blocks.visit(replies, cut, schema).toDF(*docs.columns, *report.names)
@@ -111,10 +112,8 @@ def _window_starts(words: Words, window: int) -> np.ndarray:
     return ranges(words.first[:-1], np.maximum(words.counts - window + 1, 0))
 
 
-def _beaten_claims(shard: pa.Table) -> np.ndarray:
+def _beaten_claims(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For each claim to a window, whether a document with a smaller id claims it too."""
-    high, low = unpack(shard, "high", np.uint64), unpack(shard, "low", np.uint64)
-    doc_ids = unpack(shard, "doc_ids", np.int64)
     order = np.lexsort((doc_ids, low, high))
     is_first, doc_ids = run_starts(high[order], low[order]), doc_ids[order]
     beaten = np.empty(len(order), bool)
@@ -122,6 +121,15 @@ def _beaten_claims(shard: pa.Table) -> np.ndarray:
     return beaten
 
 
+def _least_ids(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(doc_ids, starts)
+
+
+def _beaten_on_the_way(beaten: np.ndarray, least_ids: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """A relay passes on only its best claim to a window. The others are beaten whatever becomes of that."""
+    return beaten | (doc_ids > least_ids)
+
+
 def _cut_windows(rows: pa.Table, words: Words, starts: np.ndarray, window: int) -> pa.Table:
     """Join windows that touch within a document into passages, and cut those from the texts."""
     starts = np.sort(starts)

@@ -3,7 +3,7 @@
 Documents are dealt by hash into *blocks*, and the range of hashes is cut into *shards*; both have a bounded size, and
 their numbers follow the corpus. Each block sends every shard its part of the block's own sketch, in sparse form. A
 shard adds these up in dense counters and replies to each block with the estimates for the keys that it sent. Nothing is
-broadcast, and a key that a third of all documents hold still reaches its shard only once per block.
+broadcast, and a key that a third of all documents hold is added up on its way, in blocks and in the relays of ``Post``.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricroll.cluster import parallelism
-from metricroll.llm.arrays import binary_array, flat_bytes, mix, run_starts
+from metricroll.llm.arrays import mix
+from metricroll.llm.letters import Post, Question, grouped
 
 BLOCK_BYTES = 1 << 22
 BLOCKS_PER_SHARD = 4
@@ -27,36 +28,6 @@ DEPTH = 3
 COUNTERS_PER_KEY = 4
 
 
-def letters(block: pa.Table, hashes: np.ndarray, n_shards: int, **fields: np.ndarray) -> pa.Table:
-    """What a block has to say about its rising ``hashes``: a row per shard, with a packed array for each field."""
-    shards = (hashes >> 32) * np.uint64(n_shards) >> 32
-    starts = np.flatnonzero(run_starts(shards))
-    bounds = np.append(starts, len(hashes))
-    address = {"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts].astype(np.int64)}
-    return pa.table(address | {name: binary_array(field, bounds).cast(pa.binary()) for name, field in fields.items()})
-
-
-def unpack(rows: pa.Table, field: str, dtype: type) -> np.ndarray:
-    """One field of some letters, end to end."""
-    return flat_bytes(rows[field])[0].view(dtype)
-
-
-def reply(sent: DataFrame, answer: Callable[[pa.Table], np.ndarray], field: str, dtype: type) -> DataFrame:
-    """Gather the letters of each shard and send back ``answer``: one byte for each entry of their ``field``."""
-
-    def answer_shard(shard: pa.Table) -> pa.Table:
-        bounds = flat_bytes(shard[field])[1] // np.dtype(dtype).itemsize
-        answers = binary_array(answer(shard).astype(np.uint8), bounds).cast(pa.binary())
-        return shard.select(["block", "shard"]).append_column("answer", answers)
-
-    return sent.groupBy("shard").applyInArrow(answer_shard, "block long, shard long, answer binary")
-
-
-def answers(replies: pa.Table) -> np.ndarray:
-    """The answers that a block got, in the order of the hashes that it sent."""
-    return unpack(replies.sort_by("shard"), "answer", np.uint8)
-
-
 @dataclass(frozen=True)
 class Blocks:
     """Rows with a ``text``, dealt into blocks. However often a query visits them, Spark shuffles them once."""
@@ -77,22 +48,22 @@ class Blocks:
     def estimate(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the 64-bit hashes of all blocks, and reply to each block about its distinct ones, in rising order.
 
-        An answer a says that the hash occurs at most ``2 ** a`` times in all, so 0 proves that it occurs only here.
+        An answer a below 32 says that the hash occurs at most ``2 ** a`` times in all, so 0 proves that it occurs only
+        here. All blocks get the same answer for the same hash.
         """
-        n_shards = self.n_shards
+        post = Post(Question({"keys": np.uint32, "counts": np.uint32}, _estimate, _add_counts), self.n_shards)
 
         def sketch(block: pa.Table) -> pa.Table:
             hashes, counts = np.unique(hashes_of(block), return_counts=True)
-            return letters(block, hashes, n_shards, keys=hashes.astype(np.uint32), counts=counts.astype(np.uint32))
+            return post.letters(block, hashes, hashes, counts)
 
-        sketches = _by_block(self.rows).applyInArrow(sketch, "block long, shard long, keys binary, counts binary")
-        return reply(sketches, _merge_and_estimate, "keys", np.uint32)
+        return post.replies(grouped(self.rows, "block").applyInArrow(sketch, post.schema))
 
     def visit(
         self, replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """``work`` applied to each block and the replies that it got."""
-        return _by_block(self.rows).cogroup(_by_block(replies)).applyInArrow(work, schema)
+        return grouped(self.rows, "block").cogroup(grouped(replies, "block")).applyInArrow(work, schema)
 
 
 def count_min(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,10 +79,9 @@ def count_min(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def _merge_and_estimate(shard: pa.Table) -> np.ndarray:
-    return np.ceil(np.log2(count_min(unpack(shard, "keys", np.uint32), unpack(shard, "counts", np.uint32))))
+def _estimate(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.ceil(np.log2(count_min(keys, counts)))
 
 
-def _by_block(rows: DataFrame) -> GroupedData:
-    # Fresh names, since both sides of a visit descend from the same rows.
-    return rows.toDF(*rows.columns).groupBy("block")
+def _add_counts(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.add.reduceat(counts, starts, dtype=np.int64), np.iinfo(np.uint32).max)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from metricroll.cluster import small_frame
-from metricroll.llm import near_copies, queries, signature_tree
+from metricroll.llm import letters, near_copies, queries, signature_tree
 from metricroll.llm.components import connected_components, local_roots
 from metricroll.llm.near_copies import drop_near_copies, find_near_copies
 from tests.helpers import tuples
@@ -53,8 +53,9 @@ def test_query_equals_the_comparison_of_all_pairs(spark, medium_dir):
     assert tuples(queries.near_copy_groups(spark, medium_dir), *COLUMNS) == all_pairs(rows, 3, 90)
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_no_link_is_lost_between_small_blocks_and_tiles(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "most_addresses"), [(3, 90, 4096), (5, 80, 4096), (5, 80, 2)])
+def test_no_link_is_lost_between_small_blocks_and_tiles(spark, monkeypatch, width, percent, most_addresses):
+    monkeypatch.setattr(letters, "MOST_ADDRESSES", most_addresses)
     rows = crowded_rows()
     found = find_near_copies(documents(spark, rows), width, percent / 100, block_bytes=8_000, tile_shingles=2_000)
     assert tuples(found, *COLUMNS) == all_pairs(rows, width, percent)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from metricroll.llm import queries, sketch
+from metricroll.llm import letters, queries, sketch
 from metricroll.llm.passages import drop_repeated_passages, remove_repeated_passages
 from tests.helpers import final_plan, tuples
 from tests.llm.corpus import documents, odd_rows, ordered, stored, words
@@ -56,6 +56,12 @@ def test_neither_small_blocks_nor_a_full_sketch_change_the_result(spark, monkeyp
     assert outcome(cleaned) == window_by_window(few_words(), 6)
 
 
+def test_relays_do_not_change_the_result(spark, monkeypatch):
+    monkeypatch.setattr(letters, "MOST_ADDRESSES", 2)
+    rows = few_words() + odd_rows()[:14]
+    assert outcome(remove_repeated_passages(documents(spark, rows), 6, block_bytes=1_000)) == window_by_window(rows, 6)
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, "a b c x d e f"), (2, " p\n\na  b\tc q\nd e f\n"), (3, None), (4, "a b c d e f")]
     assert tuples(remove_repeated_passages(documents(spark, rows), 3), "doc_id", "text", "removed") == [
