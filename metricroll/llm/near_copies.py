@@ -47,7 +47,8 @@ LEAST_TILE_SHARE = 1 / 8
 # A first pass pays once the sets that share a rare shingle would fill more tiles than this.
 CROWDED_TILES = 8
 
-_KINDS = "kind binary, size long, shared array<long>, members array<struct<doc_id: long, text_hash: long>>"
+_KINDS = "kind binary, size long, shared array<long>, n_rows long, members array<struct<doc_id: long, text_hash: long>>"
+_DOCUMENT = ("doc_id", "text_hash")
 _SIMILAR_TOGETHER = ("min_hash", "size", "kind")
 
 
@@ -66,26 +67,30 @@ def find_near_copies(
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``n_shingles``, with ``count_links`` its ``n_links`` to
     other rows, and ``component_id``, the smallest id that links lead to, its own included. A null text or one without
-    words has no shingles and no links. Repeated rows link like any copies. A row with a null id links too, but names a
-    component only if that has no other id. Other columns are ignored.
+    words has no shingles and no links. Repeated rows link like any copies, however many they are. A row with a null id
+    links too, but names a component only if that has no other id. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select("key.*", "text")
-    kinds = materialize(_local_kinds(Blocks.deal(texts, block_bytes), shingle_words, ratio))
+    blocks = Blocks.deal(texts.withColumn("n_rows", F.lit(1)), block_bytes)
+    if was_lopsided := blocks.is_lopsided:
+        distinct = texts.groupBy(*_DOCUMENT).agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
+        blocks = Blocks.deal(materialize(distinct), block_bytes)
+    kinds = materialize(_local_kinds(blocks, shingle_words, ratio))
     sets = _cut_into_tiles(_distinct_sets(kinds), _SIMILAR_TOGETHER, tile_shingles)
     sets = _join_thin_tiles(materialize(sets.withColumn("node", F.monotonically_increasing_id())), tile_shingles)
     links = _all_links(sets, ratio) if count_links else _connecting_links(sets, ratio, tile_shingles)
 
     rows = kinds.drop("shared").join(_outcomes(sets, links, ratio), "kind", "left").select("*", F.inline("members"))
-    return rows.select(
-        "doc_id",
-        "text_hash",
+    groups = rows.select(
+        *_DOCUMENT,
         F.col("size").alias("n_shingles"),
         *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         F.coalesce("component_id", "doc_id").alias("component_id"),
     )
+    return _for_each_row(texts, groups) if was_lopsided else groups
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -94,6 +99,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return keep_documents(docs, groups.where("doc_id <=> component_id"))
 
 
+def _for_each_row(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The outcome of each distinct document, as often as it occurs. Adaptive execution splits the most frequent."""
+    key = F.struct(*_DOCUMENT).alias("key")
+    return texts.select(key).join(materialize(groups.select(key, "*")), "key", "left").drop("key")
+
+
 def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in rising order, end to end, and how many each text has."""
     words = Words.of(pc.ascii_lower(block["text"]))
@@ -110,6 +121,11 @@ def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.n
 def _local_kinds(blocks: Blocks, shingle_words: int, ratio: Fraction) -> DataFrame:
     """A row per block and kind. ``shared`` has the shingles that may overlap, rarest first; none if too few."""
 
+    def occurrences(block: pa.Table) -> np.ndarray:
+        shingles, sizes = _shingle_sets(block, shingle_words)
+        # A text that stands for several rows has no unique shingle.
+        return np.append(shingles, shingles[np.repeat(block["n_rows"].to_numpy() > 1, sizes)])
+
     def sort_into_kinds(block: pa.Table, estimates: pa.Table) -> pa.Table:
         shingles, sizes = _shingle_sets(block, shingle_words)
         frequency = answers(estimates)[np.unique(shingles, return_inverse=True)[1]]
@@ -124,19 +140,19 @@ def _local_kinds(blocks: Blocks, shingle_words: int, ratio: Fraction) -> DataFra
         kinds = pa.array(digests, pa.binary()).dictionary_encode()
         order = np.argsort(kinds.indices.to_numpy())
         bounds = offsets_of(np.bincount(kinds.indices.to_numpy()))
-        members = block.select(["doc_id", "text_hash"]).take(order).to_struct_array().combine_chunks()
+        members = block.select(_DOCUMENT).take(order).to_struct_array().combine_chunks()
         example = order[bounds[:-1]]
         return pa.table(
             {
                 "kind": kinds.dictionary,
                 "size": sizes[example],
                 "shared": list_array(shared, offsets_of(n_shared)).take(example),
+                "n_rows": np.add.reduceat(block["n_rows"].to_numpy()[order], bounds[:-1], dtype=np.int64),
                 "members": list_array(members, bounds),
             }
         )
 
-    estimates = blocks.estimate(lambda block: _shingle_sets(block, shingle_words)[0])
-    return blocks.visit(estimates, sort_into_kinds, _KINDS)
+    return blocks.visit(blocks.estimate(occurrences), sort_into_kinds, _KINDS)
 
 
 def _distinct_sets(kinds: DataFrame) -> DataFrame:
@@ -146,7 +162,7 @@ def _distinct_sets(kinds: DataFrame) -> DataFrame:
         .groupBy("kind", "size")
         .agg(
             F.first("shared").alias("shared"),
-            F.sum(F.size("members")).alias("n_members"),
+            F.sum("n_rows").alias("n_members"),
             F.min(F.array_min("members.doc_id")).alias("least_id"),
         )
         .withColumn("min_hash", F.array_min("shared"))

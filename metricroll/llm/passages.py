@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricroll.cluster import materialize
 from metricroll.llm.arrays import Words, binary_array, list_array, offsets_of, owners, ranges, run_starts, window_hashes
+from metricroll.llm.columns import document_key
 from metricroll.llm.letters import Post, Question, answers
 from metricroll.llm.sketch import BLOCK_BYTES, Blocks
 
@@ -35,7 +37,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
 
     Returns every row with all its columns, and adds ``n_words`` of the input, ``n_removed``, and ``removed``: the
     passages as word numbers from ``start`` up to but not including ``end``. Null, empty and short texts are unchanged.
-    Rows with the same id take nothing from each other. A null id ranks after all others.
+    Rows with the same id take nothing from each other, so repeated rows all come back alike, however many they are. A
+    null id ranks after all others.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
@@ -43,6 +46,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
     docs = docs.drop(*report.names).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     rows = _by_position(docs)
     blocks = Blocks.deal(rows, block_bytes)
+    cleaned = _clean_each_once(rows, window, block_bytes) if blocks.is_lopsided else _clean(blocks, window)
+    return cleaned.select(*rows.columns, *report.names).toDF(*docs.columns, *report.names)
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``remove_repeated_passages`` with just the columns of ``docs``, and without the rows that lost all words."""
+    cleaned = remove_repeated_passages(_by_position(docs), window).where("n_removed = 0 OR n_removed < n_words")
+    return cleaned.drop(*StructType.fromDDL(_REPORT).names).toDF(*docs.columns)
+
+
+def _clean_each_once(rows: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Clean one of all rows with the same id and text. They are combined in each task, and rejoined in split tasks."""
+    keyed = rows.withColumn("key", document_key())
+    distinct = materialize(keyed.select("key", "doc_id", "text").dropDuplicates(["key"]))
+    cleaned = materialize(_clean(Blocks.deal(distinct, block_bytes), window).drop("doc_id"))
+    return keyed.drop("text").join(cleaned, "key", "left")
+
+
+def _clean(blocks: Blocks, window: int) -> DataFrame:
     post = Post(Question(_CLAIM, _beaten_claims, _least_ids, _beaten_on_the_way), blocks.n_shards)
 
     def window_keys(block: pa.Table) -> np.ndarray:
@@ -65,14 +87,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
     estimates = blocks.estimate(window_keys).repartition("block")
     verdicts = post.replies(blocks.visit(estimates, claim, post.schema))
     replies = estimates.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
-    schema = StructType([*rows.schema.fields, *report.fields])
-    return blocks.visit(replies, cut, schema).toDF(*docs.columns, *report.names)
-
-
-def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``remove_repeated_passages`` with just the columns of ``docs``, and without the rows that lost all words."""
-    cleaned = remove_repeated_passages(_by_position(docs), window).where("n_removed = 0 OR n_removed < n_words")
-    return cleaned.drop(*StructType.fromDDL(_REPORT).names).toDF(*docs.columns)
+    schema = StructType([*blocks.rows.drop("block").schema, *StructType.fromDDL(_REPORT)])
+    return blocks.visit(replies, cut, schema)
 
 
 def _by_position(docs: DataFrame) -> DataFrame:

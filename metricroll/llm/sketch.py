@@ -30,20 +30,27 @@ COUNTERS_PER_KEY = 4
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a ``text``, dealt into blocks. However often a query visits them, Spark shuffles them once."""
+    """Rows with a ``text``, dealt into blocks. However often a query visits them, Spark shuffles them once.
+
+    Attributes:
+        is_lopsided: whether the repeats of one row, equal in id and text, outweigh a block. No hash can part those, so
+            they must be reduced to one and dealt again.
+    """
 
     rows: DataFrame
     n_shards: int
+    is_lopsided: bool
 
     @classmethod
     def deal(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Deal rows by ``doc_id`` and ``text``. A task needs about 40 times ``block_bytes`` of memory."""
         # A row weighs something even without text.
-        weight = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-        n_blocks = weight // block_bytes + 1
-        tasks = parallelism(rows.sparkSession)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(n_blocks, tasks)))
-        return cls(rows.withColumn("block", block), max(-(-n_blocks // BLOCKS_PER_SHARD), tasks))
+        weight, identity = F.coalesce(F.octet_length("text"), F.lit(0)) + 64, F.xxhash64("doc_id", "text")
+        alike = rows.groupBy(identity).agg(F.sum(weight).alias("together"), F.max(weight).alias("one"))
+        total, repeats = alike.agg(F.sum("together"), F.max(F.col("together") - F.col("one"))).fillna(0).first()
+        n_blocks, tasks = total // block_bytes + 1, parallelism(rows.sparkSession)
+        dealt = rows.withColumn("block", F.pmod(identity, F.lit(max(n_blocks, tasks))))
+        return cls(dealt, max(-(-n_blocks // BLOCKS_PER_SHARD), tasks), repeats > block_bytes)
 
     def estimate(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the 64-bit hashes of all blocks, and reply to each block about its distinct ones, in rising order.

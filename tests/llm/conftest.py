@@ -1,7 +1,10 @@
+from types import SimpleNamespace
+
 import pytest
 from tokenizers import Tokenizer
 
 from metricroll.llm.bpe import BytePairCodec, tokenizer_path
+from metricroll.llm.sketch import Blocks
 
 
 @pytest.fixture(scope="session")
@@ -13,3 +16,20 @@ def codec():
 def library():
     """The same vocabulary in the tokenizers library."""
     return Tokenizer.from_file(tokenizer_path())
+
+
+@pytest.fixture
+def watch_deals(monkeypatch):
+    """Returns a list that receives all ``Blocks`` that a module deals."""
+
+    def watch(module):
+        dealt = []
+
+        def deal(*args):
+            dealt.append(Blocks.deal(*args))
+            return dealt[-1]
+
+        monkeypatch.setattr(module, "Blocks", SimpleNamespace(deal=deal))
+        return dealt
+
+    return watch

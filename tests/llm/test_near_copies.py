@@ -85,6 +85,14 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert {(21, 9, 1, 20), (22, 8, 0, 22)} <= set(found)
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark, watch_deals):
+    dealt, text = watch_deals(near_copies), prose("repeated", 100)
+    rows = [(30, text), (None, prose("alone", 20)), (None, None)] * 150 + [(29, edited(text, 1, 1)), *odd_rows()[:14]]
+    found = find_near_copies(documents(spark, rows), 3, 0.9, block_bytes=4_000)
+    assert tuples(found, *COLUMNS) == all_pairs(rows, 3, 90)
+    assert dealt[-1].rows.count() == len(set(rows))
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose("kept", 100)
     docs = documents(spark, [(3, text), (3, text), (5, edited(text, 1, 1)), (7, None), (8, "")], clashing=True)

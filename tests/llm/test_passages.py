@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from metricroll.llm import letters, queries, sketch
+from metricroll.llm import letters, passages, queries, sketch
 from metricroll.llm.passages import drop_repeated_passages, remove_repeated_passages
 from tests.helpers import final_plan, tuples
 from tests.llm.corpus import documents, odd_rows, ordered, stored, words
@@ -62,6 +62,14 @@ def test_relays_do_not_change_the_result(spark, monkeypatch):
     assert outcome(remove_repeated_passages(documents(spark, rows), 6, block_bytes=1_000)) == window_by_window(rows, 6)
 
 
+def test_a_row_that_is_repeated_very_often_is_cleaned_once(spark, watch_deals):
+    dealt = watch_deals(passages)
+    rows = few_words() + odd_rows()[:14] + [few_words()[200], (None, few_words()[3][1]), (None, None)] * 200
+    cleaned = remove_repeated_passages(documents(spark, rows, clashing=True), 6, block_bytes=4_000)
+    assert outcome(cleaned) == window_by_window(rows, 6) and set(tuples(cleaned, "key")) == {("mine",)}
+    assert dealt[-1].rows.count() == len(set(rows))
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, "a b c x d e f"), (2, " p\n\na  b\tc q\nd e f\n"), (3, None), (4, "a b c d e f")]
     assert tuples(remove_repeated_passages(documents(spark, rows), 3), "doc_id", "text", "removed") == [
