@@ -54,10 +54,18 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def weigh(docs: DataFrame, weight: Column) -> tuple[int, int]:
+    """The total ``weight`` of the rows, and the most that the repeats of one row, equal in id and text, add to it."""
+    alike = docs.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(weight).alias("together"), F.max(weight).alias("one"))
+    total, repeats = alike.agg(F.sum("together"), F.max(F.col("together") - F.col("one"))).first()
+    return total or 0, repeats or 0
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``; of repeated rows, one."""
     key = unused_name(docs, "document")
-    # Structs would be cast to one type for the join, after which dropping the repeats shuffles the texts again.
+    # Structs would be cast to one type for the join, which would then shuffle the texts a second time.
     wanted = chosen.select(F.to_json(F.struct("doc_id", "text_hash")).alias(key))
     keyed = docs.withColumn(key, F.to_json(document_key()))
-    return keyed.join(wanted, key, "left_semi").dropDuplicates([key]).drop(key)
+    # Repeats go first, and so already within each task.
+    return keyed.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key)

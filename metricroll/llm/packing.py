@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricroll.cluster import parallelism
+from metricroll.cluster import materialize, parallelism
 from metricroll.llm.arrays import binary_array, owners, ranges, text_slices
 from metricroll.llm.bpe import SLICE_BYTES, BytePairCodec
-from metricroll.llm.columns import text_or_empty
+from metricroll.llm.columns import text_or_empty, weigh
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -117,7 +117,7 @@ def pack_documents(
     if min(capacity, max_open, lane_pieces) < 1:
         raise ValueError("capacity, max_open and lane_pieces must be at least 1")
     # A token has at least one byte, which bounds the pieces without tokenizing twice.
-    most_pieces = docs.agg(F.sum(F.floor(F.octet_length(text_or_empty()) / capacity) + 1)).first()[0] or 0
+    most_pieces, repeats = weigh(docs, F.floor(F.octet_length(text_or_empty()) / capacity) + 1)
     pieces = cut_pieces(docs, codec, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
     identity = ["doc_id", "piece", "start", "length", "ids_crc32"]
     tokens = ["ids"] if with_ids else []
@@ -137,11 +137,16 @@ def pack_documents(
 
     n_lanes = most_pieces // lane_pieces + 1
     turn, tasks = F.xxhash64(*identity), min(n_lanes, parallelism(docs.sparkSession))
+    if repeats > lane_pieces:
+        # Equal pieces would overfill one lane. A serial number parts them, and is stored so that it never changes.
+        pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
+        turn = F.xxhash64("serial")
     wave = F.pmod(F.hash(turn), F.lit(most_pieces // n_lanes // max_open + 1))
     arrivals = (
         pieces.withColumn("lane", F.pmod(turn, F.lit(n_lanes)))
         .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
         .sortWithinPartitions("lane", wave, F.desc("length"), turn)
+        .drop("serial")
     )
     return arrivals.mapInArrow(pack, schema).select(*identity, "sequence_id", "offset", *tokens)
 

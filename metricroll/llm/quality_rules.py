@@ -49,7 +49,8 @@ def learn_quality_rules(measured: DataFrame, labels: DataFrame) -> list[Rule]:
 
     Labels with a null are ignored, and a document with several takes the best. Without bad examples there are no rules.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad"))
+    # Stored, so that adaptive execution can split the rows of a very common id in the join.
+    verdicts = materialize(labels.groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad")))
     examples = measured.where("NOT base_failed").select("doc_id", *RATIOS).join(verdicts, "doc_id")
     return learn_rules(examples, list(RATIOS), "is_bad")
 

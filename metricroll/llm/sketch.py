@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from metricroll.cluster import parallelism
 from metricroll.llm.arrays import mix
+from metricroll.llm.columns import weigh
 from metricroll.llm.letters import Post, Question, grouped
 
 BLOCK_BYTES = 1 << 22
@@ -45,11 +46,9 @@ class Blocks:
     def deal(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Deal rows by ``doc_id`` and ``text``. A task needs about 40 times ``block_bytes`` of memory."""
         # A row weighs something even without text.
-        weight, identity = F.coalesce(F.octet_length("text"), F.lit(0)) + 64, F.xxhash64("doc_id", "text")
-        alike = rows.groupBy(identity).agg(F.sum(weight).alias("together"), F.max(weight).alias("one"))
-        total, repeats = alike.agg(F.sum("together"), F.max(F.col("together") - F.col("one"))).fillna(0).first()
+        total, repeats = weigh(rows, F.coalesce(F.octet_length("text"), F.lit(0)) + 64)
         n_blocks, tasks = total // block_bytes + 1, parallelism(rows.sparkSession)
-        dealt = rows.withColumn("block", F.pmod(identity, F.lit(max(n_blocks, tasks))))
+        dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(n_blocks, tasks))))
         return cls(dealt, max(-(-n_blocks // BLOCKS_PER_SHARD), tasks), repeats > block_bytes)
 
     def estimate(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:

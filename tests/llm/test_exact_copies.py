@@ -5,7 +5,7 @@ import pytest
 
 from metricroll.llm import queries
 from metricroll.llm.exact_copies import drop_exact_copies, find_exact_copies
-from tests.helpers import tuples
+from tests.helpers import final_plan, tuples
 from tests.llm.corpus import ascii_lower, documents, odd_rows, ordered, stored
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
@@ -47,5 +47,12 @@ def test_dropping_keeps_whole_rows(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "c"), (2, "A"), (2, "b"), (3, None)]
 
 
+def test_dropping_combines_repeated_rows_before_its_one_shuffle_of_texts(spark, small_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(drop_exact_copies(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    _, texts, _winners = plan.split("Exchange hashpartitioning")
+    assert "partial_first(text" in texts
+
+
 def test_empty_table(spark):
     assert drop_exact_copies(documents(spark, [])).count() == 0

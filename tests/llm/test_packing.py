@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given
@@ -62,6 +62,13 @@ def test_odd_rows_in_many_lanes_pack_alike_however_they_are_partitioned(spark, c
     assert sequence_lengths(packed, 64) and tuples(packed) == tuples(again)
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_lanes(spark, codec, library):
+    rows = [(1, "the same again")] * 600 + [(n, "word " * (n % 9)) for n in range(2, 400)]
+    packed = pack_documents(documents(spark, rows), codec, 64, lane_pieces=100)
+    assert tuples(packed, *PIECE) == pieces_by_hand(rows, library, 64) and sequence_lengths(packed, 64)
+    assert max(Counter(sequence >> 32 for (sequence,) in tuples(packed, "sequence_id")).values()) < 150
+
+
 def test_sequences_hold_the_ids_of_their_pieces(spark, codec, library):
     packed = pack_documents(documents(spark, [(1, "one"), (2, "two words"), (3, "a b c d")]), codec, 5, end_id=50_256)
     sequences = tuples(assemble_sequences(packed), "doc_ids", "lengths", "ids")
