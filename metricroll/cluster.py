@@ -18,10 +18,18 @@ from pyspark.util import inheritable_thread_target
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 # By default, Spark cuts files into no smaller pieces.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Spark sizes tasks by compressed bytes, but points and counts take ten to sixty times as much in a sort or hash table.
+TASK_BYTES = 8 << 20
+TASK_ROWS = 500_000
+STORED_BYTES_PER_PARTITION = 2 << 20
+MAX_PARTITIONS = 32_768
+
 
 def session_builder(app_name: str = "metricroll") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and sizing are left to ``spark-submit``."""
@@ -73,6 +81,42 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """Number of tasks for a step that holds ``n_rows`` in memory. It grows with them, so a task's share does not."""
+    return max(parallelism(spark), min(-(-n_rows // TASK_ROWS), MAX_PARTITIONS))
+
+
+def tasks_for_input(rows: DataFrame) -> int:
+    """Like ``tasks_for_rows`` without counting: by the size of the tables that ``rows`` are read from."""
+    wanted = -(-_stored_bytes(rows) // STORED_BYTES_PER_PARTITION)
+    return max(parallelism(rows.sparkSession), min(wanted, MAX_PARTITIONS))
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame, *, split_files: bool = True) -> Iterator[None]:
+    """Within the block, work on more ``rows`` runs as more tasks and not as larger ones.
+
+    This holds for actions in the block, not for frames that are computed later. A session's finer settings stay.
+    """
+    spark = rows.sparkSession
+    conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: conf.get(key, None) for key in (TASK_SIZES if split_files else TASK_SIZES[1:])}
+    settings = {key: TASK_BYTES for key, own in sizes.items() if own is None or as_bytes(own) > TASK_BYTES}
+    if (tasks := tasks_for_input(rows)) > int(conf.get(INITIAL_PARTITIONS, None) or conf.get(SHUFFLE_PARTITIONS)):
+        settings[INITIAL_PARTITIONS] = tasks
+    before = {key: conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A scan that is about to be parsed, on all cores. It is shuffled only if it is too small to have a split each."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -104,17 +148,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     with session_defaults(rows.sparkSession, {RELEASE_SHUFFLES: "true"}):
         # A query reads the setting when it is made.
         stored = rows.select("*").checkpoint()
-    return _without_size_estimate(stored) if _estimated_bytes(stored) >= 2**63 else stored
+    estimate = _estimated_bytes(stored)
+    is_misleading = estimate >= 2**63 or _stored_bytes(stored) > max(estimate, TASK_BYTES)
+    return _without_size_estimate(stored) if is_misleading else stored
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables and checkpoints that ``rows`` are read from. A source of unknown size adds nothing."""
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for source in map(sources.apply, range(sources.size())):
+        if source.nodeName() == "LogicalRDD" and (checkpoint := source.rdd().getCheckpointFile()).isDefined():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(checkpoint.get())
+            total += folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+        elif (size := int(str(source.stats().sizeInBytes()))) < 2**56:
+            total += size
+    return total
+
+
 def _without_size_estimate(stored: DataFrame) -> DataFrame:
     """A checkpoint inherits the size estimate of its plan, and that of a join is the product of its sides.
 
-    In a loop, the digits of that number would multiply with every step until they fill the memory.
+    In a loop, the digits of that number would multiply with every step until they fill the memory. After parsing or
+    zero fill the estimate is far too low instead, and Spark would broadcast a large table through the driver.
     """
     spark, rows = stored.sparkSession, stored._jdf
     fresh = spark._jsparkSession.internalCreateDataFrame(rows.logicalPlan().rdd(), rows.schema(), False)

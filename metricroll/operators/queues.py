@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricroll.cluster import materialize
+from metricroll.cluster import bounded_tasks, materialize
 from metricroll.functions.points import batch_body_json
 from metricroll.functions.predicates import is_accepted
 from metricroll.operators.batching import BATCH_SIZE, batch_of, texts_in_order
@@ -82,13 +82,15 @@ def closed_hour_discards(queued: DataFrame) -> DataFrame:
     hour, else ``out_of_order``.
     """
     place = [*QUEUE, "seq"]
-    points = materialize(decode_points(queued).where("is_valid").select(*place, "name", "timestamp", "value"))
-    marked = max_before(points, ["site_id", "name"], ["run_no", "seq"], high_mark=F.col("timestamp"))
-    # First copies are joined back by their place, which is unique, so a much repeated point causes no skew.
-    first_copies = (
-        points.groupBy(*_POINT)
-        .agg(F.min(F.struct("run_no", "seq")).alias("first"))
-        .select("site_id", "first.*", F.lit("out_of_order").alias("reason"))
-    )
-    discarded = marked.where(F.col("high_mark") >= F.col("timestamp"))
-    return discarded.join(first_copies, place, "left").fillna("repeat", ["reason"])
+    with bounded_tasks(queued):
+        points = materialize(decode_points(queued).where("is_valid").select(*place, "name", "timestamp", "value"))
+        marked = max_before(points, ["site_id", "name"], ["run_no", "seq"], high_mark=F.col("timestamp"))
+        # First copies are joined back by their place, which is unique, so a much repeated point causes no skew.
+        first_copies = (
+            points.groupBy(*_POINT)
+            .agg(F.min(F.struct("run_no", "seq")).alias("first"))
+            .select("site_id", "first.*", F.lit("out_of_order").alias("reason"))
+        )
+        discarded = marked.where(F.col("high_mark") >= F.col("timestamp"))
+        # Most points are first copies, so they must not be broadcast.
+        return materialize(discarded.join(first_copies.hint("merge"), place, "left").fillna("repeat", ["reason"]))
