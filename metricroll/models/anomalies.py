@@ -6,12 +6,15 @@ starts anew whenever it falls to zero. A busy series thus gives itself away with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricroll.functions.times import hours
 from metricroll.spec import MetricSpec
 
+# Two ways of adding up the same evidence may round differently, but by far less than this.
+_ROUNDING = 1e-3
+
 
 def find_anomalies(
     compared: DataFrame,
@@ -34,18 +37,26 @@ def find_anomalies(
     watch = [*spec.series, "life", "kind"]
     # A series has one row per hour, however many events it has.
     so_far = Window.partitionBy(*watch).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    factor, total, score = F.col("factor"), F.col("total"), F.col("score")
-    kinds = F.stack(F.lit(2), F.lit("drop"), F.lit(drop_factor), F.lit("burst"), F.lit(burst_factor))
-    value, forecast = F.col("value"), F.col("forecast")
-    evidence = value * F.log(factor) - (factor - 1) * forecast
-    if "support" in compared.columns:
-        support = F.col("support")
-        shift = (support + factor * forecast) / (support + forecast)
-        evidence = value * F.log(factor) - (value + support) * F.log(shift)
-        evidence = F.when((factor > 1) | (F.col("age") >= 24), evidence).otherwise(0.0)
+    factors = {"drop": drop_factor, "burst": burst_factor}
+    total, score = F.col("total"), F.col("score")
+
+    def add_until_raised(reached: Column, evidence: Column) -> Column:
+        added = F.greatest(reached + F.coalesce(evidence, F.lit(0.0)), F.lit(0.0))
+        return F.when(reached >= threshold - _ROUNDING, reached).otherwise(added)
+
+    def if_raised(kind: str) -> Column:
+        return F.when(F.aggregate(F.col("hours")[kind], F.lit(0.0), add_until_raised) >= threshold - _ROUNDING, kind)
+
+    # One pass over a life tells whether its sum ever reaches the threshold. Only then are its stretches worked out.
+    weighed = F.struct("hour", "value", "forecast", *(_evidence(compared, f).alias(k) for k, f in factors.items()))
     scored = (
-        compared.select("*", life.alias("life"), kinds.alias("kind", "factor"))
-        .withColumn("total", F.sum(evidence).over(so_far))
+        compared.select(*spec.series, life.alias("life"), weighed.alias("weighed"))
+        .groupBy(*spec.series, "life")
+        .agg(F.sort_array(F.collect_list("weighed")).alias("hours"))
+        .withColumn("kind", F.explode(F.array(*map(if_raised, factors))))
+        .where(F.isnotnull("kind"))
+        .select(*watch, F.inline("hours"))
+        .withColumn("total", F.sum(F.expr("if(kind = 'drop', `drop`, burst)")).over(so_far))
         .withColumn("low", F.least(F.min(total).over(so_far), F.lit(0.0)))
         .withColumn("score", total - F.col("low"))
         .where(score > 0)
@@ -66,3 +77,14 @@ def find_anomalies(
         )
         .drop("life", "low")
     )
+
+
+def _evidence(compared: DataFrame, multiple: float) -> Column:
+    """The log likelihood ratio of an hour's value under a ``multiple`` of its forecast, against the forecast itself."""
+    factor, value, forecast = F.lit(multiple), F.col("value"), F.col("forecast")
+    if "support" not in compared.columns:
+        return value * F.log(factor) - (factor - 1) * forecast
+    support = F.col("support")
+    shift = (support + factor * forecast) / (support + forecast)
+    evidence = value * F.log(factor) - (value + support) * F.log(shift)
+    return F.when((factor > 1) | (F.col("age") >= 24), evidence).otherwise(0.0)

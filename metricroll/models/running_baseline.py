@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricroll.cluster import materialize, parallelism
+from metricroll.cluster import bounded_tasks, materialize, tasks_for_rows
 from metricroll.functions.times import hours, hours_between
 from metricroll.operators.counts import window_counts
+from metricroll.operators.dense import MAX_SPINE_HOURS, overlay_counts
 from metricroll.spec import MetricSpec
 from metricroll.windows import WEEK_HOURS
 
@@ -31,23 +32,19 @@ def compare_with_earlier_hours(
     A series is alive for ``alive_hours`` from each of its events, and one that comes back later starts afresh. ``age``
     counts the hours of this life; the very first has nothing to be compared with. ``support`` is the number of events
     that the forecast rests on, out of the last ``memory_days``.
+
+    Most of these hours are zeros, so they are never stored or shuffled. They are unfolded from the counts once to learn
+    the rhythm of all series, and once more for the result, in which each series lies whole in one task.
     """
-    life = [*spec.series, "life"]
-    recent_hours = F.least("age", F.lit(24 * memory_days))
-    peak = REMEMBERED_PEAK * (F.try_divide(_recent_sum("value", life, 24 * memory_days), recent_hours) + 1)
-    day_before = F.lag("value", 24).over(Window.partitionBy(*life).orderBy("hour"))
-    known = (
-        _lives(events, spec, alive_hours)
-        .withColumn("usual", F.least("value", F.when(F.col("age") >= 24, F.greatest(F.ceil(peak), day_before))))
-        .withColumn("n_recent", _recent_sum("usual", life, 24 * memory_days))
-        .withColumn("n_same_hour", _recent_sum("usual", [*life, F.hour("hour")], memory_days))
-        .where("age > 0")
-        .withColumn("level", (F.col("n_recent") + 0.5) / recent_hours)
-        .withColumn("if_flat", F.col("level") * F.least(F.expr("age div 24"), F.lit(memory_days)))
-    )
-    known = materialize(known)
+    with bounded_tasks(events):
+        lives = materialize(_lives(events, spec, memory_days, alive_hours))
+    tasks = tasks_for_rows(events.sparkSession, lives.agg(F.sum("n_hours")).first()[0] or 0)
+    known = _unfold(lives.repartition(tasks, *spec.series), spec, memory_days)
     prior = RHYTHM_PRIOR_EVENTS
     pooled = known.groupBy("hour").agg(((F.sum("n_same_hour") + prior) / (F.sum("if_flat") + prior)).alias("pooled"))
+    pooled = materialize(pooled)
+    if pooled.count() <= MAX_SPINE_HOURS:
+        pooled = F.broadcast(pooled)
     weight = F.col("n_same_hour") + prior * F.col("pooled")
     forecast = F.col("level") * weight / (F.col("if_flat") + prior)
     support = F.least(weight, F.col("n_recent") + 0.5)
@@ -55,27 +52,67 @@ def compare_with_earlier_hours(
     return known.join(pooled, "hour").select(*columns)
 
 
-def _lives(events: DataFrame, spec: MetricSpec, alive_hours: int) -> DataFrame:
-    """Zero-filled counts with the first hour of the series' ``life``, and its ``age``."""
+def _lives(events: DataFrame, spec: MetricSpec, memory_days: int, alive_hours: int) -> DataFrame:
+    """A row per ``life`` of a series, given by its first hour, with its ``n_hours`` and a cell per hour with events.
+
+    A cell has its age as ``slot``, its ``value``, the ``usual`` part of that which is remembered, the ``total`` of that
+    part so far, and the ``span`` of hours up to the next cell or the end of the life.
+    """
     counts = materialize(window_counts(events, spec, None).where("value > 0"))
     hour, in_order = F.col("hour"), Window.partitionBy(*spec.series).orderBy("hour")
     end = counts.select(F.max(hour) + hours(1)).scalar()
     is_born = F.coalesce(hours_between(F.lag(hour).over(in_order), hour) > alive_hours, F.lit(True))
     span = F.least(hours_between(hour, F.coalesce(F.lead(hour).over(in_order), end)), F.lit(alive_hours))
-    step = F.col("step")
+    age, by_age = F.col("slot"), Window.partitionBy(*spec.series, "life").orderBy("slot")
+
+    def total(column: str, hours_back: int) -> Column:
+        return F.coalesce(F.sum(column).over(by_age.rangeBetween(Window.unboundedPreceding, -hours_back)), F.lit(0))
+
+    # Two running sums cost less than a sliding frame.
+    recent = total("value", 1) - total("value", 24 * memory_days + 1)
+    peak = REMEMBERED_PEAK * (F.try_divide(recent, F.least(age, F.lit(24 * memory_days))) + 1)
+    day_before = F.sum("value").over(by_age.rangeBetween(-24, -24))
     return (
-        counts.repartition(parallelism(events.sparkSession), *spec.series)
-        .withColumns({"is_born": is_born, "span": span})
+        counts.withColumns({"is_born": is_born, "span": span})
         .withColumn("life", F.max(F.when(F.col("is_born"), hour)).over(in_order))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .withColumns({"hour": hour + hours(step), "value": F.when(step == 0, F.col("value")).otherwise(0)})
-        .select("hour", *spec.series, "value", "life", hours_between(F.col("life"), hour).alias("age"))
+        .withColumn("slot", hours_between(F.col("life"), hour))
+        .withColumn("usual", F.least("value", F.when(age >= 24, F.greatest(F.ceil(peak), day_before))))
+        .withColumn("total", total("usual", 0))
+        .groupBy(*spec.series, "life")
+        .agg(
+            F.sum("span").alias("n_hours"),
+            F.sort_array(F.collect_list(F.struct("slot", "value", "usual", "total", "span"))).alias("cells"),
+        )
     )
 
 
-def _recent_sum(column: str, group: list[Column | str], n_rows: int) -> Column:
-    """The sum of a column over the rows before. Two running sums cost less than a sliding frame."""
-    in_order = Window.partitionBy(*group).orderBy("hour")
-    sums = (F.sum(column).over(in_order.rowsBetween(Window.unboundedPreceding, -back)) for back in (1, n_rows + 1))
-    up_to_now, too_old = (F.coalesce(total, F.lit(0)) for total in sums)
-    return up_to_now - too_old
+def _unfold(lives: DataFrame, spec: MetricSpec, memory_days: int) -> DataFrame:
+    """A row per hour of each life but its first. What came before an hour is looked up in the life's arrays."""
+    age = F.col("age")
+
+    def earlier(array: str, hours_back: int) -> Column:
+        return F.coalesce(F.get(array, age - hours_back), F.lit(0))
+
+    usual_cells = F.expr("transform(cells, cell -> struct(cell.slot AS slot, cell.usual AS value))")
+    filled = lives.withColumn("usual", usual_cells).select(
+        *spec.series,
+        "life",
+        overlay_counts("cells", "n_hours").alias("values"),
+        overlay_counts("usual", "n_hours").alias("usual"),
+        F.expr("flatten(transform(cells, cell -> array_repeat(cell.total, int(cell.span)))) AS totals"),
+    )
+    # The outer form keeps the optimizer from adding a filter that would fill every life a second time.
+    return (
+        filled.select(*spec.series, "life", "usual", "totals", F.posexplode_outer("values").alias("age", "value"))
+        .where(age > 0)
+        .select(
+            (F.col("life") + hours(age)).alias("hour"),
+            *spec.series,
+            "value",
+            age.cast("bigint").alias("age"),
+            (earlier("totals", 1) - earlier("totals", 24 * memory_days + 1)).alias("n_recent"),
+            sum((earlier("usual", 24 * days) for days in range(1, memory_days + 1)), F.lit(0)).alias("n_same_hour"),
+        )
+        .withColumn("level", (F.col("n_recent") + 0.5) / F.least(age, F.lit(24 * memory_days)))
+        .withColumn("if_flat", F.col("level") * F.least(F.expr("age div 24"), F.lit(memory_days)))
+    )

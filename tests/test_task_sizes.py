@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricroll import cluster
-from metricroll.queries import sites, sites_sql
+from metricroll.queries import estimates, sites, sites_sql
 from tests.helpers import assert_matches_sql
 
 
@@ -49,3 +49,8 @@ def test_bounding_tasks_keeps_finer_settings_and_restores_the_others(spark, set_
 
 def test_discards_are_found_in_tasks_of_bounded_size(widest_stage):
     assert widest_stage(sites.closed_hour_discards, sites_sql.CLOSED_HOUR_DISCARDS) > 12
+
+
+def test_alerts_neither_store_nor_shuffle_the_zero_filled_hours(spark, small_dir):
+    above, generator, _ = planned(estimates.series_anomaly_alerts(spark, small_dir)).partition("Generate posexplode")
+    assert generator and "Exchange" not in above
