@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricroll.cluster import parallelism
+from metricroll.cluster import tasks_for_rows
 from metricroll.operators.joins import join_null_safe
 
 # A group is cut into slices once it exceeds both MIN_SLICE_ROWS and its share of a task.
@@ -101,7 +101,7 @@ def _slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    n_slices = min(MAX_SLICES, SLICES_PER_TASK * parallelism(spark))
+    n_slices = min(MAX_SLICES, SLICES_PER_TASK * tasks_for_rows(spark, n_rows))
     slice_rows = max(MIN_SLICE_ROWS, n_rows // n_slices)
     if n_rows <= slice_rows:
         return None

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.cluster import bounded_tasks
 from metricroll.functions.predicates import is_accepted
 from metricroll.operators.encoding import decode_points, with_name_parts
 from metricroll.operators.queues import batch_queues, compact_queues
@@ -33,9 +34,10 @@ def store_decoded_points(queued: DataFrame, path: str) -> Screened:
 
 def store_compacted_queues(queued: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Store one merged queue per site, its payloads unchanged. Returns the queues and the quarantined payloads."""
-    decoded = screen(decode_points(queued), F.col("is_valid"), f"{path}/payloads")
     queues = Table(queued.sparkSession, f"{path}/queues")
-    queues.replace(compact_queues(decoded.good))
+    with bounded_tasks(queued):
+        decoded = screen(decode_points(queued), F.col("is_valid"), f"{path}/payloads")
+        queues.replace(compact_queues(decoded.good))
     return queues.read(), decoded.quarantine.select(*queued.columns)
 
 

@@ -7,8 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.cluster import session_defaults
 from metricroll.sinks.tables import Table
 
+# A task that may keep a file open in each folder streams its rows. Otherwise, or once at this limit, it sorts them all.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -22,5 +26,6 @@ class Screened:
 def screen(rows: DataFrame, is_good: Column, path: str) -> Screened:
     """Replace the table under ``path`` by ``rows``, with the good and the other ones in separate folders."""
     table = Table(rows.sparkSession, path)
-    table.replace(rows, partition=F.when(is_good, "good").otherwise("quarantine"))
+    with session_defaults(rows.sparkSession, _OPEN_FILES):
+        table.replace(rows, partition=F.when(is_good, "good").otherwise("quarantine"))
     return Screened(table.read(), table.read(["good"]), table.read(["quarantine"]))

@@ -1,10 +1,15 @@
 """More input must mean more tasks, not larger tasks or larger broadcasts, and the same results."""
 
+import time
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from metricroll import cluster
+from metricroll.operators import ordering
 from metricroll.queries import estimates, sites, sites_sql
+from metricroll.sinks.quarantine import screen
 from tests.helpers import assert_matches_sql
 
 
@@ -54,3 +59,28 @@ def test_discards_are_found_in_tasks_of_bounded_size(widest_stage):
 def test_alerts_neither_store_nor_shuffle_the_zero_filled_hours(spark, small_dir):
     above, generator, _ = planned(estimates.series_anomaly_alerts(spark, small_dir)).partition("Generate posexplode")
     assert generator and "Exchange" not in above
+
+
+def test_queues_are_compacted_in_tasks_of_bounded_size(widest_stage):
+    assert widest_stage(sites.compact_stranded_queues, sites_sql.COMPACT_STRANDED_QUEUES) > 12
+
+
+def test_a_longer_group_is_cut_into_more_slices(spark, small_slices, monkeypatch):
+    monkeypatch.setattr(cluster, "TASK_ROWS", 1000)
+    sliced = ordering._slice_large_groups(spark.range(50_000).withColumn("g", F.lit(1)), ["g"], ["id"])
+    assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 1000
+
+
+def test_screened_rows_are_written_before_the_last_has_come(spark, tmp_path):
+    def chunks(_):
+        for _ in range(5):
+            yield pa.record_batch({"id": range(50_000), "saw_files": [False] * 50_000})
+        deadline = time.monotonic() + 10
+        while not (saw_files := any(tmp_path.rglob("*.parquet"))) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"id": [0], "saw_files": [saw_files]})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(chunks, "id bigint, saw_files boolean")
+    stored = screen(rows, F.col("id") % 2 == 0, str(tmp_path))
+    assert (stored.good.count(), stored.quarantine.count()) == (125_001, 125_000)
+    assert stored.good.where("saw_files").count() == 1
