@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricroll.cluster import session_with
+from metricroll.cluster import bounded_tasks, session_with
 from metricroll.functions.predicates import is_accepted
 from metricroll.functions.times import time_literal
 from metricroll.sinks.sender import RECEIPT_COLUMNS, Sender, http_sink
@@ -135,7 +135,8 @@ class Outbox:
         for leg in self._open_legs(receipts):
             # No other write has this folder's name, so other bodies never get the same request keys.
             (scope,) = self._batches.folders([leg])
-            sent = http_sink(self._due(leg, receipts), self.lane, sender, scope, lanes_are_whole=self._lanes_are_files)
+            due = self._due(leg, receipts)
+            sent = http_sink(due, self.lane, sender, scope, lanes_are_whole=self._lanes_are_files)
             stamped = sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)})
             notes = {
                 "sweep": sweep,
@@ -143,7 +144,8 @@ class Outbox:
                 "n_given_up": F.count_if("given_up") + receipts.notes.get("n_given_up", 0),
                 "farthest_batch": F.greatest(F.max("batch_no"), F.lit(receipts.notes.get("farthest_batch", 0))),
             }
-            receipts.append(stamped, partition=leg, notes=notes)
+            with bounded_tasks(due, split_files=False):
+                receipts.append(stamped, partition=leg, notes=notes)
             if receipts.notes["farthest_batch"] + 1 < (leg + 1) * self.notes["leg_batches"]:
                 # No lane has come to the end of this leg, so none has anything due in a later one.
                 break

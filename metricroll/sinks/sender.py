@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from metricroll.cluster import parallelism
+from metricroll.cluster import parallelism, tasks_for_input
 from metricroll.sinks.transports import Answer, Request, Transport
 
 # Ship this module with the tasks, so that executors need no installation of the package.
@@ -104,7 +104,7 @@ def http_sink(
             while some := list(islice(pending, RECEIPTS_PER_CHUNK)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    tasks = sender.connections or parallelism(batches.sparkSession)
+    tasks = sender.connections or (parallelism(batches.sparkSession) if lanes_are_whole else tasks_for_input(batches))
     lanes = batches.coalesce(tasks) if lanes_are_whole else _whole_lanes_per_task(batches, lane, tasks)
     return lanes.sortWithinPartitions(*lane, "batch_no").mapInArrow(send, schema)
 

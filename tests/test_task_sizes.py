@@ -84,3 +84,7 @@ def test_screened_rows_are_written_before_the_last_has_come(spark, tmp_path):
     stored = screen(rows, F.col("id") % 2 == 0, str(tmp_path))
     assert (stored.good.count(), stored.quarantine.count()) == (125_001, 125_000)
     assert stored.good.where("saw_files").count() == 1
+
+
+def test_queues_are_drained_in_tasks_of_bounded_size(widest_stage):
+    assert widest_stage(sites.drain_with_retries, sites_sql.DRAIN_WITH_RETRIES) > 12
