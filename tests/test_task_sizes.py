@@ -88,3 +88,8 @@ def test_screened_rows_are_written_before_the_last_has_come(spark, tmp_path):
 
 def test_queues_are_drained_in_tasks_of_bounded_size(widest_stage):
     assert widest_stage(sites.drain_with_retries, sites_sql.DRAIN_WITH_RETRIES) > 12
+
+
+def test_payloads_are_decoded_in_tasks_of_bounded_size(widest_stage, monkeypatch):
+    monkeypatch.setattr(cluster, "TASK_BYTES", 512)
+    assert widest_stage(sites.decode_queued_points, sites_sql.DECODE_QUEUED_POINTS) > 12
