@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricroll.cluster import materialize, parallelism, small_frame
+from metricroll.cluster import bounded_tasks, materialize, parallelism, small_frame
 from metricroll.files import Journal, list_names
 
 MAX_RING_SIZE = 4096
@@ -153,13 +153,15 @@ class Table:
             return
         partition, touched = None if ordinal is None else self.ring(ordinal), None
         if self.exists and partition is not None:
-            changes = materialize(changes)
+            with bounded_tasks(changes):
+                changes = materialize(changes)
             touched = partitions_of(changes, partition)
         merged = combine(self.read(touched).unionByName(changes) if self.exists else changes)
         if partition is not None and (self._ring_size if touched is None else len(touched)) > MAX_FILES_PER_TASK:
             # Unlike a repartition, a rebalance lets adaptive execution split a large partition over tasks.
             merged = merged.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
-        self.replace(merged, touched, partition=partition, load=load, notes=notes)
+        with bounded_tasks(merged):
+            self.replace(merged, touched, partition=partition, load=load, notes=notes)
 
     @property
     def _partitions(self) -> dict[str, list[str]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metricroll import cluster
 from metricroll.operators import ordering
-from metricroll.queries import estimates, sites, sites_sql
+from metricroll.queries import estimates, sites, sites_sql, streams, streams_sql
 from metricroll.sinks.quarantine import screen
 from tests.helpers import assert_matches_sql
 
@@ -93,3 +93,7 @@ def test_queues_are_drained_in_tasks_of_bounded_size(widest_stage):
 def test_payloads_are_decoded_in_tasks_of_bounded_size(widest_stage, monkeypatch):
     monkeypatch.setattr(cluster, "TASK_BYTES", 512)
     assert widest_stage(sites.decode_queued_points, sites_sql.DECODE_QUEUED_POINTS) > 12
+
+
+def test_a_stream_merges_its_counts_in_tasks_of_bounded_size(widest_stage):
+    assert widest_stage(streams.stream_provisional_counts, streams_sql.STREAM_PROVISIONAL_COUNTS) > 12
