@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metricroll import cluster
 from metricroll.operators import ordering
-from metricroll.queries import estimates, sites, sites_sql, streams, streams_sql
+from metricroll.queries import estimates, sites, sites_sql, storage, storage_sql, streams, streams_sql
 from metricroll.sinks.quarantine import screen
 from tests.helpers import assert_matches_sql
 
@@ -97,3 +97,7 @@ def test_payloads_are_decoded_in_tasks_of_bounded_size(widest_stage, monkeypatch
 
 def test_a_stream_merges_its_counts_in_tasks_of_bounded_size(widest_stage):
     assert widest_stage(streams.stream_provisional_counts, streams_sql.STREAM_PROVISIONAL_COUNTS) > 12
+
+
+def test_late_hours_are_restated_in_tasks_of_bounded_size(widest_stage):
+    assert widest_stage(storage.restate_late_hours, storage_sql.RESTATE_LATE_HOURS) > 12
