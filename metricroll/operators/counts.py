@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.cluster import bounded_tasks, materialize, tasks_for_rows
 from metricroll.functions.predicates import (
     event_time,
     events_in,
@@ -118,13 +119,21 @@ def observed_hours(events: DataFrame, spec: MetricSpec, first: datetime, last: d
 
 def hourly_subtotals(counts: DataFrame, spec: MetricSpec) -> DataFrame:
     """Hourly counts summed to each leading part of the dimension list; ``depth`` says how many dimensions are kept."""
-    levels = [["hour", *spec.series[:depth]] for depth in range(len(spec.series) + 1)]
-    depth = F.lit(len(spec.series)) - F.bit_count(F.grouping_id())
-    return (
-        counts.groupingSets(levels, "hour", *spec.series)
-        .agg(depth.alias("depth"), F.sum("value").alias("value"))
-        .select("hour", "depth", *spec.series, "value")
+    with bounded_tasks(counts):
+        counts = materialize(counts.select("hour", *spec.series, "value"))
+    depth, value = F.col("depth"), F.sum("value").alias("value")
+    depths = F.lit(list(range(1, len(spec.series) + 1))).cast("array<int>")
+    tasks = tasks_for_rows(counts.sparkSession, counts.count() * len(spec.series))
+    # All depths but 0 keep the hour and the first dimension, so they are summed without shuffling their rows.
+    subtotals = (
+        counts.repartition(tasks, "hour", *spec.series[:1])
+        .withColumn("depth", F.explode(depths))
+        .withColumns({name: F.when(depth > place, F.col(name)) for place, name in enumerate(spec.series) if place})
+        .groupBy("hour", "depth", *spec.series)
+        .agg(value)
     )
+    totals = counts.groupBy("hour").agg(F.lit(0).alias("depth"), value)
+    return subtotals.unionByName(totals, allowMissingColumns=True)
 
 
 def daily_totals(counts: DataFrame, spec: MetricSpec) -> DataFrame:

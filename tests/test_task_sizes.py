@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from metricroll import cluster
 from metricroll.operators import ordering
-from metricroll.queries import estimates, sites, sites_sql, storage, storage_sql, streams, streams_sql
+from metricroll.queries import (
+    estimates,
+    rollups,
+    rollups_sql,
+    sites,
+    sites_sql,
+    storage,
+    storage_sql,
+    streams,
+    streams_sql,
+)
 from metricroll.sinks.quarantine import screen
 from tests.helpers import assert_matches_sql
 
@@ -101,3 +111,8 @@ def test_a_stream_merges_its_counts_in_tasks_of_bounded_size(widest_stage):
 
 def test_late_hours_are_restated_in_tasks_of_bounded_size(widest_stage):
     assert widest_stage(storage.restate_late_hours, storage_sql.RESTATE_LATE_HOURS) > 12
+
+
+def test_subtotals_are_summed_in_tasks_of_bounded_size(widest_stage, monkeypatch):
+    monkeypatch.setattr(cluster, "TASK_BYTES", 1 << 20)
+    assert widest_stage(rollups.hourly_subtotals, rollups_sql.HOURLY_SUBTOTALS) > 12
