@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricroll.cluster import bounded_tasks, materialize
 from metricroll.functions.time_formats import parse_event_time
 from metricroll.functions.times import epoch_seconds
 from metricroll.operators.counts import hourly_counts
@@ -28,11 +29,13 @@ def read_text_times(events: DataFrame, spec: MetricSpec, formats: Mapping[int, s
     time = F.coalesce(*readings, F.lit(None).cast("timestamp_ntz"))
     read = events.withColumns({"time_text": text, spec.time_column: time})
     is_good = F.isnotnull(spec.time_column)
-    return screen(read.withColumn("time_text", F.when(~is_good, F.col("time_text"))), is_good, path)
+    with bounded_tasks(events):
+        return screen(read.withColumn("time_text", F.when(~is_good, F.col("time_text"))), is_good, path)
 
 
 def counts_by_source(read: Screened, spec: MetricSpec) -> DataFrame:
     """``value`` and ``last_read_ts`` per source, series and hour, whose ``timestamp`` is null for unreadable times."""
     counts = hourly_counts(read.all, spec.split_by("source_no"), last_read_ts=F.max(spec.time_column))
     timestamp = epoch_seconds(F.col("hour"), spec.time_zone).alias("timestamp")
-    return counts.select("source_no", timestamp, *spec.series, "value", "last_read_ts")
+    with bounded_tasks(counts):
+        return materialize(counts.select("source_no", timestamp, *spec.series, "value", "last_read_ts"))

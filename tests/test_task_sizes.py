@@ -19,7 +19,10 @@ from metricroll.queries import (
     streams,
     streams_sql,
 )
+from metricroll.queries.common import offers
 from metricroll.sinks.quarantine import screen
+from metricroll.sources.text_times import counts_by_source, read_text_times
+from metricroll.spec import STANDARD_METRIC
 from tests.helpers import assert_matches_sql
 
 
@@ -116,3 +119,14 @@ def test_late_hours_are_restated_in_tasks_of_bounded_size(widest_stage):
 def test_subtotals_are_summed_in_tasks_of_bounded_size(widest_stage, monkeypatch):
     monkeypatch.setattr(cluster, "TASK_BYTES", 1 << 20)
     assert widest_stage(rollups.hourly_subtotals, rollups_sql.HOURLY_SUBTOTALS) > 12
+
+
+def test_text_times_are_counted_in_tasks_of_bounded_size(widest_stage, tmp_path):
+    def count(spark, data_dir):
+        texts = {"source_no": F.lit(1), "served_ts": F.date_format("served_ts", "yyyy-MM-dd")}
+        read = read_text_times(offers(spark, data_dir).withColumns(texts), STANDARD_METRIC, {1: "%F"}, str(tmp_path))
+        counts = counts_by_source(read, STANDARD_METRIC)
+        assert counts.rdd.getNumPartitions() > 4
+        return counts.agg(F.sum("value").alias("value"))
+
+    assert widest_stage(count, "SELECT count(served_id) AS value FROM offers_served") > 12
