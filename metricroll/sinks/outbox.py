@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
@@ -19,6 +20,7 @@ from metricroll.sinks.tables import Table
 log = logging.getLogger(__name__)
 
 LEG_BATCHES = 1000
+MAX_BROADCAST_KEYS = 200_000
 
 # A body is some hundred kilobytes. Parquet and Arrow assume small rows, and would hold thousands at once.
 LARGE_ROWS = {
@@ -76,7 +78,8 @@ class Outbox:
         }
         # If each shard comes from a task of its own, each of its legs is one file, and can be sent from where it lies.
         whole = self.lane == ["shard"] and F.bool_and(F.spark_partition_id() == F.col("shard"))
-        layout = {"leg_batches": leg_batches, "lanes_are_files": whole}
+        is_one_lane = F.min(F.struct(*self.lane)) == F.max(F.struct(*self.lane))
+        layout = {"leg_batches": leg_batches, "lanes_are_files": whole, "is_one_lane": is_one_lane}
         self._batches.replace(batches, partition=leg, notes={**notes, **totals, **layout})
 
     def batches(self) -> DataFrame:
@@ -102,7 +105,9 @@ class Outbox:
     def given_up(self) -> DataFrame:
         """The batches that were refused for good, with their bodies and that ``status``."""
         key = [*self.lane, "batch_no"]
-        return self.batches().join(self.receipts().where("given_up").select(*key, "status"), key)
+        refused = self.receipts().where("given_up").select(*key, "status")
+        # Broadcasting a few keys saves shuffling all bodies.
+        return self.batches().join(F.broadcast(refused) if self.n_given_up <= MAX_BROADCAST_KEYS else refused, key)
 
     @property
     def n_given_up(self) -> int:
@@ -132,28 +137,34 @@ class Outbox:
     def _sweep(self, sender: Sender, clock: datetime) -> bool:
         receipts = self._receipts()
         sweep = receipts.notes.get("sweep", 0) + 1
+        if self.notes.get("is_one_lane"):
+            sender = replace(sender, connections=1)
+        all_came_through = True
         for leg in self._open_legs(receipts):
             # No other write has this folder's name, so other bodies never get the same request keys.
             (scope,) = self._batches.folders([leg])
-            due = self._due(leg, receipts)
-            sent = http_sink(due, self.lane, sender, scope, lanes_are_whole=self._lanes_are_files)
+            due = self._due(leg, receipts, all_came_through)
+            sent = http_sink(due, self.lane, sender, scope, lanes_are_whole=self._sends_in_place)
             stamped = sent.withColumns({"sweep": F.lit(sweep), "swept_at": time_literal(clock)})
             notes = {
                 "sweep": sweep,
                 "n_accepted": F.count_if(is_accepted()) + receipts.notes.get("n_accepted", 0),
                 "n_given_up": F.count_if("given_up") + receipts.notes.get("n_given_up", 0),
+                "n_leg_refusals": F.count_if(~_settles()),
                 "farthest_batch": F.greatest(F.max("batch_no"), F.lit(receipts.notes.get("farthest_batch", 0))),
             }
             with bounded_tasks(due, split_files=False):
                 receipts.append(stamped, partition=leg, notes=notes)
+            all_came_through = all_came_through and receipts.notes["n_leg_refusals"] == 0
             if receipts.notes["farthest_batch"] + 1 < (leg + 1) * self.notes["leg_batches"]:
                 # No lane has come to the end of this leg, so none has anything due in a later one.
                 break
         return self._is_settled(receipts)
 
     @property
-    def _lanes_are_files(self) -> bool:
-        return bool(self.notes.get("lanes_are_files"))
+    def _sends_in_place(self) -> bool:
+        """Whether a task can read its lanes itself: each lane is a file, or all files are one lane."""
+        return bool(self.notes.get("lanes_are_files") or self.notes.get("is_one_lane"))
 
     def _receipts(self) -> Table:
         return Table(self.spark, f"{self.path}/receipts-{self._batches.version}", options=LARGE_ROWS)
@@ -171,17 +182,20 @@ class Outbox:
             first = unsettled.agg(F.min("batch_no")).first()[0]
         return range(first // self.notes["leg_batches"], self.notes["n_legs"])
 
-    def _due(self, leg: int, receipts: Table) -> DataFrame:
-        """The unsettled batches of a leg, in the lanes that have come this far, and how often each was ``tried``."""
+    def _due(self, leg: int, receipts: Table, all_came_through: bool) -> DataFrame:
+        """The unsettled batches of a leg, in the lanes that have come this far, and how often each was ``tried``.
+
+        If ``all_came_through`` the earlier legs and none has begun this one, no receipt needs to be read.
+        """
         batches = self._batches.read([leg])
-        if not receipts.exists:
+        if all_came_through and not receipts.folders([leg]):
             return batches.withColumn("tried", F.lit(0))
 
         # No batch overtakes another, so a lane's last receipt says all about it.
         last_receipt = F.max(F.struct("batch_no", "attempt", _settles().alias("settles")))
         progress = receipts.read([leg - 1, leg]).groupBy(*self.lane).agg(last_receipt.alias("_last"))
-        if self._lanes_are_files:
-            # There is a lane per staging task, and the bodies must stay where they are.
+        if self._sends_in_place:
+            # There is at most a lane per staging task, and the bodies must stay where they are.
             progress = F.broadcast(progress)
         last = F.col("_last")
         next_batch = F.coalesce(last["batch_no"] + last["settles"].cast("int"), F.lit(0))

@@ -20,10 +20,11 @@ from metricroll.queries import (
     streams_sql,
 )
 from metricroll.queries.common import offers
+from metricroll.sinks import outbox
 from metricroll.sinks.quarantine import screen
 from metricroll.sources.text_times import counts_by_source, read_text_times
 from metricroll.spec import STANDARD_METRIC
-from tests.helpers import assert_matches_sql
+from tests.helpers import RecordingReceiver, assert_matches_sql, at
 
 
 def planned(frame):
@@ -130,3 +131,26 @@ def test_text_times_are_counted_in_tasks_of_bounded_size(widest_stage, tmp_path)
         return counts.agg(F.sum("value").alias("value"))
 
     assert widest_stage(count, "SELECT count(served_id) AS value FROM offers_served") > 12
+
+
+def test_a_single_lane_is_sent_without_shuffles_and_reads_receipts_only_after_a_stop(spark, tmp_path, monkeypatch):
+    plans, http_sink = [], outbox.http_sink
+
+    def planned_sink(*args, **options):
+        sent = http_sink(*args, **options)
+        plans.append(planned(sent))
+        return sent
+
+    def status_of(request):
+        return {(1, 1): 400, (5, 1): 503}.get((request.batch["batch_no"], request.attempt), 200)
+
+    monkeypatch.setattr(outbox, "http_sink", planned_sink)
+    box, receiver = outbox.Outbox(spark, str(tmp_path / "outbox")), RecordingReceiver(tmp_path / "got", status_of)
+    batches = spark.range(9).selectExpr("0 AS shard", "id AS batch_no", "1L AS n_points", "string(id) AS body")
+    box.stage(batches.repartition(4), leg_batches=2)
+    sender = receiver.sender(attempts=1, quarantine_statuses=[400])
+    assert [box.sweep(sender, at("2024-01-20")) for _ in range(2)] == [False, True]
+    assert [request["batch_no"] for request in receiver.requests()] == [0, 1, 2, 3, 4, 5, 5, 6, 7, 8]
+    assert [row.body for row in box.given_up().collect()] == ["1"]
+    assert ["Join" in plan for plan in plans] == [False, False, False, True, True, True, False]
+    assert not any("Exchange" in plan.partition("FileScan")[0] for plan in plans)
