@@ -18,6 +18,8 @@ from pyspark.util import inheritable_thread_target
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ADAPTIVE = "spark.sql.adaptive.enabled"
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
@@ -97,13 +99,17 @@ def bounded_tasks(rows: DataFrame, *, split_files: bool = True) -> Iterator[None
     """Within the block, work on more ``rows`` runs as more tasks and not as larger ones.
 
     This holds for actions in the block, not for frames that are computed later. A session's finer settings stay.
+    Adaptive execution is on within the block, since nothing else splits a large partition over tasks.
     """
     spark = rows.sparkSession
     conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     sizes = {key: conf.get(key, None) for key in (TASK_SIZES if split_files else TASK_SIZES[1:])}
     settings = {key: TASK_BYTES for key, own in sizes.items() if own is None or as_bytes(own) > TASK_BYTES}
-    if (tasks := tasks_for_input(rows)) > int(conf.get(INITIAL_PARTITIONS, None) or conf.get(SHUFFLE_PARTITIONS)):
-        settings[INITIAL_PARTITIONS] = tasks
+    settings[ADAPTIVE] = "true"
+    # Spark heeds the initial number of partitions only if it may coalesce them afterwards.
+    partitions = INITIAL_PARTITIONS if conf.get(COALESCE).lower() == "true" else SHUFFLE_PARTITIONS
+    if (tasks := tasks_for_input(rows)) > int(conf.get(partitions, None) or conf.get(SHUFFLE_PARTITIONS)):
+        settings[partitions] = tasks
     before = {key: conf.get(key, None) for key in settings}
     for key, value in settings.items():
         conf.set(key, str(value))

@@ -55,7 +55,7 @@ def merge_catalogue(catalogue: Table, events: DataFrame, spec: MetricSpec, load_
         )
     )
     combine = reduce_by(spec.series, first_date=F.min, last_date=F.max, n_rows=F.sum, added_in=F.min)
-    catalogue.merge(seen, combine, load=load_no)
+    catalogue.merge(seen, combine, is_reduced=True, load=load_no)
 
 
 def merge_hourly_counts(counts: Table, events: DataFrame, spec: MetricSpec, load: int | str) -> None:
@@ -65,6 +65,7 @@ def merge_hourly_counts(counts: Table, events: DataFrame, spec: MetricSpec, load
         window_counts(events, spec, None).withColumn("value_before", value_before),
         reduce_by(["hour", *spec.series], value_before=F.max, value=F.sum),
         ordinal=day_number("hour"),
+        is_reduced=True,
         load=load,
     )
 

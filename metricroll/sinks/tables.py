@@ -141,13 +141,15 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         *,
         ordinal: Column | None = None,
+        is_reduced: bool = False,
         load: int | str | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Insert or update rows, rewriting only the partitions that the changes touch.
 
         ``combine`` reduces the stored and the changed rows together to one row per key. With an ``ordinal``, which
-        must depend on the key alone, the table is partitioned by its ``ring``.
+        must depend on the key alone, the table is partitioned by its ``ring``. ``is_reduced`` promises that the
+        changes have one row per key already, which ``combine`` would leave as it is.
         """
         if self.has_load(load):
             return
@@ -157,6 +159,9 @@ class Table:
                 changes = materialize(changes)
             touched = partitions_of(changes, partition)
         merged = combine(self.read(touched).unionByName(changes) if self.exists else changes)
+        if is_reduced and not self.exists:
+            # Aggregating again needs no shuffle, so a task would hold its rows in three hash tables at once.
+            merged = changes.to(merged.schema)
         if partition is not None and (self._ring_size if touched is None else len(touched)) > MAX_FILES_PER_TASK:
             # Unlike a repartition, a rebalance lets adaptive execution split a large partition over tasks.
             merged = merged.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)

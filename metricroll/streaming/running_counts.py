@@ -32,7 +32,7 @@ def _merge_counts(
     home: StreamHome, counts: DataFrame, spec: MetricSpec, batch_no: int, **rules: Callable[[str], Column]
 ) -> None:
     combine = reduce_by(["hour", *spec.series], value=F.sum, **rules)
-    home.table(COUNTS).merge(counts, combine, ordinal=day_number("hour"), load=batch_no)
+    home.table(COUNTS).merge(counts, combine, ordinal=day_number("hour"), is_reduced=True, load=batch_no)
 
 
 def provisional_counts(events: DataFrame, spec: MetricSpec, home: StreamHome) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricroll import cluster
 from metricroll.operators import ordering
+from metricroll.plans.merges import merge_hourly_counts
 from metricroll.queries import (
     estimates,
     rollups,
@@ -22,9 +23,10 @@ from metricroll.queries import (
 from metricroll.queries.common import offers
 from metricroll.sinks import outbox
 from metricroll.sinks.quarantine import screen
+from metricroll.sinks.tables import Table
 from metricroll.sources.text_times import counts_by_source, read_text_times
 from metricroll.spec import STANDARD_METRIC
-from tests.helpers import RecordingReceiver, assert_matches_sql, at
+from tests.helpers import RecordingReceiver, assert_matches_sql, at, event, event_frame, tuples
 
 
 def planned(frame):
@@ -117,6 +119,40 @@ def test_late_hours_are_restated_in_tasks_of_bounded_size(widest_stage):
     assert widest_stage(storage.restate_late_hours, storage_sql.RESTATE_LATE_HOURS) > 12
 
 
+@pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_a_merge_has_tasks_of_bounded_size_without_coalescing(spark, tmp_path, monkeypatch, set_conf, switch):
+    def combine(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n")).withColumn("task", F.spark_partition_id())
+
+    monkeypatch.setattr(cluster, "TASK_BYTES", 512)
+    monkeypatch.setattr(cluster, "STORED_BYTES_PER_PARTITION", 2048)
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    set_conf(switch, "false")
+    table, partitions = Table(spark, str(tmp_path)), spark.conf.get(cluster.SHUFFLE_PARTITIONS)
+    for load in (1, 2):
+        table.merge(spark.range(4000).selectExpr("id % 1000 AS key", "1L AS n", "0 AS task"), combine, load=load)
+        assert tuples(table.read(), "key", "n") == [(key, 4 * load) for key in range(1000)]
+        assert table.read().groupBy("task").count().agg(F.max("count")).first()[0] <= 100
+        assert (spark.conf.get(switch), spark.conf.get(cluster.SHUFFLE_PARTITIONS)) == ("false", partitions)
+
+
+def test_the_first_load_of_counts_is_aggregated_only_once(spark, tmp_path, monkeypatch):
+    plans, replace = [], Table.replace
+
+    def planned_replace(table, rows, *args, **options):
+        plans.append(planned(rows))
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "replace", planned_replace)
+    counts = Table(spark, str(tmp_path))
+    events = [event("2024-01-01 05:10"), event("2024-01-01 05:20"), event("2024-01-01 05:30", None, served_id=None)]
+    merge_hourly_counts(counts, event_frame(spark, events), STANDARD_METRIC, 1)
+    assert counts.read().columns == ["hour", *STANDARD_METRIC.series, "value_before", "value"]
+    assert tuples(counts.read(), "institution_id", "value_before", "value") == [(None, 0, 0), (1, 2, 2)]
+    # One aggregation is planned as a partial and a final step.
+    assert [plan.count("HashAggregate") for plan in plans] == [2]
+
+
 def test_subtotals_are_summed_in_tasks_of_bounded_size(widest_stage, monkeypatch):
     monkeypatch.setattr(cluster, "TASK_BYTES", 1 << 20)
     assert widest_stage(rollups.hourly_subtotals, rollups_sql.HOURLY_SUBTOTALS) > 12
