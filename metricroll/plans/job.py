@@ -93,14 +93,16 @@ class MetricJob:
     ) -> list[RunRecord]:
         """Stage, send and record a window of stored hourly ``counts``, in as many runs as its length asks for.
 
-        ``known`` has one row for each series to fill.
+        ``known`` has one row for each series to fill. All runs are staged before the first is sent, so a start after a
+        refusal finds the whole window in their outboxes and need not count it again.
         """
-        records = []
+        staging_seconds = {}
         for piece in window.split(min(self.max_run_hours or MAX_SPINE_HOURS, MAX_SPINE_HOURS)):
-            started = time.monotonic() if records or started is None else started
+            started = time.monotonic() if staging_seconds or started is None else started
             grid = DenseGrid(Spine.observed(counts, piece), known, counts, self.spec.series)
-            records.append(self.finish(self.stage(grid, piece, dry_run=dry_run), clock, started))
-        return records
+            run_id = self.stage(grid, piece, dry_run=dry_run)
+            staging_seconds[run_id] = time.monotonic() - started
+        return [self.finish(run_id, clock, time.monotonic() - spent) for run_id, spent in staging_seconds.items()]
 
     def due_window(self, clock: datetime, lag_hours: int) -> TimeWindow | None:
         """The closed hours that no run has taken yet, finished or stopped."""

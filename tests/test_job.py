@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from dataclasses import replace
 
 import pytest
@@ -88,6 +89,44 @@ def test_a_backlog_in_pieces_with_a_stop_delivers_what_one_run_would(spark, tmp_
     assert sorted(map(str, receiver.points())) == sorted(map(str, whole.points()))
 
 
+@pytest.mark.parametrize("ids", [[1, 1, None], [None], []])
+def test_a_refused_backlog_is_finished_without_its_events(spark, job, receiver, ids):
+    times = [None, "2024-01-11 12:00", "2024-01-16 10:59"]
+    rows = [event(time, series, served_id=n) for time in times for series in (1, None) for n in ids]
+    events, job = event_frame(spark, rows), replace(job, max_run_hours=50)
+    receiver.status_of = lambda request: 503
+    with pytest.raises(DeliveryStopped) if rows else nullcontext():
+        job.run(events, CLOCK)
+    receiver.status_of = lambda request: 200
+    job.run(events.where("raise_error('the events were read again') IS NULL"), CLOCK)
+
+    n_points, value = 2 * bool(rows), ids.count(1)
+    assert [point["value"] for point in receiver.points()] == [value] * 2 * n_points
+    assert_each_series_rises(receiver.points())
+    assert tuples(job.state.run_ledger(), "run_id", "window_from", "window_to", "n_points") == [
+        (1, at("2024-01-11 11:00"), at("2024-01-13 13:00"), n_points),
+        (2, at("2024-01-13 13:00"), at("2024-01-15 15:00"), 0),
+        (3, at("2024-01-15 15:00"), at("2024-01-16 11:00"), n_points),
+    ]
+    assert job.state.pointer.read() == at("2024-01-16 11:00")
+
+
+def test_a_stop_while_a_backlog_is_staged_loses_and_repeats_nothing(events, job, receiver):
+    job, stage = replace(job, max_run_hours=50), Outbox.stage
+
+    def stop_at_the_second(outbox, *args, **options):
+        if job.state.run_ids():
+            raise KeyboardInterrupt
+        stage(outbox, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Outbox, "stage", stop_at_the_second)
+        job.run(events, CLOCK)
+    job.run(events, CLOCK)
+    assert_each_series_rises(receiver.points())
+    assert len(receiver.points()) == 120 and job.state.recorded_run_ids() == [1, 2, 3]
+
+
 @pytest.mark.parametrize("step", [(Outbox, "stage"), (Outbox, "sweep"), (JobState, "record"), (Pointer, "advance")])
 def test_a_stop_before_any_step_loses_and_repeats_nothing(events, job, receiver, step):
     def stop(*_args, **_options):

@@ -70,6 +70,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
         (rollups, "dense_rollup_live_series", 1),
         (storage, "staged_rollup_by_date", 1),
         (runs, "wide_points_delivery", 1),
+        (runs, "catch_up_run", 1),
         (runs, "incremental_runs", 5),
     ],
 )
