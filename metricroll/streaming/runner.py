Stop looking up streaming state before every write and delete

Symptom: stream_distinct_counts took 818 CPU seconds per GB on separate executors, nearly all of it in the JVM.
Evidence: On 3M events, the three stages that keep state in RocksDB took 56 of 60 JVM seconds. RocksDB read each key once more before storing or removing it, only to keep the progress figure numRowsTotal.
Fix: Streams on a cluster turn trackTotalNumberOfRows off unless the session sets it. Their plans and stored state stay as they are, and numRowsTotal now reads 0.
Effect: at 1 GB of input CPU 1281 -> 1074 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 14941 -> 10741 s, shuffle 10.44 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1232 -> 1021 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,6 +17,8 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping the progress figure numRowsTotal costs one more lookup for every row that is stored or removed.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -102,6 +102,23 @@ def test_on_a_cluster_state_goes_to_rocksdb_and_the_session_stays_as_it_was(spar
     assert home.appended("counts").count() == 1 and spark.conf.getAll == settings
 
 
+def test_on_a_cluster_state_is_looked_up_once_per_row_stored_and_odd_rows_count_as_ever(home, arrive, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+
+    def run(*rows):
+        query = home.append_to(closed_distinct_counts(arrive(list(rows)), STANDARD_METRIC), "counts")
+        query.awaitTermination()
+        return [operator for progress in query.recentProgress for operator in progress.stateOperators]
+
+    ids = [event("2024-01-01", series, served_id=n) for series in (1, None) for n in (1, 1, 2, None)]
+    operators = run(*ids, event(None), event("2024-01-01", 2, served_id=None)) + run()
+    operators += run(*ids, event("2024-01-01", None, served_id=3), event("2024-01-09"))
+    assert tuples(home.appended("counts"), "institution_id", "value") == [(None, 3), (1, 2)]
+    assert sum(operator.numRowsRemoved for operator in operators) == 5 + 2
+    lookups = sum(operator.customMetrics["rocksdbGetCount"] for operator in operators)
+    assert lookups == sum(operator.numRowsUpdated for operator in operators)
+
+
 def test_a_running_stream_takes_up_new_files(spark, tmp_path, arrive):
     home = StreamHome(spark, str(tmp_path / "home"), every="1 second")
     query = running_counts.provisional_counts(arrive([event("2024-01-01")]), STANDARD_METRIC, home)
